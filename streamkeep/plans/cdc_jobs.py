@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from streamkeep.operators import cdc
 from streamkeep.operators.cells import apply_changes_to_cells, current_cells
 from streamkeep.operators.ordering import latest_per_key
+from streamkeep.plans.sql_fragments import CDC_CTE, CURRENT_CELLS_CTE, be32_sql, int32_sql
 from streamkeep.sources.tables import read_feed
 
 CDC_TOPIC = "shop_binlog"
@@ -142,3 +143,153 @@ def cdc_to_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     current = current_cells(read_feed(spark, tables_dir, "user_cells"))
     latest = latest_change_per_id(_changes(spark, tables_dir))
     return apply_changes_to_cells(current, latest)
+
+
+# DuckDB reference queries over the tables registered as views under their names.
+
+_ENVELOPE_SELECT = "SELECT part_id, msg_offset, batch_id, seq, db, tbl, op, is_ddl, es, ts, n_rows FROM env"
+_CHANGE_SELECT = "SELECT part_id, msg_offset, row_pos, batch_id, seq, op, db, pk, id, name, age, address FROM changes"
+_LATEST_ORDER = "seq DESC NULLS LAST, part_id DESC, msg_offset DESC, row_pos DESC"
+
+CDC_ENVELOPES_SQL = f"WITH {CDC_CTE} {_ENVELOPE_SELECT}"
+
+CDC_TABLE_FILTER_SQL = f"WITH {CDC_CTE} {_ENVELOPE_SELECT} WHERE tbl = 'user'"
+
+CDC_ENVELOPE_REJECTS_SQL = f"""
+WITH {CDC_CTE}
+SELECT part_id, msg_offset, -1 AS row_pos, batch_id, reason, decode(value) AS raw FROM cdc_class WHERE reason IS NOT NULL
+UNION ALL
+SELECT part_id, msg_offset, row_pos, batch_id, row_reason, decode(value) FROM user_checked WHERE row_reason IS NOT NULL
+"""
+
+CDC_CHANGE_ROWS_SQL = f"WITH {CDC_CTE} {_CHANGE_SELECT}"
+
+CDC_LATEST_PER_KEY_SQL = f"""
+WITH {CDC_CTE}
+SELECT batch_id, pk, seq, op, db, id, name, age, address FROM changes
+QUALIFY row_number() OVER (PARTITION BY batch_id, pk ORDER BY {_LATEST_ORDER}) = 1
+"""
+
+CDC_LATEST_PER_KEY_TEXT_ORDER_SQL = f"""
+WITH {CDC_CTE}
+SELECT batch_id, pk, seq_text, op, db, id, name, age, address FROM changes
+QUALIFY row_number() OVER (PARTITION BY batch_id, pk
+                           ORDER BY seq_text DESC NULLS LAST, part_id DESC, msg_offset DESC, row_pos DESC) = 1
+"""
+
+CDC_COUNTS_PER_TABLE_TYPE_SQL = f"""
+WITH {CDC_CTE}
+SELECT batch_id, db, tbl, op, count(*) AS n_envelopes, CAST(coalesce(sum(n_rows), 0) AS BIGINT) AS n_rows
+FROM env GROUP BY batch_id, db, tbl, op
+"""
+
+CDC_DDL_EVENTS_SQL = f"WITH {CDC_CTE} SELECT part_id, msg_offset, batch_id, db, tbl, op, es, sql FROM env WHERE is_ddl"
+
+CDC_HOT_KEYS_SQL = f"""
+WITH {CDC_CTE},
+c AS (SELECT pk, count(*) AS n_changes FROM changes GROUP BY pk)
+SELECT CAST(row_number() OVER (ORDER BY n_changes DESC, pk ASC) AS INTEGER) AS rank, pk, n_changes
+FROM c ORDER BY n_changes DESC, pk ASC LIMIT 10
+"""
+
+CDC_KEY_CONFLICTS_SQL = f"""
+WITH {CDC_CTE}
+SELECT id, list_sort(list_distinct(list(pk))) AS pks, count(*) AS n_changes
+FROM changes WHERE id IS NOT NULL GROUP BY id HAVING count(DISTINCT pk) > 1
+"""
+
+CDC_CURRENT_STATE_SQL = f"""
+WITH {CDC_CTE},
+l AS (SELECT * FROM changes QUALIFY row_number() OVER (PARTITION BY pk ORDER BY {_LATEST_ORDER}) = 1)
+SELECT pk, seq, id, name, age, address FROM l WHERE op IS DISTINCT FROM 'DELETE'
+"""
+
+CDC_QUALITY_REPORT_SQL = f"""
+WITH {CDC_CTE},
+m AS (
+  SELECT batch_id, count(*) AS n_messages,
+         count(*) FILTER (WHERE reason = 'tombstone') AS n_tombstone,
+         count(*) FILTER (WHERE reason = 'blank') AS n_blank,
+         count(*) FILTER (WHERE reason = 'malformed') AS n_malformed,
+         count(*) FILTER (WHERE reason IS NULL) AS n_envelopes
+  FROM cdc_class GROUP BY batch_id
+),
+r AS (
+  SELECT batch_id, count(*) AS n_user_rows,
+         count(*) FILTER (WHERE row_reason = 'missing_key') AS n_missing_key,
+         count(*) FILTER (WHERE row_reason = 'bad_type') AS n_bad_type
+  FROM user_checked GROUP BY batch_id
+)
+SELECT m.batch_id, n_messages, n_tombstone, n_blank, n_malformed, n_envelopes,
+       coalesce(n_user_rows, 0) AS n_user_rows, coalesce(n_missing_key, 0) AS n_missing_key,
+       coalesce(n_bad_type, 0) AS n_bad_type,
+       coalesce(n_user_rows, 0) - coalesce(n_missing_key, 0) - coalesce(n_bad_type, 0) AS n_changes
+FROM m LEFT JOIN r ON m.batch_id = r.batch_id
+"""
+
+CDC_LATEST_ALL_TABLES_SQL = f"""
+WITH {CDC_CTE},
+e AS (SELECT *, json_extract_string(elem, '$.id') AS pk FROM elems WHERE n_rows > 0)
+SELECT batch_id, db, tbl, pk, seq, op, CAST(elem AS VARCHAR) AS row_json FROM e WHERE pk IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY batch_id, db, tbl, pk ORDER BY {_LATEST_ORDER}) = 1
+"""
+
+CDC_OUT_OF_ORDER_SQL = f"""
+WITH {CDC_CTE},
+o AS (
+  SELECT c.*,
+    (SELECT max(d.seq) FROM changes d WHERE d.pk = c.pk AND d.batch_id < c.batch_id) AS newer_seq,
+    (SELECT min(d.batch_id) FROM changes d WHERE d.pk = c.pk AND d.batch_id < c.batch_id AND d.seq > c.seq) AS first_batch
+  FROM changes c
+)
+SELECT part_id, msg_offset, row_pos, batch_id, pk, seq, newer_seq, batch_id - first_batch AS batches_late
+FROM o WHERE newer_seq > seq
+"""
+
+CDC_CHANGED_COLUMNS_SQL = f"""
+WITH {CDC_CTE},
+u AS (SELECT *, json_extract(t, concat('$.old[', row_pos, ']')) AS old_elem FROM changes WHERE op = 'UPDATE'),
+k AS (SELECT *, unnest(list_distinct(json_keys(old_elem))) AS col FROM u WHERE json_type(old_elem) = 'OBJECT')
+SELECT part_id, msg_offset, row_pos, pk, col,
+       json_extract_string(old_elem, concat('$."', col, '"')) AS before,
+       json_extract_string(elem, concat('$."', col, '"')) AS after
+FROM k
+"""
+
+CDC_TABLE_SCHEMAS_SQL = f"""
+WITH {CDC_CTE},
+typed AS (SELECT * FROM env WHERE json_type(t, '$.mysqlType') = 'OBJECT'
+          QUALIFY row_number() OVER (PARTITION BY db, tbl ORDER BY seq DESC NULLS LAST, part_id DESC, msg_offset DESC) = 1),
+cols AS (SELECT db, tbl, t, unnest(json_keys(t, '$.mysqlType')) AS col FROM typed)
+SELECT db, tbl, col, json_extract_string(t, concat('$.mysqlType."', col, '"')) AS mysql_type,
+       {int32_sql("json_extract_string(t, concat('$.sqlType.\"', col, '\"'))")} AS sql_type
+FROM cols
+"""
+
+_LATEST_PER_ID_CTE = f"""
+latest_id AS (
+  SELECT * FROM changes WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY {_LATEST_ORDER}) = 1
+)"""
+
+CDC_APPLY_TO_ROWS_SQL = f"""
+WITH {CDC_CTE}, {_LATEST_PER_ID_CTE}
+SELECT CAST(id AS BIGINT) AS id, name, age, address FROM latest_id WHERE op IS DISTINCT FROM 'DELETE'
+UNION ALL
+SELECT id, name, age, address FROM user_rows WHERE id NOT IN (SELECT id FROM latest_id)
+"""
+
+CDC_TO_CELLS_SQL = f"""
+WITH {CDC_CTE}, {_LATEST_PER_ID_CTE}, {CURRENT_CELLS_CTE},
+keys AS (SELECT {be32_sql('id')} AS row_key, op, name, age, address FROM latest_id),
+fresh AS (
+  SELECT row_key, 'info' AS family, 'name' AS qualifier, encode(name) AS value FROM keys WHERE op IS DISTINCT FROM 'DELETE' AND name IS NOT NULL
+  UNION ALL SELECT row_key, 'info', 'age', {be32_sql('age')} FROM keys WHERE op IS DISTINCT FROM 'DELETE' AND age IS NOT NULL
+  UNION ALL SELECT row_key, 'info', 'address', encode(address) FROM keys WHERE op IS DISTINCT FROM 'DELETE' AND address IS NOT NULL
+)
+SELECT * FROM fresh
+UNION ALL
+SELECT c.row_key, c.family, c.qualifier, c.value FROM cells_now c
+WHERE c.row_key NOT IN (SELECT row_key FROM keys WHERE op = 'DELETE')
+  AND NOT EXISTS (SELECT 1 FROM fresh f WHERE f.row_key = c.row_key AND f.family = c.family AND f.qualifier = c.qualifier)
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from streamkeep.operators import cells
+from streamkeep.plans.sql_fragments import CURRENT_CELLS_CTE, from_be32_sql
 from streamkeep.sources.tables import read_feed
 
 
@@ -27,3 +28,39 @@ def rows_cells_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users missing from the keyed table or the store, or differing between them."""
     as_rows = cells.cells_to_rows(cells.current_cells(read_feed(spark, tables_dir, "user_cells")))
     return cells.rows_cells_diff(read_feed(spark, tables_dir, "user_rows"), as_rows)
+
+
+# DuckDB reference queries over the tables registered as views under their names.
+
+CELLS_CURRENT_SQL = f"WITH {CURRENT_CELLS_CTE} SELECT * FROM cells_now"
+
+CELLS_TO_ROWS_SQL = f"""
+WITH {CURRENT_CELLS_CTE},
+info AS (SELECT * FROM cells_now WHERE family = 'info')
+SELECT {from_be32_sql('row_key')} AS id,
+       decode(max(value) FILTER (WHERE qualifier = 'name')) AS name,
+       {from_be32_sql("max(value) FILTER (WHERE qualifier = 'age')")} AS age,
+       decode(max(value) FILTER (WHERE qualifier = 'address')) AS address
+FROM info GROUP BY row_key
+"""
+
+CELL_VERSION_HISTORY_SQL = """
+SELECT row_key, family, qualifier, count(*) AS n_versions, min(version) AS first_version,
+       max(version) AS last_version, count(DISTINCT value) AS n_values
+FROM user_cells GROUP BY row_key, family, qualifier
+"""
+
+ROWS_CELLS_DIFF_SQL = f"""
+WITH c AS ({CELLS_TO_ROWS_SQL}),
+j AS (
+  SELECT coalesce(r.id, CAST(c.id AS BIGINT)) AS id, r.id IS NOT NULL AS in_rows, c.id IS NOT NULL AS in_cells,
+         list_filter([CASE WHEN r.name IS DISTINCT FROM c.name THEN 'name' END,
+                      CASE WHEN r.age IS DISTINCT FROM c.age THEN 'age' END,
+                      CASE WHEN r.address IS DISTINCT FROM c.address THEN 'address' END], lambda x: x IS NOT NULL) AS d
+  FROM user_rows r FULL OUTER JOIN (SELECT * FROM c WHERE id IS NOT NULL) c ON r.id = c.id
+)
+SELECT id,
+       CASE WHEN NOT in_cells THEN 'only_rows' WHEN NOT in_rows THEN 'only_cells' ELSE 'differs' END AS status,
+       CASE WHEN in_rows AND in_cells THEN d ELSE []::VARCHAR[] END AS diff_cols
+FROM j WHERE NOT in_rows OR NOT in_cells OR len(d) > 0
+"""

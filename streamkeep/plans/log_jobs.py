@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from streamkeep.operators import log as log_ops
 from streamkeep.operators import sketches
 from streamkeep.operators.progress import high_water_marks
+from streamkeep.plans.sql_fragments import trim_sql
 from streamkeep.session import new_run_dir
 from streamkeep.sources.tables import read_feed
 from streamkeep.streaming.sinks import write_distinct_log
@@ -93,3 +94,87 @@ def cdc_rate_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = read_feed(spark, tables_dir, "topic_log")
     partitions = log.groupBy("topic").agg(F.count_distinct("part_id").alias("n_partitions"))
     return log_ops.forecast_volume(log_ops.batch_counts(log), partitions)
+
+
+# DuckDB reference queries over the tables registered as views under their names.
+
+MESSAGE_PAYLOADS_SQL = f"""
+SELECT DISTINCT topic, part_id, msg_offset, batch_id, {trim_sql('decode(value)')} AS payload FROM topic_log
+"""
+
+LOG_DUPLICATES_SQL = """
+SELECT topic, part_id, msg_offset, any_value(batch_id) AS batch_id, count(*) AS copies
+FROM topic_log GROUP BY topic, part_id, msg_offset HAVING count(*) > 1
+"""
+
+LOG_DEDUP_SQL = """
+SELECT DISTINCT topic, part_id, msg_offset, msg_key, value, log_time, batch_id FROM topic_log
+"""
+
+OFFSET_GAPS_SQL = """
+WITH o AS (SELECT DISTINCT topic, part_id, msg_offset FROM topic_log),
+l AS (SELECT *, lag(msg_offset) OVER (PARTITION BY topic, part_id ORDER BY msg_offset) AS prev FROM o)
+SELECT topic, part_id, prev + 1 AS gap_start, msg_offset - 1 AS gap_end, msg_offset - prev - 1 AS missing
+FROM l WHERE msg_offset > prev + 1
+"""
+
+LATE_MESSAGES_SQL = """
+WITH m AS (SELECT DISTINCT topic, part_id, msg_offset, batch_id, log_time FROM topic_log),
+w AS (
+  SELECT *, max(log_time) OVER (PARTITION BY topic, part_id ORDER BY msg_offset
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM m
+)
+SELECT topic, part_id, msg_offset, batch_id, log_time, prior_max,
+       (epoch_us(prior_max) - epoch_us(log_time)) // 1000 AS lateness_ms
+FROM w WHERE epoch_us(prior_max) - epoch_us(log_time) > 60000000
+"""
+
+BATCH_PARTITION_VOLUME_SQL = """
+WITH m AS (SELECT DISTINCT topic, part_id, msg_offset, batch_id, value FROM topic_log)
+SELECT batch_id, topic, part_id, count(*) AS n_messages,
+       coalesce(sum(octet_length(value)), 0) AS n_bytes,
+       count(*) FILTER (WHERE value IS NULL) AS n_null_values,
+       count(*) > 10000 AS over_cap
+FROM m GROUP BY batch_id, topic, part_id
+"""
+
+KEY_SKEW_SQL = """
+WITH m AS (SELECT DISTINCT topic, part_id, msg_offset, msg_key FROM topic_log),
+t AS (SELECT topic, count(*) AS n_topic FROM m GROUP BY topic),
+k AS (
+  SELECT topic, msg_key, count(*) AS n_messages, count(DISTINCT part_id) AS n_partitions
+  FROM m WHERE msg_key IS NOT NULL GROUP BY topic, msg_key
+),
+r AS (SELECT *, row_number() OVER (PARTITION BY topic ORDER BY n_messages DESC, msg_key ASC) AS rnk FROM k)
+SELECT r.topic, CAST(rnk AS INTEGER) AS rank, msg_key, n_messages, n_messages / n_topic AS share, n_partitions
+FROM r JOIN t ON r.topic = t.topic WHERE rnk <= 5
+"""
+
+TOPIC_PARTITION_SUMMARY_SQL = """
+SELECT topic, part_id, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset,
+       count(DISTINCT msg_offset) AS n_messages, count(*) AS n_rows,
+       min(batch_id) AS first_batch, max(batch_id) AS last_batch,
+       min(log_time) AS min_log_time, max(log_time) AS max_log_time
+FROM topic_log GROUP BY topic, part_id
+"""
+
+BATCH_VOLUME_ANOMALIES_SQL = """
+WITH m AS (SELECT DISTINCT topic, part_id, msg_offset, batch_id FROM topic_log),
+c AS (SELECT topic, batch_id, count(*) AS n FROM m GROUP BY topic, batch_id),
+s AS (SELECT topic, avg(n) AS mean, stddev_pop(n) AS sd FROM c GROUP BY topic)
+SELECT c.topic, batch_id, n, mean, sd, (n - mean) / sd AS z
+FROM c JOIN s ON c.topic = s.topic WHERE sd > 0 AND (n - mean) / sd > 3
+"""
+
+RATE_CAPPED_BATCHES_SQL = """
+WITH o AS (SELECT DISTINCT part_id, msg_offset FROM topic_log WHERE topic = 'chat_words'),
+r AS (SELECT *, (row_number() OVER (PARTITION BY part_id ORDER BY msg_offset) - 1) // 10000 AS trigger_no FROM o)
+SELECT CAST(trigger_no AS BIGINT) AS trigger_no, part_id, count(*) AS n_messages,
+       min(msg_offset) AS first_offset, max(msg_offset) AS last_offset
+FROM r GROUP BY trigger_no, part_id
+"""
+
+OFFSET_HIGH_WATER_SQL = """
+SELECT batch_id, topic, part_id, max(msg_offset) + 1 AS until_offset FROM topic_log GROUP BY batch_id, topic, part_id
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from streamkeep.operators import progress
+from streamkeep.plans.sql_fragments import PROGRESS_CURRENT_CTE, RESUME_CTE
 from streamkeep.sources.tables import read_feed
 
 WORD_COUNT_GROUP = "wc-main"
@@ -38,3 +39,41 @@ def resume_from_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
         WORD_COUNT_GROUP,
         CHAT_TOPIC,
     ).select("part_id", "msg_offset", "batch_id")
+
+
+# DuckDB reference queries over the tables registered as views under their names.
+
+PROGRESS_CURRENT_SQL = f"WITH {PROGRESS_CURRENT_CTE} SELECT * FROM progress_current"
+
+RESUME_FROM_PROGRESS_SQL = f"WITH {PROGRESS_CURRENT_CTE}, {RESUME_CTE} SELECT part_id, msg_offset, batch_id FROM wc_unread"
+
+PROGRESS_OUT_OF_RANGE_SQL = f"""
+WITH {PROGRESS_CURRENT_CTE},
+b AS (SELECT topic, part_id, min(msg_offset) AS lo, max(msg_offset) AS hi FROM topic_log GROUP BY topic, part_id),
+c AS (
+  SELECT p.group_id, p.topic, p.part_id, p.until_offset,
+    CASE WHEN p.topic NOT IN (SELECT DISTINCT topic FROM topic_log) THEN 'no_topic'
+         WHEN b.lo IS NULL THEN 'no_partition'
+         WHEN p.until_offset < b.lo THEN 'before_start'
+         WHEN p.until_offset > b.hi + 1 THEN 'after_end' END AS reason
+  FROM progress_current p LEFT JOIN b ON b.topic = p.topic AND b.part_id = p.part_id
+)
+SELECT * FROM c WHERE reason IS NOT NULL
+"""
+
+CONSUMER_LAG_SQL = f"""
+WITH {PROGRESS_CURRENT_CTE},
+b AS (SELECT topic, part_id, min(msg_offset) AS first_offset, max(msg_offset) + 1 AS log_end FROM topic_log GROUP BY topic, part_id),
+g AS (SELECT DISTINCT group_id, topic FROM progress_current WHERE topic IN (SELECT topic FROM b)),
+r AS (
+  SELECT g.group_id, g.topic, b.part_id, c.until_offset IS NOT NULL AS has_progress,
+         coalesce(c.until_offset, b.first_offset) AS committed, b.log_end
+  FROM g JOIN b ON g.topic = b.topic
+  LEFT JOIN progress_current c ON c.topic = g.topic AND c.part_id = b.part_id AND c.group_id IS NOT DISTINCT FROM g.group_id
+),
+m AS (SELECT DISTINCT topic, part_id, msg_offset FROM topic_log)
+SELECT r.group_id, r.topic, r.part_id, has_progress, committed, log_end,
+       greatest(log_end - committed, 0) AS lag_offsets,
+       (SELECT count(*) FROM m WHERE m.topic = r.topic AND m.part_id = r.part_id AND m.msg_offset >= r.committed) AS lag_messages
+FROM r
+"""

@@ -12,7 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from streamkeep.operators.cells import current_cells
+from streamkeep.plans import cdc_jobs, text_jobs
 from streamkeep.plans.cdc_jobs import CDC_TOPIC, LATEST_COLUMNS, USER_TABLE
+from streamkeep.plans.sql_fragments import (
+    CURRENT_CELLS_CTE,
+    PROGRESS_CURRENT_CTE,
+    RECORDS_CTE,
+    RESUME_CTE,
+    be32_sql,
+    tokens_sql,
+    trim_sql,
+)
 from streamkeep.session import new_run_dir
 from streamkeep.sources.tables import FEED_SCHEMAS, read_feed, stream_path
 from streamkeep.streaming.batches import InjectedFailure
@@ -160,3 +170,75 @@ def json_cells_upsert_dataset(spark: SparkSession, tables_dir: str) -> DataFrame
     job.run()
     return job.cells_after(current_cells(read_feed(spark, tables_dir, "user_cells")))
 
+
+
+# DuckDB reference queries over the tables registered as views under their names.
+
+SOCKET_WORD_COUNT_SQL = text_jobs.SOCKET_WORD_COUNT_SQL
+
+LINE_STREAM_READ_SQL = "SELECT DISTINCT line_id, batch_id, value FROM text_lines"
+
+LOG_TOPIC_READ_SQL = """
+SELECT DISTINCT topic, part_id, msg_offset, batch_id, msg_key, value, log_time FROM topic_log WHERE topic = 'chat_words'
+"""
+
+MESSAGE_WORD_COUNT_RESUMABLE_SQL = f"""
+WITH {PROGRESS_CURRENT_CTE}, {RESUME_CTE},
+toks AS (SELECT batch_id, {tokens_sql(trim_sql('decode(value)'))} AS toks FROM wc_unread WHERE value IS NOT NULL)
+SELECT batch_id, word, count(*) AS count FROM (SELECT batch_id, unnest(toks) AS word FROM toks) GROUP BY batch_id, word
+"""
+
+WORD_COUNT_RESTART_SQL = MESSAGE_WORD_COUNT_RESUMABLE_SQL
+
+PROGRESS_AFTER_RUN_SQL = f"""
+WITH {PROGRESS_CURRENT_CTE}, {RESUME_CTE},
+moved AS (SELECT part_id, max(msg_offset) + 1 AS until_offset, max(batch_id) AS batch_id FROM wc_unread GROUP BY part_id)
+SELECT group_id, topic, part_id, until_offset, batch_id FROM progress_current
+WHERE NOT (coalesce(group_id = 'wc-main', false) AND topic = 'chat_words' AND part_id IN (SELECT part_id FROM moved))
+UNION ALL
+SELECT 'wc-main', 'chat_words', part_id, until_offset, batch_id FROM moved
+"""
+
+STREAM_FAN_OUT_SQL = """
+SELECT batch_id, count(*) AS n_counted, count(*) AS n_marked
+FROM (SELECT DISTINCT part_id, msg_offset, batch_id FROM topic_log WHERE topic = 'chat_words') GROUP BY batch_id
+"""
+
+CDC_LATEST_PER_KEY_SQL = cdc_jobs.CDC_LATEST_PER_KEY_SQL
+
+CDC_LATEST_RESTART_SQL = cdc_jobs.CDC_LATEST_PER_KEY_SQL
+
+JSON_ROWS_UPSERT_SQL = f"""
+WITH {RECORDS_CTE},
+w AS (
+  SELECT CAST(id AS BIGINT) AS id, name, age, address FROM records WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY batch_id DESC, arrived_at DESC, line_id DESC) = 1
+)
+SELECT * FROM w
+UNION ALL
+SELECT id, name, age, address FROM user_rows WHERE id NOT IN (SELECT id FROM w)
+"""
+
+UPSERT_STREAM_EQUALS_TABLE_SQL = JSON_ROWS_UPSERT_SQL
+
+JSON_CELLS_UPSERT_BUFFERED_SQL = f"""
+WITH {RECORDS_CTE}, {CURRENT_CELLS_CTE},
+k AS (SELECT * FROM records WHERE id IS NOT NULL),
+written AS (
+  SELECT {be32_sql('id')} AS row_key, 'info' AS family, q.qualifier, q.value, batch_id, arrived_at, line_id
+  FROM k, (SELECT 'name' AS qualifier, encode(k.name) AS value
+           UNION ALL SELECT 'age', {be32_sql('k.age')}
+           UNION ALL SELECT 'address', encode(k.address)) q
+  WHERE q.value IS NOT NULL
+),
+fresh AS (
+  SELECT row_key, family, qualifier, value FROM written
+  QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY batch_id DESC, arrived_at DESC, line_id DESC) = 1
+)
+SELECT * FROM fresh
+UNION ALL
+SELECT c.row_key, c.family, c.qualifier, c.value FROM cells_now c
+WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.row_key = c.row_key AND f.family = c.family AND f.qualifier = c.qualifier)
+"""
+
+JSON_CELLS_UPSERT_DATASET_SQL = JSON_CELLS_UPSERT_BUFFERED_SQL

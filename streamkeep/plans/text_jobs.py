@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from streamkeep.operators import sketches, text
 from streamkeep.operators.log import distinct_messages
+from streamkeep.plans.sql_fragments import CHAT_TOKENS_CTE, LINE_TOKENS_CTE, trim_sql
 from streamkeep.sources.tables import read_feed
 
 CHAT_TOPIC = "chat_words"
@@ -79,3 +80,81 @@ def word_count_event_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     toks = text.message_tokens(log, CHAT_TOPIC)
     counts, _late = text.event_window_counts(msgs, toks, 60, 600)
     return counts
+
+
+# DuckDB reference queries over the tables registered as views under their names.
+
+LINE_TOKENS_SQL = f"WITH {LINE_TOKENS_CTE} SELECT line_id, batch_id, pos, token FROM line_tokens"
+
+MESSAGE_TOKENS_SQL = f"WITH {CHAT_TOKENS_CTE} SELECT part_id, msg_offset, batch_id, pos, token FROM chat_tokens"
+
+WORD_TOTALS_LINES_SQL = f"WITH {LINE_TOKENS_CTE} SELECT token AS word, count(*) AS count FROM line_tokens GROUP BY token"
+
+SOCKET_WORD_COUNT_SQL = f"""
+WITH {LINE_TOKENS_CTE}
+SELECT batch_id, token AS word, count(*) AS count FROM line_tokens GROUP BY batch_id, token
+"""
+
+LINE_STATS_PER_BATCH_SQL = f"""
+WITH {LINE_TOKENS_CTE},
+b AS (
+  SELECT batch_id, count(*) AS n_lines,
+         count(*) FILTER (WHERE {trim_sql('value')} = '') AS n_blank,
+         sum(len(toks)) AS n_tokens,
+         sum(len(list_filter(toks, lambda x: x = ''))) AS n_empty_tokens,
+         max(length(value)) AS max_chars
+  FROM line_toks GROUP BY batch_id
+),
+w AS (SELECT batch_id, count(DISTINCT token) AS n_words FROM line_tokens GROUP BY batch_id)
+SELECT b.batch_id, n_lines, n_blank, CAST(n_tokens AS BIGINT) AS n_tokens,
+       CAST(n_empty_tokens AS BIGINT) AS n_empty_tokens, coalesce(n_words, 0) AS n_words,
+       CAST(max_chars AS BIGINT) AS max_chars
+FROM b LEFT JOIN w ON b.batch_id = w.batch_id
+"""
+
+TOP_WORDS_PER_BATCH_SQL = f"""
+WITH {CHAT_TOKENS_CTE},
+c AS (SELECT batch_id, token AS word, count(*) AS count FROM chat_tokens GROUP BY batch_id, token)
+SELECT batch_id, CAST(rnk AS INTEGER) AS rank, word, count FROM (
+  SELECT *, row_number() OVER (PARTITION BY batch_id ORDER BY count DESC, word ASC) AS rnk FROM c
+) WHERE rnk <= 10
+"""
+
+WORD_COUNT_LINES_VS_MESSAGES_SQL = f"""
+WITH {LINE_TOKENS_CTE}, {CHAT_TOKENS_CTE},
+a AS (SELECT token AS word, count(*) AS n FROM line_tokens GROUP BY token),
+b AS (SELECT token AS word, count(*) AS n FROM chat_tokens GROUP BY token)
+SELECT coalesce(a.word, b.word) AS word, coalesce(a.n, 0) AS in_lines, coalesce(b.n, 0) AS in_messages
+FROM a FULL OUTER JOIN b ON a.word = b.word
+"""
+
+WORD_COUNT_RUNNING_TOTAL_SQL = f"""
+WITH {CHAT_TOKENS_CTE},
+c AS (SELECT batch_id, token AS word, count(*) AS in_batch FROM chat_tokens GROUP BY batch_id, token)
+SELECT batch_id, word, in_batch,
+       CAST(sum(in_batch) OVER (PARTITION BY word ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS total
+FROM c
+"""
+
+WORD_FIRST_SEEN_SQL = f"""
+WITH {CHAT_TOKENS_CTE},
+c AS (SELECT batch_id, token AS word, count(*) AS n FROM chat_tokens GROUP BY batch_id, token)
+SELECT word, min(batch_id) AS first_batch, arg_min(n, batch_id) AS first_count FROM c GROUP BY word
+"""
+
+WORD_COUNT_EVENT_WINDOWS_SQL = f"""
+WITH {CHAT_TOKENS_CTE},
+b AS (SELECT batch_id, max(log_time) AS mx FROM chat_msgs GROUP BY batch_id),
+wm AS (
+  SELECT batch_id, max(mx) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                   - INTERVAL 10 MINUTE AS wm
+  FROM b
+),
+f AS (
+  SELECT t.token, date_trunc('minute', t.log_time) AS window_start, wm.wm
+  FROM chat_tokens t JOIN wm ON t.batch_id = wm.batch_id
+)
+SELECT window_start, token AS word, count(*) AS count FROM f
+WHERE wm IS NULL OR window_start + INTERVAL 1 MINUTE > wm
+GROUP BY window_start, token
+"""
