@@ -73,15 +73,25 @@ def word_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text.first_seen(text.word_counts(_message_tokens(spark, tables_dir)))
 
 
-def word_count_event_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """chat_words counts per one-minute event-time window behind a ten-minute watermark."""
+def _event_windows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     log = read_feed(spark, tables_dir, "topic_log").where(F.col("topic") == CHAT_TOPIC)
     msgs = distinct_messages(log, ["batch_id", "log_time"])
     toks = text.message_tokens(log, CHAT_TOPIC)
-    counts, _late = text.event_window_counts(msgs, toks, 60, 600)
+    return text.event_window_counts(msgs, toks, 60, 600)
+
+
+def word_count_event_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """chat_words counts per one-minute event-time window behind a ten-minute watermark."""
+    counts, _late = _event_windows(spark, tables_dir)
     return counts
 
 
+def event_window_late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages per batch that the event-window word count drops as later than its watermark."""
+    _counts, late = _event_windows(spark, tables_dir)
+    return late
+
+
 # DuckDB reference queries over the tables registered as views under their names.
 
 LINE_TOKENS_SQL = f"WITH {LINE_TOKENS_CTE} SELECT line_id, batch_id, pos, token FROM line_tokens"
@@ -158,3 +168,16 @@ SELECT window_start, token AS word, count(*) AS count FROM f
 WHERE wm IS NULL OR window_start + INTERVAL 1 MINUTE > wm
 GROUP BY window_start, token
 """
+
+EVENT_WINDOW_LATE_MESSAGES_SQL = """
+WITH m AS (SELECT DISTINCT part_id, msg_offset, batch_id, log_time FROM topic_log WHERE topic = 'chat_words'),
+b AS (SELECT batch_id, max(log_time) AS mx FROM m GROUP BY batch_id),
+wm AS (
+  SELECT batch_id, max(mx) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                   - INTERVAL 10 MINUTE AS wm
+  FROM b
+)
+SELECT m.batch_id, count(*) AS n_late FROM m JOIN wm ON m.batch_id = wm.batch_id
+WHERE date_trunc('minute', m.log_time) + INTERVAL 1 MINUTE <= wm.wm
+GROUP BY m.batch_id
+"""

@@ -35,6 +35,7 @@ TABLE_JOBS = [
     (text_jobs.word_count_running_total, text_jobs.WORD_COUNT_RUNNING_TOTAL_SQL),
     (text_jobs.word_first_seen, text_jobs.WORD_FIRST_SEEN_SQL),
     (text_jobs.word_count_event_windows, text_jobs.WORD_COUNT_EVENT_WINDOWS_SQL),
+    (text_jobs.event_window_late_messages, text_jobs.EVENT_WINDOW_LATE_MESSAGES_SQL),
     (record_jobs.json_records, record_jobs.JSON_RECORDS_SQL),
     (record_jobs.json_rejects, record_jobs.JSON_REJECTS_SQL),
     (record_jobs.json_quality_report, record_jobs.JSON_QUALITY_REPORT_SQL),
