@@ -18,10 +18,14 @@ HLL_LG_K = 14
 
 
 def approx_distinct(toks: DataFrame, scope: Sequence[str] = ("batch_id",), value: str = "token") -> DataFrame:
-    """Exact token count and HLL estimate of distinct tokens per scope."""
+    """Exact token count and HLL estimate of distinct tokens per scope.
+
+    The sketch ignores empty strings, but the empty token is a word, so each token enters
+    the sketch as its 64-bit hash.
+    """
     return toks.groupBy(*scope).agg(
         F.count(F.lit(1)).alias("n_tokens"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(value, HLL_LG_K)).alias("approx_distinct"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(value), HLL_LG_K)).alias("approx_distinct"),
     )
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -52,8 +53,15 @@ def write_epoch(df: DataFrame, folder: str, epoch_id: int) -> None:
 
 
 def init_epochs(spark: SparkSession, folder: str, schema: StructType) -> None:
-    """Create an output folder holding only its schema, so reading it works before any batch."""
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{folder}/epoch=-1")
+    """Give a new output folder a schema-only part, so reading it works before any batch.
+
+    A folder that already has it (a restarted job) is left as it is.
+    """
+    marker = f"{folder}/epoch=-1"
+    try:
+        spark.read.schema(schema).parquet(marker).limit(0).collect()
+    except AnalysisException:
+        spark.createDataFrame([], schema).write.mode("errorifexists").parquet(marker)
 
 
 def read_epochs(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -344,10 +344,7 @@ class RecordUpsert:
     def run(self, trigger: dict | None = None, fail_at: int | None = None) -> None:
         spark = self.spark
         init_epochs(spark, self.rejects_dir, LINE_REJECT_SCHEMA)
-        if self.target == "rows":
-            init_epochs(spark, self.written_dir, ROW_WRITE_SCHEMA)
-        else:
-            spark.createDataFrame([], CELL_WRITE_SCHEMA).write.mode("overwrite").parquet(f"{self.written_dir}/epoch=-1")
+        init_epochs(spark, self.written_dir, ROW_WRITE_SCHEMA if self.target == "rows" else CELL_WRITE_SCHEMA)
         stream = file_stream(spark, self.lines_path, FEED_SCHEMAS["record_lines"], max_files_per_trigger=self.max_files_per_trigger)
 
         def handle(df: DataFrame, epoch_id: int) -> None:
