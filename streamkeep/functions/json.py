@@ -36,3 +36,14 @@ def corrupt_or_not_object(trimmed: Column, parsed: Column) -> Column:
         | ~trimmed.startswith("{")
         | ~trimmed.endswith("}")
     )
+
+
+def parse_once(trimmed: Column, parsed: Column, trimmed_name: str, parsed_name: str) -> Column:
+    """A generator yielding ``(trimmed, parsed)`` once per row, for ``select``.
+
+    Catalyst pushes filters on a projected ``from_json`` result down by inlining the
+    expression, so every predicate on a field would parse the text again. Columns that
+    come out of a generator cannot be inlined into predicates below it, so the text is
+    parsed exactly once however many fields later filters test.
+    """
+    return F.inline(F.array(F.struct(trimmed.alias(trimmed_name), parsed.alias(parsed_name))))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from streamkeep.functions.json import corrupt_or_not_object, parse_record
+from streamkeep.functions.json import corrupt_or_not_object, parse_once, parse_record
 from streamkeep.functions.text import bad_int32_text, int32_text, is_blank_payload, trim_controls, utf8_text
 from streamkeep.operators.log import distinct_messages
 from streamkeep.operators.ordering import latest_per_key, prior_max
@@ -46,8 +46,9 @@ def parse_messages(log: DataFrame, topic: str = "shop_binlog") -> DataFrame:
     """
     msgs = distinct_messages(log.where(F.col("topic") == topic), ["batch_id", "value"])
     trimmed = trim_controls(utf8_text("value"))
-    parsed = msgs.select("part_id", "msg_offset", "batch_id", "value", trimmed.alias("_trimmed")).withColumn(
-        "env", parse_record(F.col("_trimmed"), ENVELOPE_TEXT)
+    parsed = msgs.select(
+        "part_id", "msg_offset", "batch_id", "value",
+        parse_once(trimmed, parse_record(trimmed, ENVELOPE_TEXT), "_trimmed", "env"),
     )
     reason = (
         F.when(F.col("value").isNull(), "tombstone")
@@ -97,6 +98,16 @@ def _row_reason(row: Column) -> Column:
     return F.when(row["id"].isNull(), "missing_key").when(bad_int32_text(row["age"]), "bad_type")
 
 
+def _parsed_elements(data: Column) -> Column:
+    """``posexplode`` of the elements with their parse: ``row_pos`` and a struct of ``row_json`` and ``row``.
+
+    Parsing inside the generator evaluates ``from_json`` once per element, however many
+    of its fields later filters test.
+    """
+    parsed = F.transform(data, lambda e: F.struct(e.alias("row_json"), F.from_json(e, ROW_TEXT).alias("row")))
+    return F.posexplode(parsed).alias("row_pos", "_element")
+
+
 def row_images(envs: DataFrame) -> DataFrame:
     """One row per element of ``data``, with its 0-based ``row_pos``, raw text and parsed fields."""
     return envs.select(
@@ -108,8 +119,8 @@ def row_images(envs: DataFrame) -> DataFrame:
         "op",
         "db",
         "tbl",
-        F.posexplode("data").alias("row_pos", "row_json"),
-    ).withColumn("row", F.from_json("row_json", ROW_TEXT))
+        _parsed_elements(F.col("data")),
+    ).select("*", F.col("_element.row_json").alias("row_json"), F.col("_element.row").alias("row")).drop("_element")
 
 
 def change_rows(envs: DataFrame, table: str = "user") -> DataFrame:
@@ -149,9 +160,9 @@ def envelope_rejects(messages: DataFrame, table: str = "user") -> DataFrame:
         utf8_text("value").alias("raw"),
     )
     envs = messages.where(F.col("reason").isNull() & (F.col("env")["table"] == table)).select(
-        "part_id", "msg_offset", "batch_id", "value", F.posexplode(F.col("env")["data"]).alias("row_pos", "row_json")
+        "part_id", "msg_offset", "batch_id", "value", _parsed_elements(F.col("env")["data"])
     )
-    rows = envs.withColumn("row", F.from_json("row_json", ROW_TEXT)).withColumn("reason", _row_reason(F.col("row")))
+    rows = envs.withColumn("reason", _row_reason(F.col("_element.row")))
     parts = rows.where(F.col("reason").isNotNull()).select(
         "part_id",
         "msg_offset",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from streamkeep.functions.binary import int32_bytes, utf8_bytes
-from streamkeep.functions.json import corrupt_or_not_object, parse_record
+from streamkeep.functions.json import corrupt_or_not_object, parse_once, parse_record
 from streamkeep.functions.text import bad_int32_text, int32_text, is_blank_payload, trim_controls
 from streamkeep.operators.ordering import latest_per_key, top_n_per_key
 from streamkeep.operators.text import distinct_lines
@@ -31,9 +31,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """Distinct lines with ``reason`` (null when written) and the typed fields."""
     distinct = distinct_lines(lines, ["batch_id", "arrived_at", "value"])
     trimmed = trim_controls(F.col("value"))
-    parsed = distinct.select("*", trimmed.alias("_trimmed")).withColumn(
-        "_rec", parse_record(F.col("_trimmed"), USER_TEXT)
-    )
+    parsed = distinct.select("*", parse_once(trimmed, parse_record(trimmed, USER_TEXT), "_trimmed", "_rec"))
     rec = F.col("_rec")
     reason = (
         F.when(F.col("value").isNull() | is_blank_payload(F.col("_trimmed")), "blank")
@@ -89,8 +87,7 @@ def field_drift(lines: DataFrame, known: Sequence[str] = USER_FIELDS) -> DataFra
     distinct = distinct_lines(lines, ["batch_id", "value"])
     trimmed = trim_controls(F.col("value"))
     objects = (
-        distinct.select("line_id", "batch_id", trimmed.alias("_trimmed"))
-        .withColumn("_rec", parse_record(F.col("_trimmed"), USER_TEXT))
+        distinct.select("line_id", "batch_id", parse_once(trimmed, parse_record(trimmed, USER_TEXT), "_trimmed", "_rec"))
         .where(~is_blank_payload(F.col("_trimmed")) & ~corrupt_or_not_object(F.col("_trimmed"), F.col("_rec")))
     )
     fields = objects.select(

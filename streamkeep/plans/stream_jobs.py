@@ -38,8 +38,10 @@ from streamkeep.streaming.sinks import write_distinct_lines, write_distinct_log
 
 WORD_COUNT_GROUP = "wc-main"
 CHAT_TOPIC = "chat_words"
-# Files the archive is replayed from; each micro-batch takes one.
+# Files the archive is replayed from, and files per micro-batch; the restart jobs take one
+# file per micro-batch so that the failure falls between batches of one run.
 REPLAY_FILES = 4
+FILES_PER_TRIGGER = 2
 
 
 def _clean_log(spark: SparkSession, tables_dir: str, run_dir: str) -> str:
@@ -63,7 +65,7 @@ def _run_through_failure(run, fail_at: int) -> None:
 def socket_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word count per 15-second batch of the line feed, read as a stream with a preview per batch."""
     run_dir = new_run_dir(spark, "socket_word_count")
-    job = LineWordCount(spark, _clean_lines(spark, tables_dir, "text_lines", run_dir), run_dir)
+    job = LineWordCount(spark, _clean_lines(spark, tables_dir, "text_lines", run_dir), run_dir, max_files_per_trigger=FILES_PER_TRIGGER)
     job.run()
     return job.counts()
 
@@ -82,11 +84,21 @@ def log_topic_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.messages().select("topic", "part_id", "msg_offset", "batch_id", "msg_key", "value", "log_time")
 
 
-def _resumable(spark: SparkSession, tables_dir: str, name: str, group: str = WORD_COUNT_GROUP, history: DataFrame | None = None) -> ResumableWordCount:
+def _resumable(
+    spark: SparkSession,
+    tables_dir: str,
+    name: str,
+    group: str = WORD_COUNT_GROUP,
+    history: DataFrame | None = None,
+    files_per_trigger: int = FILES_PER_TRIGGER,
+) -> ResumableWordCount:
     run_dir = new_run_dir(spark, name)
     if history is None:
         history = read_feed(spark, tables_dir, "consumer_progress")
-    return ResumableWordCount(spark, _clean_log(spark, tables_dir, run_dir), history, group, CHAT_TOPIC, run_dir)
+    log_path = _clean_log(spark, tables_dir, run_dir)
+    return ResumableWordCount(
+        spark, log_path, history, group, CHAT_TOPIC, run_dir, max_files_per_trigger=files_per_trigger
+    )
 
 
 def message_word_count_resumable(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,7 +110,7 @@ def message_word_count_resumable(spark: SparkSession, tables_dir: str) -> DataFr
 
 def word_count_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The resumable word count, failed after writing a batch's counts and restarted."""
-    job = _resumable(spark, tables_dir, "word_count_restart")
+    job = _resumable(spark, tables_dir, "word_count_restart", files_per_trigger=1)
     _run_through_failure(job.run, fail_at=1)
     return job.counts()
 
@@ -118,9 +130,10 @@ def stream_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.fan_out_counts()
 
 
-def _latest(spark: SparkSession, tables_dir: str, name: str) -> LatestChanges:
+def _latest(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int = FILES_PER_TRIGGER) -> LatestChanges:
     run_dir = new_run_dir(spark, name)
-    return LatestChanges(spark, _clean_log(spark, tables_dir, run_dir), run_dir, USER_TABLE, CDC_TOPIC)
+    log_path = _clean_log(spark, tables_dir, run_dir)
+    return LatestChanges(spark, log_path, run_dir, USER_TABLE, CDC_TOPIC, max_files_per_trigger=files_per_trigger)
 
 
 def cdc_latest_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,7 +145,7 @@ def cdc_latest_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cdc_latest_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest-change job, failed mid-run and restarted on its checkpoint."""
-    job = _latest(spark, tables_dir, "cdc_latest_restart")
+    job = _latest(spark, tables_dir, "cdc_latest_restart", files_per_trigger=1)
     _run_through_failure(job.run, fail_at=1)
     return job.latest().select(*LATEST_COLUMNS)
 
@@ -140,7 +153,7 @@ def cdc_latest_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _upsert(spark: SparkSession, tables_dir: str, name: str, target: str, staged: bool = False) -> RecordUpsert:
     run_dir = new_run_dir(spark, name)
     path = _clean_lines(spark, tables_dir, "record_lines", run_dir) if staged else stream_path(tables_dir, "record_lines")
-    return RecordUpsert(spark, path, run_dir, target=target)
+    return RecordUpsert(spark, path, run_dir, target=target, max_files_per_trigger=FILES_PER_TRIGGER)
 
 
 def json_rows_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -45,13 +45,21 @@ def log_stream(
     topic: str | None = None,
     *,
     max_files_per_trigger: int | None = None,
+    by_topic: bool = False,
 ) -> DataFrame:
     """An archived message log as a stream, optionally subscribed to one topic.
 
-    ``path`` may be a log written partitioned by topic; the topic filter then prunes
-    whole folders.
+    With ``by_topic`` the log is a folder partitioned by topic and the stream watches only
+    the topic's own folder: a file stream does not prune partitions, so reading the whole
+    folder would turn every file of every other topic into a micro-batch.
     """
-    stream = file_stream(spark, path, FEED_SCHEMAS["topic_log"], max_files_per_trigger=max_files_per_trigger)
+    schema = FEED_SCHEMAS["topic_log"]
+    if topic is not None and by_topic:
+        folder = f"{path.rstrip('/')}/topic={topic}"
+        stored = StructType([f for f in schema.fields if f.name != "topic"])
+        stream = file_stream(spark, folder, stored, max_files_per_trigger=max_files_per_trigger)
+        return stream.select(F.lit(topic).alias("topic"), *stored.fieldNames())
+    stream = file_stream(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
     if topic is not None:
         stream = stream.where(F.col("topic") == topic)
     return stream

@@ -153,6 +153,7 @@ def _drained(spark: SparkSession, path: str) -> bool:
 class ResumableWordCount:
     """Word count per batch of one topic for a consumer group, resuming from saved progress.
 
+    ``log_path`` is a log folder partitioned by topic, as ``write_distinct_log`` writes it.
     Start positions are taken from the progress history once, when the job first starts,
     and kept beside the checkpoint; afterwards the checkpoint decides where to continue.
     Each micro-batch is read once for both outputs: counts first, then progress, which is
@@ -203,7 +204,7 @@ class ResumableWordCount:
         ]:
             init_epochs(spark, folder, schema)
         starts = F.broadcast(self._starts())
-        stream = log_stream(spark, self.log_path, self.topic, max_files_per_trigger=self.max_files_per_trigger)
+        stream = log_stream(spark, self.log_path, self.topic, max_files_per_trigger=self.max_files_per_trigger, by_topic=True)
         unread = stream.join(starts, "part_id", "left").where(
             F.col("until_offset").isNull() | (F.col("msg_offset") >= F.col("until_offset"))
         ).drop("until_offset")
@@ -263,7 +264,10 @@ class ResumableWordCount:
 
 @dataclass
 class LatestChanges:
-    """Latest change per batch and key of one source table, with rejects as a side table."""
+    """Latest change per batch and key of one source table, with rejects as a side table.
+
+    ``log_path`` is a log folder partitioned by topic, as ``write_distinct_log`` writes it.
+    """
 
     spark: SparkSession
     log_path: str
@@ -286,7 +290,9 @@ class LatestChanges:
     def run(self, trigger: dict | None = None, fail_at: int | None = None) -> None:
         init_epochs(self.spark, self.latest_dir, LATEST_SCHEMA)
         init_epochs(self.spark, self.rejects_dir, REJECT_SCHEMA)
-        stream = log_stream(self.spark, self.log_path, self.topic, max_files_per_trigger=self.max_files_per_trigger)
+        stream = log_stream(
+            self.spark, self.log_path, self.topic, max_files_per_trigger=self.max_files_per_trigger, by_topic=True
+        )
 
         def handle(df: DataFrame, epoch_id: int) -> None:
             msgs = cdc.parse_messages(df, self.topic).persist()
