@@ -102,36 +102,39 @@ def first_seen(counts: DataFrame) -> DataFrame:
 
 def event_window_counts(
     messages: DataFrame,
-    toks: DataFrame,
     window_seconds: int = 60,
     delay_seconds: int = 600,
 ) -> tuple[DataFrame, DataFrame]:
     """Word counts per event-time window, dropping messages behind the watermark.
 
-    ``messages`` has ``part_id, msg_offset, batch_id, log_time``, one row per message;
-    ``toks`` its tokens with the same key. The watermark after batch k is the greatest
-    ``log_time`` of batches up to k minus the delay; a message of batch k is late when its
-    window ends at or before the watermark after the previous batch. Returns the counts and
-    the number of late messages per batch.
+    ``messages`` has ``batch_id, log_time`` and the trimmed ``payload``, one row per
+    message. The watermark after batch k is the greatest ``log_time`` of batches up to k
+    minus the delay; a message of batch k is late when its window ends at or before the
+    watermark after the previous batch. Lateness is decided per message against a
+    one-row-per-batch watermark table, so only kept messages are tokenized. Returns the
+    counts and the number of late messages per batch.
     """
+    from streamkeep.operators.progress import broadcast_if_small
+
     per_batch = messages.groupBy("batch_id").agg(F.max("log_time").alias("_batch_max"))
     per_batch = prior_max(per_batch, [], "batch_id", "_batch_max", "prior_batch_max", width=1 << 16)
-    watermarks = per_batch.select(
-        "batch_id", (F.col("prior_batch_max") - F.expr(f"INTERVAL {delay_seconds} SECONDS")).alias("watermark")
+    watermarks = broadcast_if_small(
+        per_batch.select(
+            "batch_id", (F.col("prior_batch_max") - F.expr(f"INTERVAL {delay_seconds} SECONDS")).alias("watermark")
+        )
     )
     start = F.timestamp_seconds(F.floor(F.unix_seconds("log_time") / window_seconds) * window_seconds)
     flagged = messages.join(watermarks, "batch_id").select(
-        "part_id",
-        "msg_offset",
         "batch_id",
+        "payload",
         start.alias("window_start"),
         (
             F.col("watermark").isNotNull()
             & (start + F.expr(f"INTERVAL {window_seconds} SECONDS") <= F.col("watermark"))
         ).alias("late"),
     )
-    counted = toks.join(flagged.where(~F.col("late")), ["part_id", "msg_offset", "batch_id"])
-    counts = counted.groupBy("window_start", F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("count"))
+    kept = tokens(flagged.where(~F.col("late")), "payload", ["window_start"])
+    counts = kept.groupBy("window_start", F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("count"))
     late = flagged.where(F.col("late")).groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_late"))
     return counts, late
 

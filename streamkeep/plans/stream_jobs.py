@@ -38,18 +38,27 @@ from streamkeep.streaming.sinks import write_distinct_lines, write_distinct_log
 
 WORD_COUNT_GROUP = "wc-main"
 CHAT_TOPIC = "chat_words"
-# Files the archive is replayed from, and files per micro-batch; the restart jobs take one
-# file per micro-batch so that the failure falls between batches of one run.
-REPLAY_FILES = 4
-FILES_PER_TRIGGER = 2
+# The archive is rewritten in as many files as the session has shuffle partitions, so the
+# file count grows with the cluster; replays take them in a fixed number of micro-batches.
+# The restart jobs use more micro-batches so that the failure falls between batches of one run.
+REPLAY_BATCHES = 2
+RESTART_BATCHES = 4
+
+
+def _replay_files(spark: SparkSession) -> int:
+    return max(RESTART_BATCHES, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _files_per_trigger(spark: SparkSession, batches: int) -> int:
+    return -(-_replay_files(spark) // batches)
 
 
 def _clean_log(spark: SparkSession, tables_dir: str, run_dir: str) -> str:
-    return write_distinct_log(read_feed(spark, tables_dir, "topic_log"), f"{run_dir}/clean_log", REPLAY_FILES)
+    return write_distinct_log(read_feed(spark, tables_dir, "topic_log"), f"{run_dir}/clean_log", _replay_files(spark))
 
 
 def _clean_lines(spark: SparkSession, tables_dir: str, name: str, run_dir: str) -> str:
-    return write_distinct_lines(read_feed(spark, tables_dir, name), f"{run_dir}/clean_lines", REPLAY_FILES)
+    return write_distinct_lines(read_feed(spark, tables_dir, name), f"{run_dir}/clean_lines", _replay_files(spark))
 
 
 def _run_through_failure(run, fail_at: int) -> None:
@@ -65,7 +74,7 @@ def _run_through_failure(run, fail_at: int) -> None:
 def socket_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word count per 15-second batch of the line feed, read as a stream with a preview per batch."""
     run_dir = new_run_dir(spark, "socket_word_count")
-    job = LineWordCount(spark, _clean_lines(spark, tables_dir, "text_lines", run_dir), run_dir, max_files_per_trigger=FILES_PER_TRIGGER)
+    job = LineWordCount(spark, _clean_lines(spark, tables_dir, "text_lines", run_dir), run_dir, max_files_per_trigger=_files_per_trigger(spark, REPLAY_BATCHES))
     job.run()
     return job.counts()
 
@@ -90,14 +99,14 @@ def _resumable(
     name: str,
     group: str = WORD_COUNT_GROUP,
     history: DataFrame | None = None,
-    files_per_trigger: int = FILES_PER_TRIGGER,
+    batches: int = REPLAY_BATCHES,
 ) -> ResumableWordCount:
     run_dir = new_run_dir(spark, name)
     if history is None:
         history = read_feed(spark, tables_dir, "consumer_progress")
     log_path = _clean_log(spark, tables_dir, run_dir)
     return ResumableWordCount(
-        spark, log_path, history, group, CHAT_TOPIC, run_dir, max_files_per_trigger=files_per_trigger
+        spark, log_path, history, group, CHAT_TOPIC, run_dir, max_files_per_trigger=_files_per_trigger(spark, batches)
     )
 
 
@@ -110,7 +119,7 @@ def message_word_count_resumable(spark: SparkSession, tables_dir: str) -> DataFr
 
 def word_count_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The resumable word count, failed after writing a batch's counts and restarted."""
-    job = _resumable(spark, tables_dir, "word_count_restart", files_per_trigger=1)
+    job = _resumable(spark, tables_dir, "word_count_restart", batches=RESTART_BATCHES)
     _run_through_failure(job.run, fail_at=1)
     return job.counts()
 
@@ -130,10 +139,12 @@ def stream_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.fan_out_counts()
 
 
-def _latest(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int = FILES_PER_TRIGGER) -> LatestChanges:
+def _latest(spark: SparkSession, tables_dir: str, name: str, batches: int = REPLAY_BATCHES) -> LatestChanges:
     run_dir = new_run_dir(spark, name)
     log_path = _clean_log(spark, tables_dir, run_dir)
-    return LatestChanges(spark, log_path, run_dir, USER_TABLE, CDC_TOPIC, max_files_per_trigger=files_per_trigger)
+    return LatestChanges(
+        spark, log_path, run_dir, USER_TABLE, CDC_TOPIC, max_files_per_trigger=_files_per_trigger(spark, batches)
+    )
 
 
 def cdc_latest_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,7 +156,7 @@ def cdc_latest_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cdc_latest_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest-change job, failed mid-run and restarted on its checkpoint."""
-    job = _latest(spark, tables_dir, "cdc_latest_restart", files_per_trigger=1)
+    job = _latest(spark, tables_dir, "cdc_latest_restart", batches=RESTART_BATCHES)
     _run_through_failure(job.run, fail_at=1)
     return job.latest().select(*LATEST_COLUMNS)
 
@@ -153,7 +164,7 @@ def cdc_latest_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _upsert(spark: SparkSession, tables_dir: str, name: str, target: str, staged: bool = False) -> RecordUpsert:
     run_dir = new_run_dir(spark, name)
     path = _clean_lines(spark, tables_dir, "record_lines", run_dir) if staged else stream_path(tables_dir, "record_lines")
-    return RecordUpsert(spark, path, run_dir, target=target, max_files_per_trigger=FILES_PER_TRIGGER)
+    return RecordUpsert(spark, path, run_dir, target=target, max_files_per_trigger=_files_per_trigger(spark, REPLAY_BATCHES))
 
 
 def json_rows_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

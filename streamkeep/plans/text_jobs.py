@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamkeep.functions.text import trim_controls
 from streamkeep.operators import sketches, text
 from streamkeep.operators.log import distinct_messages
 from streamkeep.plans.sql_fragments import CHAT_TOKENS_CTE, LINE_TOKENS_CTE, trim_sql
@@ -75,9 +76,10 @@ def word_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _event_windows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     log = read_feed(spark, tables_dir, "topic_log").where(F.col("topic") == CHAT_TOPIC)
-    msgs = distinct_messages(log, ["batch_id", "log_time"])
-    toks = text.message_tokens(log, CHAT_TOPIC)
-    return text.event_window_counts(msgs, toks, 60, 600)
+    msgs = distinct_messages(log, ["batch_id", "log_time", "value"]).select(
+        "batch_id", "log_time", trim_controls(F.col("value").cast("string")).alias("payload")
+    )
+    return text.event_window_counts(msgs, 60, 600)
 
 
 def word_count_event_windows(spark: SparkSession, tables_dir: str) -> DataFrame:

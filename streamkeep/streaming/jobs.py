@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -133,20 +134,27 @@ class TopicCopy:
 
     def run(self, trigger: dict | None = None) -> None:
         out = f"{self.root}/messages"
+        checkpoint = f"{self.root}/checkpoint"
+        first_start = not _has_epochs(self.spark, out, LOG_OUT_SCHEMA)
         init_epochs(self.spark, out, LOG_OUT_SCHEMA)
         stream = log_stream(self.spark, self.log_path, self.topic, max_files_per_trigger=self.max_files_per_trigger)
-        if self.starting == "latest":
-            stream = stream.where(F.lit(False)) if _drained(self.spark, self.log_path) else stream
+        if self.starting == "latest" and first_start:
+            # A file source has no "latest" position: the first start reads the backlog into
+            # the checkpoint without delivering it, so only files that arrive later are read.
+            _run(stream, lambda df, e: None, checkpoint, {"availableNow": True})
         cols = LOG_OUT_SCHEMA.fieldNames()
-        _run(stream, lambda df, e: write_epoch(df.select(*cols).distinct(), out, e), f"{self.root}/checkpoint", trigger)
+        _run(stream, lambda df, e: write_epoch(df.select(*cols).distinct(), out, e), checkpoint, trigger)
 
     def messages(self) -> DataFrame:
         return read_epochs(self.spark, f"{self.root}/messages", LOG_OUT_SCHEMA).distinct()
 
 
-def _drained(spark: SparkSession, path: str) -> bool:
-    """An archived log has no messages arriving after a subscription starts."""
-    return True
+def _has_epochs(spark: SparkSession, folder: str, schema: StructType) -> bool:
+    try:
+        spark.read.schema(schema).parquet(f"{folder}/epoch=-1").limit(0).collect()
+        return True
+    except AnalysisException:
+        return False
 
 
 @dataclass

@@ -84,3 +84,18 @@ def test_buffered_and_dataset_cell_upserts_agree(spark, sf001):
         spark_rows(stream_jobs.json_cells_upsert_dataset(spark, sf001)),
         "buffered vs dataset",
     )
+
+
+def test_topic_subscription_from_latest_sees_only_new_files(spark, sf001, tmp_path):
+    from streamkeep.streaming.jobs import TopicCopy
+
+    log = read_feed(spark, sf001, "topic_log")
+    archive = str(tmp_path / "log")
+    log.where("batch_id < 100").write.mode("append").parquet(archive)
+    job = TopicCopy(spark, archive, "chat_words", str(tmp_path / "job"), starting="latest", max_files_per_trigger=None)
+    job.run()
+    assert job.messages().count() == 0
+    log.where("batch_id >= 100").write.mode("append").parquet(archive)
+    job.run()
+    expected = log.where("batch_id >= 100 AND topic = 'chat_words'").select("part_id", "msg_offset").distinct().count()
+    assert job.messages().count() == expected
