@@ -98,3 +98,35 @@ def kafka_stream_options(
             raise ValueError("a per-partition rate cap needs n_partitions")
         options["maxOffsetsPerTrigger"] = str(max_records_per_second_per_partition * batch_seconds * n_partitions)
     return options
+
+
+def kafka_as_log(stream: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Kafka source rows in the columns of the archived log, plus any ``keep`` columns.
+
+    Without a ``batch_id`` column, the micro-batch id is used as the batch.
+    """
+    return stream.select(
+        "topic",
+        F.col("partition").alias("part_id"),
+        F.col("offset").alias("msg_offset"),
+        F.col("key").alias("msg_key"),
+        "value",
+        F.col("timestamp").alias("log_time"),
+        *keep,
+    )
+
+
+def with_batch_columns(df: DataFrame, batch_id: int) -> DataFrame:
+    """Fill in what a live source lacks inside ``foreachBatch``.
+
+    The micro-batch id becomes ``batch_id``; a line without ``line_id`` gets a unique one
+    and a receipt time, so every received line counts.
+    """
+    if "batch_id" not in df.columns:
+        df = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    if "value" in df.columns and "msg_offset" not in df.columns:
+        if "line_id" not in df.columns:
+            df = df.withColumn("line_id", F.monotonically_increasing_id())
+        if "arrived_at" not in df.columns:
+            df = df.withColumn("arrived_at", F.current_timestamp())
+    return df

@@ -22,7 +22,7 @@ from streamkeep.operators import cdc, records, text
 from streamkeep.operators.cells import upsert_record_cells
 from streamkeep.operators.ordering import latest_per_key
 from streamkeep.operators.progress import current_progress, high_water_marks, positions
-from streamkeep.sources.streams import line_stream, log_stream, file_stream
+from streamkeep.sources.streams import file_stream, line_stream, log_stream, with_batch_columns
 from streamkeep.sources.tables import FEED_SCHEMAS
 from streamkeep.streaming.batches import InjectedFailure, init_epochs, preview, read_epochs, run_batches, write_epoch
 from streamkeep.streaming.sinks import write_cells_chunked
@@ -75,6 +75,7 @@ class LineWordCount:
     preview_rows: int = 10
     max_files_per_trigger: int | None = 1
     emit: Emit | None = None
+    source: DataFrame | None = None
 
     @property
     def counts_dir(self) -> str:
@@ -82,9 +83,12 @@ class LineWordCount:
 
     def run(self, trigger: dict | None = None, fail_at: int | None = None) -> None:
         init_epochs(self.spark, self.counts_dir, COUNT_SCHEMA)
-        stream = line_stream(self.spark, self.lines_path, max_files_per_trigger=self.max_files_per_trigger)
+        stream = self.source if self.source is not None else line_stream(
+            self.spark, self.lines_path, max_files_per_trigger=self.max_files_per_trigger
+        )
 
         def handle(df: DataFrame, epoch_id: int) -> None:
+            df = with_batch_columns(df, epoch_id)
             counts = text.word_counts(text.line_tokens(df))
             write_epoch(counts, self.counts_dir, epoch_id)
             _preview_written(self.spark, self.counts_dir, epoch_id, self.preview_rows, f"word counts, micro-batch {epoch_id}", self.emit)
@@ -177,6 +181,7 @@ class ResumableWordCount:
     preview_rows: int = 10
     max_files_per_trigger: int | None = 1
     emit: Emit | None = None
+    source: DataFrame | None = None
 
     @property
     def counts_dir(self) -> str:
@@ -212,12 +217,15 @@ class ResumableWordCount:
         ]:
             init_epochs(spark, folder, schema)
         starts = F.broadcast(self._starts())
-        stream = log_stream(spark, self.log_path, self.topic, max_files_per_trigger=self.max_files_per_trigger, by_topic=True)
+        stream = self.source if self.source is not None else log_stream(
+            spark, self.log_path, self.topic, max_files_per_trigger=self.max_files_per_trigger, by_topic=True
+        )
         unread = stream.join(starts, "part_id", "left").where(
             F.col("until_offset").isNull() | (F.col("msg_offset") >= F.col("until_offset"))
         ).drop("until_offset")
 
         def handle(df: DataFrame, epoch_id: int) -> None:
+            df = with_batch_columns(df, epoch_id)
             msgs = df.select("topic", "part_id", "msg_offset", "batch_id", "value").distinct().persist()
             try:
                 counts = text.word_counts(text.message_tokens(msgs, self.topic))
@@ -286,6 +294,7 @@ class LatestChanges:
     preview_rows: int = 10
     max_files_per_trigger: int | None = 1
     emit: Emit | None = None
+    source: DataFrame | None = None
 
     @property
     def latest_dir(self) -> str:
@@ -298,11 +307,12 @@ class LatestChanges:
     def run(self, trigger: dict | None = None, fail_at: int | None = None) -> None:
         init_epochs(self.spark, self.latest_dir, LATEST_SCHEMA)
         init_epochs(self.spark, self.rejects_dir, REJECT_SCHEMA)
-        stream = log_stream(
+        stream = self.source if self.source is not None else log_stream(
             self.spark, self.log_path, self.topic, max_files_per_trigger=self.max_files_per_trigger, by_topic=True
         )
 
         def handle(df: DataFrame, epoch_id: int) -> None:
+            df = with_batch_columns(df, epoch_id)
             msgs = cdc.parse_messages(df, self.topic).persist()
             try:
                 write_epoch(cdc.envelope_rejects(msgs, self.table), self.rejects_dir, epoch_id)
@@ -346,6 +356,7 @@ class RecordUpsert:
     max_files_per_trigger: int | None = 1
     chunk_records: int = 10_000
     emit: Emit | None = None
+    source: DataFrame | None = None
 
     @property
     def written_dir(self) -> str:
@@ -359,9 +370,12 @@ class RecordUpsert:
         spark = self.spark
         init_epochs(spark, self.rejects_dir, LINE_REJECT_SCHEMA)
         init_epochs(spark, self.written_dir, ROW_WRITE_SCHEMA if self.target == "rows" else CELL_WRITE_SCHEMA)
-        stream = file_stream(spark, self.lines_path, FEED_SCHEMAS["record_lines"], max_files_per_trigger=self.max_files_per_trigger)
+        stream = self.source if self.source is not None else file_stream(
+            spark, self.lines_path, FEED_SCHEMAS["record_lines"], max_files_per_trigger=self.max_files_per_trigger
+        )
 
         def handle(df: DataFrame, epoch_id: int) -> None:
+            df = with_batch_columns(df, epoch_id)
             classified = records.classify_lines(df).persist()
             try:
                 write_epoch(records.rejects(classified), self.rejects_dir, epoch_id)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from streamkeep.operators import text
 from streamkeep.operators.progress import current_progress
-from streamkeep.plans import stream_jobs
+from streamkeep.plans import cdc_jobs, stream_jobs
 from streamkeep.session import new_run_dir
 from streamkeep.sources.tables import read_feed
 from streamkeep.streaming.jobs import LatestChanges, LineWordCount, RecordUpsert, ResumableWordCount
@@ -99,3 +99,39 @@ def test_topic_subscription_from_latest_sees_only_new_files(spark, sf001, tmp_pa
     job.run()
     expected = log.where("batch_id >= 100 AND topic = 'chat_words'").select("part_id", "msg_offset").distinct().count()
     assert job.messages().count() == expected
+
+
+def test_kafka_shaped_source_gives_the_same_latest_changes(spark, sf001, tmp_path):
+    """Rows in the columns of a Kafka source run through the same job as the archive."""
+    from streamkeep.sources.streams import file_stream, kafka_as_log
+    from streamkeep.schemas import flat_schema
+
+    log = read_feed(spark, sf001, "topic_log").where("topic = 'shop_binlog'").distinct()
+    kafka_rows = log.select(
+        F.col("msg_key").alias("key"), "value", "topic", F.col("part_id").alias("partition"),
+        F.col("msg_offset").alias("offset"), F.col("log_time").alias("timestamp"), "batch_id",
+    )
+    path = str(tmp_path / "kafka")
+    kafka_rows.write.parquet(path)
+    schema = flat_schema(
+        "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, batch_id BIGINT"
+    )
+    stream = file_stream(spark, path, schema)
+    source = kafka_as_log(stream, keep=("batch_id",))
+    job = LatestChanges(spark, "", str(tmp_path / "job"), source=source)
+    job.run()
+    expected = cdc_jobs.cdc_latest_per_key_table(spark, sf001)
+    assert_same_rows(spark_rows(job.latest().select(*expected.columns)), spark_rows(expected), "kafka-shaped")
+
+
+def test_live_lines_without_ids_count_every_line(spark, tmp_path):
+    from streamkeep.sources.streams import file_stream
+    from streamkeep.schemas import flat_schema
+
+    path = str(tmp_path / "socket")
+    # Made-up socket lines: a repeated line must count twice, since live lines carry no id.
+    spark.createDataFrame([("a b",), ("a b",), ("",)], "value string").coalesce(1).write.parquet(path)
+    job = LineWordCount(spark, "", str(tmp_path / "job"), source=file_stream(spark, path, flat_schema("value STRING")))
+    job.run()
+    got = {(r["word"], r["count"]) for r in job.counts().collect()}
+    assert got == {("a", 2), ("b", 2), ("", 1)}
