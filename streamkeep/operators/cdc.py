@@ -21,6 +21,7 @@ from streamkeep.functions.json import corrupt_or_not_object, parse_once, parse_r
 from streamkeep.functions.text import bad_int32_text, int32_text, is_blank_payload, trim_controls, utf8_text
 from streamkeep.operators.log import distinct_messages
 from streamkeep.operators.ordering import latest_per_key, prior_max
+from streamkeep.operators.reuse import reuse
 from streamkeep.schemas import flat_schema
 
 ENVELOPE_TEXT = flat_schema(
@@ -150,28 +151,30 @@ def change_rows(envs: DataFrame, table: str = "user") -> DataFrame:
 
 
 def envelope_rejects(messages: DataFrame, table: str = "user") -> DataFrame:
-    """Whole-message rejects (``row_pos`` -1) and rejected row images of ``table``."""
-    whole = messages.where(F.col("reason").isNotNull()).select(
-        "part_id",
-        "msg_offset",
-        F.lit(-1).alias("row_pos"),
-        "batch_id",
-        "reason",
-        utf8_text("value").alias("raw"),
-    )
-    envs = messages.where(F.col("reason").isNull() & (F.col("env")["table"] == table)).select(
-        "part_id", "msg_offset", "batch_id", "value", _parsed_elements(F.col("env")["data"])
+    """Whole-message rejects (``row_pos`` -1) and rejected row images of ``table``, in one pass.
+
+    Each message yields an array of its rejects, built with higher-order functions over
+    its parsed row images, and the array is exploded; messages without rejects yield none.
+    """
+    env = F.col("env")
+    rows = F.transform(
+        F.coalesce(env["data"], F.array().cast("array<string>")),
+        lambda e, i: F.struct(i.alias("row_pos"), _row_reason(F.from_json(e, ROW_TEXT)).alias("reason")),
     )
-    rows = envs.withColumn("reason", _row_reason(F.col("_element.row")))
-    parts = rows.where(F.col("reason").isNotNull()).select(
-        "part_id",
-        "msg_offset",
-        F.col("row_pos").cast("int").alias("row_pos"),
-        "batch_id",
-        "reason",
-        utf8_text("value").alias("raw"),
+    row_rejects = F.filter(rows, lambda r: r["reason"].isNotNull())
+    whole = F.array(F.struct(F.lit(-1).alias("row_pos"), F.col("reason").alias("reason")))
+    per_message = (
+        F.when(F.col("reason").isNotNull(), whole)
+        .when(env["table"] == table, row_rejects)
+        .otherwise(F.array().cast(whole_type()))
     )
-    return whole.unionByName(parts)
+    return messages.select(
+        "part_id", "msg_offset", "batch_id", utf8_text("value").alias("raw"), F.inline(per_message)
+    ).select("part_id", "msg_offset", F.col("row_pos").cast("int").alias("row_pos"), "batch_id", "reason", "raw")
+
+
+def whole_type() -> str:
+    return "array<struct<row_pos:int,reason:string>>"
 
 
 def quality_report(messages: DataFrame, table: str = "user") -> DataFrame:
@@ -228,14 +231,31 @@ def ddl_events(envs: DataFrame) -> DataFrame:
     return envs.where(F.col("is_ddl")).select("part_id", "msg_offset", "batch_id", "db", "tbl", "op", "es", "sql")
 
 
-def changed_columns(changes: DataFrame, envs: DataFrame) -> DataFrame:
-    """For updated rows: every column of the aligned ``old`` element, before and after."""
-    olds = envs.where(F.col("old").isNotNull()).select("part_id", "msg_offset", "old")
-    updated = changes.where(F.col("op") == "UPDATE").join(olds, ["part_id", "msg_offset"])
-    before = F.from_json(F.try_element_at("old", F.col("row_pos") + 1), TEXT_MAP)
-    after = F.from_json("row_json", TEXT_MAP)
-    return updated.select(
-        "part_id", "msg_offset", "row_pos", "pk", F.explode(before).alias("col", "before"), after.alias("_after")
+def changed_columns(envs: DataFrame, table: str = "user") -> DataFrame:
+    """For updated rows of ``table``: every column of the aligned ``old`` element, before and after.
+
+    Element i of ``old`` belongs to element i of ``data``; both come from the same envelope
+    row, so no join is needed.
+    """
+    updates = for_table(envs, table).where((F.col("op") == "UPDATE") & F.col("old").isNotNull())
+    rows = updates.select(
+        "part_id", "msg_offset", "old", _parsed_elements(F.col("data"))
+    ).select(
+        "part_id",
+        "msg_offset",
+        F.col("row_pos").cast("int").alias("row_pos"),
+        F.col("_element.row_json").alias("row_json"),
+        F.col("_element.row").alias("row"),
+        F.try_element_at("old", F.col("row_pos") + 1).alias("old_json"),
+    )
+    kept = rows.where(_row_reason(F.col("row")).isNull() & F.col("old_json").isNotNull())
+    return kept.select(
+        "part_id",
+        "msg_offset",
+        "row_pos",
+        F.col("row")["id"].alias("pk"),
+        F.explode(F.from_json("old_json", TEXT_MAP)).alias("col", "before"),
+        F.from_json("row_json", TEXT_MAP).alias("_after"),
     ).select("part_id", "msg_offset", "row_pos", "pk", "col", "before", F.col("_after")[F.col("col")].alias("after"))
 
 
@@ -296,8 +316,9 @@ def out_of_order(changes: DataFrame) -> DataFrame:
     batch and sequence, so that batch is the first such record above the change's sequence,
     found by a second prefix scan over records and changes ordered by descending sequence.
     """
+    changes = reuse(changes.select("part_id", "msg_offset", "row_pos", "batch_id", "pk", "seq"))
     per_batch = changes.groupBy("pk", "batch_id").agg(F.max("seq").alias("batch_max"))
-    scanned = prior_max(per_batch, ["pk"], "batch_id", "batch_max", "max_before", width=1 << 16)
+    scanned = reuse(prior_max(per_batch, ["pk"], "batch_id", "batch_max", "max_before", width=1 << 16))
     late = changes.join(scanned.select("pk", "batch_id", "max_before"), ["pk", "batch_id"]).where(
         F.col("seq") < F.col("max_before")
     )

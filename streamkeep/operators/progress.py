@@ -14,14 +14,9 @@ from pyspark.sql import functions as F
 
 from streamkeep.operators.log import distinct_messages
 from streamkeep.operators.ordering import latest_per_key
+from streamkeep.operators.reuse import broadcast_if_small
 
 PROGRESS_KEY = ["group_id", "topic", "part_id"]
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when a row count proves it small; otherwise leave the join to the planner."""
-    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def high_water_marks(log: DataFrame, scope: tuple[str, ...] = ("batch_id",)) -> DataFrame:
@@ -79,11 +74,15 @@ def partition_bounds(log: DataFrame) -> DataFrame:
 
 
 def consumer_lag(log: DataFrame, progress: DataFrame) -> DataFrame:
-    """Per group, topic and log partition: committed offset, log end, offset lag and unread messages."""
+    """Per group, topic and log partition: committed offset, log end, offset lag and unread messages.
+
+    The per-partition rows (groups x partitions) are computed once and broadcast after a
+    size check; the log is then read once more to count the unread messages, with a
+    map-side partial count per partition.
+    """
     current = broadcast_if_small(current_progress(progress).select(*PROGRESS_KEY, "until_offset"))
-    bounds = partition_bounds(log)
     groups = current.select("group_id", "topic").distinct()
-    rows = groups.join(bounds, "topic")
+    rows = groups.join(partition_bounds(log), "topic")
     rows = rows.join(
         current.withColumnRenamed("group_id", "_g"),
         (rows["topic"] == current["topic"]) & (rows["part_id"] == current["part_id"]) & rows["group_id"].eqNullSafe(F.col("_g")),
@@ -96,24 +95,24 @@ def consumer_lag(log: DataFrame, progress: DataFrame) -> DataFrame:
         F.coalesce("until_offset", "first_offset").alias("committed"),
         "log_end",
     )
-    committed = broadcast_if_small(rows.select("group_id", "topic", "part_id", "committed"))
+    rows = broadcast_if_small(rows)
     offsets = distinct_messages(log, [])
     behind = (
-        offsets.join(committed, ["topic", "part_id"])
+        offsets.join(rows.select("group_id", "topic", "part_id", "committed"), ["topic", "part_id"])
         .where(F.col("msg_offset") >= F.col("committed"))
         .groupBy("group_id", "topic", "part_id")
         .agg(F.count(F.lit(1)).alias("lag_messages"))
-        .withColumnRenamed("group_id", "_g")
+        .select(F.col("group_id").alias("_g"), F.col("topic").alias("_t"), F.col("part_id").alias("_p"), "lag_messages")
     )
     out = rows.join(
         behind,
-        (rows["topic"] == behind["topic"]) & (rows["part_id"] == behind["part_id"]) & rows["group_id"].eqNullSafe(behind["_g"]),
+        (F.col("topic") == F.col("_t")) & (F.col("part_id") == F.col("_p")) & F.col("group_id").eqNullSafe(F.col("_g")),
         "left",
     )
     return out.select(
         "group_id",
-        rows["topic"],
-        rows["part_id"],
+        "topic",
+        "part_id",
         "has_progress",
         "committed",
         "log_end",

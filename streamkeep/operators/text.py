@@ -114,7 +114,7 @@ def event_window_counts(
     one-row-per-batch watermark table, so only kept messages are tokenized. Returns the
     counts and the number of late messages per batch.
     """
-    from streamkeep.operators.progress import broadcast_if_small
+    from streamkeep.operators.reuse import broadcast_if_small
 
     per_batch = messages.groupBy("batch_id").agg(F.max("log_time").alias("_batch_max"))
     per_batch = prior_max(per_batch, [], "batch_id", "_batch_max", "prior_batch_max", width=1 << 16)

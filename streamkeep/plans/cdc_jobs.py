@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from streamkeep.operators import cdc
 from streamkeep.operators.cells import apply_changes_to_cells, current_cells
 from streamkeep.operators.ordering import latest_per_key
+from streamkeep.operators.reuse import reuse
 from streamkeep.plans.sql_fragments import CDC_CTE, CURRENT_CELLS_CTE, be32_sql, int32_sql
 from streamkeep.sources.tables import read_feed
 
@@ -74,8 +75,7 @@ def cdc_ddl_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cdc_changed_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each changed column of every updated user row, before and after."""
-    envs = _envelopes(spark, tables_dir)
-    return cdc.changed_columns(cdc.change_rows(envs, USER_TABLE), envs)
+    return cdc.changed_columns(_envelopes(spark, tables_dir), USER_TABLE)
 
 
 def cdc_table_schemas(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,7 +141,7 @@ def cdc_apply_to_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cdc_to_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The wide-column store after applying the change feed of table user."""
     current = current_cells(read_feed(spark, tables_dir, "user_cells"))
-    latest = latest_change_per_id(_changes(spark, tables_dir))
+    latest = reuse(latest_change_per_id(_changes(spark, tables_dir)).select("id", "op", "name", "age", "address"))
     return apply_changes_to_cells(current, latest)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from streamkeep.operators import log as log_ops
 from streamkeep.operators import sketches
 from streamkeep.operators.progress import high_water_marks
+from streamkeep.operators.reuse import reuse
 from streamkeep.plans.sql_fragments import trim_sql
 from streamkeep.session import new_run_dir
 from streamkeep.sources.tables import read_feed
@@ -92,8 +93,8 @@ def offset_high_water(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cdc_rate_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-topic message-rate forecast for the next twelve batches, with a burst-aware cap."""
     log = read_feed(spark, tables_dir, "topic_log")
-    partitions = log.groupBy("topic").agg(F.count_distinct("part_id").alias("n_partitions"))
-    return log_ops.forecast_volume(log_ops.batch_counts(log), partitions)
+    partitions = reuse(log.groupBy("topic").agg(F.count_distinct("part_id").alias("n_partitions")))
+    return log_ops.forecast_volume(reuse(log_ops.batch_counts(log)), partitions)
 
 
 # DuckDB reference queries over the tables registered as views under their names.
