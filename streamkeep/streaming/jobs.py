@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from streamkeep.operators import cdc, records, text
 from streamkeep.operators.cells import upsert_record_cells
@@ -399,16 +399,51 @@ class RecordUpsert:
 
         _run(stream, handle, f"{self.root}/checkpoint", trigger)
 
-    def written(self) -> DataFrame:
-        schema = ROW_WRITE_SCHEMA if self.target == "rows" else CELL_WRITE_SCHEMA
-        return read_epochs(self.spark, self.written_dir, schema)
+    def _schema(self) -> StructType:
+        return ROW_WRITE_SCHEMA if self.target == "rows" else CELL_WRITE_SCHEMA
+
+    def _snapshot(self) -> tuple[DataFrame | None, int]:
+        """The latest snapshot and the last epoch it covers, or ``(None, -1)``."""
+        folder = f"{self.root}/snapshot"
+        try:
+            upto = self.spark.read.parquet(folder).agg(F.max("upto")).first()[0]
+        except AnalysisException:
+            return None, -1
+        if upto is None:
+            return None, -1
+        return self.spark.read.parquet(f"{folder}/upto={upto}"), int(upto)
+
+    def written(self, after_epoch: int = -1) -> DataFrame:
+        """Rows or cells written by the micro-batches after ``after_epoch``."""
+        schema = self._schema()
+        epochs = self.spark.read.schema(StructType(schema.fields + [StructField("epoch", LongType())])).parquet(
+            self.written_dir
+        )
+        return epochs.where(F.col("epoch") > after_epoch).select(*schema.fieldNames())
+
+    def compact(self, base: DataFrame) -> None:
+        """Write the table after every batch written so far as a snapshot.
+
+        Later reads start from the snapshot and merge only newer batches, so the cost of a
+        read stays bounded however long the stream runs. ``base`` is the table the job
+        started from; it is ignored once a snapshot exists.
+        """
+        last = self.spark.read.parquet(self.written_dir).agg(F.max("epoch")).first()[0]
+        _, covered = self._snapshot()
+        if last is None or last <= covered:
+            return
+        current = self.rows_after(base) if self.target == "rows" else self.cells_after(base)
+        current.write.mode("errorifexists").parquet(f"{self.root}/snapshot/upto={last}")
 
     def rejects(self) -> DataFrame:
         return read_epochs(self.spark, self.rejects_dir, LINE_REJECT_SCHEMA).distinct()
 
     def rows_after(self, base: DataFrame) -> DataFrame:
         """The keyed table after every written batch: the latest record per id replaces the whole row."""
-        written = self.written().select(
+        snapshot, covered = self._snapshot()
+        if snapshot is not None:
+            base = snapshot
+        written = self.written(covered).select(
             F.col("id").cast("bigint").alias("id"), "name", "age", "address", F.lit(1).alias("_written"),
             "batch_id", "arrived_at", "line_id",
         )
@@ -422,4 +457,7 @@ class RecordUpsert:
 
     def cells_after(self, current: DataFrame) -> DataFrame:
         """The cell store after every written batch."""
-        return upsert_record_cells(current, self.written())
+        snapshot, covered = self._snapshot()
+        if snapshot is not None:
+            current = snapshot.withColumn("version", F.lit(0).cast("bigint"))
+        return upsert_record_cells(current, self.written(covered))

@@ -34,48 +34,63 @@ def write_distinct_lines(lines: DataFrame, path: str, n_files: int | None = None
     return path
 
 
-def chunked_cell_writer(folder: str, chunk_records: int = CHUNK_RECORDS):
-    """A ``mapInArrow`` function writing cells in chunks of at most ``chunk_records`` records.
+def parquet_chunks(folder: str):
+    """A chunk writer that stores each chunk as one Parquet file under ``folder``.
 
-    Cells arrive sorted by ``line_id`` within the partition, so the cells of one record are
-    adjacent; a chunk is cut only at a record boundary. Each chunk is one file (one flush),
-    and the function yields one row per flush with its record and cell counts. The
-    function refers to nothing of this package, so executors need only pyarrow.
+    It is a closure over standard modules and pyarrow only, so executors can run it
+    without this package installed.
     """
 
-    def write(batches: Iterator) -> Iterator:
-        import numpy as np
-        import pyarrow as pa
-        import pyarrow.compute as pc
+    def write(table, name: str) -> None:
         import pyarrow.fs as pafs
         import pyarrow.parquet as pq
-        from pyspark import TaskContext
 
         if "://" in folder:
             fs, base = pafs.FileSystem.from_uri(folder)
         else:
             fs, base = pafs.LocalFileSystem(), folder.removeprefix("file:")
         fs.create_dir(base, recursive=True)
+        pq.write_table(table, f"{base}/{name}.parquet", filesystem=fs)
+
+    return write
+
+
+def chunked_writer(write_chunk, chunk_records: int = CHUNK_RECORDS, record_key: str = "line_id"):
+    """A ``mapInArrow`` function handing rows to ``write_chunk`` in chunks of at most ``chunk_records`` records.
+
+    Rows arrive sorted by ``record_key`` within the partition, so the rows of one record
+    (its cells) are adjacent and a chunk is cut only at a record boundary. Each call of
+    ``write_chunk(table, name)`` is one flush; ``name`` is unique per task attempt and
+    chunk. The function yields one row per flush with its record and row counts.
+    ``write_chunk`` can be any picklable callable taking a pyarrow Table, such as a client
+    of a wide-column store; it runs on the executors.
+    """
+
+    def write(batches: Iterator) -> Iterator:
+        import numpy as np
+        import pyarrow as pa
+        import pyarrow.compute as pc
+        from pyspark import TaskContext
+
         ctx = TaskContext.get()
         task = f"{ctx.partitionId()}-{ctx.attemptNumber()}" if ctx else uuid.uuid4().hex
         pending: list = []
         n_chunk = 0
+        log_schema = pa.schema([("records", pa.int64()), ("cells", pa.int64())])
 
         def flush(table):
             nonlocal n_chunk
-            pq.write_table(table, f"{base}/part-{task}-{n_chunk:05d}-{uuid.uuid4().hex[:8]}.parquet", filesystem=fs)
+            write_chunk(table, f"part-{task}-{n_chunk:05d}-{uuid.uuid4().hex[:8]}")
             n_chunk += 1
-            records = len(pc.unique(table.column("line_id")))
-            return pa.RecordBatch.from_pydict(
-                {"records": [records], "cells": [table.num_rows]}, schema=pa.schema([("records", pa.int64()), ("cells", pa.int64())])
-            )
+            records = len(pc.unique(table.column(record_key)))
+            return pa.RecordBatch.from_pydict({"records": [records], "cells": [table.num_rows]}, schema=log_schema)
 
         for batch in batches:
             if batch.num_rows:
                 pending.append(batch)
             table = pa.Table.from_batches(pending) if pending else None
             while table is not None and table.num_rows:
-                ids = table.column("line_id").to_numpy()
+                ids = table.column(record_key).to_numpy()
                 starts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
                 if len(starts) <= chunk_records:
                     break
@@ -89,7 +104,16 @@ def chunked_cell_writer(folder: str, chunk_records: int = CHUNK_RECORDS):
     return write
 
 
-def write_cells_chunked(cells: DataFrame, folder: str, chunk_records: int = CHUNK_RECORDS) -> DataFrame:
-    """Write cells per partition in chunks of at most ``chunk_records`` records; returns the flush log."""
+def write_cells_chunked(
+    cells: DataFrame,
+    folder: str | None = None,
+    chunk_records: int = CHUNK_RECORDS,
+    write_chunk=None,
+) -> DataFrame:
+    """Write cells per partition in chunks of at most ``chunk_records`` records; returns the flush log.
+
+    ``write_chunk`` receives each chunk; by default chunks become Parquet files in ``folder``.
+    """
+    writer = write_chunk if write_chunk is not None else parquet_chunks(folder)
     ordered = cells.sortWithinPartitions("line_id")
-    return ordered.mapInArrow(chunked_cell_writer(folder, chunk_records), "records long, cells long")
+    return ordered.mapInArrow(chunked_writer(writer, chunk_records), "records long, cells long")

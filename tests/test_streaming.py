@@ -135,3 +135,45 @@ def test_live_lines_without_ids_count_every_line(spark, tmp_path):
     job.run()
     got = {(r["word"], r["count"]) for r in job.counts().collect()}
     assert got == {("a", 2), ("b", 2), ("", 1)}
+
+
+def test_compacted_store_reads_the_same(spark, sf001, tmp_path):
+    lines = read_feed(spark, sf001, "record_lines")
+    staged = write_distinct_lines(lines, str(tmp_path / "lines"), 4)
+    base = read_feed(spark, sf001, "user_rows")
+    job = RecordUpsert(spark, staged, str(tmp_path / "job"), max_files_per_trigger=2)
+    job.run()
+    before = spark_rows(job.rows_after(base))
+    job.compact(base)
+    assert_same_rows(spark_rows(job.rows_after(base)), before, "after compaction")
+    cells = RecordUpsert(spark, staged, str(tmp_path / "cells"), target="cells", max_files_per_trigger=2)
+    cells.run()
+    from streamkeep.operators.cells import current_cells
+
+    stored = current_cells(read_feed(spark, sf001, "user_cells"))
+    before_cells = spark_rows(cells.cells_after(stored))
+    cells.compact(stored)
+    assert_same_rows(spark_rows(cells.cells_after(stored)), before_cells, "cells after compaction")
+
+
+def test_caller_supplied_chunk_writer(spark, tmp_path):
+    out = str(tmp_path / "chunks")
+
+    def write_csv(table, name):
+        import os
+
+        import pyarrow.csv as pacsv
+
+        os.makedirs(out, exist_ok=True)
+        pacsv.write_csv(table.drop_columns(["row_key", "value"]), f"{out}/{name}.csv")
+
+    from streamkeep.streaming.sinks import write_cells_chunked
+
+    df = spark.range(25).coalesce(1).select(
+        F.col("id").alias("line_id"), F.lit(b"\x00\x00\x00\x01").alias("row_key"), F.lit("info").alias("family"),
+        F.lit("name").alias("qualifier"), F.lit(b"x").alias("value"),
+    )
+    log = write_cells_chunked(df, chunk_records=10, write_chunk=write_csv).collect()
+    import os
+
+    assert len(log) == 3 and len(os.listdir(out)) == 3
