@@ -100,13 +100,21 @@ def _resumable(
     group: str = WORD_COUNT_GROUP,
     history: DataFrame | None = None,
     batches: int = REPLAY_BATCHES,
+    track_outputs: bool = False,
 ) -> ResumableWordCount:
     run_dir = new_run_dir(spark, name)
     if history is None:
         history = read_feed(spark, tables_dir, "consumer_progress")
     log_path = _clean_log(spark, tables_dir, run_dir)
     return ResumableWordCount(
-        spark, log_path, history, group, CHAT_TOPIC, run_dir, max_files_per_trigger=_files_per_trigger(spark, batches)
+        spark,
+        log_path,
+        history,
+        group,
+        CHAT_TOPIC,
+        run_dir,
+        max_files_per_trigger=_files_per_trigger(spark, batches),
+        track_outputs=track_outputs,
     )
 
 
@@ -134,7 +142,7 @@ def progress_after_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages per batch seen by the word count and by the progress output of one stream."""
     empty = spark.createDataFrame([], FEED_SCHEMAS["consumer_progress"])
-    job = _resumable(spark, tables_dir, "stream_fan_out", group="fan-out", history=empty)
+    job = _resumable(spark, tables_dir, "stream_fan_out", group="fan-out", history=empty, track_outputs=True)
     job.run()
     return job.fan_out_counts()
 

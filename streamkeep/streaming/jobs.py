@@ -21,7 +21,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from streamkeep.operators import cdc, records, text
 from streamkeep.operators.cells import upsert_record_cells
 from streamkeep.operators.ordering import latest_per_key
-from streamkeep.operators.progress import current_progress, high_water_marks, positions
+from streamkeep.operators.progress import current_progress, positions
 from streamkeep.sources.streams import file_stream, line_stream, log_stream, with_batch_columns
 from streamkeep.sources.tables import FEED_SCHEMAS
 from streamkeep.streaming.batches import InjectedFailure, init_epochs, preview, read_epochs, run_batches, write_epoch
@@ -166,6 +166,8 @@ class ResumableWordCount:
     """Word count per batch of one topic for a consumer group, resuming from saved progress.
 
     ``log_path`` is a log folder partitioned by topic, as ``write_distinct_log`` writes it.
+    With ``track_outputs`` each output also records how many messages it used per batch
+    (the high-water marks per batch and partition for the second output).
     Start positions are taken from the progress history once, when the job first starts,
     and kept beside the checkpoint; afterwards the checkpoint decides where to continue.
     Each micro-batch is read once for both outputs: counts first, then progress, which is
@@ -182,6 +184,7 @@ class ResumableWordCount:
     max_files_per_trigger: int | None = 1
     emit: Emit | None = None
     source: DataFrame | None = None
+    track_outputs: bool = False
 
     @property
     def counts_dir(self) -> str:
@@ -230,16 +233,18 @@ class ResumableWordCount:
             try:
                 counts = text.word_counts(text.message_tokens(msgs, self.topic))
                 write_epoch(counts, self.counts_dir, epoch_id)
-                write_epoch(msgs.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_messages")), self.messages_dir, epoch_id)
+                if self.track_outputs:
+                    per_batch = msgs.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_messages"))
+                    write_epoch(per_batch, self.messages_dir, epoch_id)
                 _preview_written(spark, self.counts_dir, epoch_id, self.preview_rows, f"word counts, micro-batch {epoch_id}", self.emit)
                 _maybe_fail(fail_at, epoch_id)
-                marks = high_water_marks(msgs).join(
-                    msgs.groupBy("batch_id", "topic", "part_id").agg(F.count(F.lit(1)).alias("n_messages")),
-                    ["batch_id", "topic", "part_id"],
-                )
-                write_epoch(marks, self.marks_dir, epoch_id)
-                saved = high_water_marks(msgs, scope=()).join(
-                    msgs.groupBy("topic", "part_id").agg(F.max("batch_id").alias("batch_id")), ["topic", "part_id"]
+                if self.track_outputs:
+                    marks = msgs.groupBy("batch_id", "topic", "part_id").agg(
+                        (F.max("msg_offset") + 1).alias("until_offset"), F.count(F.lit(1)).alias("n_messages")
+                    )
+                    write_epoch(marks, self.marks_dir, epoch_id)
+                saved = msgs.groupBy("topic", "part_id").agg(
+                    (F.max("msg_offset") + 1).alias("until_offset"), F.max("batch_id").alias("batch_id")
                 ).select(
                     F.lit(self.group).alias("group_id"),
                     "topic",

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
-from streamkeep.operators.log import LOG_COLUMNS, distinct_messages
+from streamkeep.operators.log import LOG_COLUMNS
 
 CHUNK_RECORDS = 10_000
 
@@ -15,22 +15,29 @@ CHUNK_RECORDS = 10_000
 def write_distinct_log(log: DataFrame, path: str, n_files: int | None = None) -> str:
     """Write the log with each message exactly once, partitioned by topic.
 
-    Range partitioning on ``(batch_id, part_id, msg_offset)`` gives files that each cover a
-    slice of batches, and splits a burst batch over several files instead of one task.
+    One exchange range-partitions rows on ``(batch_id, part_id, msg_offset)`` into
+    ``n_files`` partitions: copies of a message share those values and meet in one task,
+    where ``distinct`` drops them without a second shuffle. Each file covers a slice of
+    batches, so a replay reads batches roughly in order, and a burst batch or a hot
+    partition is split over several files by its offsets.
     """
-    msgs = distinct_messages(log, LOG_COLUMNS)
     n = n_files or int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    msgs.repartitionByRange(n, "batch_id", "part_id", "msg_offset").write.mode("overwrite").partitionBy(
-        "topic"
-    ).parquet(path)
+    msgs = log.select(*LOG_COLUMNS).repartitionByRange(n, "batch_id", "part_id", "msg_offset").distinct()
+    msgs.write.mode("overwrite").partitionBy("topic").parquet(path)
     return path
 
 
 def write_distinct_lines(lines: DataFrame, path: str, n_files: int | None = None) -> str:
-    """Write received lines with each ``line_id`` once, in files covering slices of batches."""
-    distinct = lines.select("line_id", "batch_id", "arrived_at", "value").distinct()
+    """Write received lines with each ``line_id`` once, in files covering slices of batches.
+
+    As for the log, one range exchange on ``(batch_id, line_id)`` both places the files and
+    brings copies together for ``distinct``.
+    """
     n = n_files or int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    distinct.repartitionByRange(n, "batch_id", "line_id").write.mode("overwrite").parquet(path)
+    distinct = (
+        lines.select("line_id", "batch_id", "arrived_at", "value").repartitionByRange(n, "batch_id", "line_id").distinct()
+    )
+    distinct.write.mode("overwrite").parquet(path)
     return path
 
 
