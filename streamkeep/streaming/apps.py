@@ -91,3 +91,26 @@ def record_upsert(
     job = RecordUpsert(spark, "", root, target=target, source=source)
     job.run(trigger=_every(batch_seconds))
     return job
+
+
+def _topic_messages(spark: SparkSession, bootstrap_servers: str, topic: str) -> DataFrame:
+    options = kafka_stream_options(bootstrap_servers, [topic], starting="earliest")
+    log = kafka_as_log(spark.readStream.format("kafka").options(**options).load())
+    return log.withColumn("batch_id", F.floor(F.unix_seconds("log_time") / WORD_COUNT_BATCH_SECONDS).cast("bigint"))
+
+
+def word_statistics(spark: SparkSession, bootstrap_servers: str, topic: str, root: str) -> None:
+    """Keep running totals, first-seen words and event-time window counts of a topic.
+
+    Each statistic is its own query with its own checkpoint and state; batches are the
+    5-second slices of the producer time, which a live topic delivers in order.
+    """
+    from streamkeep.streaming.stateful import EventWindowWordCount, FirstSeenWords, RunningWordTotals
+
+    trigger = _every(WORD_COUNT_BATCH_SECONDS)
+    for job in (
+        RunningWordTotals(spark, _topic_messages(spark, bootstrap_servers, topic), f"{root}/totals"),
+        FirstSeenWords(spark, _topic_messages(spark, bootstrap_servers, topic), f"{root}/first_seen"),
+        EventWindowWordCount(spark, _topic_messages(spark, bootstrap_servers, topic), f"{root}/windows"),
+    ):
+        job.run(trigger=trigger)

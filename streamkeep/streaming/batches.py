@@ -32,14 +32,16 @@ def run_batches(
     *,
     trigger: dict | None = None,
     name: str | None = None,
+    output_mode: str = "append",
 ) -> None:
     """Run ``handler`` on every micro-batch of ``stream`` until the source is drained.
 
     The default trigger, ``availableNow``, processes everything present at start in
     capped micro-batches and stops; pass ``{"processingTime": "5 seconds"}`` for a job
-    that keeps running batch after batch until stopped.
+    that keeps running batch after batch until stopped. ``output_mode`` is ``"update"`` for
+    stateful operators that emit changed rows.
     """
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
