@@ -108,9 +108,11 @@ def word_statistics(spark: SparkSession, bootstrap_servers: str, topic: str, roo
     from streamkeep.streaming.stateful import EventWindowWordCount, FirstSeenWords, RunningWordTotals
 
     trigger = _every(WORD_COUNT_BATCH_SECONDS)
-    for job in (
+    jobs = (
         RunningWordTotals(spark, _topic_messages(spark, bootstrap_servers, topic), f"{root}/totals"),
         FirstSeenWords(spark, _topic_messages(spark, bootstrap_servers, topic), f"{root}/first_seen"),
         EventWindowWordCount(spark, _topic_messages(spark, bootstrap_servers, topic), f"{root}/windows"),
-    ):
-        job.run(trigger=trigger)
+    )
+    for job in jobs:
+        job.start(trigger=trigger)
+    spark.streams.awaitAnyTermination()

@@ -14,6 +14,7 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 log = logging.getLogger("streamkeep.preview")
@@ -25,6 +26,22 @@ class InjectedFailure(RuntimeError):
     """Raised on purpose inside a micro-batch to exercise recovery."""
 
 
+def start_batches(
+    stream: DataFrame,
+    handler: Handler,
+    checkpoint: str,
+    *,
+    trigger: dict | None = None,
+    name: str | None = None,
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """Start running ``handler`` on every micro-batch of ``stream``; see :func:`run_batches`."""
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
+    if name:
+        writer = writer.queryName(name)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
 def run_batches(
     stream: DataFrame,
     handler: Handler,
@@ -41,11 +58,7 @@ def run_batches(
     that keeps running batch after batch until stopped. ``output_mode`` is ``"update"`` for
     stateful operators that emit changed rows.
     """
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
-    if name:
-        writer = writer.queryName(name)
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    query = writer.start()
+    query = start_batches(stream, handler, checkpoint, trigger=trigger, name=name, output_mode=output_mode)
     query.awaitTermination()
 
 

@@ -22,12 +22,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from streamkeep.functions.text import split_spaces, trim_controls
 from streamkeep.operators.ordering import latest_per_key
 from streamkeep.schemas import flat_schema
-from streamkeep.streaming.batches import init_epochs, read_epochs, run_batches, write_epoch
+from streamkeep.streaming.batches import init_epochs, read_epochs, start_batches, write_epoch
 
 WINDOW_COUNT_SCHEMA = flat_schema("window_start TIMESTAMP, word STRING, count BIGINT, epoch_id BIGINT")
 TOTALS_SCHEMA = flat_schema("batch_id BIGINT, word STRING, in_batch BIGINT, total BIGINT")
@@ -56,6 +57,10 @@ class EventWindowWordCount:
     delay_seconds: int = 600
 
     def run(self, trigger: dict | None = None) -> None:
+        """Run until the source is drained (or, with a processing-time trigger, until stopped)."""
+        self.start(trigger).awaitTermination()
+
+    def start(self, trigger: dict | None = None) -> StreamingQuery:
         out = f"{self.root}/windows"
         init_epochs(self.spark, out, WINDOW_COUNT_SCHEMA)
         watermarked = self.messages.withWatermark("log_time", f"{self.delay_seconds} seconds")
@@ -68,7 +73,7 @@ class EventWindowWordCount:
         def handle(df: DataFrame, epoch_id: int) -> None:
             write_epoch(df.withColumn("epoch_id", F.lit(epoch_id).cast("bigint")), out, epoch_id)
 
-        run_batches(rows, handle, f"{self.root}/checkpoint", trigger=trigger, output_mode="update")
+        return start_batches(rows, handle, f"{self.root}/checkpoint", trigger=trigger, output_mode="update")
 
     def counts(self) -> DataFrame:
         written = read_epochs(self.spark, f"{self.root}/windows", WINDOW_COUNT_SCHEMA)
@@ -124,6 +129,10 @@ class RunningWordTotals:
     root: str
 
     def run(self, trigger: dict | None = None) -> None:
+        """Run until the source is drained (or, with a processing-time trigger, until stopped)."""
+        self.start(trigger).awaitTermination()
+
+    def start(self, trigger: dict | None = None) -> StreamingQuery:
         out = f"{self.root}/totals"
         init_epochs(self.spark, out, TOTALS_SCHEMA)
         words = _words(self.messages, ("batch_id",))
@@ -134,7 +143,7 @@ class RunningWordTotals:
             outputMode="update",
             timeoutConf=GroupStateTimeout.NoTimeout,
         )
-        run_batches(
+        return start_batches(
             totals, lambda df, e: write_epoch(df, out, e), f"{self.root}/checkpoint", trigger=trigger, output_mode="update"
         )
 
@@ -151,6 +160,10 @@ class FirstSeenWords:
     root: str
 
     def run(self, trigger: dict | None = None) -> None:
+        """Run until the source is drained (or, with a processing-time trigger, until stopped)."""
+        self.start(trigger).awaitTermination()
+
+    def start(self, trigger: dict | None = None) -> StreamingQuery:
         out = f"{self.root}/first_seen"
         init_epochs(self.spark, out, FIRST_SEEN_SCHEMA)
         words = _words(self.messages, ("batch_id",))
@@ -165,7 +178,7 @@ class FirstSeenWords:
         def handle(df: DataFrame, epoch_id: int) -> None:
             write_epoch(df.withColumn("epoch_id", F.lit(epoch_id).cast("bigint")), out, epoch_id)
 
-        run_batches(first, handle, f"{self.root}/checkpoint", trigger=trigger, output_mode="update")
+        return start_batches(first, handle, f"{self.root}/checkpoint", trigger=trigger, output_mode="update")
 
     def first_seen(self) -> DataFrame:
         written = read_epochs(self.spark, f"{self.root}/first_seen", FIRST_SEEN_SCHEMA)
