@@ -61,14 +61,17 @@ def _clean_lines(spark: SparkSession, tables_dir: str, name: str, run_dir: str)
     return write_distinct_lines(read_feed(spark, tables_dir, name), f"{run_dir}/clean_lines", _replay_files(spark))
 
 
-def _run_through_failure(run, fail_at: int) -> None:
-    """Run a job that fails in micro-batch ``fail_at``, then restart it on the same checkpoint."""
+def _run_through_stops(run) -> None:
+    """Run a job three times on one checkpoint: stopped gracefully after its first
+    micro-batch, restarted and failed after the outputs of its next micro-batch (before
+    its progress), then restarted to the end."""
+    run(stop_after=1)
     try:
-        run(fail_at=fail_at)
+        run(fail_at=2)
     except Exception as err:  # the streaming query reports the injected failure wrapped
         if InjectedFailure.__name__ not in str(err):
             raise
-    run(fail_at=None)
+    run()
 
 
 def socket_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,7 +131,7 @@ def message_word_count_resumable(spark: SparkSession, tables_dir: str) -> DataFr
 def word_count_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The resumable word count, failed after writing a batch's counts and restarted."""
     job = _resumable(spark, tables_dir, "word_count_restart", batches=RESTART_BATCHES)
-    _run_through_failure(job.run, fail_at=1)
+    _run_through_stops(job.run)
     return job.counts()
 
 
@@ -165,7 +168,7 @@ def cdc_latest_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cdc_latest_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest-change job, failed mid-run and restarted on its checkpoint."""
     job = _latest(spark, tables_dir, "cdc_latest_restart", batches=RESTART_BATCHES)
-    _run_through_failure(job.run, fail_at=1)
+    _run_through_stops(job.run)
     return job.latest().select(*LATEST_COLUMNS)
 
 

@@ -10,6 +10,7 @@ the source happened to split the input into micro-batches.
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -50,6 +51,7 @@ def run_batches(
     trigger: dict | None = None,
     name: str | None = None,
     output_mode: str = "append",
+    stop_after: int | None = None,
 ) -> None:
     """Run ``handler`` on every micro-batch of ``stream`` until the source is drained.
 
@@ -57,8 +59,29 @@ def run_batches(
     capped micro-batches and stops; pass ``{"processingTime": "5 seconds"}`` for a job
     that keeps running batch after batch until stopped. ``output_mode`` is ``"update"`` for
     stateful operators that emit changed rows.
+
+    ``stop_after`` stops the query gracefully once that many micro-batches have completed:
+    the stop is issued between triggers, so the batch in progress is drained first. A
+    batch that starts in the meantime is cut off and replayed when the job restarts.
     """
-    query = start_batches(stream, handler, checkpoint, trigger=trigger, name=name, output_mode=output_mode)
+    if stop_after is None:
+        start_batches(stream, handler, checkpoint, trigger=trigger, name=name, output_mode=output_mode).awaitTermination()
+        return
+    done = threading.Event()
+    completed = [0]
+
+    def counted(df: DataFrame, epoch_id: int) -> None:
+        handler(df, epoch_id)
+        completed[0] += 1
+        if completed[0] >= stop_after:
+            done.set()
+
+    query = start_batches(stream, counted, checkpoint, trigger=trigger, name=name, output_mode=output_mode)
+    while query.isActive:
+        if done.is_set() and not query.status["isTriggerActive"]:
+            query.stop()
+            break
+        query.awaitTermination(0.05)
     query.awaitTermination()
 
 

@@ -57,8 +57,8 @@ def _maybe_fail(fail_at: int | None, epoch_id: int) -> None:
         raise InjectedFailure(f"failure injected in micro-batch {epoch_id}")
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, trigger: dict | None) -> None:
-    run_batches(stream, handler, checkpoint, trigger=trigger)
+def _run(stream: DataFrame, handler, checkpoint: str, trigger: dict | None, stop_after: int | None = None) -> None:
+    run_batches(stream, handler, checkpoint, trigger=trigger, stop_after=stop_after)
 
 
 def _preview_written(spark: SparkSession, folder: str, epoch_id: int, n: int, label: str, emit: Emit | None) -> None:
@@ -81,7 +81,7 @@ class LineWordCount:
     def counts_dir(self) -> str:
         return f"{self.root}/counts"
 
-    def run(self, trigger: dict | None = None, fail_at: int | None = None) -> None:
+    def run(self, trigger: dict | None = None, fail_at: int | None = None, stop_after: int | None = None) -> None:
         init_epochs(self.spark, self.counts_dir, COUNT_SCHEMA)
         stream = self.source if self.source is not None else line_stream(
             self.spark, self.lines_path, max_files_per_trigger=self.max_files_per_trigger
@@ -94,7 +94,7 @@ class LineWordCount:
             _preview_written(self.spark, self.counts_dir, epoch_id, self.preview_rows, f"word counts, micro-batch {epoch_id}", self.emit)
             _maybe_fail(fail_at, epoch_id)
 
-        _run(stream, handle, f"{self.root}/checkpoint", trigger)
+        _run(stream, handle, f"{self.root}/checkpoint", trigger, stop_after)
 
     def counts(self) -> DataFrame:
         """Counts per ``(batch_id, word)``, summed over micro-batches that split a batch."""
@@ -210,7 +210,7 @@ class ResumableWordCount:
             positions(self.progress_history, self.group, self.topic).write.parquet(snapshot)
             return self.spark.read.parquet(snapshot)
 
-    def run(self, trigger: dict | None = None, fail_at: int | None = None) -> None:
+    def run(self, trigger: dict | None = None, fail_at: int | None = None, stop_after: int | None = None) -> None:
         spark = self.spark
         for folder, schema in [
             (self.counts_dir, COUNT_SCHEMA),
@@ -257,7 +257,7 @@ class ResumableWordCount:
             finally:
                 msgs.unpersist()
 
-        _run(unread, handle, f"{self.root}/checkpoint", trigger)
+        _run(unread, handle, f"{self.root}/checkpoint", trigger, stop_after)
 
     def counts(self) -> DataFrame:
         written = read_epochs(self.spark, self.counts_dir, COUNT_SCHEMA)
@@ -309,7 +309,7 @@ class LatestChanges:
     def rejects_dir(self) -> str:
         return f"{self.root}/rejects"
 
-    def run(self, trigger: dict | None = None, fail_at: int | None = None) -> None:
+    def run(self, trigger: dict | None = None, fail_at: int | None = None, stop_after: int | None = None) -> None:
         init_epochs(self.spark, self.latest_dir, LATEST_SCHEMA)
         init_epochs(self.spark, self.rejects_dir, REJECT_SCHEMA)
         stream = self.source if self.source is not None else log_stream(
@@ -329,7 +329,7 @@ class LatestChanges:
             finally:
                 msgs.unpersist()
 
-        _run(stream, handle, f"{self.root}/checkpoint", trigger)
+        _run(stream, handle, f"{self.root}/checkpoint", trigger, stop_after)
 
     def latest(self) -> DataFrame:
         """Latest per ``(batch_id, pk)`` over every written micro-batch."""
@@ -371,7 +371,7 @@ class RecordUpsert:
     def rejects_dir(self) -> str:
         return f"{self.root}/rejects"
 
-    def run(self, trigger: dict | None = None, fail_at: int | None = None) -> None:
+    def run(self, trigger: dict | None = None, fail_at: int | None = None, stop_after: int | None = None) -> None:
         spark = self.spark
         init_epochs(spark, self.rejects_dir, LINE_REJECT_SCHEMA)
         init_epochs(spark, self.written_dir, ROW_WRITE_SCHEMA if self.target == "rows" else CELL_WRITE_SCHEMA)
@@ -402,7 +402,7 @@ class RecordUpsert:
             finally:
                 classified.unpersist()
 
-        _run(stream, handle, f"{self.root}/checkpoint", trigger)
+        _run(stream, handle, f"{self.root}/checkpoint", trigger, stop_after)
 
     def _schema(self) -> StructType:
         return ROW_WRITE_SCHEMA if self.target == "rows" else CELL_WRITE_SCHEMA

@@ -177,3 +177,15 @@ def test_caller_supplied_chunk_writer(spark, tmp_path):
     import os
 
     assert len(log) == 3 and len(os.listdir(out)) == 3
+
+
+def test_graceful_stop_drains_and_restart_continues(spark, sf001, tmp_path):
+    log_path = write_distinct_log(read_feed(spark, sf001, "topic_log"), str(tmp_path / "log"), 4)
+    once = _resumable(spark, sf001, str(tmp_path / "once"), log_path)
+    once.run()
+    stopped = _resumable(spark, sf001, str(tmp_path / "stopped"), log_path)
+    stopped.run(stop_after=1)
+    written = spark.read.parquet(stopped.counts_dir).select("epoch").distinct().count()
+    assert written >= 2  # the schema-only part and the drained first micro-batch
+    stopped.run()
+    assert_same_rows(spark_rows(stopped.counts()), spark_rows(once.counts()), "counts after a graceful stop")
