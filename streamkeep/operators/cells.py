@@ -22,12 +22,17 @@ def current_cells(cells: DataFrame) -> DataFrame:
     return latest.select(*CELL_KEY, "value", "version")
 
 
-def cells_to_rows(current: DataFrame, family: str = "info") -> DataFrame:
-    """Current cells of ``family`` as keyed rows ``id, name, age, address``."""
-    info = current.where(F.col("family") == family)
+def cells_to_rows(cells: DataFrame, family: str = "info") -> DataFrame:
+    """Cells of ``family`` read back as keyed rows ``id, name, age, address``.
+
+    ``cells`` may hold every stored version: one aggregation per row key takes, for each
+    qualifier, the value of its greatest version, so the current cells need no separate
+    pass and the store is shuffled once, by row key.
+    """
+    info = cells.where(F.col("family") == family)
 
     def cell(q: str) -> Column:
-        return F.max_by(F.col("value"), F.when(F.col("qualifier") == q, F.lit(1)))
+        return F.max_by(F.col("value"), F.when(F.col("qualifier") == q, F.col("version")))
 
     rows = info.groupBy("row_key").agg(
         cell("name").alias("_name"), cell("age").alias("_age"), cell("address").alias("_address")

@@ -155,3 +155,25 @@ def progress_after_reading(progress: DataFrame, read: DataFrame, group: str, top
     merged = current.withColumn("_new", F.lit(0)).unionByName(saved.withColumn("_new", F.lit(1)))
     latest = latest_per_key(merged, PROGRESS_KEY, [F.col("_new").desc(), F.col("until_offset").desc()])
     return latest.select(*PROGRESS_KEY, "until_offset", "batch_id")
+
+
+def regressions(progress: DataFrame) -> DataFrame:
+    """Saves whose offset is below an earlier save of the same group, topic and partition.
+
+    Saves are ordered by batch, then save time, then offset; ``prior_max`` is the greatest
+    offset saved before. A partition's window holds one row per save, so its size follows
+    the number of batches, not the log.
+    """
+    from pyspark.sql import Window
+
+    saves = progress.select("group_id", "topic", "part_id", "until_offset", "saved_at", "batch_id").distinct()
+    earlier = (
+        Window.partitionBy(*PROGRESS_KEY)
+        .orderBy("batch_id", "saved_at", "until_offset")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return (
+        saves.withColumn("prior_max", F.max("until_offset").over(earlier))
+        .where(F.col("until_offset") < F.col("prior_max"))
+        .select(*PROGRESS_KEY, "batch_id", "saved_at", "until_offset", "prior_max")
+    )

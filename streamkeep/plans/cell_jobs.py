@@ -16,7 +16,7 @@ def cells_current(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cells_to_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The store read back as keyed user rows."""
-    return cells.cells_to_rows(cells.current_cells(read_feed(spark, tables_dir, "user_cells")))
+    return cells.cells_to_rows(read_feed(spark, tables_dir, "user_cells"))
 
 
 def cell_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def cell_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rows_cells_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users missing from the keyed table or the store, or differing between them."""
-    as_rows = cells.cells_to_rows(cells.current_cells(read_feed(spark, tables_dir, "user_cells")))
+    as_rows = cells.cells_to_rows(read_feed(spark, tables_dir, "user_cells"))
     return cells.rows_cells_diff(read_feed(spark, tables_dir, "user_rows"), as_rows)
 
 

@@ -41,6 +41,11 @@ def resume_from_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select("part_id", "msg_offset", "batch_id")
 
 
+def progress_regressions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Saved offsets that moved backwards against an earlier save of the same partition."""
+    return progress.regressions(read_feed(spark, tables_dir, "consumer_progress"))
+
+
 # DuckDB reference queries over the tables registered as views under their names.
 
 PROGRESS_CURRENT_SQL = f"WITH {PROGRESS_CURRENT_CTE} SELECT * FROM progress_current"
@@ -77,3 +82,13 @@ SELECT r.group_id, r.topic, r.part_id, has_progress, committed, log_end,
        (SELECT count(*) FROM m WHERE m.topic = r.topic AND m.part_id = r.part_id AND m.msg_offset >= r.committed) AS lag_messages
 FROM r
 """
+
+PROGRESS_REGRESSIONS_SQL = """
+WITH s AS (SELECT DISTINCT group_id, topic, part_id, until_offset, saved_at, batch_id FROM consumer_progress),
+w AS (
+  SELECT *, max(until_offset) OVER (PARTITION BY group_id, topic, part_id ORDER BY batch_id, saved_at, until_offset
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM s
+)
+SELECT group_id, topic, part_id, batch_id, saved_at, until_offset, prior_max FROM w WHERE until_offset < prior_max
+"""

@@ -64,3 +64,14 @@ def test_progress_keeps_idle_partitions_and_separates_groups(spark):
     )
     current = {(r["group_id"], r["topic"], r["part_id"]): r["until_offset"] for r in progress.current_progress(history).collect()}
     assert current == {("g", "t", 0): 9, ("g", "t", 1): 3, (None, "t", 0): 2, ("g", "u", 0): 4}
+
+
+def test_regressions_flag_backward_saves(spark):
+    # Made-up progress history: the save of batch 2 moves partition 0 back from 9 to 7.
+    history = spark.createDataFrame(
+        [("g", "t", 0, 5, T0, 0), ("g", "t", 0, 9, T0, 1), ("g", "t", 0, 7, T0, 2), ("g", "t", 1, 3, T0, 0),
+         (None, "t", 0, 2, T0, 3), ("g", "t", 0, 9, T0, 1)],
+        PROGRESS_SCHEMA,
+    )
+    rows = [(r["group_id"], r["part_id"], r["batch_id"], r["until_offset"], r["prior_max"]) for r in progress.regressions(history).collect()]
+    assert rows == [("g", 0, 2, 7, 9)]
