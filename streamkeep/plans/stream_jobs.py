@@ -159,8 +159,16 @@ def _latest(spark: SparkSession, tables_dir: str, name: str, batches: int = REPL
 
 
 def cdc_latest_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Latest change per batch and key of table user, streamed from topic shop_binlog."""
-    job = _latest(spark, tables_dir, "cdc_latest_per_key")
+    """Latest change per batch and key of table user, streamed from topic shop_binlog of the archived log."""
+    job = LatestChanges(
+        spark,
+        stream_path(tables_dir, "topic_log"),
+        new_run_dir(spark, "cdc_latest_per_key"),
+        USER_TABLE,
+        CDC_TOPIC,
+        max_files_per_trigger=_files_per_trigger(spark, REPLAY_BATCHES),
+        by_topic=False,
+    )
     job.run()
     return job.latest().select(*LATEST_COLUMNS)
 

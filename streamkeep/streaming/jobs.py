@@ -287,7 +287,10 @@ class ResumableWordCount:
 class LatestChanges:
     """Latest change per batch and key of one source table, with rejects as a side table.
 
-    ``log_path`` is a log folder partitioned by topic, as ``write_distinct_log`` writes it.
+    ``log_path`` is a log folder partitioned by topic, as ``write_distinct_log`` writes it,
+    or (with ``by_topic=False``) any log with a topic column. Stored copies of a message
+    need no removal first: they are identical rows with identical order, so the merge on
+    read keeps one, and rejects are made distinct on read.
     """
 
     spark: SparkSession
@@ -300,6 +303,7 @@ class LatestChanges:
     max_files_per_trigger: int | None = 1
     emit: Emit | None = None
     source: DataFrame | None = None
+    by_topic: bool = True
 
     @property
     def latest_dir(self) -> str:
@@ -313,7 +317,7 @@ class LatestChanges:
         init_epochs(self.spark, self.latest_dir, LATEST_SCHEMA)
         init_epochs(self.spark, self.rejects_dir, REJECT_SCHEMA)
         stream = self.source if self.source is not None else log_stream(
-            self.spark, self.log_path, self.topic, max_files_per_trigger=self.max_files_per_trigger, by_topic=True
+            self.spark, self.log_path, self.topic, max_files_per_trigger=self.max_files_per_trigger, by_topic=self.by_topic
         )
 
         def handle(df: DataFrame, epoch_id: int) -> None:

@@ -115,3 +115,16 @@ def test_latest_all_tables_matches_sql(spark, sf001):
     actual = _json_rows(spark_rows(cdc_jobs.cdc_latest_all_tables(spark, sf001)))
     expected = _json_rows(duckdb_rows(sf001, cdc_jobs.CDC_LATEST_ALL_TABLES_SQL))
     assert_same_rows(actual, expected, "cdc_latest_all_tables")
+
+
+ODD_STREAM_JOBS = [
+    (stream_jobs.cdc_latest_per_key, stream_jobs.CDC_LATEST_PER_KEY_SQL),
+    (stream_jobs.socket_word_count, stream_jobs.SOCKET_WORD_COUNT_SQL),
+    (stream_jobs.json_rows_upsert, stream_jobs.JSON_ROWS_UPSERT_SQL),
+    (stream_jobs.message_word_count_resumable, stream_jobs.MESSAGE_WORD_COUNT_RESUMABLE_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", ODD_STREAM_JOBS, ids=_ids(ODD_STREAM_JOBS))
+def test_stream_job_matches_sql_on_odd_rows(spark, odd, job, sql):
+    assert_same_rows(spark_rows(job(spark, odd)), duckdb_rows(odd, sql), job.__name__)
