@@ -15,7 +15,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from streamkeep.functions.json import corrupt_or_not_object, parse_once, parse_record
 from streamkeep.functions.text import bad_int32_text, int32_text, is_blank_payload, trim_controls, utf8_text

@@ -12,7 +12,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from streamkeep.functions.binary import int32_bytes, utf8_bytes
 from streamkeep.functions.json import corrupt_or_not_object, parse_once, parse_record

@@ -7,7 +7,6 @@ import datetime as dt
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from streamkeep.operators import progress
 from streamkeep.operators.ordering import prior_max, previous_value, running_row_number
