@@ -37,14 +37,22 @@ def _bigint_text(c: Column) -> Column:
     return F.when(c.rlike(_BIGINT_TEXT), c.try_cast("bigint"))
 
 
-def parse_messages(log: DataFrame, topic: str = "shop_binlog") -> DataFrame:
+def parse_messages(log: DataFrame, topic: str = "shop_binlog", distinct: bool = True) -> DataFrame:
     """Each message of ``topic`` once, with ``reason`` for whole-message rejects and the envelope.
 
     Columns: ``part_id, msg_offset, batch_id, value, reason, env`` where ``reason`` is
     ``tombstone`` (null value), ``blank`` (empty after trimming, or ``null``),
     ``malformed`` (not exactly one JSON object) or null for an envelope.
+
+    ``distinct=False`` keeps stored copies. Jobs that only keep the latest change per key
+    use it: copies are identical rows with identical order, so the latest-per-key step
+    keeps one of them, and the raw payloads are never shuffled to remove copies.
     """
-    msgs = distinct_messages(log.where(F.col("topic") == topic), ["batch_id", "value"])
+    of_topic = log.where(F.col("topic") == topic)
+    if distinct:
+        msgs = distinct_messages(of_topic, ["batch_id", "value"])
+    else:
+        msgs = of_topic.select("part_id", "msg_offset", "batch_id", "value")
     trimmed = trim_controls(utf8_text("value"))
     parsed = msgs.select(
         "part_id", "msg_offset", "batch_id", "value",

@@ -322,7 +322,7 @@ class LatestChanges:
 
         def handle(df: DataFrame, epoch_id: int) -> None:
             df = with_batch_columns(df, epoch_id)
-            msgs = cdc.parse_messages(df, self.topic).persist()
+            msgs = cdc.parse_messages(df, self.topic, distinct=False).persist()
             try:
                 write_epoch(cdc.envelope_rejects(msgs, self.table), self.rejects_dir, epoch_id)
                 changes = cdc.change_rows(cdc.envelopes(msgs), self.table)
