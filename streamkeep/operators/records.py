@@ -26,11 +26,16 @@ USER_FIELDS = ["id", "name", "age", "address"]
 REJECT_REASONS = ["blank", "malformed", "bad_type", "missing_key"]
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Distinct lines with ``reason`` (null when written) and the typed fields."""
-    distinct = distinct_lines(lines, ["batch_id", "arrived_at", "value"])
+def classify_lines(lines: DataFrame, distinct: bool = True) -> DataFrame:
+    """Lines, each once, with ``reason`` (null when written) and the typed fields.
+
+    ``distinct=False`` keeps stored copies of a line, for upserts: a copy carries the same
+    order, so the latest-per-key step keeps one of them.
+    """
+    cols = ["line_id", "batch_id", "arrived_at", "value"]
+    rows = distinct_lines(lines, cols[1:]) if distinct else lines.select(*cols)
     trimmed = trim_controls(F.col("value"))
-    parsed = distinct.select("*", parse_once(trimmed, parse_record(trimmed, USER_TEXT), "_trimmed", "_rec"))
+    parsed = rows.select("*", parse_once(trimmed, parse_record(trimmed, USER_TEXT), "_trimmed", "_rec"))
     rec = F.col("_rec")
     reason = (
         F.when(F.col("value").isNull() | is_blank_payload(F.col("_trimmed")), "blank")

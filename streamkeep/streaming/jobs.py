@@ -385,7 +385,7 @@ class RecordUpsert:
 
         def handle(df: DataFrame, epoch_id: int) -> None:
             df = with_batch_columns(df, epoch_id)
-            classified = records.classify_lines(df).persist()
+            classified = records.classify_lines(df, distinct=False).persist()
             try:
                 write_epoch(records.rejects(classified), self.rejects_dir, epoch_id)
                 decoded = records.decoded_records(classified)
