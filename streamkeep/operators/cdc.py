@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from streamkeep.functions.json import corrupt_or_not_object, parse_once, parse_record
 from streamkeep.functions.text import bad_int32_text, int32_text, is_blank_payload, trim_controls, utf8_text
 from streamkeep.operators.log import distinct_messages
-from streamkeep.operators.ordering import latest_per_key, prior_max
+from streamkeep.operators.ordering import latest_per_key, next_in_order, prior_max
 from streamkeep.operators.reuse import reuse
 from streamkeep.schemas import flat_schema
 
@@ -361,3 +361,30 @@ def latest_all_tables(envs: DataFrame) -> DataFrame:
     keyed = rows.where(F.col("row")["id"].isNotNull()).withColumn("pk", F.col("row")["id"])
     latest = latest_per_key(keyed, ["batch_id", "db", "tbl", "pk"], change_order())
     return latest.select("batch_id", "db", "tbl", "pk", "seq", "op", "row_json")
+
+
+def row_history(changes: DataFrame, width: int = 1 << 12) -> DataFrame:
+    """Validity of every change of a key: from its sequence number to the next change's.
+
+    Changes of a key are ordered by sequence number, then partition, offset and position;
+    ``valid_to_seq`` is the next change's sequence number (null for the current version)
+    and ``is_current`` marks the last one. Changes without a sequence number cannot be
+    placed and are left out.
+    """
+    ordered = changes.where(F.col("seq").isNotNull())
+    with_next = next_in_order(ordered, ["pk"], ["seq", "part_id", "msg_offset", "row_pos"], "_next", width)
+    return with_next.select(
+        "pk",
+        "seq",
+        "part_id",
+        "msg_offset",
+        "row_pos",
+        "batch_id",
+        "op",
+        "id",
+        "name",
+        "age",
+        "address",
+        F.col("_next.seq").alias("valid_to_seq"),
+        F.col("_next").isNull().alias("is_current"),
+    )

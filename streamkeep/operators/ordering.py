@@ -121,3 +121,36 @@ def running_row_number(
         .withColumn(out_col, (F.col("_rows_before") + F.col("_rn_inside")).cast("bigint"))
         .drop("_chunk", "_rn_inside", "_rows_before")
     )
+
+
+def next_in_order(
+    df: DataFrame,
+    groups: Sequence[str],
+    order_cols: Sequence[str],
+    out_col: str,
+    width: int = DEFAULT_CHUNK,
+) -> DataFrame:
+    """Add ``out_col``: a struct of ``order_cols`` of the next row of the group, null for the last.
+
+    The first order column must be numeric and not null; it also defines the chunks. Inside
+    a chunk the next row comes from ``lead``; the last row of a chunk takes the first row of
+    the next non-empty chunk from a one-row-per-chunk summary.
+    """
+    groups = list(groups)
+    key = F.struct(*[F.col(c) for c in order_cols])
+    d = df.withColumn("_chunk", _chunk(order_cols[0], width)).withColumn("_key", key)
+    inside = Window.partitionBy(*groups, "_chunk").orderBy(*order_cols)
+    d = d.withColumn("_next_inside", F.lead("_key").over(inside))
+    across = Window.partitionBy(*groups).orderBy("_chunk")
+    chunks = (
+        df.withColumn("_chunk", _chunk(order_cols[0], width))
+        .groupBy(*groups, "_chunk")
+        .agg(F.min(key).alias("_first"))
+        .withColumn("_next_chunk_first", F.lead("_first").over(across))
+        .select(*groups, "_chunk", "_next_chunk_first")
+    )
+    return (
+        d.join(chunks, [*groups, "_chunk"], "left")
+        .withColumn(out_col, F.coalesce("_next_inside", "_next_chunk_first"))
+        .drop("_chunk", "_key", "_next_inside", "_next_chunk_first")
+    )

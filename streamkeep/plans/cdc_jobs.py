@@ -122,6 +122,11 @@ def cdc_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def cdc_row_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every key of table user with the sequence range it was valid for."""
+    return cdc.row_history(_changes(spark, tables_dir))
+
+
 def latest_change_per_id(changes: DataFrame) -> DataFrame:
     """The latest change per integer id over the whole feed (keys '03' and '3' address id 3)."""
     return cdc.latest_changes(changes.where(F.col("id").isNotNull()), keys=("id",))
@@ -294,3 +299,11 @@ SELECT c.row_key, c.family, c.qualifier, c.value FROM cells_now c
 WHERE c.row_key NOT IN (SELECT row_key FROM keys WHERE op = 'DELETE')
   AND NOT EXISTS (SELECT 1 FROM fresh f WHERE f.row_key = c.row_key AND f.family = c.family AND f.qualifier = c.qualifier)
 """
+
+CDC_ROW_HISTORY_SQL = f"""
+WITH {CDC_CTE}
+SELECT pk, seq, part_id, msg_offset, row_pos, batch_id, op, id, name, age, address,
+       lead(seq) OVER w AS valid_to_seq, lead(seq) OVER w IS NULL AND row_number() OVER w = count(*) OVER (PARTITION BY pk) AS is_current
+FROM changes WHERE seq IS NOT NULL
+WINDOW w AS (PARTITION BY pk ORDER BY seq, part_id, msg_offset, row_pos)
+"""

@@ -62,3 +62,19 @@ def test_unread_and_consumed_make_up_the_topic(spark, offsets, saved):
     consumed = {(p, o) for p, o in offsets if p in saved and o < saved[p]}
     assert unread | consumed == set(offsets)
     assert not unread & consumed
+
+
+@settings(max_examples=6, deadline=None)
+@given(
+    st.lists(st.tuples(st.integers(0, 2), st.integers(0, 40), st.integers(0, 1), st.integers(0, 3)), min_size=1, max_size=40, unique=True),
+    st.sampled_from([1, 8, 1 << 20]),
+)
+def test_next_in_order_equals_brute_force(spark, rows, width):
+    from streamkeep.operators.ordering import next_in_order
+
+    df = spark.createDataFrame(rows, "g int, s bigint, p int, o int")
+    got = {(r["g"], r["s"], r["p"], r["o"]): (tuple(r["n"]) if r["n"] else None)
+           for r in next_in_order(df, ["g"], ["s", "p", "o"], "n", width).collect()}
+    for g, s, p, o in rows:
+        later = sorted((ss, pp, oo) for gg, ss, pp, oo in rows if gg == g and (ss, pp, oo) > (s, p, o))
+        assert got[(g, s, p, o)] == (later[0] if later else None)

@@ -69,6 +69,7 @@ TABLE_JOBS = [
     (cdc_jobs.cdc_table_schemas, cdc_jobs.CDC_TABLE_SCHEMAS_SQL),
     (cdc_jobs.cdc_apply_to_rows, cdc_jobs.CDC_APPLY_TO_ROWS_SQL),
     (cdc_jobs.cdc_to_cells, cdc_jobs.CDC_TO_CELLS_SQL),
+    (cdc_jobs.cdc_row_history, cdc_jobs.CDC_ROW_HISTORY_SQL),
 ]
 
 STREAM_JOBS = [
