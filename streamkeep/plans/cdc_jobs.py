@@ -151,7 +151,7 @@ def cdc_to_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return apply_changes_to_cells(current, latest)
 
 
-# DuckDB reference queries over the tables registered as views under their names.
+# DuckDB queries stating the same results, over the tables registered as views under their names.
 
 _ENVELOPE_SELECT = "SELECT part_id, msg_offset, batch_id, seq, db, tbl, op, is_ddl, es, ts, n_rows FROM env"
 _CHANGE_SELECT = "SELECT part_id, msg_offset, row_pos, batch_id, seq, op, db, pk, id, name, age, address FROM changes"

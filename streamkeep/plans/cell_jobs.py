@@ -30,7 +30,7 @@ def rows_cells_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cells.rows_cells_diff(read_feed(spark, tables_dir, "user_rows"), as_rows)
 
 
-# DuckDB reference queries over the tables registered as views under their names.
+# DuckDB queries stating the same results, over the tables registered as views under their names.
 
 CELLS_CURRENT_SQL = f"WITH {CURRENT_CELLS_CTE} SELECT * FROM cells_now"
 

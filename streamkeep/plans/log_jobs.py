@@ -97,7 +97,7 @@ def cdc_rate_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log_ops.forecast_volume(reuse(log_ops.batch_counts(log)), partitions)
 
 
-# DuckDB reference queries over the tables registered as views under their names.
+# DuckDB queries stating the same results, over the tables registered as views under their names.
 
 MESSAGE_PAYLOADS_SQL = f"""
 SELECT DISTINCT topic, part_id, msg_offset, batch_id, {trim_sql('decode(value)')} AS payload FROM topic_log

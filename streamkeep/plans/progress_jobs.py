@@ -46,7 +46,7 @@ def progress_regressions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return progress.regressions(read_feed(spark, tables_dir, "consumer_progress"))
 
 
-# DuckDB reference queries over the tables registered as views under their names.
+# DuckDB queries stating the same results, over the tables registered as views under their names.
 
 PROGRESS_CURRENT_SQL = f"WITH {PROGRESS_CURRENT_CTE} SELECT * FROM progress_current"
 

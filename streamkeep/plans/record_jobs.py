@@ -48,7 +48,7 @@ def record_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.to_cells(records.keyed_records(_classified(spark, tables_dir)))
 
 
-# DuckDB reference queries over the tables registered as views under their names.
+# DuckDB queries stating the same results, over the tables registered as views under their names.
 
 JSON_RECORDS_SQL = f"WITH {RECORDS_CTE} SELECT * FROM records"
 

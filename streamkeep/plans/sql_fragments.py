@@ -1,4 +1,4 @@
-"""DuckDB SQL fragments shared by the reference queries of the jobs.
+"""DuckDB SQL fragments shared by the queries that restate each job's result in SQL.
 
 Each job module keeps, beside the job, a DuckDB query stating the same result over the
 tables registered as views under their names. The queries re-derive every rule in SQL

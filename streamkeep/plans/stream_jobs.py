@@ -215,7 +215,7 @@ def json_cells_upsert_dataset(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 
-# DuckDB reference queries over the tables registered as views under their names.
+# DuckDB queries stating the same results, over the tables registered as views under their names.
 
 SOCKET_WORD_COUNT_SQL = text_jobs.SOCKET_WORD_COUNT_SQL
 

@@ -94,7 +94,7 @@ def event_window_late_messages(spark: SparkSession, tables_dir: str) -> DataFram
     return late
 
 
-# DuckDB reference queries over the tables registered as views under their names.
+# DuckDB queries stating the same results, over the tables registered as views under their names.
 
 LINE_TOKENS_SQL = f"WITH {LINE_TOKENS_CTE} SELECT line_id, batch_id, pos, token FROM line_tokens"
 

@@ -1,6 +1,6 @@
-"""Every job with a DuckDB reference query returns the same rows as that query.
+"""Every job with a DuckDB query stating its result returns the same rows as that query.
 
-The reference queries re-derive each rule in SQL, so agreement checks the Spark
+The SQL queries re-derive each rule, so agreement checks the Spark
 operators against an independent statement of the result. Both run on the sf0.01
 tables and on the odd-rows tables (nulls, repeated rows, repeated keys).
 """
