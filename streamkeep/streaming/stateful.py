@@ -81,43 +81,57 @@ class EventWindowWordCount:
         return latest.select("window_start", "word", "count")
 
 
-def _running_totals(key: tuple, batches: Iterator, state) -> Iterator:
-    import pandas as pd
-
-    total = state.get[0] if state.exists else 0
-    frames = [pdf for pdf in batches if len(pdf)]
-    if not frames:
-        return
-    counts = pd.concat(frames).groupby("batch_id").size().sort_index()
-    totals = total + counts.cumsum()
-    state.update((int(totals.iloc[-1]),))
-    yield pd.DataFrame(
-        {
-            "batch_id": counts.index.astype("int64"),
-            "word": key[0],
-            "in_batch": counts.to_numpy(dtype="int64"),
-            "total": totals.to_numpy(dtype="int64"),
-        }
-    )
-
-
-def _first_seen(key: tuple, batches: Iterator, state) -> Iterator:
-    import pandas as pd
-
-    frames = [pdf for pdf in batches if len(pdf)]
-    if not frames:
-        return
-    counts = pd.concat(frames).groupby("batch_id").size()
-    first = int(counts.index.min())
-    count = int(counts.loc[first])
-    if state.exists:
-        seen_batch, seen_count = state.get
-        if first > seen_batch:
+def _running_totals_fn():
+    """The per-word state function for running totals.
+
+    Built as a closure over nothing but pandas, so executors receive it by value and need
+    no copy of this package.
+    """
+
+    def running_totals(key: tuple, batches: Iterator, state) -> Iterator:
+        import pandas as pd
+
+        total = state.get[0] if state.exists else 0
+        frames = [pdf for pdf in batches if len(pdf)]
+        if not frames:
+            return
+        counts = pd.concat(frames).groupby("batch_id").size().sort_index()
+        totals = total + counts.cumsum()
+        state.update((int(totals.iloc[-1]),))
+        yield pd.DataFrame(
+            {
+                "batch_id": counts.index.astype("int64"),
+                "word": key[0],
+                "in_batch": counts.to_numpy(dtype="int64"),
+                "total": totals.to_numpy(dtype="int64"),
+            }
+        )
+
+    return running_totals
+
+
+def _first_seen_fn():
+    """The per-word state function for first-seen words, a closure like ``_running_totals_fn``."""
+
+    def first_seen(key: tuple, batches: Iterator, state) -> Iterator:
+        import pandas as pd
+
+        frames = [pdf for pdf in batches if len(pdf)]
+        if not frames:
             return
-        if first == seen_batch:
-            count += seen_count
-    state.update((first, count))
-    yield pd.DataFrame({"word": [key[0]], "first_batch": [first], "first_count": [count]})
+        counts = pd.concat(frames).groupby("batch_id").size()
+        first = int(counts.index.min())
+        count = int(counts.loc[first])
+        if state.exists:
+            seen_batch, seen_count = state.get
+            if first > seen_batch:
+                return
+            if first == seen_batch:
+                count += seen_count
+        state.update((first, count))
+        yield pd.DataFrame({"word": [key[0]], "first_batch": [first], "first_count": [count]})
+
+    return first_seen
 
 
 @dataclass
@@ -137,7 +151,7 @@ class RunningWordTotals:
         init_epochs(self.spark, out, TOTALS_SCHEMA)
         words = _words(self.messages, ("batch_id",))
         totals = words.groupBy("word").applyInPandasWithState(
-            _running_totals,
+            _running_totals_fn(),
             outputStructType=TOTALS_SCHEMA,
             stateStructType=flat_schema("total BIGINT"),
             outputMode="update",
@@ -168,7 +182,7 @@ class FirstSeenWords:
         init_epochs(self.spark, out, FIRST_SEEN_SCHEMA)
         words = _words(self.messages, ("batch_id",))
         first = words.groupBy("word").applyInPandasWithState(
-            _first_seen,
+            _first_seen_fn(),
             outputStructType=flat_schema("word STRING, first_batch BIGINT, first_count BIGINT"),
             stateStructType=flat_schema("first_batch BIGINT, first_count BIGINT"),
             outputMode="update",
