@@ -22,11 +22,11 @@ from streamkeep.operators import cdc, records, text
 from streamkeep.operators.cells import upsert_record_cells
 from streamkeep.operators.ordering import latest_per_key
 from streamkeep.operators.progress import current_progress, positions
+from streamkeep.schemas import flat_schema
 from streamkeep.sources.streams import file_stream, line_stream, log_stream, with_batch_columns
 from streamkeep.sources.tables import FEED_SCHEMAS
 from streamkeep.streaming.batches import InjectedFailure, init_epochs, preview, read_epochs, run_batches, write_epoch
 from streamkeep.streaming.sinks import write_cells_chunked
-from streamkeep.schemas import flat_schema
 
 COUNT_SCHEMA = flat_schema("batch_id BIGINT, word STRING, count BIGINT")
 MESSAGES_SCHEMA = flat_schema("batch_id BIGINT, n_messages BIGINT")
@@ -206,8 +206,8 @@ class ResumableWordCount:
         snapshot = f"{self.root}/start_positions"
         try:
             return self.spark.read.parquet(snapshot)
-        except Exception:
-            positions(self.progress_history, self.group, self.topic).write.parquet(snapshot)
+        except AnalysisException:
+            positions(self.progress_history, self.group, self.topic).write.mode("errorifexists").parquet(snapshot)
             return self.spark.read.parquet(snapshot)
 
     def run(self, trigger: dict | None = None, fail_at: int | None = None, stop_after: int | None = None) -> None:
