@@ -38,27 +38,33 @@ from streamkeep.streaming.sinks import write_distinct_lines, write_distinct_log
 
 WORD_COUNT_GROUP = "wc-main"
 CHAT_TOPIC = "chat_words"
-# The archive is rewritten in as many files as the session has shuffle partitions, so the
-# file count grows with the cluster; replays take them in a fixed number of micro-batches.
-# The restart jobs use more micro-batches so that the failure falls between batches of one run.
+# The archive is rewritten in about one file per million rows, at most one per shuffle
+# partition, so the file count grows with the data; replays take the files in a fixed
+# number of micro-batches. The restart jobs use more micro-batches so that the stop and the
+# failure fall between batches of one run.
 REPLAY_BATCHES = 2
 RESTART_BATCHES = 4
+ROWS_PER_FILE = 1_000_000
 
 
-def _replay_files(spark: SparkSession) -> int:
-    return max(RESTART_BATCHES, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def _replay_files(spark: SparkSession, rows: int) -> int:
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(RESTART_BATCHES, min(most, -(-rows // ROWS_PER_FILE)))
 
 
-def _files_per_trigger(spark: SparkSession, batches: int) -> int:
-    return -(-_replay_files(spark) // batches)
+def _files_per_trigger(path: str, spark: SparkSession, batches: int) -> int:
+    files = len(spark.read.parquet(path).inputFiles())
+    return max(1, -(-files // batches))
 
 
 def _clean_log(spark: SparkSession, tables_dir: str, run_dir: str) -> str:
-    return write_distinct_log(read_feed(spark, tables_dir, "topic_log"), f"{run_dir}/clean_log", _replay_files(spark))
+    log = read_feed(spark, tables_dir, "topic_log")
+    return write_distinct_log(log, f"{run_dir}/clean_log", _replay_files(spark, log.count()))
 
 
 def _clean_lines(spark: SparkSession, tables_dir: str, name: str, run_dir: str) -> str:
-    return write_distinct_lines(read_feed(spark, tables_dir, name), f"{run_dir}/clean_lines", _replay_files(spark))
+    lines = read_feed(spark, tables_dir, name)
+    return write_distinct_lines(lines, f"{run_dir}/clean_lines", _replay_files(spark, lines.count()))
 
 
 def _run_through_stops(run) -> None:
@@ -77,7 +83,8 @@ def _run_through_stops(run) -> None:
 def socket_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word count per 15-second batch of the line feed, read as a stream with a preview per batch."""
     run_dir = new_run_dir(spark, "socket_word_count")
-    job = LineWordCount(spark, _clean_lines(spark, tables_dir, "text_lines", run_dir), run_dir, max_files_per_trigger=_files_per_trigger(spark, REPLAY_BATCHES))
+    lines = _clean_lines(spark, tables_dir, "text_lines", run_dir)
+    job = LineWordCount(spark, lines, run_dir, max_files_per_trigger=_files_per_trigger(lines, spark, REPLAY_BATCHES))
     job.run()
     return job.counts()
 
@@ -116,7 +123,7 @@ def _resumable(
         group,
         CHAT_TOPIC,
         run_dir,
-        max_files_per_trigger=_files_per_trigger(spark, batches),
+        max_files_per_trigger=_files_per_trigger(f"{log_path}/topic={CHAT_TOPIC}", spark, batches),
         track_outputs=track_outputs,
     )
 
@@ -154,19 +161,25 @@ def _latest(spark: SparkSession, tables_dir: str, name: str, batches: int = REPL
     run_dir = new_run_dir(spark, name)
     log_path = _clean_log(spark, tables_dir, run_dir)
     return LatestChanges(
-        spark, log_path, run_dir, USER_TABLE, CDC_TOPIC, max_files_per_trigger=_files_per_trigger(spark, batches)
+        spark,
+        log_path,
+        run_dir,
+        USER_TABLE,
+        CDC_TOPIC,
+        max_files_per_trigger=_files_per_trigger(f"{log_path}/topic={CDC_TOPIC}", spark, batches),
     )
 
 
 def cdc_latest_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest change per batch and key of table user, streamed from topic shop_binlog of the archived log."""
+    archive = stream_path(tables_dir, "topic_log")
     job = LatestChanges(
         spark,
-        stream_path(tables_dir, "topic_log"),
+        archive,
         new_run_dir(spark, "cdc_latest_per_key"),
         USER_TABLE,
         CDC_TOPIC,
-        max_files_per_trigger=_files_per_trigger(spark, REPLAY_BATCHES),
+        max_files_per_trigger=_files_per_trigger(archive, spark, REPLAY_BATCHES),
         by_topic=False,
     )
     job.run()
@@ -183,7 +196,7 @@ def cdc_latest_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _upsert(spark: SparkSession, tables_dir: str, name: str, target: str, staged: bool = False) -> RecordUpsert:
     run_dir = new_run_dir(spark, name)
     path = _clean_lines(spark, tables_dir, "record_lines", run_dir) if staged else stream_path(tables_dir, "record_lines")
-    return RecordUpsert(spark, path, run_dir, target=target, max_files_per_trigger=_files_per_trigger(spark, REPLAY_BATCHES))
+    return RecordUpsert(spark, path, run_dir, target=target, max_files_per_trigger=_files_per_trigger(path, spark, REPLAY_BATCHES))
 
 
 def json_rows_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
