@@ -157,6 +157,9 @@ def change_rows(envs: DataFrame, table: str = "user") -> DataFrame:
     )
 
 
+_REJECT_LIST = "array<struct<row_pos:int,reason:string>>"
+
+
 def envelope_rejects(messages: DataFrame, table: str = "user") -> DataFrame:
     """Whole-message rejects (``row_pos`` -1) and rejected row images of ``table``, in one pass.
 
@@ -173,17 +176,13 @@ def envelope_rejects(messages: DataFrame, table: str = "user") -> DataFrame:
     per_message = (
         F.when(F.col("reason").isNotNull(), whole)
         .when(env["table"] == table, row_rejects)
-        .otherwise(F.array().cast(whole_type()))
+        .otherwise(F.array().cast(_REJECT_LIST))
     )
     return messages.select(
         "part_id", "msg_offset", "batch_id", utf8_text("value").alias("raw"), F.inline(per_message)
     ).select("part_id", "msg_offset", F.col("row_pos").cast("int").alias("row_pos"), "batch_id", "reason", "raw")
 
 
-def whole_type() -> str:
-    return "array<struct<row_pos:int,reason:string>>"
-
-
 def quality_report(messages: DataFrame, table: str = "user") -> DataFrame:
     """Per batch: messages, whole-message rejects, envelopes, row images of ``table`` and their rejects.
 
@@ -334,11 +333,21 @@ def out_of_order(changes: DataFrame) -> DataFrame:
     )
     # Order key: records at -2v, changes at -2s-1, so a record precedes a change exactly when v > s.
     probe = late.select(
-        "pk", "part_id", "msg_offset", "row_pos", (-2 * F.col("seq") - 1).alias("_key"), F.lit(None).cast("bigint").alias("_neg_batch")
+        "pk",
+        "part_id",
+        "msg_offset",
+        "row_pos",
+        (-2 * F.col("seq") - 1).alias("_key"),
+        F.lit(None).cast("bigint").alias("_neg_batch"),
+    )
+    marks = records.select(
+        "pk",
+        F.lit(None).cast("int").alias("part_id"),
+        F.lit(None).cast("bigint").alias("msg_offset"),
+        F.lit(None).cast("int").alias("row_pos"),
+        (-2 * F.col("_value")).alias("_key"),
+        (-F.col("_record_batch")).alias("_neg_batch"),
     )
-    marks = records.select("pk", F.lit(None).cast("int").alias("part_id"), F.lit(None).cast("bigint").alias("msg_offset"),
-                           F.lit(None).cast("int").alias("row_pos"), (-2 * F.col("_value")).alias("_key"),
-                           (-F.col("_record_batch")).alias("_neg_batch"))
     first_record = prior_max(probe.unionByName(marks), ["pk"], "_key", "_neg_batch", "_first_neg", width=1 << 13)
     first_record = first_record.where(F.col("part_id").isNotNull()).select(
         "part_id", "msg_offset", "row_pos", (-F.col("_first_neg")).alias("first_batch")
