@@ -216,7 +216,12 @@ CHANGE_ORDER = ("seq", "part_id", "msg_offset", "row_pos")
 
 def change_order(first: str = "seq") -> list[Column]:
     """Latest first: greatest sequence (``seq`` or ``seq_text``), then partition, offset, position."""
-    return [F.col(first).desc_nulls_last(), F.col("part_id").desc(), F.col("msg_offset").desc(), F.col("row_pos").desc()]
+    return [
+        F.col(first).desc_nulls_last(),
+        F.col("part_id").desc(),
+        F.col("msg_offset").desc(),
+        F.col("row_pos").desc(),
+    ]
 
 
 def latest_changes(changes: DataFrame, keys: Sequence[str] = ("batch_id", "pk"), order_by: str = "seq") -> DataFrame:

@@ -57,9 +57,12 @@ def version_history(cells: DataFrame) -> DataFrame:
 
 def rows_cells_diff(rows: DataFrame, cell_rows: DataFrame) -> DataFrame:
     """Users missing from one side or differing, with the differing columns in order."""
-    left = rows.select(F.col("id").cast("bigint").alias("id"), *[F.col(c).alias(f"r_{c}") for c in ("name", "age", "address")], F.lit(True).alias("_in_rows"))
+    fields = ("name", "age", "address")
+    left = rows.select(
+        F.col("id").cast("bigint").alias("id"), *[F.col(c).alias(f"r_{c}") for c in fields], F.lit(True).alias("_in_rows")
+    )
     right = cell_rows.where(F.col("id").isNotNull()).select(
-        F.col("id").cast("bigint").alias("id"), *[F.col(c).alias(f"c_{c}") for c in ("name", "age", "address")], F.lit(True).alias("_in_cells")
+        F.col("id").cast("bigint").alias("id"), *[F.col(c).alias(f"c_{c}") for c in fields], F.lit(True).alias("_in_cells")
     )
     joined = left.join(right, "id", "full_outer")
     differing = F.filter(

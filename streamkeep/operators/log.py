@@ -188,7 +188,8 @@ def forecast_volume(
     )
     resid = (
         window.join(fit, ["topic", "last_batch"])
-        .withColumn("_r", F.col("n") - (F.coalesce("intercept", "mean") + F.coalesce("slope", F.lit(0.0)) * F.col("batch_id")))
+        .withColumn("_fit", F.coalesce("intercept", "mean") + F.coalesce("slope", F.lit(0.0)) * F.col("batch_id"))
+        .withColumn("_r", F.col("n") - F.col("_fit"))
         .groupBy("topic")
         .agg(F.stddev_pop("_r").alias("resid_sd"))
     )

@@ -43,7 +43,13 @@ def positions(progress: DataFrame, group: str | None, topic: str) -> DataFrame:
     )
 
 
-def unread(log: DataFrame, progress: DataFrame, group: str | None, topic: str, columns: tuple[str, ...] = ("batch_id",)) -> DataFrame:
+def unread(
+    log: DataFrame,
+    progress: DataFrame,
+    group: str | None,
+    topic: str,
+    columns: tuple[str, ...] = ("batch_id",),
+) -> DataFrame:
     """Messages of ``topic`` at or after the group's saved offset, each once.
 
     A partition without saved progress is read from its first message.
@@ -85,7 +91,9 @@ def consumer_lag(log: DataFrame, progress: DataFrame) -> DataFrame:
     rows = groups.join(partition_bounds(log), "topic")
     rows = rows.join(
         current.withColumnRenamed("group_id", "_g"),
-        (rows["topic"] == current["topic"]) & (rows["part_id"] == current["part_id"]) & rows["group_id"].eqNullSafe(F.col("_g")),
+        (rows["topic"] == current["topic"])
+        & (rows["part_id"] == current["part_id"])
+        & rows["group_id"].eqNullSafe(F.col("_g")),
         "left",
     ).select(
         "group_id",

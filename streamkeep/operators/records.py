@@ -91,7 +91,9 @@ def field_drift(lines: DataFrame, known: Sequence[str] = USER_FIELDS) -> DataFra
     distinct = distinct_lines(lines, ["batch_id", "value"])
     trimmed = trim_controls(F.col("value"))
     objects = (
-        distinct.select("line_id", "batch_id", parse_once(trimmed, parse_record(trimmed, USER_TEXT), "_trimmed", "_rec"))
+        distinct.select(
+            "line_id", "batch_id", parse_once(trimmed, parse_record(trimmed, USER_TEXT), "_trimmed", "_rec")
+        )
         .where(~is_blank_payload(F.col("_trimmed")) & ~corrupt_or_not_object(F.col("_trimmed"), F.col("_rec")))
     )
     fields = objects.select(

@@ -28,7 +28,9 @@ def _every(seconds: int) -> dict:
     return {"processingTime": f"{seconds} seconds"}
 
 
-def socket_word_count(spark: SparkSession, host: str, port: int, root: str, batch_seconds: int = SOCKET_BATCH_SECONDS) -> LineWordCount:
+def socket_word_count(
+    spark: SparkSession, host: str, port: int, root: str, batch_seconds: int = SOCKET_BATCH_SECONDS
+) -> LineWordCount:
     """Count words of each batch of lines from a socket, previewing every batch."""
     job = LineWordCount(spark, "", root, source=socket_stream(spark, host, port))
     job.run(trigger=_every(batch_seconds))

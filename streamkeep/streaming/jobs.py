@@ -91,7 +91,8 @@ class LineWordCount:
             df = with_batch_columns(df, epoch_id)
             counts = text.word_counts(text.line_tokens(df))
             write_epoch(counts, self.counts_dir, epoch_id)
-            _preview_written(self.spark, self.counts_dir, epoch_id, self.preview_rows, f"word counts, micro-batch {epoch_id}", self.emit)
+            label = f"word counts, micro-batch {epoch_id}"
+            _preview_written(self.spark, self.counts_dir, epoch_id, self.preview_rows, label, self.emit)
             _maybe_fail(fail_at, epoch_id)
 
         _run(stream, handle, f"{self.root}/checkpoint", trigger, stop_after)
@@ -115,7 +116,10 @@ class LineCopy:
         out = f"{self.root}/lines"
         init_epochs(self.spark, out, LINES_OUT_SCHEMA)
         stream = line_stream(self.spark, self.lines_path, max_files_per_trigger=self.max_files_per_trigger)
-        _run(stream, lambda df, e: write_epoch(df.select("line_id", "batch_id", "value").distinct(), out, e), f"{self.root}/checkpoint", trigger)
+        def handle(df: DataFrame, epoch_id: int) -> None:
+            write_epoch(df.select("line_id", "batch_id", "value").distinct(), out, epoch_id)
+
+        _run(stream, handle, f"{self.root}/checkpoint", trigger)
 
     def lines(self) -> DataFrame:
         return read_epochs(self.spark, f"{self.root}/lines", LINES_OUT_SCHEMA).distinct()
@@ -236,7 +240,8 @@ class ResumableWordCount:
                 if self.track_outputs:
                     per_batch = msgs.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_messages"))
                     write_epoch(per_batch, self.messages_dir, epoch_id)
-                _preview_written(spark, self.counts_dir, epoch_id, self.preview_rows, f"word counts, micro-batch {epoch_id}", self.emit)
+                label = f"word counts, micro-batch {epoch_id}"
+                _preview_written(spark, self.counts_dir, epoch_id, self.preview_rows, label, self.emit)
                 _maybe_fail(fail_at, epoch_id)
                 if self.track_outputs:
                     marks = msgs.groupBy("batch_id", "topic", "part_id").agg(
@@ -328,7 +333,8 @@ class LatestChanges:
                 changes = cdc.change_rows(cdc.envelopes(msgs), self.table)
                 latest = cdc.latest_changes(changes, order_by=self.order_by)
                 write_epoch(latest.select(*LATEST_SCHEMA.fieldNames()), self.latest_dir, epoch_id)
-                _preview_written(self.spark, self.latest_dir, epoch_id, self.preview_rows, f"latest changes, micro-batch {epoch_id}", self.emit)
+                label = f"latest changes, micro-batch {epoch_id}"
+                _preview_written(self.spark, self.latest_dir, epoch_id, self.preview_rows, label, self.emit)
                 _maybe_fail(fail_at, epoch_id)
             finally:
                 msgs.unpersist()
@@ -389,7 +395,8 @@ class RecordUpsert:
             try:
                 write_epoch(records.rejects(classified), self.rejects_dir, epoch_id)
                 decoded = records.decoded_records(classified)
-                preview(decoded.orderBy("batch_id", "line_id"), self.preview_rows, f"records, micro-batch {epoch_id}", self.emit)
+                label = f"records, micro-batch {epoch_id}"
+                preview(decoded.orderBy("batch_id", "line_id"), self.preview_rows, label, self.emit)
                 keyed = records.keyed_records(classified)
                 if self.target == "rows":
                     reduced = latest_per_key(keyed, ["id"], _record_order())
