@@ -156,3 +156,34 @@ def next_in_order(
         .withColumn(out_col, F.coalesce("_next_inside", "_next_chunk_first"))
         .drop("_chunk", "_key", "_next_inside", "_next_chunk_first")
     )
+
+
+def running_sum(
+    df: DataFrame,
+    groups: Sequence[str],
+    order_col: str,
+    value_col: str,
+    out_col: str,
+    width: int = DEFAULT_CHUNK,
+) -> DataFrame:
+    """Add ``out_col``: the sum of ``value_col`` over rows of the group up to and including this one.
+
+    ``order_col`` must be unique within a group (one row per batch).
+    """
+    groups = list(groups)
+    d = df.withColumn("_chunk", _chunk(order_col, width))
+    inside = Window.partitionBy(*groups, "_chunk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    d = d.withColumn("_sum_inside", F.sum(value_col).over(inside))
+    before = Window.partitionBy(*groups).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = (
+        df.withColumn("_chunk", _chunk(order_col, width))
+        .groupBy(*groups, "_chunk")
+        .agg(F.sum(value_col).alias("_chunk_sum"))
+        .withColumn("_sum_before", F.coalesce(F.sum("_chunk_sum").over(before), F.lit(0)))
+        .select(*groups, "_chunk", "_sum_before")
+    )
+    return (
+        d.join(chunks, [*groups, "_chunk"], "left")
+        .withColumn(out_col, (F.col("_sum_before") + F.col("_sum_inside")).cast("bigint"))
+        .drop("_chunk", "_sum_inside", "_sum_before")
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from streamkeep.functions.text import split_spaces, trim_controls
 from streamkeep.operators.log import distinct_messages
-from streamkeep.operators.ordering import latest_per_key, prior_max, top_n_per_key
+from streamkeep.operators.ordering import latest_per_key, prior_max, running_sum, top_n_per_key
 
 
 def distinct_lines(lines: DataFrame, columns: Sequence[str] = ("batch_id", "value")) -> DataFrame:
@@ -80,18 +80,15 @@ def line_stats(lines: DataFrame) -> DataFrame:
     )
 
 
-def running_totals(counts: DataFrame) -> DataFrame:
+def running_totals(counts: DataFrame, width: int = 1 << 10) -> DataFrame:
     """Each word's total over all batches up to and including each batch it occurs in.
 
-    ``counts`` holds one row per ``(batch_id, word)``; a word's window covers at most one
-    row per batch, whatever the data volume.
+    ``counts`` holds one row per ``(batch_id, word)``. The running sum is computed in
+    chunks of ``width`` batches, so even a word present in every batch is spread over many
+    tasks.
     """
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("word").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return counts.select(
-        "batch_id", "word", F.col("count").alias("in_batch"), F.sum("count").over(w).cast("bigint").alias("total")
-    )
+    totals = running_sum(counts, ["word"], "batch_id", "count", "total", width)
+    return totals.select("batch_id", "word", F.col("count").alias("in_batch"), "total")
 
 
 def first_seen(counts: DataFrame) -> DataFrame:

@@ -78,3 +78,14 @@ def test_next_in_order_equals_brute_force(spark, rows, width):
     for g, s, p, o in rows:
         later = sorted((ss, pp, oo) for gg, ss, pp, oo in rows if gg == g and (ss, pp, oo) > (s, p, o))
         assert got[(g, s, p, o)] == (later[0] if later else None)
+
+
+@settings(max_examples=6, deadline=None)
+@given(ROWS, st.sampled_from([1, 4, 1 << 20]))
+def test_running_sum_equals_brute_force(spark, rows, width):
+    from streamkeep.operators.ordering import running_sum
+
+    df = spark.createDataFrame(rows, "g int, o bigint, v bigint")
+    got = {(r["g"], r["o"]): r["s"] for r in running_sum(df, ["g"], "o", "v", "s", width).collect()}
+    for g, o, _ in rows:
+        assert got[(g, o)] == sum(v for gg, oo, v in rows if gg == g and oo <= o)
