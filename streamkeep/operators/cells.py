@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamkeep.functions.binary import int32_bytes, int32_from_bytes, utf8_bytes
+from streamkeep.operators.keyed import upsert
 from streamkeep.operators.ordering import latest_per_key
 
 CELL_KEY = ["row_key", "family", "qualifier"]
@@ -102,42 +103,25 @@ def apply_changes_to_cells(current: DataFrame, latest: DataFrame, family: str =
     A DELETE removes every cell of the row key; other changes replace the cells of their
     non-null fields and leave the rest. ``latest`` has ``id, op, name, age, address``.
     """
-    deleted = latest.where(F.col("op") == "DELETE").select(int32_bytes("id").alias("row_key"))
-    kept = current.select(*CELL_KEY, "value").join(deleted, "row_key", "left_anti")
-    written = change_cells(latest.where(F.col("op") != "DELETE"), family)
-    merged = kept.withColumn("_written", F.lit(0)).unionByName(written.withColumn("_written", F.lit(1)))
-    return latest_per_key(merged, CELL_KEY, [F.col("_written").desc()]).select(*CELL_KEY, "value")
+    written = change_cells(latest.where(F.col("op").isNull() | (F.col("op") != "DELETE")), family)
+    deletes = latest.where(F.col("op") == "DELETE").select(
+        int32_bytes("id").alias("row_key"),
+        F.lit(None).cast("string").alias("family"),
+        F.lit(None).cast("string").alias("qualifier"),
+        F.lit(None).cast("binary").alias("value"),
+        F.lit(True).alias("_delete"),
+    )
+    delta = written.withColumn("_delete", F.lit(False)).unionByName(deletes)
+    return upsert(current.select(*CELL_KEY, "value"), delta, CELL_KEY, deleted=F.col("_delete"), delete_keys=["row_key"])
 
 
 def upsert_record_cells(current: DataFrame, written: DataFrame) -> DataFrame:
-    """Current cells after record writes; a written cell ranks after every stored cell.
+    """Current cells after record writes; a written cell replaces every stored version.
 
     ``written`` holds ``row_key, family, qualifier, value`` plus the record order
-    ``batch_id, arrived_at, line_id``; among writes the latest record wins per cell.
+    ``batch_id, arrived_at, line_id``; among writes the latest record wins per cell. Only the
+    written cells are ranked; the stored cells they replace are dropped by key.
     """
-    stored = current.select(
-        *CELL_KEY,
-        "value",
-        F.lit(0).alias("_written"),
-        F.col("version").alias("_version"),
-        F.lit(None).cast("bigint").alias("batch_id"),
-        F.lit(None).cast("timestamp").alias("arrived_at"),
-        F.lit(None).cast("bigint").alias("line_id"),
-    )
-    fresh = written.select(
-        *CELL_KEY,
-        "value",
-        F.lit(1).alias("_written"),
-        F.lit(None).cast("bigint").alias("_version"),
-        "batch_id",
-        "arrived_at",
-        "line_id",
-    )
-    order = [
-        F.col("_written").desc(),
-        F.col("batch_id").desc_nulls_last(),
-        F.col("arrived_at").desc_nulls_last(),
-        F.col("line_id").desc_nulls_last(),
-        F.col("_version").desc_nulls_last(),
-    ]
-    return latest_per_key(stored.unionByName(fresh), CELL_KEY, order).select(*CELL_KEY, "value")
+    order = [F.col("batch_id").desc(), F.col("arrived_at").desc(), F.col("line_id").desc()]
+    latest = latest_per_key(written, CELL_KEY, order).select(*CELL_KEY, "value")
+    return upsert(current.select(*CELL_KEY, "value"), latest, CELL_KEY)

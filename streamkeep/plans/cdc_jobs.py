@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from streamkeep.operators import cdc
 from streamkeep.operators.cells import apply_changes_to_cells, current_cells
-from streamkeep.operators.ordering import latest_per_key
+from streamkeep.operators.keyed import upsert
 from streamkeep.operators.reuse import reuse
 from streamkeep.plans.sql_fragments import CDC_CTE, CURRENT_CELLS_CTE, be32_sql, int32_sql
 from streamkeep.sources.tables import read_feed
@@ -135,13 +135,10 @@ def latest_change_per_id(changes: DataFrame) -> DataFrame:
 def cdc_apply_to_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keyed table user_rows after merging the change feed: upserts and deletes in one step."""
     latest = latest_change_per_id(_changes(spark, tables_dir, distinct=False)).select(
-        F.col("id").cast("bigint").alias("id"), "name", "age", "address", "op", F.lit(1).alias("_changed")
+        F.col("id").cast("bigint").alias("id"), "name", "age", "address", "op"
     )
-    base = read_feed(spark, tables_dir, "user_rows").select(
-        "id", "name", "age", "address", F.lit(None).cast("string").alias("op"), F.lit(0).alias("_changed")
-    )
-    merged = latest_per_key(base.unionByName(latest), ["id"], [F.col("_changed").desc()])
-    return merged.where(F.col("op").isNull() | (F.col("op") != "DELETE")).select("id", "name", "age", "address")
+    base = read_feed(spark, tables_dir, "user_rows").select("id", "name", "age", "address")
+    return upsert(base, latest, ["id"], deleted=F.col("op") == "DELETE")
 
 
 def cdc_to_cells(spark: SparkSession, tables_dir: str) -> DataFrame:

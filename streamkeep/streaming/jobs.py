@@ -20,6 +20,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from streamkeep.operators import cdc, records, text
 from streamkeep.operators.cells import upsert_record_cells
+from streamkeep.operators.keyed import upsert
 from streamkeep.operators.ordering import latest_per_key
 from streamkeep.operators.progress import current_progress, positions
 from streamkeep.schemas import flat_schema
@@ -459,17 +460,9 @@ class RecordUpsert:
         snapshot, covered = self._snapshot()
         if snapshot is not None:
             base = snapshot
-        written = self.written(covered).select(
-            F.col("id").cast("bigint").alias("id"), "name", "age", "address", F.lit(1).alias("_written"),
-            "batch_id", "arrived_at", "line_id",
-        )
-        stored = base.select(
-            "id", "name", "age", "address", F.lit(0).alias("_written"),
-            F.lit(None).cast("bigint").alias("batch_id"), F.lit(None).cast("timestamp").alias("arrived_at"),
-            F.lit(None).cast("bigint").alias("line_id"),
-        )
-        order = [F.col("_written").desc()] + [c.desc_nulls_last() for c in map(F.col, ["batch_id", "arrived_at", "line_id"])]
-        return latest_per_key(stored.unionByName(written), ["id"], order).select("id", "name", "age", "address")
+        written = self.written(covered).withColumn("id", F.col("id").cast("bigint"))
+        latest = latest_per_key(written, ["id"], _record_order()).select("id", "name", "age", "address")
+        return upsert(base.select("id", "name", "age", "address"), latest, ["id"])
 
     def cells_after(self, current: DataFrame) -> DataFrame:
         """The cell store after every written batch."""
