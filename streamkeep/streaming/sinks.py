@@ -15,14 +15,15 @@ CHUNK_RECORDS = 10_000
 def write_distinct_log(log: DataFrame, path: str, n_files: int | None = None) -> str:
     """Write the log with each message exactly once, partitioned by topic.
 
-    One exchange range-partitions rows on ``(batch_id, part_id, msg_offset)`` into
-    ``n_files`` partitions: copies of a message share those values and meet in one task,
-    where ``distinct`` drops them without a second shuffle. Each file covers a slice of
-    batches, so a replay reads batches roughly in order, and a burst batch or a hot
-    partition is split over several files by its offsets.
+    Copies are dropped first by a hash aggregate whose map-side step collapses them before
+    the shuffle, so even a message stored a huge number of times costs one row per map
+    task. The distinct rows are then range-partitioned on ``(batch_id, part_id,
+    msg_offset)`` into ``n_files`` files: each covers a slice of batches, so a replay reads
+    batches roughly in order, and a burst batch or a hot partition is split over several
+    files by its offsets.
     """
     n = n_files or int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    msgs = log.select(*LOG_COLUMNS).repartitionByRange(n, "batch_id", "part_id", "msg_offset").distinct()
+    msgs = log.select(*LOG_COLUMNS).distinct().repartitionByRange(n, "batch_id", "part_id", "msg_offset")
     msgs.write.mode("overwrite").partitionBy("topic").parquet(path)
     return path
 
@@ -30,12 +31,12 @@ def write_distinct_log(log: DataFrame, path: str, n_files: int | None = None) ->
 def write_distinct_lines(lines: DataFrame, path: str, n_files: int | None = None) -> str:
     """Write received lines with each ``line_id`` once, in files covering slices of batches.
 
-    As for the log, one range exchange on ``(batch_id, line_id)`` both places the files and
-    brings copies together for ``distinct``.
+    As for the log, copies are collapsed map-side by ``distinct`` before the range exchange
+    that places the files.
     """
     n = n_files or int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     distinct = (
-        lines.select("line_id", "batch_id", "arrived_at", "value").repartitionByRange(n, "batch_id", "line_id").distinct()
+        lines.select("line_id", "batch_id", "arrived_at", "value").distinct().repartitionByRange(n, "batch_id", "line_id")
     )
     distinct.write.mode("overwrite").parquet(path)
     return path

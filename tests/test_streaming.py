@@ -189,3 +189,17 @@ def test_graceful_stop_drains_and_restart_continues(spark, sf001, tmp_path):
     assert written >= 2  # the schema-only part and the drained first micro-batch
     stopped.run()
     assert_same_rows(spark_rows(stopped.counts()), spark_rows(once.counts()), "counts after a graceful stop")
+
+
+def test_clean_base_keeps_each_message_once_under_heavy_copies(spark, tmp_path):
+    import datetime as dt
+
+    t0 = dt.datetime(2026, 3, 2)
+    # Made-up log: one message stored 20,000 times next to 50 single messages.
+    rows = [("t", 0, 7, None, b"hot", t0, 1)] * 20_000 + [("t", 1, o, None, b"x", t0, o % 5) for o in range(50)]
+    schema = "topic string, part_id int, msg_offset bigint, msg_key binary, value binary, log_time timestamp, batch_id bigint"
+    log = spark.createDataFrame(rows, schema).repartition(4)
+    path = write_distinct_log(log, str(tmp_path / "clean"), 4)
+    written = spark.read.parquet(path)
+    assert written.count() == 51
+    assert written.where("msg_offset = 7").count() == 1
