@@ -202,4 +202,4 @@ def test_clean_base_keeps_each_message_once_under_heavy_copies(spark, tmp_path):
     path = write_distinct_log(log, str(tmp_path / "clean"), 4)
     written = spark.read.parquet(path)
     assert written.count() == 51
-    assert written.where("msg_offset = 7").count() == 1
+    assert written.where("part_id = 0 AND msg_offset = 7").count() == 1
