@@ -23,6 +23,7 @@ from streamkeep.operators.cells import upsert_record_cells
 from streamkeep.operators.keyed import upsert
 from streamkeep.operators.ordering import latest_per_key
 from streamkeep.operators.progress import current_progress, positions
+from streamkeep.operators.reuse import broadcast_if_small
 from streamkeep.schemas import flat_schema
 from streamkeep.sources.streams import file_stream, line_stream, log_stream, with_batch_columns
 from streamkeep.sources.tables import FEED_SCHEMAS
@@ -224,7 +225,7 @@ class ResumableWordCount:
             (self.marks_dir, MARKS_SCHEMA),
         ]:
             init_epochs(spark, folder, schema)
-        starts = F.broadcast(self._starts())
+        starts = broadcast_if_small(self._starts())
         stream = self.source if self.source is not None else log_stream(
             spark, self.log_path, self.topic, max_files_per_trigger=self.max_files_per_trigger, by_topic=True
         )
