@@ -27,6 +27,7 @@ from streamkeep.session import new_run_dir
 from streamkeep.sources.tables import FEED_SCHEMAS, read_feed, stream_path
 from streamkeep.streaming.batches import InjectedFailure
 from streamkeep.streaming.jobs import (
+    ChangeMirror,
     LatestChanges,
     LineCopy,
     LineWordCount,
@@ -193,6 +194,22 @@ def cdc_latest_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.latest().select(*LATEST_COLUMNS)
 
 
+def cdc_mirror_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The keyed table user_rows after the change feed of table user was applied as a stream,
+    inserts, updates and deletes merged in one step per micro-batch."""
+    archive = stream_path(tables_dir, "topic_log")
+    job = ChangeMirror(
+        spark,
+        archive,
+        new_run_dir(spark, "cdc_mirror_rows"),
+        USER_TABLE,
+        CDC_TOPIC,
+        max_files_per_trigger=_files_per_trigger(archive, spark, REPLAY_BATCHES),
+    )
+    job.run()
+    return job.rows_after(read_feed(spark, tables_dir, "user_rows"))
+
+
 def _upsert(spark: SparkSession, tables_dir: str, name: str, target: str, staged: bool = False) -> RecordUpsert:
     run_dir = new_run_dir(spark, name)
     path = _clean_lines(spark, tables_dir, "record_lines", run_dir) if staged else stream_path(tables_dir, "record_lines")
@@ -298,3 +315,5 @@ WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.row_key = c.row_key AND f.family
 """
 
 JSON_CELLS_UPSERT_DATASET_SQL = JSON_CELLS_UPSERT_BUFFERED_SQL
+
+CDC_MIRROR_ROWS_SQL = cdc_jobs.CDC_APPLY_TO_ROWS_SQL

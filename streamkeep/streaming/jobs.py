@@ -471,3 +471,57 @@ class RecordUpsert:
         if snapshot is not None:
             current = snapshot.withColumn("version", F.lit(0).cast("bigint"))
         return upsert_record_cells(current, self.written(covered))
+
+
+MIRROR_SCHEMA = flat_schema(
+    "id BIGINT, name STRING, age INT, address STRING, op STRING, seq BIGINT, part_id INT, msg_offset BIGINT, "
+    "row_pos INT"
+)
+
+
+@dataclass
+class ChangeMirror:
+    """Apply a change feed to a keyed table, one merge step per micro-batch.
+
+    Each micro-batch reduces its changes of ``table`` to the latest per id (inserts,
+    updates and deletes alike) and writes them as that batch's step. The table afterwards
+    is the stored table with every id replaced by its latest change over all steps, or
+    removed when that change is a DELETE. Changes are ordered by sequence number, then
+    partition, offset and position, so the result does not depend on the order in which
+    steps were written, and copies of a message collapse in the latest-per-id step.
+    """
+
+    spark: SparkSession
+    log_path: str
+    root: str
+    table: str = "user"
+    topic: str = "shop_binlog"
+    max_files_per_trigger: int | None = 1
+    by_topic: bool = False
+    source: DataFrame | None = None
+
+    @property
+    def steps_dir(self) -> str:
+        return f"{self.root}/steps"
+
+    def run(self, trigger: dict | None = None, fail_at: int | None = None, stop_after: int | None = None) -> None:
+        init_epochs(self.spark, self.steps_dir, MIRROR_SCHEMA)
+        stream = self.source if self.source is not None else log_stream(
+            self.spark, self.log_path, self.topic, max_files_per_trigger=self.max_files_per_trigger, by_topic=self.by_topic
+        )
+
+        def handle(df: DataFrame, epoch_id: int) -> None:
+            df = with_batch_columns(df, epoch_id)
+            changes = cdc.change_rows(cdc.envelopes(cdc.parse_messages(df, self.topic, distinct=False)), self.table)
+            step = cdc.latest_changes(changes.where(F.col("id").isNotNull()), keys=("id",))
+            step = step.withColumn("id", F.col("id").cast("bigint"))
+            write_epoch(step.select(*MIRROR_SCHEMA.fieldNames()), self.steps_dir, epoch_id)
+            _maybe_fail(fail_at, epoch_id)
+
+        _run(stream, handle, f"{self.root}/checkpoint", trigger, stop_after)
+
+    def rows_after(self, base: DataFrame) -> DataFrame:
+        """The keyed table after every written step."""
+        steps = read_epochs(self.spark, self.steps_dir, MIRROR_SCHEMA)
+        latest = cdc.latest_changes(steps, keys=("id",)).select("id", "name", "age", "address", "op")
+        return upsert(base.select("id", "name", "age", "address"), latest, ["id"], deleted=F.col("op") == "DELETE")

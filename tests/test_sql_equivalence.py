@@ -86,6 +86,7 @@ STREAM_JOBS = [
     (stream_jobs.upsert_stream_equals_table, stream_jobs.UPSERT_STREAM_EQUALS_TABLE_SQL),
     (stream_jobs.json_cells_upsert_buffered, stream_jobs.JSON_CELLS_UPSERT_BUFFERED_SQL),
     (stream_jobs.json_cells_upsert_dataset, stream_jobs.JSON_CELLS_UPSERT_DATASET_SQL),
+    (stream_jobs.cdc_mirror_rows, stream_jobs.CDC_MIRROR_ROWS_SQL),
 ]
 
 
@@ -123,6 +124,7 @@ ODD_STREAM_JOBS = [
     (stream_jobs.socket_word_count, stream_jobs.SOCKET_WORD_COUNT_SQL),
     (stream_jobs.json_rows_upsert, stream_jobs.JSON_ROWS_UPSERT_SQL),
     (stream_jobs.message_word_count_resumable, stream_jobs.MESSAGE_WORD_COUNT_RESUMABLE_SQL),
+    (stream_jobs.cdc_mirror_rows, stream_jobs.CDC_MIRROR_ROWS_SQL),
 ]
 
 
