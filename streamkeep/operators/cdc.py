@@ -20,7 +20,7 @@ from streamkeep.functions.json import corrupt_or_not_object, parse_once, parse_r
 from streamkeep.functions.text import bad_int32_text, int32_text, is_blank_payload, trim_controls, utf8_text
 from streamkeep.operators.log import distinct_messages
 from streamkeep.operators.ordering import latest_per_key, next_in_order, prior_max
-from streamkeep.operators.reuse import reuse
+from streamkeep.operators.reuse import reuse, spread
 from streamkeep.schemas import flat_schema
 
 ENVELOPE_TEXT = flat_schema(
@@ -52,7 +52,7 @@ def parse_messages(log: DataFrame, topic: str = "shop_binlog", distinct: bool =
     if distinct:
         msgs = distinct_messages(of_topic, ["batch_id", "value"])
     else:
-        msgs = of_topic.select("part_id", "msg_offset", "batch_id", "value")
+        msgs = spread(of_topic.select("part_id", "msg_offset", "batch_id", "value"))
     trimmed = trim_controls(utf8_text("value"))
     parsed = msgs.select(
         "part_id", "msg_offset", "batch_id", "value",

@@ -17,6 +17,7 @@ from streamkeep.functions.binary import int32_bytes, utf8_bytes
 from streamkeep.functions.json import corrupt_or_not_object, parse_once, parse_record
 from streamkeep.functions.text import bad_int32_text, int32_text, is_blank_payload, trim_controls
 from streamkeep.operators.ordering import latest_per_key, top_n_per_key
+from streamkeep.operators.reuse import spread
 from streamkeep.operators.text import distinct_lines
 from streamkeep.schemas import flat_schema
 
@@ -33,7 +34,7 @@ def classify_lines(lines: DataFrame, distinct: bool = True) -> DataFrame:
     order, so the latest-per-key step keeps one of them.
     """
     cols = ["line_id", "batch_id", "arrived_at", "value"]
-    rows = distinct_lines(lines, cols[1:]) if distinct else lines.select(*cols)
+    rows = distinct_lines(lines, cols[1:]) if distinct else spread(lines.select(*cols))
     trimmed = trim_controls(F.col("value"))
     parsed = rows.select("*", parse_once(trimmed, parse_record(trimmed, USER_TEXT), "_trimmed", "_rec"))
     rec = F.col("_rec")

@@ -31,3 +31,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     """
     kept = reuse(df)
     return F.broadcast(kept) if kept.count() <= max_rows else kept
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when a scan yields fewer tasks than cores.
+
+    A small Parquet file with one row group cannot be split, so its rows would be parsed
+    in a single task. Large inputs have at least as many splits as cores and pass
+    through unchanged, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
