@@ -40,5 +40,9 @@ def spread(df: DataFrame) -> DataFrame:
     in a single task. Large inputs have at least as many splits as cores and pass
     through unchanged, with no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # a session without direct access to the JVM plan (Spark Connect)
+        return df
+    return df.repartition(cores) if splits < cores else df
