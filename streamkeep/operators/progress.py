@@ -79,12 +79,13 @@ def partition_bounds(log: DataFrame) -> DataFrame:
     )
 
 
-def consumer_lag(log: DataFrame, progress: DataFrame) -> DataFrame:
-    """Per group, topic and log partition: committed offset, log end, offset lag and unread messages.
+def committed_offsets(log: DataFrame, progress: DataFrame) -> DataFrame:
+    """Per group, topic and log partition: the committed offset and the log end.
 
-    The per-partition rows (groups x partitions) are computed once and broadcast after a
-    size check; the log is then read once more to count the unread messages, with a
-    map-side partial count per partition.
+    Every (group, topic) with saved progress, whose topic is in the log, gets one row per
+    partition of that topic; a partition without a saved offset is committed at its first
+    offset (``has_progress`` false). The result has one row per group and partition, and
+    is computed once and broadcast after a size check.
     """
     current = broadcast_if_small(current_progress(progress).select(*PROGRESS_KEY, "until_offset"))
     groups = current.select("group_id", "topic").distinct()
@@ -103,7 +104,16 @@ def consumer_lag(log: DataFrame, progress: DataFrame) -> DataFrame:
         F.coalesce("until_offset", "first_offset").alias("committed"),
         "log_end",
     )
-    rows = broadcast_if_small(rows)
+    return broadcast_if_small(rows)
+
+
+def consumer_lag(log: DataFrame, progress: DataFrame) -> DataFrame:
+    """Per group, topic and log partition: committed offset, log end, offset lag and unread messages.
+
+    The log is read once more after ``committed_offsets`` to count the unread messages,
+    with a map-side partial count per partition.
+    """
+    rows = committed_offsets(log, progress)
     offsets = distinct_messages(log, [])
     behind = (
         offsets.join(rows.select("group_id", "topic", "part_id", "committed"), ["topic", "part_id"])
@@ -185,3 +195,37 @@ def regressions(progress: DataFrame) -> DataFrame:
         .where(F.col("until_offset") < F.col("prior_max"))
         .select(*PROGRESS_KEY, "batch_id", "saved_at", "until_offset", "prior_max")
     )
+
+
+def lag_seconds(log: DataFrame, progress: DataFrame) -> DataFrame:
+    """Per group, topic and log partition with unread messages: how old the next unread message is.
+
+    The next unread message is the one at the smallest unread offset (offsets as in
+    ``consumer_lag``); its age is the partition's newest producer time minus its own, in
+    whole seconds, never below 0. Producer times are not monotone in offset, so the first
+    unread offset, not the earliest time, marks where the group stands.
+    """
+    rows = committed_offsets(log, progress).select("group_id", "topic", "part_id", "committed")
+    msgs = distinct_messages(log, ["log_time"])
+    newest = msgs.groupBy("topic", "part_id").agg(F.max("log_time").alias("head_time"))
+    unread = (
+        msgs.join(rows, ["topic", "part_id"])
+        .where(F.col("msg_offset") >= F.col("committed"))
+        .groupBy("group_id", "topic", "part_id")
+        .agg(
+            F.min("msg_offset").alias("next_offset"),
+            F.min_by("log_time", "msg_offset").alias("next_time"),
+            F.count(F.lit(1)).alias("unread"),
+        )
+    )
+    age = F.unix_micros("head_time") - F.unix_micros("next_time")
+    return unread.join(newest, ["topic", "part_id"]).select(
+        "group_id",
+        "topic",
+        "part_id",
+        "next_offset",
+        "next_time",
+        "head_time",
+        "unread",
+        F.greatest(F.floor(age / 1_000_000), F.lit(0)).cast("bigint").alias("lag_seconds"),
+    )

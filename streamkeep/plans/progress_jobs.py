@@ -46,6 +46,13 @@ def progress_regressions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return progress.regressions(read_feed(spark, tables_dir, "consumer_progress"))
 
 
+def consumer_lag_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How old, in producer time, the next unread message of each group and partition is."""
+    return progress.lag_seconds(
+        read_feed(spark, tables_dir, "topic_log"), read_feed(spark, tables_dir, "consumer_progress")
+    )
+
+
 # DuckDB queries stating the same results, over the tables registered as views under their names.
 
 PROGRESS_CURRENT_SQL = f"WITH {PROGRESS_CURRENT_CTE} SELECT * FROM progress_current"
@@ -92,3 +99,18 @@ w AS (
 )
 SELECT group_id, topic, part_id, batch_id, saved_at, until_offset, prior_max FROM w WHERE until_offset < prior_max
 """
+
+CONSUMER_LAG_SECONDS_SQL = f"""
+WITH lag AS ({CONSUMER_LAG_SQL}),
+m AS (SELECT DISTINCT topic, part_id, msg_offset, log_time FROM topic_log),
+head AS (SELECT topic, part_id, max(log_time) AS head_time FROM m GROUP BY topic, part_id),
+u AS (
+  SELECT l.group_id, l.topic, l.part_id, min(m.msg_offset) AS next_offset,
+         arg_min(m.log_time, m.msg_offset) AS next_time, count(*) AS unread
+  FROM lag l JOIN m ON m.topic = l.topic AND m.part_id = l.part_id AND m.msg_offset >= l.committed
+  GROUP BY l.group_id, l.topic, l.part_id
+)
+SELECT u.group_id, u.topic, u.part_id, next_offset, next_time, head_time, unread,
+       greatest((epoch_us(head_time) - epoch_us(next_time)) // 1000000, 0) AS lag_seconds
+FROM u JOIN head h ON h.topic = u.topic AND h.part_id = u.part_id
+"""

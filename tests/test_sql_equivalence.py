@@ -51,6 +51,7 @@ TABLE_JOBS = [
     (progress_jobs.resume_from_progress, progress_jobs.RESUME_FROM_PROGRESS_SQL),
     (progress_jobs.progress_out_of_range, progress_jobs.PROGRESS_OUT_OF_RANGE_SQL),
     (progress_jobs.consumer_lag, progress_jobs.CONSUMER_LAG_SQL),
+    (progress_jobs.consumer_lag_seconds, progress_jobs.CONSUMER_LAG_SECONDS_SQL),
     (progress_jobs.progress_regressions, progress_jobs.PROGRESS_REGRESSIONS_SQL),
     (cdc_jobs.cdc_envelopes, cdc_jobs.CDC_ENVELOPES_SQL),
     (cdc_jobs.cdc_table_filter, cdc_jobs.CDC_TABLE_FILTER_SQL),
