@@ -304,7 +304,8 @@ def hot_keys(changes: DataFrame, n: int = 10) -> DataFrame:
     top = changes.groupBy("pk").agg(F.count(F.lit(1)).alias("n_changes")).orderBy(
         F.col("n_changes").desc(), F.col("pk").asc()
     ).limit(n)
-    rank = F.row_number().over(Window.orderBy(F.col("n_changes").desc(), F.col("pk").asc()))
+    # The ranking runs over the ten rows kept by the limit; a constant key makes that one partition explicit.
+    rank = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(F.col("n_changes").desc(), F.col("pk").asc()))
     return top.select(rank.cast("int").alias("rank"), "pk", "n_changes")
 
 

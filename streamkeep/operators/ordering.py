@@ -18,6 +18,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 DEFAULT_CHUNK = 1 << 20
 
@@ -36,6 +37,15 @@ def top_n_per_key(
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
 
 
+def _over_chunks(groups: Sequence[str]) -> WindowSpec:
+    """Window over the per-chunk summary of each group, in chunk order.
+
+    Without group columns the summary is one small table (one row per chunk); it is given
+    a constant partition key so that its single partition is explicit.
+    """
+    return Window.partitionBy(*(groups or [F.lit(0)])).orderBy("_chunk")
+
+
 def _chunk(order_col: str, width: int) -> Column:
     return F.floor(F.col(order_col) / F.lit(width)).cast("bigint")
 
@@ -56,7 +66,7 @@ def prior_max(
     d = df.withColumn("_chunk", _chunk(order_col, width))
     inside = Window.partitionBy(*groups, "_chunk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     d = d.withColumn("_max_inside", F.max(value_col).over(inside))
-    before = Window.partitionBy(*groups).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    before = _over_chunks(groups).rowsBetween(Window.unboundedPreceding, -1)
     chunks = (
         df.withColumn("_chunk", _chunk(order_col, width))
         .groupBy(*groups, "_chunk")
@@ -83,7 +93,7 @@ def previous_value(
     d = df.withColumn("_chunk", _chunk(order_col, width))
     inside = Window.partitionBy(*groups, "_chunk").orderBy(order_col)
     d = d.withColumn("_prev_inside", F.lag(order_col).over(inside))
-    across = Window.partitionBy(*groups).orderBy("_chunk")
+    across = _over_chunks(groups)
     chunks = (
         df.withColumn("_chunk", _chunk(order_col, width))
         .groupBy(*groups, "_chunk")
@@ -110,7 +120,7 @@ def running_row_number(
     d = df.withColumn("_chunk", _chunk(order_col, width))
     inside = Window.partitionBy(*groups, "_chunk").orderBy(order_col)
     d = d.withColumn("_rn_inside", F.row_number().over(inside))
-    before = Window.partitionBy(*groups).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    before = _over_chunks(groups).rowsBetween(Window.unboundedPreceding, -1)
     chunks = (
         df.withColumn("_chunk", _chunk(order_col, width))
         .groupBy(*groups, "_chunk")
@@ -143,7 +153,7 @@ def next_in_order(
     d = df.withColumn("_chunk", _chunk(order_cols[0], width)).withColumn("_key", key)
     inside = Window.partitionBy(*groups, "_chunk").orderBy(*order_cols)
     d = d.withColumn("_next_inside", F.lead("_key").over(inside))
-    across = Window.partitionBy(*groups).orderBy("_chunk")
+    across = _over_chunks(groups)
     chunks = (
         df.withColumn("_chunk", _chunk(order_cols[0], width))
         .groupBy(*groups, "_chunk")
@@ -174,7 +184,7 @@ def running_sum(
     d = df.withColumn("_chunk", _chunk(order_col, width))
     inside = Window.partitionBy(*groups, "_chunk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
     d = d.withColumn("_sum_inside", F.sum(value_col).over(inside))
-    before = Window.partitionBy(*groups).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    before = _over_chunks(groups).rowsBetween(Window.unboundedPreceding, -1)
     chunks = (
         df.withColumn("_chunk", _chunk(order_col, width))
         .groupBy(*groups, "_chunk")
