@@ -78,6 +78,7 @@ def kafka_stream_options(
     max_records_per_second_per_partition: int | None = None,
     batch_seconds: int = 5,
     n_partitions: int | None = None,
+    fail_on_data_loss: bool = True,
 ) -> dict[str, str]:
     """Options for ``spark.readStream.format("kafka")``.
 
@@ -85,13 +86,14 @@ def kafka_stream_options(
     automatically. ``starting`` is ``"earliest"``, ``"latest"`` or a per-topic,
     per-partition offset map such as :func:`streamkeep.operators.progress.starting_offsets`
     builds. A per-partition rate cap becomes ``maxOffsetsPerTrigger``, a total per
-    trigger, so it needs the partition count.
+    trigger, so it needs the partition count. A query fails when offsets it still has to
+    read were deleted by retention, unless ``fail_on_data_loss`` is turned off.
     """
     options = {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": ",".join(topics),
         "startingOffsets": starting if isinstance(starting, str) else json.dumps(starting),
-        "failOnDataLoss": "false",
+        "failOnDataLoss": str(fail_on_data_loss).lower(),
     }
     if max_records_per_second_per_partition is not None:
         if not n_partitions:

@@ -78,3 +78,15 @@ def test_int32_text_accepts_only_whole_32_bit_numbers(spark):
     df = spark.createDataFrame([(k,) for k in cases], "v string")
     got = {r["v"]: r["i"] for r in df.select("v", int32_text(F.col("v")).alias("i")).collect()}
     assert got == cases
+
+
+def test_kafka_options_cap_and_start():
+    from streamkeep.sources.streams import kafka_stream_options
+
+    opts = kafka_stream_options(
+        "broker:9092", ["chat_words"], starting={"chat_words": {"0": 5, "1": -2}},
+        max_records_per_second_per_partition=2_000, batch_seconds=5, n_partitions=4,
+    )
+    assert opts["maxOffsetsPerTrigger"] == "40000"
+    assert opts["startingOffsets"] == '{"chat_words": {"0": 5, "1": -2}}'
+    assert opts["failOnDataLoss"] == "true"
