@@ -75,3 +75,12 @@ def test_regressions_flag_backward_saves(spark):
     )
     rows = [(r["group_id"], r["part_id"], r["batch_id"], r["until_offset"], r["prior_max"]) for r in progress.regressions(history).collect()]
     assert rows == [("g", 0, 2, 7, 9)]
+
+
+def test_kafka_start_offsets_from_saved_progress(spark):
+    history = spark.createDataFrame(
+        [("g", "t", 0, 5, T0, 0), ("g", "t", 0, 9, T0, 1), ("g", "t", 2, 4, T0, 0), ("other", "t", 1, 7, T0, 0)],
+        PROGRESS_SCHEMA,
+    )
+    starts = progress.starting_offsets(progress.positions(history, "g", "t"), "t", [0, 1, 2])
+    assert starts == {"t": {"0": 9, "1": -2, "2": 4}}
