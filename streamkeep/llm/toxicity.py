@@ -21,10 +21,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamkeep.llm.text import WORD_PATTERN, as_texts, find_words, slices
+from streamkeep.llm.text import as_texts, find_words, slices
+from streamkeep.operators.reuse import reuse
 
 #: Most labelled texts that the machine learns from, and most words of either class taken from them.
-TRAINING_TEXTS, TRAINING_WORDS = 20_000, 20_000
+TRAINING_TEXTS, TRAINING_WORDS = 10_000, 20_000
 LANDMARKS = 192
 DECAY, MOST_SPAN = 0.5, 6
 TABLE_BITS = 20
@@ -72,32 +73,35 @@ def _spell(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[Lett
     return Letters(out, np.cumsum(per + 1) - per - 1), first[found]
 
 
+def _word_of(words: Letters) -> np.ndarray:
+    """The word at each place."""
+    first = np.zeros(len(words.data), dtype=np.int64)
+    first[words.starts] = 1
+    return np.cumsum(first) - 1
+
+
 def _subsequences(words: Letters) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
-    """For each way to skip letters: the places where it fits into a word, the subsequences' slots, their weight."""
+    """For each way to skip letters: where it fits into a word, each place's subsequence slot, the weight."""
     data = words.data.astype(np.uint32)
-    following = np.searchsorted(words.starts, np.arange(len(data)), side="right")
-    stop = np.append(words.starts, len(data) - 1)[np.minimum(following, len(words.starts))]
+    room = np.repeat(np.append(words.starts[1:], len(data) - 1), np.diff(np.append(words.starts, len(data)))) - np.arange(len(data)) if len(words.starts) else np.zeros(0, int)
     for a, b, c in _PATTERNS:
-        at = np.flatnonzero(np.arange(len(data) - c) + c <= stop[: max(0, len(data) - c)]) if len(data) > c else np.zeros(0, int)
-        code = data[at] | data[at + a] << np.uint32(8) | data[at + b] << np.uint32(16) | data[at + c] << np.uint32(24)
-        slot = (code * np.uint32(0x9E3779B1)) >> np.uint32(32 - TABLE_BITS)
-        yield at, slot, DECAY ** (c - 3)
+        n = max(0, len(data) - c)
+        code = data[:n] | data[a : n + a] << np.uint32(8) | data[b : n + b] << np.uint32(16) | data[c : n + c] << np.uint32(24)
+        yield room[:n] >= c, (code * np.uint32(0x9E3779B1)) >> np.uint32(32 - TABLE_BITS), DECAY ** (c - 3)
 
 
 def _norms(words: Letters) -> np.ndarray:
-    """Length of each word's feature vector."""
-    total = np.full(len(words.starts), 1e-12)
-    for at, _, weight in _subsequences(words):
-        total += weight * weight * np.bincount(np.searchsorted(words.starts, at, side="right") - 1, minlength=len(total))
-    return np.sqrt(total)
+    """Length of each word's feature vector, which follows from its number of letters."""
+    places = np.diff(np.append(words.starts, len(words.data) - 1)) + 1
+    return np.sqrt(sum(DECAY ** (2 * c - 6) * np.maximum(places - c, 0) for _, _, c in _PATTERNS) + 1e-12)
 
 
 def _margins(words: Letters, table: np.ndarray) -> np.ndarray:
     """The machine's value of each word, without its offset."""
-    total = np.zeros(len(words.starts))
-    for at, slot, weight in _subsequences(words):
-        total += weight * np.bincount(np.searchsorted(words.starts, at, side="right") - 1, weights=table[slot], minlength=len(total))
-    return total / _norms(words)
+    total = np.zeros(len(words.data), dtype=np.float32)
+    for fits, slot, weight in _subsequences(words):
+        total[: len(slot)] += table[slot] * (fits * np.float32(weight))
+    return np.add.reduceat(total, words.starts, dtype=np.float64) / _norms(words)
 
 
 def _worst_two(texts, table: np.ndarray) -> np.ndarray:
@@ -121,26 +125,37 @@ def _joined(words: list[str]) -> Letters:
     return _spell(texts.data, texts.offsets[:-1], texts.offsets[1:])[0]
 
 
+def _features(words: Letters) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(slot, word, weight) of every subsequence."""
+    of, rows = _word_of(words), []
+    for fits, slot, weight in _subsequences(words):
+        at = np.flatnonzero(fits)
+        rows.append((slot[at], of[at], np.full(len(at), weight)))
+    return tuple(np.concatenate([r[k] for r in rows]) for k in range(3))
+
+
 def _kernel(words: Letters, landmarks: Letters) -> np.ndarray:
     """Normalized kernel values between words and landmarks."""
-    n, m = len(words.starts), len(landmarks.starts)
-    rows = [(slot, np.searchsorted(landmarks.starts, at, side="right") - 1, np.full(len(at), w)) for at, slot, w in _subsequences(landmarks)]
-    slots, of, weight = (np.concatenate([r[k] for r in rows]) for k in range(3))
+    slots, of, weight = _features(landmarks)
     used, place = np.unique(slots, return_inverse=True)
-    features = np.zeros((len(used), m))
+    features = np.zeros((len(used), len(landmarks.starts)))
     np.add.at(features, (place, of), weight)
-    out = np.zeros((n, m))
-    for at, slot, w in _subsequences(words):
-        found = np.minimum(np.searchsorted(used, slot), len(used) - 1)
-        hit = used[found] == slot
-        np.add.at(out, np.searchsorted(words.starts, at[hit], side="right") - 1, w * features[found[hit]])
+    slots, of, weight = _features(words)
+    found = np.minimum(np.searchsorted(used, slots), len(used) - 1)
+    hit = np.flatnonzero(used[found] == slots)
+    hit = hit[np.argsort(of[hit], kind="stable")]
+    out = np.zeros((len(words.starts), len(landmarks.starts)))
+    for at in range(0, len(hit), 1 << 16):
+        part = hit[at : at + (1 << 16)]
+        first = np.flatnonzero(np.diff(of[part], prepend=-1))
+        out[of[part[first]]] += np.add.reduceat(features[found[part]] * weight[part, None], first, axis=0)
     return out / _norms(words)[:, None] / _norms(landmarks)
 
 
-def _linear_machine(x: np.ndarray, y: np.ndarray, cost: float = 10.0) -> np.ndarray:
-    """Weights and offset that minimize the squared hinge loss, by Newton steps; classes weigh alike."""
+def _linear_machine(x: np.ndarray, y: np.ndarray, weight: np.ndarray, cost: float = 10.0) -> np.ndarray:
+    """Weights and offset that minimize the squared hinge loss, by Newton steps; both classes weigh alike."""
     x = np.hstack([x, np.ones((len(x), 1))])
-    balance = np.where(y > 0, 0.5 / max(1, (y > 0).sum()), 0.5 / max(1, (y < 0).sum())) * len(y) * cost
+    balance = weight * np.where(y > 0, 0.5 / weight[y > 0].sum(), 0.5 / weight[y < 0].sum()) * len(y) * cost
     w = np.zeros(x.shape[1])
     for _ in range(30):
         wrong = y * (x @ w) < 1
@@ -159,8 +174,8 @@ class ToxicityModel(NamedTuple):
     fit: np.ndarray
 
 
-def _train_words(toxic: list[str], clean: list[str]) -> np.ndarray:
-    """Weights of the machine that tells two classes of words apart."""
+def _train_words(toxic: list[str], counts: list[int], clean: list[str]) -> np.ndarray:
+    """Weights of the machine that tells two classes of words apart; the toxic ones weigh by their counts, most frequent first."""
     if not toxic or not clean:
         return np.zeros(1 << TABLE_BITS)
     bad, good = _joined(toxic), _joined(clean)
@@ -168,25 +183,22 @@ def _train_words(toxic: list[str], clean: list[str]) -> np.ndarray:
     for _ in range(PASSES):
         chosen = [clean[i] for i in hard]
         half = LANDMARKS // 2
-        landmarks = _joined([*toxic[:: max(1, -(-len(toxic) // half))], *chosen[-half:]])
+        landmarks = _joined([*toxic[:half], *chosen[-half:]])
         values, vectors = np.linalg.eigh(_kernel(landmarks, landmarks))
         keep = values > 1e-6 * values.max()
         whiten = vectors[:, keep] / np.sqrt(values[keep])
         x = np.vstack([_kernel(bad, landmarks), _kernel(_joined(chosen), landmarks)]) @ whiten
-        w = _linear_machine(x, np.repeat([1.0, -1.0], [len(bad.starts), len(x) - len(bad.starts)]))
+        weight = np.append(np.sqrt(counts), np.ones(len(chosen)))
+        w = _linear_machine(x, np.repeat([1.0, -1.0], [len(toxic), len(chosen)]), weight)
         beta = whiten @ w[:-1] / _norms(landmarks)
         table = np.zeros(1 << TABLE_BITS)
-        for at, slot, weight in _subsequences(landmarks):
-            np.add.at(table, slot, weight * beta[np.searchsorted(landmarks.starts, at, side="right") - 1])
+        slots, of, weight = _features(landmarks)
+        np.add.at(table, slots, weight * beta[of])
         worst = np.argsort(_margins(good, table), kind="stable")[-2000:]
         hard = np.concatenate([np.setdiff1d(hard, worst), worst])
     return table
 
 
-def _letters_only(word: Column) -> Column:
-    return F.regexp_replace(F.lower(word), r"[^\p{L}0-9@$!]", "")
-
-
 def _scores(docs: DataFrame, table: np.ndarray, key: str, text: str) -> DataFrame:
     """(key, first, second): the values of each text's two worst words."""
 
@@ -210,18 +222,21 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     texts = docs.select(F.col(key).alias("k"), F.col(text).alias("t")).join(F.broadcast(chosen.withColumnRenamed(key, "k")), "k").cache()
     n, bad = texts.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic_label"), F.lit(0))).first()
     prior = (bad + 0.5) / (n + 1)
-    words = texts.select("k", "toxic_label", F.explode(F.array_distinct(F.transform(F.regexp_extract_all("t", F.lit(f"({WORD_PATTERN})")), _letters_only))).alias("word"))
-    words = words.where(F.length("word") >= STEM_LETTERS).withColumn("stem", F.substring("word", 1, STEM_LETTERS))
-    stems = words.groupBy("stem").agg(F.countDistinct("k").alias("texts"), F.countDistinct(F.when(F.col("toxic_label") == 1, F.col("k"))).alias("bad"))
+    plain = F.split(F.regexp_replace(F.lower("t"), r"[^\p{L}0-9@$!\s]", ""), r"\s+")
+    long = F.filter(F.array_distinct(plain), lambda w: F.length(w) >= STEM_LETTERS)
+    held = reuse(texts.select("toxic_label", long.alias("words")))
+    stem = F.array_distinct(F.transform("words", lambda w: F.substring(w, 1, STEM_LETTERS)))
+    stems = held.select("toxic_label", F.explode(stem).alias("stem")).groupBy("stem").agg(F.count(F.lit(1)).alias("texts"), F.sum("toxic_label").alias("bad"))
+    words = held.select("toxic_label", F.explode("words").alias("word")).withColumn("stem", F.substring("word", 1, STEM_LETTERS))
     # log-odds of so many toxic texts by chance, against one chance find among all stems
     expected = F.col("texts") * F.lit(float(prior))
     surprise = F.col("bad") * F.log((F.col("bad") + 1e-9) / expected) - (F.col("bad") - expected)
     telling = stems.where((surprise > 14) & (F.col("bad") > 0.9 * F.col("texts"))).orderBy(F.desc("bad"), "stem").limit(TRAINING_WORDS).select("stem")
     by_class = words.join(F.broadcast(telling.withColumn("telling", F.lit(True))), "stem", "left").groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.max("toxic_label").alias("bad"), F.max("telling").alias("telling"))
     order = (F.desc("n"), F.xxhash64("word"))
-    toxic = [r[0] for r in by_class.where("telling").orderBy(*order).limit(TRAINING_WORDS // 8).select("word").collect()]
+    toxic = by_class.where("telling").orderBy(*order).limit(TRAINING_WORDS // 8).select("word", "n").collect()
     clean = [r[0] for r in by_class.where("telling is null").orderBy(F.xxhash64("word")).limit(TRAINING_WORDS).select("word").collect()]
-    table = _train_words(toxic, clean)
+    table = _train_words([r[0] for r in toxic], [r[1] for r in toxic], clean)
     rows = _scores(texts.select(F.col("k").alias(key), F.col("t").alias(text)), table, key, text).join(F.broadcast(chosen), key).select("first", "second", "toxic_label").toPandas()
     texts.unpersist()
     fit = np.zeros(3)
