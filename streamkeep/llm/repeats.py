@@ -22,11 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamkeep.llm.suffixes import byte_suffix_array, common_prefixes
-from streamkeep.llm.text import Texts, as_texts, block_of, blocks_for, mix, prefix_hashes, slices, span_hashes
+from streamkeep.llm.text import Texts, as_texts, block_of, blocks_for, mix, powers, prefix_hashes, slices, span_hashes
 from streamkeep.operators.reuse import reuse
 
 LENGTH = 400
 BLOCK_BYTES = 8 << 20
+_PART_BYTES = 1 << 17
 _ANCHORED = "block int, bucket int, keys binary, codes binary"
 RESOLVED, OPEN, SENDS = 1, 2, 3
 
@@ -45,33 +46,43 @@ class Anchors:
     """The anchors of some texts, with the string starts each stands for."""
 
     def __init__(self, texts: Texts, length: int):
-        size = 3 * length // 4
-        span = length - size + 1
-        self.sums = prefix_hashes(texts.data)
-        n = len(texts.data)
-        ends = np.repeat(texts.offsets[1:], np.diff(texts.offsets))
-        places = np.arange(n)
-        whole = places + size <= ends
-        hashes = np.full(n, np.iinfo(np.uint64).max)
-        hashes[whole] = span_hashes(self.sums, places[whole], places[whole] + size)
-        #: whether a string of the full length starts here, and its anchor's hash
-        self.valid = places + length <= ends
-        self.least = np.where(self.valid, _sliding(hashes, span, np.minimum), 0)
-        reached = _sliding(self.least[::-1], span, np.maximum)[::-1]
-        self.at = np.flatnonzero(whole & (reached == hashes))
-        self.hashes = hashes[self.at]
-        begins = np.repeat(texts.offsets[:-1], np.diff(texts.offsets))[self.at]
-        self.first = np.maximum(self.at - span + 1, begins)
-        self.last = np.minimum(self.at, ends[self.at] - length)
-        around = span_hashes(self.sums, self.first, np.minimum(self.at + length, ends[self.at]))
-        self.around = mix(around + (self.at - self.first).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        parts, at = [], 0
+        while at < len(texts.offsets) - 1:  # in parts that fit into a processor's cache
+            end = max(at + 1, int(np.searchsorted(texts.offsets, texts.offsets[at] + _PART_BYTES, side="right")) - 1)
+            begin = texts.offsets[at]
+            parts.append(_anchors(texts.data[begin : texts.offsets[end]], texts.offsets[at : end + 1] - begin, length, begin))
+            at = end
+        #: for each byte the hash of the anchor of the string that starts there, 0 for none
+        self.least = np.concatenate([*(p[0] for p in parts), np.zeros(0, np.uint64)])
+        self.at, self.first, self.last = (np.concatenate([*(p[k] for p in parts), np.zeros(0, np.int64)]) for k in (1, 2, 3))
+        self.hashes, self.around = (np.concatenate([*(p[k] for p in parts), np.zeros(0, np.uint64)]) for k in (4, 5))
 
     def starts(self, chosen: np.ndarray) -> np.ndarray:
         """Marks the string starts that lie around the chosen anchors."""
-        change = np.zeros(len(self.valid) + 1, dtype=np.int32)
+        change = np.zeros(len(self.least) + 1, dtype=np.int32)
         np.add.at(change, self.first[chosen], 1)
         np.add.at(change, self.last[chosen] + 1, -1)
-        return (np.cumsum(change[:-1]) > 0) & self.valid
+        return (np.cumsum(change[:-1], dtype=np.int32) > 0) & (self.least > 0)
+
+
+def _anchors(data: np.ndarray, offsets: np.ndarray, length: int, begin: int) -> tuple[np.ndarray, ...]:
+    size = 3 * length // 4
+    span, n = length - size + 1, len(data)
+    if n < length:
+        return np.zeros(n, np.uint64), *[np.zeros(0, np.int64)] * 3, *[np.zeros(0, np.uint64)] * 2
+    sums = prefix_hashes(data)
+    hashes = np.full(n, np.iinfo(np.uint64).max)
+    hashes[: n - size + 1] = mix((sums[size:] - sums[:-size]) * powers(n)[1][: n - size + 1])
+    valid = np.ones(n, dtype=bool)
+    for a, b in zip(offsets.tolist(), offsets[1:].tolist(), strict=False):
+        hashes[max(a, b - size + 1) : b] = np.iinfo(np.uint64).max
+        valid[max(a, b - length + 1) : b] = False
+    least = np.where(valid, _sliding(hashes, span, np.minimum), np.uint64(0))
+    at = np.flatnonzero(_sliding(least[::-1], span, np.maximum)[::-1] == hashes)
+    text = np.searchsorted(offsets, at, side="right") - 1
+    first, end = np.maximum(at - span + 1, offsets[text]), offsets[text + 1]
+    around = mix(span_hashes(sums, first, np.minimum(at + length, end)) + (at - first).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    return least, at + begin, first + begin, np.minimum(at, end - length) + begin, hashes[at], around
 
 
 def _ranges(keys: np.ndarray, buckets: int) -> list[int]:
@@ -131,7 +142,7 @@ def _anchor_codes(dealt: DataFrame, length: int, buckets: int) -> DataFrame:
     return sent.groupBy("bucket").applyInArrow(decide, _ANCHORED)
 
 
-def _borders(texts: Texts, anchors: Anchors, chosen: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+def _borders(texts: Texts, chosen: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Chosen string starts and a number for each that only equal strings share, by a suffix array."""
     change = np.zeros(len(texts.data) + 1, dtype=np.int32)
     change[chosen] += 1
@@ -166,9 +177,9 @@ def _shards(dealt: DataFrame, codes: DataFrame, length: int, buckets: int) -> Da
         sure = np.flatnonzero(anchors.starts((mine == RESOLVED) | (mine == SENDS)))
         # a string is sent under its own anchor only
         sends = np.isin(anchors.least, anchors.hashes[mine >= OPEN]) & anchors.starts(mine >= OPEN)
-        chosen, number = _borders(texts, anchors, np.flatnonzero(sends), length)
+        chosen, number = _borders(texts, np.flatnonzero(sends), length)
         _, first, index, count = np.unique(number, return_index=True, return_inverse=True, return_counts=True)
-        prints = span_hashes(anchors.sums, chosen[first], chosen[first] + length)
+        prints = span_hashes(prefix_hashes(texts.data), chosen[first], chosen[first] + length)
         order = np.argsort(prints)
         place = np.empty(len(order), dtype=np.int64)
         place[order] = np.arange(len(order))

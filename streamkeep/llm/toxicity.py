@@ -257,6 +257,20 @@ def score(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str
     return found.select(key, (1 / (1 + F.exp(-(a + b * F.col("first") + c * F.col("second"))))).alias("score"))
 
 
+def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text scores below ``threshold``; they are not shuffled."""
+    place = docs.columns.index(text)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = batch.column(place)
+            worst = np.concatenate([*(_worst_two(as_texts(column[a:b]), model.table) for a, b in slices(column)), np.zeros((0, 2))])
+            evidence = model.fit[0] + worst @ model.fit[1:]
+            yield batch.filter(pa.array(1 / (1 + np.exp(-evidence)) < threshold))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out(key: str = "doc_id", folds: int = 5) -> Column:
     """Whether a row is kept from training: one in ``folds``, by the checksum of its key."""
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % folds == 0, F.lit(False))
