@@ -43,14 +43,17 @@ def _sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
 
 
 class Anchors:
-    """The anchors of some texts, with the string starts each stands for."""
+    """The anchors of some texts, with the string starts each stands for.
 
-    def __init__(self, texts: Texts, length: int):
+    Texts are made of bytes, or of words given by their hashes; ``size`` is the length of an anchor.
+    """
+
+    def __init__(self, texts: Texts, length: int, size: int):
         parts, at = [], 0
         while at < len(texts.offsets) - 1:  # in parts that fit into a processor's cache
             end = max(at + 1, int(np.searchsorted(texts.offsets, texts.offsets[at] + _PART_BYTES, side="right")) - 1)
             begin = texts.offsets[at]
-            parts.append(_anchors(texts.data[begin : texts.offsets[end]], texts.offsets[at : end + 1] - begin, length, begin))
+            parts.append(_anchors(texts.data[begin : texts.offsets[end]], texts.offsets[at : end + 1] - begin, length, size, begin))
             at = end
         #: for each byte the hash of the anchor of the string that starts there, 0 for none
         self.least = np.concatenate([*(p[0] for p in parts), np.zeros(0, np.uint64)])
@@ -65,8 +68,7 @@ class Anchors:
         return (np.cumsum(change[:-1], dtype=np.int32) > 0) & (self.least > 0)
 
 
-def _anchors(data: np.ndarray, offsets: np.ndarray, length: int, begin: int) -> tuple[np.ndarray, ...]:
-    size = 3 * length // 4
+def _anchors(data: np.ndarray, offsets: np.ndarray, length: int, size: int, begin: int) -> tuple[np.ndarray, ...]:
     span, n = length - size + 1, len(data)
     if n < length:
         return np.zeros(n, np.uint64), *[np.zeros(0, np.int64)] * 3, *[np.zeros(0, np.uint64)] * 2
@@ -106,7 +108,7 @@ def _anchor_codes(dealt: DataFrame, length: int, buckets: int) -> DataFrame:
             blocks = batch.column(1).to_numpy()
             for a, b in slices(batch.column(0), 4 << 20):
                 texts = as_texts(batch.column(0)[a:b])
-                found = Anchors(texts, length)
+                found = Anchors(texts, length, 3 * length // 4)
                 of = blocks[a:b][np.searchsorted(texts.offsets, found.at, side="right") - 1]
                 order = np.argsort(found.hashes, kind="stable")
                 cuts = _ranges(found.hashes[order], buckets)
@@ -166,7 +168,7 @@ def _shards(dealt: DataFrame, codes: DataFrame, length: int, buckets: int) -> Da
 
     def run(block: pa.Table, answers: pa.Table) -> pa.Table:
         texts = as_texts(_sorted_block(block)["text"])
-        anchors = Anchors(texts, length)
+        anchors = Anchors(texts, length, 3 * length // 4)
         known = np.concatenate([*(np.frombuffer(k.as_py(), np.uint64) for k in answers["keys"]), np.zeros(0, np.uint64)])
         code = np.concatenate([*(_unpacked(c.as_py(), len(k.as_py()) // 8, np.uint8) for c, k in zip(answers["codes"], answers["keys"], strict=True)), np.zeros(0, np.uint8)])
         order = np.lexsort((code, known))
@@ -250,16 +252,16 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, key: str = "doc_id", t
     character that is cut goes whole. Rows stay, even with nothing left; null texts stay null. Repeated
     rows are copies of each other, so long ones lose their text.
     """
-    names = [c for c in docs.columns if c != text]
+    schema = docs.schema
+    names = [c for c in schema.names if c != text]
 
     def finish(block: pa.Table, texts: Texts, covered: np.ndarray) -> pa.Table:
         bounds = texts.offsets.tolist()
         left = [None if t is None else texts.data[a:b][~covered[a:b]].tobytes().decode("utf-8", "ignore") for t, a, b in zip(block["text"].to_pylist(), bounds, bounds[1:], strict=False)]
         row = block["row"].combine_chunks()
-        columns = {c: row.field(names.index(c)) if c != text else pa.array(left, pa.string()) for c in docs.columns}
+        columns = {c: row.field(names.index(c)) if c != text else pa.array(left, pa.string()) for c in schema.names}
         return pa.table(columns)
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     return _without_repeats(docs, finish, schema, length, key, text)
 
 

@@ -53,9 +53,9 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def prefix_hashes(data: np.ndarray) -> np.ndarray:
-    """Running sums whose differences identify substrings, see ``span_hashes``."""
+    """Running sums over bytes, or over 64-bit hashes, whose differences identify spans, see ``span_hashes``."""
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * powers(len(data))[0], out=sums[1:])
+    np.cumsum((_BYTE_VALUES[data] if data.dtype == np.uint8 else data) * powers(len(data))[0], out=sums[1:])
     return sums
 
 
