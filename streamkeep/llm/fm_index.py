@@ -67,9 +67,11 @@ class FMIndex:
         for step in range(1, most + 1):
             going = going[ends[going] >= step]
             symbol = symbols[ends[going] - step]
+            known = (symbol > 0) & (symbol < len(self.smaller) - 1)
+            going, symbol = going[known], symbol[known]
             a = self.smaller[symbol] + self.tree.rank(symbol, low[going])
             b = self.smaller[symbol] + self.tree.rank(symbol, high[going])
-            found = (a < b) & (symbol > 0)
+            found = a < b
             going = going[found]
             low[going], high[going], lengths[going] = a[found], b[found], step
         return lengths, low, high

@@ -134,7 +134,8 @@ def _shards(dealt: DataFrame, shared: DataFrame, window: int, buckets: int) -> D
         later = hit & (earliest[place] < owner)
         open_ones = hit & ~later & (others[place] > 0)
         sure = np.flatnonzero(anchors.starts(later))
-        chosen = np.flatnonzero(np.isin(anchors.least, anchors.hashes[open_ones]) & anchors.starts(open_ones))
+        near = np.flatnonzero(anchors.starts(open_ones))
+        chosen = near[np.isin(anchors.least[near], anchors.hashes[open_ones])]
         which, first_owner = _border_matches(texts, ids, chosen, window)
         sample = np.zeros(len(first_owner), dtype=np.int64)
         sample[which] = chosen

@@ -178,8 +178,8 @@ def _shards(dealt: DataFrame, codes: DataFrame, length: int, buckets: int) -> Da
         mine = np.where(known[place] == keys, code[place], 0)
         sure = np.flatnonzero(anchors.starts((mine == RESOLVED) | (mine == SENDS)))
         # a string is sent under its own anchor only
-        sends = np.isin(anchors.least, anchors.hashes[mine >= OPEN]) & anchors.starts(mine >= OPEN)
-        chosen, number = _borders(texts, np.flatnonzero(sends), length)
+        near = np.flatnonzero(anchors.starts(mine >= OPEN))
+        chosen, number = _borders(texts, near[np.isin(anchors.least[near], anchors.hashes[mine >= OPEN])], length)
         _, first, index, count = np.unique(number, return_index=True, return_inverse=True, return_counts=True)
         prints = span_hashes(prefix_hashes(texts.data), chosen[first], chosen[first] + length)
         order = np.argsort(prints)
