@@ -69,8 +69,7 @@ def _cells(rows: DataFrame, centroids: np.ndarray, cosine: float) -> DataFrame:
 def _close(left: pa.Table, right: pa.Table, cosine: float) -> pa.Table:
     """Of each vector at home on the left, the number of close ones on the right and links to join them.
 
-    A row is linked to the first close one, and to the first close one of every row that it shares
-    one with, which joins the same groups as all pairs would.
+    A row is linked only where that joins two groups, so the links are fewer than the rows.
     """
     ids, other_ids = left["id"].to_numpy(), right["id"].to_numpy()
     x, y = _unit(matrix(left["v"])), _unit(matrix(right["v"]))
@@ -87,12 +86,13 @@ def _close(left: pa.Table, right: pa.Table, cosine: float) -> pa.Table:
         near = (x[at : at + 256] @ y.T >= cosine) & (ids[at : at + 256, None] != other_ids)
         counts[at : at + 256] = near.sum(axis=1)
         for row in np.flatnonzero(near.any(axis=1)):
-            found = np.flatnonzero(near[row])
-            mine = root(at + row)
-            fresh = [j for j in found.tolist() if root(len(ids) + j) != mine]
-            for j in fresh:
-                group[root(len(ids) + j)] = mine
-            if fresh:
+            # one link to each group that the row's close ones belong to
+            groups = {root(len(ids) + j): j for j in np.flatnonzero(near[row]).tolist()}
+            groups.pop(root(at + row), None)
+            for j in groups.values():
+                group[root(len(ids) + j)] = root(at + row)
+            if groups:
+                fresh = list(groups.values())
                 joined.append(np.stack([np.full(len(fresh), ids[at + row]), other_ids[fresh]], axis=1))
     links = np.concatenate(joined)
     own = counts > 0
