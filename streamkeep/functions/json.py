@@ -4,38 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-CORRUPT = "_corrupt_record"
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
-
-
-def with_corrupt(schema: StructType) -> StructType:
-    """The schema plus the column that receives unparseable text."""
-    return StructType(list(schema.fields) + [StructField(CORRUPT, StringType())])
+# Follows the text inside an array; a text that is one object makes it the array's second element.
+_END = "_end_of_text"
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_record(trimmed: Column, schema: StructType) -> Column:
-    """Parse text into a struct of ``schema`` plus ``_corrupt_record``.
+    """Parse text that is exactly one JSON object into a struct of ``schema``, else null.
 
-    Declare fields as STRING to accept both quoted and bare scalars: a JSON number
-    then arrives as its digits, and a nested value as its JSON text.
+    Spark's parser ignores what follows a complete value. So the text is read as the first element
+    of an array that a marker closes: a second object, or other text after the first, moves the
+    marker or breaks the array. Declare fields as STRING to accept both quoted and bare scalars: a
+    JSON number then arrives as its digits, and a nested value as its JSON text.
     """
-    return F.from_json(trimmed, with_corrupt(schema), _PARSE_OPTIONS)
+    element = StructType([*schema.fields, StructField(_END, StringType())])
+    parsed = F.from_json(F.concat(F.lit("["), trimmed, F.lit(f',{{"{_END}":"1"}}]')), ArrayType(element), _PARSE_OPTIONS)
+    # a lambda's argument is computed once, however often its fields are used
+    single = F.filter(F.array(parsed), lambda x: (F.size(x) == 2) & F.get(x, F.lit(0)).isNotNull() & F.get(x, F.lit(0))[_END].isNull() & (F.get(x, F.lit(1))[_END] == "1"))
+    return F.when(trimmed.startswith("{"), F.get(F.get(single, F.lit(0)), F.lit(0)))
 
 
 def corrupt_or_not_object(trimmed: Column, parsed: Column) -> Column:
-    """True unless the trimmed text is exactly one JSON object.
-
-    Spark's parser flags invalid text, arrays and bare values as corrupt but ignores
-    text after a complete object, so the text must also begin with ``{`` and end with ``}``.
-    """
-    return (
-        parsed.isNull()
-        | parsed[CORRUPT].isNotNull()
-        | ~trimmed.startswith("{")
-        | ~trimmed.endswith("}")
-    )
+    """True unless the trimmed text is exactly one JSON object."""
+    return parsed.isNull()
 
 
 def parse_once(trimmed: Column, parsed: Column, trimmed_name: str, parsed_name: str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 CONTROL_AND_SPACE = "".join(chr(code) for code in range(0x21))
 
 # An optionally signed run of decimal digits; leading zeros allowed.
-_INT_TEXT = r"^[+-]?[0-9]+$"
+_INT_TEXT = r"\A[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -30,7 +30,7 @@ ENVELOPE_TEXT = flat_schema(
 ROW_TEXT = flat_schema("id STRING, name STRING, age STRING, address STRING")
 TEXT_MAP = "MAP<STRING, STRING>"
 
-_BIGINT_TEXT = r"^[+-]?[0-9]+$"
+_BIGINT_TEXT = r"\A[+-]?[0-9]+\z"
 
 
 def _bigint_text(c: Column) -> Column:

@@ -40,9 +40,9 @@ def cells_to_rows(cells: DataFrame, family: str = "info") -> DataFrame:
     )
     return rows.select(
         int32_from_bytes("row_key").alias("id"),
-        F.decode("_name", "UTF-8").alias("name"),
+        F.col("_name").cast("string").alias("name"),
         int32_from_bytes("_age").alias("age"),
-        F.decode("_address", "UTF-8").alias("address"),
+        F.col("_address").cast("string").alias("address"),
     )
 
 

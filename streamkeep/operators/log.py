@@ -167,20 +167,22 @@ def forecast_volume(
     counts: DataFrame,
     partitions: DataFrame,
     horizon: int = 12,
-    recent: int = 120,
+    recent: int | None = None,
     z: float = 3.0,
     batch_seconds: int = 5,
 ) -> DataFrame:
     """Forecast each topic's messages for the next ``horizon`` batches.
 
-    A least-squares line is fitted to the last ``recent`` batches of each topic
+    A least-squares line is fitted to all batches of each topic, or its last ``recent`` ones
     (``regr_slope``/``regr_intercept``, one aggregation per topic); the upper bound adds
     ``z`` residual standard deviations so a burst-sized cap can be set ahead. Rates are
     per second, and the cap is split evenly over the topic's partitions.
     ``counts`` is ``topic, batch_id, n`` with idle batches as 0; ``partitions`` is ``topic, n_partitions``.
     """
     last = counts.groupBy("topic").agg(F.max("batch_id").alias("last_batch"))
-    window = counts.join(last, "topic").where(F.col("batch_id") > F.col("last_batch") - recent)
+    window = counts.join(last, "topic")
+    if recent is not None:
+        window = window.where(F.col("batch_id") > F.col("last_batch") - recent)
     fit = window.groupBy("topic", "last_batch").agg(
         F.regr_slope("n", "batch_id").alias("slope"),
         F.regr_intercept("n", "batch_id").alias("intercept"),

@@ -39,33 +39,28 @@ from streamkeep.streaming.sinks import write_distinct_lines, write_distinct_log
 
 WORD_COUNT_GROUP = "wc-main"
 CHAT_TOPIC = "chat_words"
-# The archive is rewritten in about one file per million rows, at most one per shuffle
-# partition, so the file count grows with the data; replays take the files in a fixed
-# number of micro-batches. The restart jobs use more micro-batches so that the stop and the
+# The archive is rewritten in files of about this many rows, and a replay takes a constant number of
+# files per micro-batch, so micro-batches keep their size and their number grows with the data.
+# The restart jobs take one file each time and have a few files at least, so that the stop and the
 # failure fall between batches of one run.
-REPLAY_BATCHES = 2
-RESTART_BATCHES = 4
 ROWS_PER_FILE = 1_000_000
+REPLAY_FILES = 4
+RESTART_FILES = 1
+LEAST_FILES = 4
 
 
-def _replay_files(spark: SparkSession, rows: int) -> int:
-    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(RESTART_BATCHES, min(most, -(-rows // ROWS_PER_FILE)))
-
-
-def _files_per_trigger(path: str, spark: SparkSession, batches: int) -> int:
-    files = len(spark.read.parquet(path).inputFiles())
-    return max(1, -(-files // batches))
+def _replay_files(rows: int, rows_per_file: int | None = None) -> int:
+    return max(LEAST_FILES, -(-rows // (rows_per_file or ROWS_PER_FILE)))
 
 
 def _clean_log(spark: SparkSession, tables_dir: str, run_dir: str) -> str:
     log = read_feed(spark, tables_dir, "topic_log")
-    return write_distinct_log(log, f"{run_dir}/clean_log", _replay_files(spark, log.count()))
+    return write_distinct_log(log, f"{run_dir}/clean_log", _replay_files(log.count()))
 
 
 def _clean_lines(spark: SparkSession, tables_dir: str, name: str, run_dir: str) -> str:
     lines = read_feed(spark, tables_dir, name)
-    return write_distinct_lines(lines, f"{run_dir}/clean_lines", _replay_files(spark, lines.count()))
+    return write_distinct_lines(lines, f"{run_dir}/clean_lines", _replay_files(lines.count()))
 
 
 def _run_through_stops(run) -> None:
@@ -78,6 +73,8 @@ def _run_through_stops(run) -> None:
     except Exception as err:  # the streaming query reports the injected failure wrapped
         if InjectedFailure.__name__ not in str(err):
             raise
+    else:
+        raise RuntimeError("the run ended before the micro-batch that was to fail")
     run()
 
 
@@ -85,7 +82,7 @@ def socket_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word count per 15-second batch of the line feed, read as a stream with a preview per batch."""
     run_dir = new_run_dir(spark, "socket_word_count")
     lines = _clean_lines(spark, tables_dir, "text_lines", run_dir)
-    job = LineWordCount(spark, lines, run_dir, max_files_per_trigger=_files_per_trigger(lines, spark, REPLAY_BATCHES))
+    job = LineWordCount(spark, lines, run_dir, max_files_per_trigger=REPLAY_FILES)
     job.run()
     return job.counts()
 
@@ -110,7 +107,7 @@ def _resumable(
     name: str,
     group: str = WORD_COUNT_GROUP,
     history: DataFrame | None = None,
-    batches: int = REPLAY_BATCHES,
+    files: int = REPLAY_FILES,
     track_outputs: bool = False,
 ) -> ResumableWordCount:
     run_dir = new_run_dir(spark, name)
@@ -124,7 +121,7 @@ def _resumable(
         group,
         CHAT_TOPIC,
         run_dir,
-        max_files_per_trigger=_files_per_trigger(f"{log_path}/topic={CHAT_TOPIC}", spark, batches),
+        max_files_per_trigger=files,
         track_outputs=track_outputs,
     )
 
@@ -138,7 +135,7 @@ def message_word_count_resumable(spark: SparkSession, tables_dir: str) -> DataFr
 
 def word_count_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The resumable word count, failed after writing a batch's counts and restarted."""
-    job = _resumable(spark, tables_dir, "word_count_restart", batches=RESTART_BATCHES)
+    job = _resumable(spark, tables_dir, "word_count_restart", files=RESTART_FILES)
     _run_through_stops(job.run)
     return job.counts()
 
@@ -158,7 +155,7 @@ def stream_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.fan_out_counts()
 
 
-def _latest(spark: SparkSession, tables_dir: str, name: str, batches: int = REPLAY_BATCHES) -> LatestChanges:
+def _latest(spark: SparkSession, tables_dir: str, name: str, files: int = REPLAY_FILES) -> LatestChanges:
     run_dir = new_run_dir(spark, name)
     log_path = _clean_log(spark, tables_dir, run_dir)
     return LatestChanges(
@@ -167,7 +164,7 @@ def _latest(spark: SparkSession, tables_dir: str, name: str, batches: int = REPL
         run_dir,
         USER_TABLE,
         CDC_TOPIC,
-        max_files_per_trigger=_files_per_trigger(f"{log_path}/topic={CDC_TOPIC}", spark, batches),
+        max_files_per_trigger=files,
     )
 
 
@@ -180,7 +177,7 @@ def cdc_latest_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
         new_run_dir(spark, "cdc_latest_per_key"),
         USER_TABLE,
         CDC_TOPIC,
-        max_files_per_trigger=_files_per_trigger(archive, spark, REPLAY_BATCHES),
+        max_files_per_trigger=REPLAY_FILES,
         by_topic=False,
     )
     job.run()
@@ -189,7 +186,7 @@ def cdc_latest_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cdc_latest_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest-change job, failed mid-run and restarted on its checkpoint."""
-    job = _latest(spark, tables_dir, "cdc_latest_restart", batches=RESTART_BATCHES)
+    job = _latest(spark, tables_dir, "cdc_latest_restart", files=RESTART_FILES)
     _run_through_stops(job.run)
     return job.latest().select(*LATEST_COLUMNS)
 
@@ -204,7 +201,7 @@ def cdc_mirror_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
         new_run_dir(spark, "cdc_mirror_rows"),
         USER_TABLE,
         CDC_TOPIC,
-        max_files_per_trigger=_files_per_trigger(archive, spark, REPLAY_BATCHES),
+        max_files_per_trigger=REPLAY_FILES,
     )
     job.run()
     return job.rows_after(read_feed(spark, tables_dir, "user_rows"))
@@ -213,7 +210,7 @@ def cdc_mirror_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _upsert(spark: SparkSession, tables_dir: str, name: str, target: str, staged: bool = False) -> RecordUpsert:
     run_dir = new_run_dir(spark, name)
     path = _clean_lines(spark, tables_dir, "record_lines", run_dir) if staged else stream_path(tables_dir, "record_lines")
-    return RecordUpsert(spark, path, run_dir, target=target, max_files_per_trigger=_files_per_trigger(path, spark, REPLAY_BATCHES))
+    return RecordUpsert(spark, path, run_dir, target=target, max_files_per_trigger=REPLAY_FILES)
 
 
 def json_rows_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

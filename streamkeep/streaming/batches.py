@@ -10,10 +10,9 @@ the source happened to split the input into micro-batches.
 from __future__ import annotations
 
 import logging
-import threading
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -27,6 +26,10 @@ class InjectedFailure(RuntimeError):
     """Raised on purpose inside a micro-batch to exercise recovery."""
 
 
+class StoppedEarly(RuntimeError):
+    """Raised when a micro-batch begins after the last one that a run was to process."""
+
+
 def start_batches(
     stream: DataFrame,
     handler: Handler,
@@ -60,29 +63,26 @@ def run_batches(
     that keeps running batch after batch until stopped. ``output_mode`` is ``"update"`` for
     stateful operators that emit changed rows.
 
-    ``stop_after`` stops the query gracefully once that many micro-batches have completed:
-    the stop is issued between triggers, so the batch in progress is drained first. A
-    batch that starts in the meantime is cut off and replayed when the job restarts.
+    ``stop_after`` ends the run after that many micro-batches: the next one is cut off before its
+    handler does anything, and is processed when the job restarts on its checkpoint.
     """
     if stop_after is None:
         start_batches(stream, handler, checkpoint, trigger=trigger, name=name, output_mode=output_mode).awaitTermination()
         return
-    done = threading.Event()
     completed = [0]
 
     def counted(df: DataFrame, epoch_id: int) -> None:
+        if completed[0] >= stop_after:
+            raise StoppedEarly(f"stopped after {stop_after} micro-batches")
         handler(df, epoch_id)
         completed[0] += 1
-        if completed[0] >= stop_after:
-            done.set()
 
     query = start_batches(stream, counted, checkpoint, trigger=trigger, name=name, output_mode=output_mode)
-    while query.isActive:
-        if done.is_set() and not query.status["isTriggerActive"]:
-            query.stop()
-            break
-        query.awaitTermination(0.05)
-    query.awaitTermination()
+    try:
+        query.awaitTermination()
+    except StreamingQueryException as err:
+        if StoppedEarly.__name__ not in str(err):
+            raise
 
 
 def write_epoch(df: DataFrame, folder: str, epoch_id: int) -> None:

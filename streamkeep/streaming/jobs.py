@@ -22,7 +22,7 @@ from streamkeep.operators import cdc, records, text
 from streamkeep.operators.cells import upsert_record_cells
 from streamkeep.operators.keyed import upsert
 from streamkeep.operators.ordering import latest_per_key
-from streamkeep.operators.progress import current_progress, positions
+from streamkeep.operators.progress import PROGRESS_KEY, current_progress, positions
 from streamkeep.operators.reuse import broadcast_if_small
 from streamkeep.schemas import flat_schema
 from streamkeep.sources.streams import file_stream, line_stream, log_stream, with_batch_columns
@@ -271,9 +271,16 @@ class ResumableWordCount:
         return written.groupBy("batch_id", "word").agg(F.sum("count").cast("bigint").alias("count"))
 
     def progress(self) -> DataFrame:
-        """The progress table: history plus every save of this job, reduced to current rows."""
+        """The progress table: the history's current rows, each replaced by this job's save unless that is behind it.
+
+        The job's save of a partition is its greatest offset, in whatever order files arrived and
+        whatever numbers its batches have.
+        """
         saved = read_epochs(self.spark, self.progress_dir, PROGRESS_SCHEMA)
-        return current_progress(self.progress_history.unionByName(saved))
+        current = current_progress(self.progress_history)
+        furthest = F.struct("until_offset", "ours", "batch_id", "saved_at")
+        both = current.withColumn("ours", F.lit(False)).unionByName(saved.select(*current.columns).withColumn("ours", F.lit(True)))
+        return both.groupBy(*PROGRESS_KEY).agg(F.max(furthest).alias("s")).select(*PROGRESS_KEY, "s.until_offset", "s.batch_id", "s.saved_at")
 
     def fan_out_counts(self) -> DataFrame:
         """Messages seen by each output per batch: ``batch_id, n_counted, n_marked``."""

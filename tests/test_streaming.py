@@ -185,8 +185,8 @@ def test_graceful_stop_drains_and_restart_continues(spark, sf001, tmp_path):
     once.run()
     stopped = _resumable(spark, sf001, str(tmp_path / "stopped"), log_path)
     stopped.run(stop_after=1)
-    written = spark.read.parquet(stopped.counts_dir).select("epoch").distinct().count()
-    assert written >= 2  # the schema-only part and the drained first micro-batch
+    written = {r.epoch for r in spark.read.parquet(stopped.progress_dir).select("epoch").distinct().collect()}
+    assert written - {-1} == {0}
     stopped.run()
     assert_same_rows(spark_rows(stopped.counts()), spark_rows(once.counts()), "counts after a graceful stop")
 
