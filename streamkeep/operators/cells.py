@@ -113,15 +113,3 @@ def apply_changes_to_cells(current: DataFrame, latest: DataFrame, family: str =
     )
     delta = written.withColumn("_delete", F.lit(False)).unionByName(deletes)
     return upsert(current.select(*CELL_KEY, "value"), delta, CELL_KEY, deleted=F.col("_delete"), delete_keys=["row_key"])
-
-
-def upsert_record_cells(current: DataFrame, written: DataFrame) -> DataFrame:
-    """Current cells after record writes; a written cell replaces every stored version.
-
-    ``written`` holds ``row_key, family, qualifier, value`` plus the record order
-    ``batch_id, arrived_at, line_id``; among writes the latest record wins per cell. Only the
-    written cells are ranked; the stored cells they replace are dropped by key.
-    """
-    order = [F.col("batch_id").desc(), F.col("arrived_at").desc(), F.col("line_id").desc()]
-    latest = latest_per_key(written, CELL_KEY, order).select(*CELL_KEY, "value")
-    return upsert(current.select(*CELL_KEY, "value"), latest, CELL_KEY)

@@ -8,27 +8,37 @@ with ``missing_key`` still decode, with a null id; the sinks do not write them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from streamkeep.functions.binary import int32_bytes, utf8_bytes
 from streamkeep.functions.json import corrupt_or_not_object, parse_once, parse_record
 from streamkeep.functions.text import bad_int32_text, int32_text, is_blank_payload, trim_controls
-from streamkeep.operators.ordering import latest_per_key, top_n_per_key
+from streamkeep.operators.ordering import top_n_per_key
 from streamkeep.operators.reuse import spread
 from streamkeep.operators.text import distinct_lines
 from streamkeep.schemas import flat_schema
 
-# The user record as sent: every field read as text, so quoted and bare numbers both arrive as digits.
-USER_TEXT = flat_schema("id STRING, name STRING, age STRING, address STRING")
-USER_FIELDS = ["id", "name", "age", "address"]
-REJECT_REASONS = ["blank", "malformed", "bad_type", "missing_key"]
+# The user record: STRING or INT fields. All are read as text, so quoted and bare numbers both arrive as digits.
+USER_TYPES = {"id": "INT", "name": "STRING", "age": "INT", "address": "STRING"}
 
 
-def classify_lines(lines: DataFrame, distinct: bool = True) -> DataFrame:
-    """Lines, each once, with ``reason`` (null when written) and the typed fields.
+def _as_text(fields: Iterable[str]) -> StructType:
+    return flat_schema(", ".join(f"{name} STRING" for name in fields))
+
+
+USER_TEXT = _as_text(USER_TYPES)
+
+
+def classify_lines(
+    lines: DataFrame, distinct: bool = True, fields: Mapping[str, str] = USER_TYPES, key: str = "id"
+) -> DataFrame:
+    """Lines, each once, with ``reason`` (null when written) and the typed ``fields``, of which ``key`` is the key.
 
     ``distinct=False`` keeps stored copies of a line, for upserts: a copy carries the same
     order, so the latest-per-key step keeps one of them.
@@ -36,13 +46,15 @@ def classify_lines(lines: DataFrame, distinct: bool = True) -> DataFrame:
     cols = ["line_id", "batch_id", "arrived_at", "value"]
     rows = distinct_lines(lines, cols[1:]) if distinct else spread(lines.select(*cols))
     trimmed = trim_controls(F.col("value"))
-    parsed = rows.select("*", parse_once(trimmed, parse_record(trimmed, USER_TEXT), "_trimmed", "_rec"))
+    parsed = rows.select("*", parse_once(trimmed, parse_record(trimmed, _as_text(fields)), "_trimmed", "_rec"))
     rec = F.col("_rec")
+    typed = {name: int32_text(rec[name]) if kind == "INT" else rec[name] for name, kind in fields.items()}
+    bad = reduce(or_, [bad_int32_text(rec[name]) for name, kind in fields.items() if kind == "INT"], F.lit(False))
     reason = (
         F.when(F.col("value").isNull() | is_blank_payload(F.col("_trimmed")), "blank")
         .when(corrupt_or_not_object(F.col("_trimmed"), rec), "malformed")
-        .when(bad_int32_text(rec["id"]) | bad_int32_text(rec["age"]), "bad_type")
-        .when(int32_text(rec["id"]).isNull(), "missing_key")
+        .when(bad, "bad_type")
+        .when(typed[key].isNull(), "missing_key")
     )
     return parsed.select(
         "line_id",
@@ -50,23 +62,18 @@ def classify_lines(lines: DataFrame, distinct: bool = True) -> DataFrame:
         "arrived_at",
         "value",
         reason.alias("reason"),
-        int32_text(rec["id"]).alias("id"),
-        rec["name"].alias("name"),
-        int32_text(rec["age"]).alias("age"),
-        rec["address"].alias("address"),
+        *[value.alias(name) for name, value in typed.items()],
     )
 
 
 def decoded_records(classified: DataFrame) -> DataFrame:
-    """Lines that decode (null ids included): ``line_id, batch_id, arrived_at, id, name, age, address``."""
-    return classified.where(F.col("reason").isNull() | (F.col("reason") == "missing_key")).select(
-        "line_id", "batch_id", "arrived_at", "id", "name", "age", "address"
-    )
+    """Lines that decode (null keys included): ``line_id, batch_id, arrived_at`` and the record's fields."""
+    return classified.where(F.col("reason").isNull() | (F.col("reason") == "missing_key")).drop("value", "reason")
 
 
-def keyed_records(classified: DataFrame) -> DataFrame:
-    """Decoded records with an id: the rows the sinks write."""
-    return decoded_records(classified).where(F.col("id").isNotNull())
+def keyed_records(classified: DataFrame, key: str = "id") -> DataFrame:
+    """Decoded records with a key: the rows the sinks write."""
+    return decoded_records(classified).where(F.col(key).isNotNull())
 
 
 def rejects(classified: DataFrame) -> DataFrame:
@@ -87,7 +94,7 @@ def quality_report(classified: DataFrame) -> DataFrame:
     )
 
 
-def field_drift(lines: DataFrame, known: Sequence[str] = USER_FIELDS) -> DataFrame:
+def field_drift(lines: DataFrame, known: Sequence[str] = tuple(USER_TYPES)) -> DataFrame:
     """Top-level field names outside ``known`` per batch, with the number of lines holding each."""
     distinct = distinct_lines(lines, ["batch_id", "value"])
     trimmed = trim_controls(F.col("value"))
@@ -108,12 +115,13 @@ def field_drift(lines: DataFrame, known: Sequence[str] = USER_FIELDS) -> DataFra
 
 
 def latest_per_id(records: DataFrame) -> DataFrame:
-    """One record per ``(batch_id, id)``: the latest to arrive, with the number of records of that id."""
-    from pyspark.sql import Window
+    """One record per ``(batch_id, id)``: the latest to arrive, with the number of records of that id.
 
-    counted = records.withColumn("n_in_batch", F.count(F.lit(1)).over(Window.partitionBy("batch_id", "id")))
-    latest = latest_per_key(counted, ["batch_id", "id"], [F.col("arrived_at").desc(), F.col("line_id").desc()])
-    return latest.select("batch_id", "id", "line_id", "name", "age", "address", "n_in_batch")
+    One aggregate with a partial step before the shuffle, so a frequent id costs a row per map task.
+    """
+    latest = F.max_by(F.struct("line_id", "name", "age", "address"), F.struct("arrived_at", "line_id"))
+    grouped = records.groupBy("batch_id", "id").agg(latest.alias("_latest"), F.count(F.lit(1)).alias("n_in_batch"))
+    return grouped.select("batch_id", "id", "_latest.*", "n_in_batch")
 
 
 def preview_per_batch(records: DataFrame, n: int = 3) -> DataFrame:
@@ -124,26 +132,36 @@ def preview_per_batch(records: DataFrame, n: int = 3) -> DataFrame:
     )
 
 
-def to_cells(
+def with_cells(
     records: DataFrame,
-    keep: Sequence[str] = ("line_id", "batch_id"),
-    family: str = "info",
-    text_fields: Sequence[str] = ("name", "address"),
-    int_fields: Sequence[str] = ("age",),
+    keep: Sequence[str],
+    fields: Mapping[str, str] = USER_TYPES,
     key: str = "id",
+    family: str = "info",
 ) -> DataFrame:
-    """Unpivot each record into one binary cell per non-null field, under a 4-byte row key.
+    """Each record as one row: the columns ``keep`` and ``cells``, an array with a binary cell per non-null field.
 
-    Text fields become UTF-8 bytes, integer fields 4-byte big-endian integers.
+    Text becomes UTF-8 bytes, an integer 4 big-endian bytes; the key gives the row key.
     """
-    fields = [(name, utf8_bytes(F.col(name))) for name in text_fields] + [
-        (name, int32_bytes(F.col(name))) for name in int_fields
-    ]
-    order = {name: i for i, name in enumerate(["name", "age", "address"])}
-    fields.sort(key=lambda f: order.get(f[0], len(order)))
-    cells = F.array(*[F.struct(F.lit(name).alias("qualifier"), value.alias("value")) for name, value in fields])
-    return (
-        records.select(*keep, int32_bytes(F.col(key)).alias("row_key"), F.inline(cells))
-        .where(F.col("value").isNotNull())
-        .select(*keep, "row_key", F.lit(family).alias("family"), "qualifier", "value")
+
+    def binary(name: str) -> Column:
+        return int32_bytes(F.col(name)) if fields[name] == "INT" else utf8_bytes(F.col(name))
+
+    cells = F.array(
+        *[
+            F.struct(
+                binary(key).alias("row_key"),
+                F.lit(family).alias("family"),
+                F.lit(name).alias("qualifier"),
+                binary(name).alias("value"),
+            )
+            for name in fields
+            if name != key
+        ]
     )
+    return records.select(*keep, F.filter(cells, lambda cell: cell["value"].isNotNull()).alias("cells"))
+
+
+def to_cells(records: DataFrame, keep: Sequence[str] = ("line_id", "batch_id")) -> DataFrame:
+    """One row per binary cell of each user record."""
+    return with_cells(records, keep).select(*keep, F.inline("cells"))

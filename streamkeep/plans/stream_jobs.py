@@ -195,6 +195,7 @@ def cdc_mirror_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keyed table user_rows after the change feed of table user was applied as a stream,
     inserts, updates and deletes merged in one step per micro-batch."""
     archive = stream_path(tables_dir, "topic_log")
+    base = read_feed(spark, tables_dir, "user_rows")
     job = ChangeMirror(
         spark,
         archive,
@@ -202,43 +203,48 @@ def cdc_mirror_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
         USER_TABLE,
         CDC_TOPIC,
         max_files_per_trigger=REPLAY_FILES,
+        base=base,
     )
     job.run()
-    return job.rows_after(read_feed(spark, tables_dir, "user_rows"))
+    return job.rows_after(base)
 
 
 def _upsert(spark: SparkSession, tables_dir: str, name: str, target: str, staged: bool = False) -> RecordUpsert:
     run_dir = new_run_dir(spark, name)
     path = _clean_lines(spark, tables_dir, "record_lines", run_dir) if staged else stream_path(tables_dir, "record_lines")
-    return RecordUpsert(spark, path, run_dir, target=target, max_files_per_trigger=REPLAY_FILES)
+    if target == "rows":
+        table = read_feed(spark, tables_dir, "user_rows")
+    else:
+        table = current_cells(read_feed(spark, tables_dir, "user_cells"))
+    return RecordUpsert(spark, path, run_dir, target=target, max_files_per_trigger=REPLAY_FILES, table=table)
 
 
 def json_rows_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keyed table user_rows after upserting the decoded record stream by id."""
     job = _upsert(spark, tables_dir, "json_rows_upsert", "rows")
     job.run()
-    return job.rows_after(read_feed(spark, tables_dir, "user_rows"))
+    return job.rows_after(job.table)
 
 
 def upsert_stream_equals_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keyed-row upsert replayed from several files, one micro-batch each."""
     job = _upsert(spark, tables_dir, "upsert_stream_equals_table", "rows", staged=True)
     job.run()
-    return job.rows_after(read_feed(spark, tables_dir, "user_rows"))
+    return job.rows_after(job.table)
 
 
 def json_cells_upsert_buffered(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cell store after chunked per-partition writes of the decoded record stream."""
     job = _upsert(spark, tables_dir, "json_cells_upsert_buffered", "cells_chunked")
     job.run()
-    return job.cells_after(current_cells(read_feed(spark, tables_dir, "user_cells")))
+    return job.cells_after(job.table)
 
 
 def json_cells_upsert_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cell store after one dataset write of cells per micro-batch."""
     job = _upsert(spark, tables_dir, "json_cells_upsert_dataset", "cells")
     job.run()
-    return job.cells_after(current_cells(read_feed(spark, tables_dir, "user_cells")))
+    return job.cells_after(job.table)
 
 
 

@@ -86,9 +86,11 @@ def record_upsert(
     port: int,
     root: str,
     target: str = "rows",
-    batch_seconds: int = CHANGE_FEED_BATCH_SECONDS,
+    batch_seconds: int | None = None,
 ) -> RecordUpsert:
-    """Decode JSON records from a socket and upsert them into keyed rows or cells each batch."""
+    """Decode JSON records from a socket and upsert them each batch: rows every 15 seconds, cells every 5."""
+    if batch_seconds is None:
+        batch_seconds = SOCKET_BATCH_SECONDS if target == "rows" else CHANGE_FEED_BATCH_SECONDS
     source = socket_stream(spark, host, port).select(F.col("value"))
     job = RecordUpsert(spark, "", root, target=target, source=source)
     job.run(trigger=_every(batch_seconds))

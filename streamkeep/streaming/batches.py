@@ -85,9 +85,9 @@ def run_batches(
             raise
 
 
-def write_epoch(df: DataFrame, folder: str, epoch_id: int) -> None:
+def write_epoch(df: DataFrame, folder: str, epoch_id: int, rows_per_file: int | None = None) -> None:
     """Write one micro-batch's output, replacing any earlier write of the same batch."""
-    df.write.mode("overwrite").parquet(f"{folder}/epoch={epoch_id}")
+    df.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file or 0).parquet(f"{folder}/epoch={epoch_id}")
 
 
 def init_epochs(spark: SparkSession, folder: str, schema: StructType) -> None:

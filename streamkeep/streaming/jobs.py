@@ -10,25 +10,26 @@ window in which an at-least-once job repeats work.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from streamkeep.operators import cdc, records, text
-from streamkeep.operators.cells import upsert_record_cells
-from streamkeep.operators.keyed import upsert
+from streamkeep.operators.cells import CELL_KEY
 from streamkeep.operators.ordering import latest_per_key
 from streamkeep.operators.progress import PROGRESS_KEY, current_progress, positions
+from streamkeep.operators.rejects import fail_on_rejects
 from streamkeep.operators.reuse import broadcast_if_small
 from streamkeep.schemas import flat_schema
 from streamkeep.sources.streams import file_stream, line_stream, log_stream, with_batch_columns
 from streamkeep.sources.tables import FEED_SCHEMAS
 from streamkeep.streaming.batches import InjectedFailure, init_epochs, preview, read_epochs, run_batches, write_epoch
-from streamkeep.streaming.sinks import write_cells_chunked
+from streamkeep.streaming.kept_table import KeptTable
+from streamkeep.streaming.sinks import CHUNK_RECORDS
 
 COUNT_SCHEMA = flat_schema("batch_id BIGINT, word STRING, count BIGINT")
 MESSAGES_SCHEMA = flat_schema("batch_id BIGINT, n_messages BIGINT")
@@ -42,12 +43,8 @@ REJECT_SCHEMA = flat_schema(
     "part_id INT, msg_offset BIGINT, row_pos INT, batch_id BIGINT, reason STRING, raw STRING"
 )
 LINE_REJECT_SCHEMA = flat_schema("line_id BIGINT, batch_id BIGINT, value STRING, reason STRING")
-ROW_WRITE_SCHEMA = flat_schema(
-    "id INT, name STRING, age INT, address STRING, batch_id BIGINT, arrived_at TIMESTAMP, line_id BIGINT"
-)
-CELL_WRITE_SCHEMA = flat_schema(
-    "row_key BINARY, family STRING, qualifier STRING, value BINARY, batch_id BIGINT, arrived_at TIMESTAMP, line_id BIGINT"
-)
+ORDER_SCHEMA = flat_schema("batch_id BIGINT, arrived_at TIMESTAMP, line_id BIGINT")
+CELL_SCHEMA = flat_schema("row_key BINARY, family STRING, qualifier STRING, value BINARY")
 LINES_OUT_SCHEMA = flat_schema("line_id BIGINT, batch_id BIGINT, value STRING")
 LOG_OUT_SCHEMA = FEED_SCHEMAS["topic_log"]
 
@@ -304,7 +301,8 @@ class LatestChanges:
     ``log_path`` is a log folder partitioned by topic, as ``write_distinct_log`` writes it,
     or (with ``by_topic=False``) any log with a topic column. Stored copies of a message
     need no removal first: they are identical rows with identical order, so the merge on
-    read keeps one, and rejects are made distinct on read.
+    read keeps one, and rejects are made distinct on read. ``on_error="fail"`` ends the job at the
+    first message that is not an envelope.
     """
 
     spark: SparkSession
@@ -318,6 +316,7 @@ class LatestChanges:
     emit: Emit | None = None
     source: DataFrame | None = None
     by_topic: bool = True
+    on_error: str = "reject"
 
     @property
     def latest_dir(self) -> str:
@@ -336,7 +335,10 @@ class LatestChanges:
 
         def handle(df: DataFrame, epoch_id: int) -> None:
             df = with_batch_columns(df, epoch_id)
-            msgs = cdc.parse_messages(df, self.topic, distinct=False).persist()
+            msgs = cdc.parse_messages(df, self.topic, distinct=False)
+            if self.on_error == "fail":
+                msgs = fail_on_rejects(msgs)
+            msgs = msgs.persist()
             try:
                 write_epoch(cdc.envelope_rejects(msgs, self.table), self.rejects_dir, epoch_id)
                 changes = cdc.change_rows(cdc.envelopes(msgs), self.table)
@@ -359,17 +361,24 @@ class LatestChanges:
         return read_epochs(self.spark, self.rejects_dir, REJECT_SCHEMA).distinct()
 
 
-def _record_order() -> list:
-    return [F.col("batch_id").desc(), F.col("arrived_at").desc(), F.col("line_id").desc()]
+RECORD_ORDER = ("batch_id", "arrived_at", "line_id")
 
 
 @dataclass
 class RecordUpsert:
     """Decode JSON records per micro-batch and upsert them into a keyed table or a cell store.
 
-    ``target`` is ``"rows"`` (whole rows replaced by id), ``"cells"`` (one dataset write of
-    cells per micro-batch) or ``"cells_chunked"`` (cells written per partition in chunks of
-    at most 10,000 records). Rejected lines go to a side table.
+    ``target`` is ``"rows"`` (whole rows replaced by key), ``"cells"`` (one dataset write of
+    cells per micro-batch) or ``"cells_chunked"`` (every record with its cells, in files of at
+    most ``chunk_records`` records). Rejected lines go to a side table, or end the job with
+    ``on_error="fail"``. ``fields`` and ``key`` describe the records.
+
+    ``writer(batch, epoch_id)`` replaces the job's own files by a store of the caller's: it gets
+    each micro-batch's rows, cells or records, and again the same ones after a failure. A client
+    that takes chunks can use :func:`streamkeep.streaming.sinks.send_chunks` in it.
+
+    With ``table``, the stored table that the job updates, the merged table is written every
+    ``compact_every`` micro-batches, so reading it does not slow down as batches pass.
     """
 
     spark: SparkSession
@@ -378,9 +387,15 @@ class RecordUpsert:
     target: str = "rows"
     preview_rows: int = 3
     max_files_per_trigger: int | None = 1
-    chunk_records: int = 10_000
+    chunk_records: int = CHUNK_RECORDS
     emit: Emit | None = None
     source: DataFrame | None = None
+    fields: Mapping[str, str] = field(default_factory=lambda: records.USER_TYPES)
+    key: str = "id"
+    on_error: str = "reject"
+    writer: Callable[[DataFrame, int], None] | None = None
+    table: DataFrame | None = None
+    compact_every: int = 16
 
     @property
     def written_dir(self) -> str:
@@ -390,94 +405,78 @@ class RecordUpsert:
     def rejects_dir(self) -> str:
         return f"{self.root}/rejects"
 
+    def _kept(self) -> KeptTable:
+        where = (self.spark, self.root, self.written_dir)
+        if self.target == "rows":
+            columns = ", ".join(f"{name} {kind}" for name, kind in self.fields.items())
+            schema = StructType(flat_schema(columns).fields + ORDER_SCHEMA.fields)
+            return KeptTable(*where, schema, [self.key], RECORD_ORDER)
+        if self.target == "cells":
+            return KeptTable(*where, StructType(CELL_SCHEMA.fields + ORDER_SCHEMA.fields), CELL_KEY, RECORD_ORDER)
+        packed = StructType([StructField("cells", ArrayType(CELL_SCHEMA)), *ORDER_SCHEMA.fields])
+        return KeptTable(*where, packed, CELL_KEY, RECORD_ORDER, lambda df: df.select(*RECORD_ORDER, F.inline("cells")))
+
+    def _writes(self, keyed: DataFrame) -> DataFrame:
+        """What one micro-batch writes for its decoded records."""
+        order = [F.col(c).desc() for c in RECORD_ORDER]
+        if self.target == "rows":
+            return latest_per_key(keyed, [self.key], order)
+        packed = records.with_cells(keyed, RECORD_ORDER, self.fields, self.key)
+        if self.target == "cells":
+            return latest_per_key(packed.select(*RECORD_ORDER, F.inline("cells")), CELL_KEY, order)
+        return packed
+
     def run(self, trigger: dict | None = None, fail_at: int | None = None, stop_after: int | None = None) -> None:
         spark = self.spark
+        columns = self._kept().schema.fieldNames()
         init_epochs(spark, self.rejects_dir, LINE_REJECT_SCHEMA)
-        init_epochs(spark, self.written_dir, ROW_WRITE_SCHEMA if self.target == "rows" else CELL_WRITE_SCHEMA)
+        init_epochs(spark, self.written_dir, self._kept().schema)
         stream = self.source if self.source is not None else file_stream(
             spark, self.lines_path, FEED_SCHEMAS["record_lines"], max_files_per_trigger=self.max_files_per_trigger
         )
 
         def handle(df: DataFrame, epoch_id: int) -> None:
             df = with_batch_columns(df, epoch_id)
-            classified = records.classify_lines(df, distinct=False).persist()
+            classified = records.classify_lines(df, distinct=False, fields=self.fields, key=self.key)
+            if self.on_error == "fail":
+                classified = fail_on_rejects(classified)
+            classified = classified.persist()
             try:
                 write_epoch(records.rejects(classified), self.rejects_dir, epoch_id)
                 decoded = records.decoded_records(classified)
                 label = f"records, micro-batch {epoch_id}"
                 preview(decoded.orderBy("batch_id", "line_id"), self.preview_rows, label, self.emit)
-                keyed = records.keyed_records(classified)
-                if self.target == "rows":
-                    reduced = latest_per_key(keyed, ["id"], _record_order())
-                    write_epoch(reduced.select(*ROW_WRITE_SCHEMA.fieldNames()), self.written_dir, epoch_id)
+                writes = self._writes(records.keyed_records(classified, self.key)).select(*columns)
+                if self.writer is not None:
+                    self.writer(writes, epoch_id)
                 else:
-                    cells = records.to_cells(keyed, keep=("line_id", "batch_id", "arrived_at"))
-                    cells = latest_per_key(cells, ["row_key", "family", "qualifier"], _record_order())
-                    cells = cells.select(*CELL_WRITE_SCHEMA.fieldNames())
-                    if self.target == "cells":
-                        write_epoch(cells, self.written_dir, epoch_id)
-                    else:
-                        write_cells_chunked(cells, f"{self.written_dir}/epoch={epoch_id}", self.chunk_records).count()
+                    most = self.chunk_records if self.target == "cells_chunked" else None
+                    write_epoch(writes, self.written_dir, epoch_id, most)
                 _maybe_fail(fail_at, epoch_id)
             finally:
                 classified.unpersist()
+            if self.table is not None and (epoch_id + 1) % self.compact_every == 0:
+                self.compact(self.table)
 
         _run(stream, handle, f"{self.root}/checkpoint", trigger, stop_after)
 
-    def _schema(self) -> StructType:
-        return ROW_WRITE_SCHEMA if self.target == "rows" else CELL_WRITE_SCHEMA
-
-    def _snapshot(self) -> tuple[DataFrame | None, int]:
-        """The latest snapshot and the last epoch it covers, or ``(None, -1)``."""
-        folder = f"{self.root}/snapshot"
-        try:
-            upto = self.spark.read.parquet(folder).agg(F.max("upto")).first()[0]
-        except AnalysisException:
-            return None, -1
-        if upto is None:
-            return None, -1
-        return self.spark.read.parquet(f"{folder}/upto={upto}"), int(upto)
-
-    def written(self, after_epoch: int = -1) -> DataFrame:
-        """Rows or cells written by the micro-batches after ``after_epoch``."""
-        schema = self._schema()
-        epochs = self.spark.read.schema(StructType(schema.fields + [StructField("epoch", LongType())])).parquet(
-            self.written_dir
-        )
-        return epochs.where(F.col("epoch") > after_epoch).select(*schema.fieldNames())
+    def _stored(self, base: DataFrame) -> DataFrame:
+        return base.select(*(self.fields if self.target == "rows" else [*CELL_KEY, "value"]))
 
     def compact(self, base: DataFrame) -> None:
-        """Write the table after every batch written so far as a snapshot.
-
-        Later reads start from the snapshot and merge only newer batches, so the cost of a
-        read stays bounded however long the stream runs. ``base`` is the table the job
-        started from; it is ignored once a snapshot exists.
-        """
-        last = self.spark.read.parquet(self.written_dir).agg(F.max("epoch")).first()[0]
-        _, covered = self._snapshot()
-        if last is None or last <= covered:
-            return
-        current = self.rows_after(base) if self.target == "rows" else self.cells_after(base)
-        current.write.mode("errorifexists").parquet(f"{self.root}/snapshot/upto={last}")
+        """Write the table after every batch so far; ``base`` is the table the job started from."""
+        self._kept().compact(self._stored(base))
 
     def rejects(self) -> DataFrame:
         return read_epochs(self.spark, self.rejects_dir, LINE_REJECT_SCHEMA).distinct()
 
     def rows_after(self, base: DataFrame) -> DataFrame:
-        """The keyed table after every written batch: the latest record per id replaces the whole row."""
-        snapshot, covered = self._snapshot()
-        if snapshot is not None:
-            base = snapshot
-        written = self.written(covered).withColumn("id", F.col("id").cast("bigint"))
-        latest = latest_per_key(written, ["id"], _record_order()).select("id", "name", "age", "address")
-        return upsert(base.select("id", "name", "age", "address"), latest, ["id"])
+        """The keyed table after every written batch: the latest record per key replaces the whole row."""
+        return self._kept().merged(self._stored(base)).drop(*RECORD_ORDER)
 
     def cells_after(self, current: DataFrame) -> DataFrame:
-        """The cell store after every written batch."""
-        snapshot, covered = self._snapshot()
-        if snapshot is not None:
-            current = snapshot.withColumn("version", F.lit(0).cast("bigint"))
-        return upsert_record_cells(current, self.written(covered))
+        """The cell store after every written batch; ``current`` holds the current version of each cell."""
+        return self._kept().merged(self._stored(current)).drop(*RECORD_ORDER)
 
 
 MIRROR_SCHEMA = flat_schema(
@@ -496,6 +495,9 @@ class ChangeMirror:
     removed when that change is a DELETE. Changes are ordered by sequence number, then
     partition, offset and position, so the result does not depend on the order in which
     steps were written, and copies of a message collapse in the latest-per-id step.
+
+    With ``base``, the stored table, the merged table is written every ``compact_every``
+    micro-batches. It keeps deleted ids, so that an older change that arrives late stays without effect.
     """
 
     spark: SparkSession
@@ -506,11 +508,20 @@ class ChangeMirror:
     max_files_per_trigger: int | None = 1
     by_topic: bool = False
     source: DataFrame | None = None
+    base: DataFrame | None = None
+    compact_every: int = 16
 
     @property
     def steps_dir(self) -> str:
         return f"{self.root}/steps"
 
+    def _kept(self) -> KeptTable:
+        return KeptTable(self.spark, self.root, self.steps_dir, MIRROR_SCHEMA, ["id"], cdc.CHANGE_ORDER)
+
+    @staticmethod
+    def _stored(base: DataFrame) -> DataFrame:
+        return base.select("id", "name", "age", "address", F.lit(None).cast("string").alias("op"))
+
     def run(self, trigger: dict | None = None, fail_at: int | None = None, stop_after: int | None = None) -> None:
         init_epochs(self.spark, self.steps_dir, MIRROR_SCHEMA)
         stream = self.source if self.source is not None else log_stream(
@@ -524,11 +535,16 @@ class ChangeMirror:
             step = step.withColumn("id", F.col("id").cast("bigint"))
             write_epoch(step.select(*MIRROR_SCHEMA.fieldNames()), self.steps_dir, epoch_id)
             _maybe_fail(fail_at, epoch_id)
+            if self.base is not None and (epoch_id + 1) % self.compact_every == 0:
+                self.compact(self.base)
 
         _run(stream, handle, f"{self.root}/checkpoint", trigger, stop_after)
 
+    def compact(self, base: DataFrame) -> None:
+        """Write the table after every step so far; ``base`` is the table the job started from."""
+        self._kept().compact(self._stored(base))
+
     def rows_after(self, base: DataFrame) -> DataFrame:
         """The keyed table after every written step."""
-        steps = read_epochs(self.spark, self.steps_dir, MIRROR_SCHEMA)
-        latest = cdc.latest_changes(steps, keys=("id",)).select("id", "name", "age", "address", "op")
-        return upsert(base.select("id", "name", "age", "address"), latest, ["id"], deleted=F.col("op") == "DELETE")
+        merged = self._kept().merged(self._stored(base))
+        return merged.where(F.col("op").isNull() | (F.col("op") != "DELETE")).select("id", "name", "age", "address")

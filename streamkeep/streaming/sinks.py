@@ -1,9 +1,8 @@
-"""Sinks: the clean base log, keyed rows, wide-column cells written by dataset or in chunks."""
+"""Sinks: feeds written once without copies, and chunks of rows for a client of another store."""
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 
@@ -42,86 +41,31 @@ def write_distinct_lines(lines: DataFrame, path: str, n_files: int | None = None
     return path
 
 
-def parquet_chunks(folder: str):
-    """A chunk writer that stores each chunk as one Parquet file under ``folder``.
+def send_chunks(rows: DataFrame, write_chunk: Callable, chunk_rows: int = CHUNK_RECORDS) -> int:
+    """Hand every partition's rows to ``write_chunk`` in chunks of at most ``chunk_rows``; returns their number.
 
-    It is a closure over standard modules and pyarrow only, so executors can run it
-    without this package installed.
+    ``write_chunk(table)`` runs on the executors and gets a pyarrow Table, for example to pass it to
+    the client of a wide-column store. A task that is repeated sends its chunks again, so writes
+    should replace earlier ones of the same key.
     """
 
-    def write(table, name: str) -> None:
-        import pyarrow.fs as pafs
-        import pyarrow.parquet as pq
-
-        if "://" in folder:
-            fs, base = pafs.FileSystem.from_uri(folder)
-        else:
-            fs, base = pafs.LocalFileSystem(), folder.removeprefix("file:")
-        fs.create_dir(base, recursive=True)
-        pq.write_table(table, f"{base}/{name}.parquet", filesystem=fs)
-
-    return write
-
-
-def chunked_writer(write_chunk, chunk_records: int = CHUNK_RECORDS, record_key: str = "line_id"):
-    """A ``mapInArrow`` function handing rows to ``write_chunk`` in chunks of at most ``chunk_records`` records.
-
-    Rows arrive sorted by ``record_key`` within the partition, so the rows of one record
-    (its cells) are adjacent and a chunk is cut only at a record boundary. Each call of
-    ``write_chunk(table, name)`` is one flush; ``name`` is unique per task attempt and
-    chunk. The function yields one row per flush with its record and row counts.
-    ``write_chunk`` can be any picklable callable taking a pyarrow Table, such as a client
-    of a wide-column store; it runs on the executors.
-    """
-
-    def write(batches: Iterator) -> Iterator:
-        import numpy as np
+    def send(batches: Iterator) -> Iterator:
         import pyarrow as pa
-        import pyarrow.compute as pc
-        from pyspark import TaskContext
 
-        ctx = TaskContext.get()
-        task = f"{ctx.partitionId()}-{ctx.attemptNumber()}" if ctx else uuid.uuid4().hex
         pending: list = []
-        n_chunk = 0
-        log_schema = pa.schema([("records", pa.int64()), ("cells", pa.int64())])
-
-        def flush(table):
-            nonlocal n_chunk
-            write_chunk(table, f"part-{task}-{n_chunk:05d}-{uuid.uuid4().hex[:8]}")
-            n_chunk += 1
-            records = len(pc.unique(table.column(record_key)))
-            return pa.RecordBatch.from_pydict({"records": [records], "cells": [table.num_rows]}, schema=log_schema)
-
+        held = 0
         for batch in batches:
-            if batch.num_rows:
-                pending.append(batch)
-            table = pa.Table.from_batches(pending) if pending else None
-            while table is not None and table.num_rows:
-                ids = table.column(record_key).to_numpy()
-                starts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
-                if len(starts) <= chunk_records:
-                    break
-                cut = int(starts[chunk_records])
-                yield flush(table.slice(0, cut))
-                table = table.slice(cut)
-            pending = table.to_batches() if table is not None and table.num_rows else []
-        if pending:
-            yield flush(pa.Table.from_batches(pending))
-
-    return write
-
-
-def write_cells_chunked(
-    cells: DataFrame,
-    folder: str | None = None,
-    chunk_records: int = CHUNK_RECORDS,
-    write_chunk=None,
-) -> DataFrame:
-    """Write cells per partition in chunks of at most ``chunk_records`` records; returns the flush log.
-
-    ``write_chunk`` receives each chunk; by default chunks become Parquet files in ``folder``.
-    """
-    writer = write_chunk if write_chunk is not None else parquet_chunks(folder)
-    ordered = cells.sortWithinPartitions("line_id")
-    return ordered.mapInArrow(chunked_writer(writer, chunk_records), "records long, cells long")
+            while batch.num_rows:
+                part = batch.slice(0, chunk_rows - held)
+                batch = batch.slice(part.num_rows)
+                pending.append(part)
+                held += part.num_rows
+                if held == chunk_rows:
+                    write_chunk(pa.Table.from_batches(pending))
+                    yield pa.RecordBatch.from_pydict({"rows": pa.array([held], pa.int64())})
+                    pending, held = [], 0
+        if held:
+            write_chunk(pa.Table.from_batches(pending))
+            yield pa.RecordBatch.from_pydict({"rows": pa.array([held], pa.int64())})
+
+    return rows.mapInArrow(send, "rows long").count()

@@ -4,43 +4,22 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from streamkeep.operators import cells, progress
-from streamkeep.streaming.sinks import write_cells_chunked
 
 T0 = dt.datetime(2026, 3, 2)
 LOG_SCHEMA = "topic string, part_id int, msg_offset bigint, msg_key binary, value binary, log_time timestamp, batch_id bigint"
 PROGRESS_SCHEMA = "group_id string, topic string, part_id int, until_offset bigint, saved_at timestamp, batch_id bigint"
 
 
-def test_null_field_keeps_the_earlier_cell(spark):
+def test_stored_cells_read_back_as_rows(spark):
     stored = spark.createDataFrame(
         [(bytes.fromhex("00000007"), "info", "age", bytes.fromhex("00000029"), 1)],
         "row_key binary, family string, qualifier string, value binary, version bigint",
     )
-    written = spark.createDataFrame(
-        [(bytes.fromhex("00000007"), "info", "name", "o'neil".encode(), 0, T0, 5)],
-        "row_key binary, family string, qualifier string, value binary, batch_id bigint, arrived_at timestamp, line_id bigint",
-    )
-    after = {r["qualifier"]: bytes(r["value"]) for r in cells.upsert_record_cells(stored, written).collect()}
-    assert after == {"age": bytes.fromhex("00000029"), "name": b"o'neil"}
     rows = cells.cells_to_rows(cells.current_cells(stored)).collect()
     assert [(r["id"], r["age"]) for r in rows] == [(7, 41)]
 
 
-def test_chunked_writer_flushes(spark, tmp_path):
-    for n, flushes in [(0, 0), (10_000, 1), (10_001, 2)]:
-        df = spark.range(n).coalesce(1).select(
-            F.col("id").alias("line_id"), F.lit(b"\x00\x00\x00\x01").alias("row_key"), F.lit("info").alias("family"),
-            F.lit("name").alias("qualifier"), F.lit(b"x").alias("value"),
-        )
-        log = write_cells_chunked(df, str(tmp_path / f"n{n}")).collect()
-        assert len(log) == flushes
-        assert sum(r["records"] for r in log) == n
-        assert all(r["records"] <= 10_000 for r in log)
-
-
 def _log(spark, rows):
     return spark.createDataFrame([("t", p, o, None, b"x", T0, b) for p, o, b in rows], LOG_SCHEMA)
 

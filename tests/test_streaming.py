@@ -156,29 +156,6 @@ def test_compacted_store_reads_the_same(spark, sf001, tmp_path):
     assert_same_rows(spark_rows(cells.cells_after(stored)), before_cells, "cells after compaction")
 
 
-def test_caller_supplied_chunk_writer(spark, tmp_path):
-    out = str(tmp_path / "chunks")
-
-    def write_csv(table, name):
-        import os
-
-        import pyarrow.csv as pacsv
-
-        os.makedirs(out, exist_ok=True)
-        pacsv.write_csv(table.drop_columns(["row_key", "value"]), f"{out}/{name}.csv")
-
-    from streamkeep.streaming.sinks import write_cells_chunked
-
-    df = spark.range(25).coalesce(1).select(
-        F.col("id").alias("line_id"), F.lit(b"\x00\x00\x00\x01").alias("row_key"), F.lit("info").alias("family"),
-        F.lit("name").alias("qualifier"), F.lit(b"x").alias("value"),
-    )
-    log = write_cells_chunked(df, chunk_records=10, write_chunk=write_csv).collect()
-    import os
-
-    assert len(log) == 3 and len(os.listdir(out)) == 3
-
-
 def test_graceful_stop_drains_and_restart_continues(spark, sf001, tmp_path):
     log_path = write_distinct_log(read_feed(spark, sf001, "topic_log"), str(tmp_path / "log"), 4)
     once = _resumable(spark, sf001, str(tmp_path / "once"), log_path)
