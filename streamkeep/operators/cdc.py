@@ -15,10 +15,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from streamkeep.functions.json import corrupt_or_not_object, parse_once, parse_record
 from streamkeep.functions.text import bad_int32_text, int32_text, is_blank_payload, trim_controls, utf8_text
-from streamkeep.operators.log import distinct_messages
 from streamkeep.operators.ordering import latest_per_key, next_in_order, prior_max
 from streamkeep.operators.reuse import reuse, spread
 from streamkeep.schemas import flat_schema
@@ -37,26 +37,40 @@ def _bigint_text(c: Column) -> Column:
     return F.when(c.rlike(_BIGINT_TEXT), c.try_cast("bigint"))
 
 
-def parse_messages(log: DataFrame, topic: str = "shop_binlog", distinct: bool = True) -> DataFrame:
-    """Each message of ``topic`` once, with ``reason`` for whole-message rejects and the envelope.
+def _parse_envelope(trimmed: Column) -> Column:
+    """The envelope, whose ``data`` and ``old`` are null where they are not arrays.
+
+    A field of another type makes the parser reject the object, so such a text, and no other, is read
+    again with both fields as text.
+    """
+    arrays = [f.name for f in ENVELOPE_TEXT if isinstance(f.dataType, ArrayType)]
+    as_text = StructType([StructField(f.name, StringType()) for f in ENVELOPE_TEXT])
+
+    def with_arrays(env: Column) -> Column:
+        for name in arrays:
+            is_array = env[name].startswith("[")
+            env = env.withField(name, F.when(is_array, F.from_json(env[name], ArrayType(StringType()))))
+        return env
+
+    read_again = F.transform(F.array(parse_record(trimmed, as_text)), with_arrays)
+    return F.coalesce(parse_record(trimmed, ENVELOPE_TEXT), F.get(read_again, F.lit(0)))
+
+
+def parse_messages(log: DataFrame, topic: str = "shop_binlog") -> DataFrame:
+    """The messages of ``topic``, with ``reason`` for whole-message rejects and the envelope.
 
     Columns: ``part_id, msg_offset, batch_id, value, reason, env`` where ``reason`` is
     ``tombstone`` (null value), ``blank`` (empty after trimming, or ``null``),
     ``malformed`` (not exactly one JSON object) or null for an envelope.
 
-    ``distinct=False`` keeps stored copies. Jobs that only keep the latest change per key
-    use it: copies are identical rows with identical order, so the latest-per-key step
-    keeps one of them, and the raw payloads are never shuffled to remove copies.
+    Stored copies stay, so that payloads are never shuffled to remove them. Steps that keep the
+    latest change per key keep one copy anyway; steps that count take each message once by the few
+    columns they need, and lists are made distinct after their columns were chosen.
     """
-    of_topic = log.where(F.col("topic") == topic)
-    if distinct:
-        msgs = distinct_messages(of_topic, ["batch_id", "value"])
-    else:
-        msgs = spread(of_topic.select("part_id", "msg_offset", "batch_id", "value"))
+    msgs = spread(log.where(F.col("topic") == topic).select("part_id", "msg_offset", "batch_id", "value"))
     trimmed = trim_controls(utf8_text("value"))
     parsed = msgs.select(
-        "part_id", "msg_offset", "batch_id", "value",
-        parse_once(trimmed, parse_record(trimmed, ENVELOPE_TEXT), "_trimmed", "env"),
+        "part_id", "msg_offset", "batch_id", "value", parse_once(trimmed, _parse_envelope(trimmed), "_trimmed", "env")
     )
     reason = (
         F.when(F.col("value").isNull(), "tombstone")
@@ -66,6 +80,11 @@ def parse_messages(log: DataFrame, topic: str = "shop_binlog", distinct: bool =
     return parsed.select("part_id", "msg_offset", "batch_id", "value", reason.alias("reason"), "env")
 
 
+def _once(rows: DataFrame, *columns: str) -> DataFrame:
+    """Each message's row once, by its position and ``columns``."""
+    return rows.select("part_id", "msg_offset", *columns).distinct()
+
+
 def envelopes(messages: DataFrame) -> DataFrame:
     """Envelope metadata of every parsed message, keeping the raw parts later steps need.
 
@@ -198,15 +217,18 @@ def quality_report(messages: DataFrame, table: str = "user") -> DataFrame:
     n_bad = F.when(
         of_table, F.size(F.filter(rows, lambda r: r["id"].isNotNull() & bad_int32_text(r["age"])))
     ).otherwise(0)
-    report = messages.groupBy("batch_id").agg(
+    counted = messages.select(
+        "part_id", "msg_offset", "batch_id", "reason", n_rows.alias("_rows"), n_missing.alias("_missing"), n_bad.alias("_bad")
+    ).distinct()
+    report = counted.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("n_messages"),
         F.count_if(F.col("reason") == "tombstone").alias("n_tombstone"),
         F.count_if(F.col("reason") == "blank").alias("n_blank"),
         F.count_if(F.col("reason") == "malformed").alias("n_malformed"),
         F.count_if(is_env).alias("n_envelopes"),
-        F.sum(n_rows).cast("bigint").alias("n_user_rows"),
-        F.sum(n_missing).cast("bigint").alias("n_missing_key"),
-        F.sum(n_bad).cast("bigint").alias("n_bad_type"),
+        F.sum("_rows").cast("bigint").alias("n_user_rows"),
+        F.sum("_missing").cast("bigint").alias("n_missing_key"),
+        F.sum("_bad").cast("bigint").alias("n_bad_type"),
     )
     return report.withColumn("n_changes", F.col("n_user_rows") - F.col("n_missing_key") - F.col("n_bad_type"))
 
@@ -231,7 +253,7 @@ def latest_changes(changes: DataFrame, keys: Sequence[str] = ("batch_id", "pk"),
 
 def counts_per_table_type(envs: DataFrame) -> DataFrame:
     """Envelopes and row images per batch, database, table and change type."""
-    return envs.groupBy("batch_id", "db", "tbl", "op").agg(
+    return _once(envs, "batch_id", "db", "tbl", "op", "n_rows").groupBy("batch_id", "db", "tbl", "op").agg(
         F.count(F.lit(1)).alias("n_envelopes"),
         F.coalesce(F.sum("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"),
     )
@@ -286,7 +308,7 @@ def table_schemas(envs: DataFrame) -> DataFrame:
 
 def replication_lag(envs: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 95th percentile and exact maximum of ``ts - es`` per batch."""
-    lagged = envs.where(F.col("es").isNotNull() & F.col("ts").isNotNull()).withColumn(
+    lagged = _once(envs, "batch_id", "es", "ts").where(F.col("es").isNotNull() & F.col("ts").isNotNull()).withColumn(
         "lag_ms", F.col("ts") - F.col("es")
     )
     q = F.percentile_approx("lag_ms", [0.5, 0.95], accuracy)
@@ -301,7 +323,7 @@ def hot_keys(changes: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` keys with the most changes; ties go to the smaller key."""
     from pyspark.sql import Window
 
-    top = changes.groupBy("pk").agg(F.count(F.lit(1)).alias("n_changes")).orderBy(
+    top = _once(changes, "row_pos", "pk").groupBy("pk").agg(F.count(F.lit(1)).alias("n_changes")).orderBy(
         F.col("n_changes").desc(), F.col("pk").asc()
     ).limit(n)
     # The ranking runs over the ten rows kept by the limit; a constant key makes that one partition explicit.
@@ -312,7 +334,7 @@ def hot_keys(changes: DataFrame, n: int = 10) -> DataFrame:
 def key_conflicts(changes: DataFrame) -> DataFrame:
     """Ids written under more than one key text, such as ``03`` and ``3``."""
     return (
-        changes.where(F.col("id").isNotNull())
+        _once(changes.where(F.col("id").isNotNull()), "row_pos", "id", "pk")
         .groupBy("id")
         .agg(F.array_sort(F.collect_set("pk")).alias("pks"), F.count(F.lit(1)).alias("n_changes"))
         .where(F.size("pks") > 1)
@@ -328,7 +350,7 @@ def out_of_order(changes: DataFrame) -> DataFrame:
     batch and sequence, so that batch is the first such record above the change's sequence,
     found by a second prefix scan over records and changes ordered by descending sequence.
     """
-    changes = reuse(changes.select("part_id", "msg_offset", "row_pos", "batch_id", "pk", "seq"))
+    changes = reuse(_once(changes, "row_pos", "batch_id", "pk", "seq"))
     per_batch = changes.groupBy("pk", "batch_id").agg(F.max("seq").alias("batch_max"))
     scanned = reuse(prior_max(per_batch, ["pk"], "batch_id", "batch_max", "max_before", width=1 << 16))
     late = changes.join(scanned.select("pk", "batch_id", "max_before"), ["pk", "batch_id"]).where(
@@ -386,7 +408,8 @@ def row_history(changes: DataFrame, width: int = 1 << 12) -> DataFrame:
     and ``is_current`` marks the last one. Changes without a sequence number cannot be
     placed and are left out.
     """
-    ordered = changes.where(F.col("seq").isNotNull())
+    columns = ("row_pos", "batch_id", "pk", "seq", "op", "id", "name", "age", "address")
+    ordered = _once(changes.where(F.col("seq").isNotNull()), *columns)
     with_next = next_in_order(ordered, ["pk"], ["seq", "part_id", "msg_offset", "row_pos"], "_next", width)
     return with_next.select(
         "pk",

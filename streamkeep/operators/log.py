@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from streamkeep.functions.text import trim_controls, utf8_text
 from streamkeep.operators.ordering import prior_max, previous_value, running_row_number, top_n_per_key
+from streamkeep.operators.reuse import reuse
 
 MESSAGE_KEY = ["topic", "part_id", "msg_offset"]
 LOG_COLUMNS = ["topic", "part_id", "msg_offset", "msg_key", "value", "log_time", "batch_id"]
@@ -47,7 +48,7 @@ def duplicates(log: DataFrame) -> DataFrame:
 
 def offset_gaps(log: DataFrame) -> DataFrame:
     """Ranges of offsets missing between consecutive stored offsets of each partition."""
-    offsets = log.select("topic", "part_id", "msg_offset").distinct()
+    offsets = reuse(distinct_messages(log, []))
     with_prev = previous_value(offsets, ["topic", "part_id"], "msg_offset", "prev_offset")
     return with_prev.where(F.col("msg_offset") > F.col("prev_offset") + 1).select(
         "topic",
@@ -61,7 +62,7 @@ def offset_gaps(log: DataFrame) -> DataFrame:
 def late_messages(log: DataFrame, max_delay_seconds: int = 60) -> DataFrame:
     """Messages whose producer time is more than ``max_delay_seconds`` before the
     latest producer time of an earlier offset in the same partition."""
-    msgs = distinct_messages(log, ["batch_id", "log_time"])
+    msgs = reuse(distinct_messages(log, ["batch_id", "log_time"]))
     msgs = prior_max(msgs, ["topic", "part_id"], "msg_offset", "log_time", "prior_max")
     lateness_us = F.unix_micros("prior_max") - F.unix_micros("log_time")
     return msgs.where(lateness_us > max_delay_seconds * 1_000_000).select(
@@ -91,13 +92,13 @@ def partition_summary(log: DataFrame) -> DataFrame:
 
 def batch_partition_volume(log: DataFrame, cap_per_batch: int = 10_000) -> DataFrame:
     """Messages, payload bytes and null values per batch, topic and partition."""
-    msgs = distinct_messages(log, ["batch_id", "value"])
+    msgs = distinct_messages(log.withColumn("_bytes", F.octet_length("value")), ["batch_id", "_bytes"])
     return (
         msgs.groupBy("batch_id", "topic", "part_id")
         .agg(
             F.count(F.lit(1)).alias("n_messages"),
-            F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint").alias("n_bytes"),
-            F.count_if(F.col("value").isNull()).alias("n_null_values"),
+            F.coalesce(F.sum("_bytes"), F.lit(0)).cast("bigint").alias("n_bytes"),
+            F.count_if(F.col("_bytes").isNull()).alias("n_null_values"),
         )
         .withColumn("over_cap", F.col("n_messages") > cap_per_batch)
     )
@@ -105,13 +106,13 @@ def batch_partition_volume(log: DataFrame, cap_per_batch: int = 10_000) -> DataF
 
 def key_skew(log: DataFrame, top: int = 5) -> DataFrame:
     """The ``top`` message keys of each topic by message count, with their share of the topic."""
-    msgs = distinct_messages(log, ["msg_key"])
-    per_topic = msgs.groupBy("topic").agg(F.count(F.lit(1)).alias("n_topic"))
-    per_key = (
-        msgs.where(F.col("msg_key").isNotNull())
+    per_key = reuse(
+        distinct_messages(log, ["msg_key"])
         .groupBy("topic", "msg_key")
         .agg(F.count(F.lit(1)).alias("n_messages"), F.count_distinct("part_id").alias("n_partitions"))
     )
+    per_topic = per_key.groupBy("topic").agg(F.sum("n_messages").alias("n_topic"))
+    per_key = per_key.where(F.col("msg_key").isNotNull())
     ranked = top_n_per_key(per_key, ["topic"], [F.col("n_messages").desc(), F.col("msg_key").asc()], top)
     return ranked.join(per_topic, "topic").select(
         "topic",
@@ -139,7 +140,7 @@ def batch_volume_anomalies(log: DataFrame, z_limit: float = 3.0) -> DataFrame:
 def capped_batches(log: DataFrame, topic: str, per_partition_cap: int) -> DataFrame:
     """Split a topic's backlog into triggers of at most ``per_partition_cap`` messages per partition,
     in offset order from each partition's first offset."""
-    offsets = log.where(F.col("topic") == topic).select("topic", "part_id", "msg_offset").distinct()
+    offsets = reuse(distinct_messages(log.where(F.col("topic") == topic), []))
     ranked = running_row_number(offsets, ["topic", "part_id"], "msg_offset", "_position")
     return (
         ranked.withColumn("trigger_no", F.floor((F.col("_position") - 1) / per_partition_cap).cast("bigint"))

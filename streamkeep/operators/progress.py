@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from streamkeep.operators.log import distinct_messages
 from streamkeep.operators.ordering import latest_per_key
-from streamkeep.operators.reuse import broadcast_if_small
+from streamkeep.operators.reuse import broadcast_if_small, reuse
 
 PROGRESS_KEY = ["group_id", "topic", "part_id"]
 
@@ -107,20 +107,33 @@ def committed_offsets(log: DataFrame, progress: DataFrame) -> DataFrame:
     return broadcast_if_small(rows)
 
 
-def consumer_lag(log: DataFrame, progress: DataFrame) -> DataFrame:
-    """Per group, topic and log partition: committed offset, log end, offset lag and unread messages.
+def _next_and_unread(log: DataFrame, rows: DataFrame, width: int = 1 << 16) -> DataFrame:
+    """Per group, topic and log partition: number of unread messages, and offset and time of the first of them.
 
-    The log is read once more after ``committed_offsets`` to count the unread messages,
-    with a map-side partial count per partition.
+    Messages are summed up once per chunk of ``width`` offsets, whatever the number of groups. A
+    group adds up the chunks after its committed offset and looks at single messages only in the
+    chunk that holds this offset.
     """
+    chunk = F.floor(F.col("msg_offset") / width)
+    msgs = reuse(distinct_messages(log, ["log_time"]).withColumn("_chunk", chunk))
+    first = [F.min_by("log_time", "msg_offset").alias("next_time"), F.min("msg_offset").alias("next_offset")]
+    chunks = msgs.groupBy("topic", "part_id", "_chunk").agg(F.count(F.lit(1)).alias("unread"), *first)
+    starts = rows.select("group_id", "topic", "part_id", "committed", F.floor(F.col("committed") / width).alias("_from"))
+    whole = chunks.join(starts, ["topic", "part_id"]).where(F.col("_chunk") > F.col("_from"))
+    within = msgs.join(starts.withColumn("_chunk", F.col("_from")), ["topic", "part_id", "_chunk"])
+    within = within.where(F.col("msg_offset") >= F.col("committed")).select(
+        "group_id", "topic", "part_id", F.lit(1).cast("bigint").alias("unread"), F.col("log_time").alias("next_time"), F.col("msg_offset").alias("next_offset")
+    )
+    return whole.select(*within.columns).unionByName(within).groupBy(*PROGRESS_KEY).agg(
+        F.sum("unread").alias("unread"), F.min_by("next_time", "next_offset").alias("next_time"), F.min("next_offset").alias("next_offset")
+    )
+
+
+def consumer_lag(log: DataFrame, progress: DataFrame) -> DataFrame:
+    """Per group, topic and log partition: committed offset, log end, offset lag and unread messages."""
     rows = committed_offsets(log, progress)
-    offsets = distinct_messages(log, [])
-    behind = (
-        offsets.join(rows.select("group_id", "topic", "part_id", "committed"), ["topic", "part_id"])
-        .where(F.col("msg_offset") >= F.col("committed"))
-        .groupBy("group_id", "topic", "part_id")
-        .agg(F.count(F.lit(1)).alias("lag_messages"))
-        .select(F.col("group_id").alias("_g"), F.col("topic").alias("_t"), F.col("part_id").alias("_p"), "lag_messages")
+    behind = _next_and_unread(log, rows).select(
+        F.col("group_id").alias("_g"), F.col("topic").alias("_t"), F.col("part_id").alias("_p"), F.col("unread").alias("lag_messages")
     )
     out = rows.join(
         behind,
@@ -154,27 +167,6 @@ def out_of_range(log: DataFrame, progress: DataFrame) -> DataFrame:
     return checked.select(*PROGRESS_KEY, "until_offset", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def progress_after_reading(progress: DataFrame, read: DataFrame, group: str, topic: str) -> DataFrame:
-    """Current progress after a group read the messages in ``read`` (``part_id, msg_offset, batch_id``).
-
-    Each partition read from moves to its last offset + 1 at its last batch; every other
-    row is unchanged. Progress never moves backwards.
-    """
-    saved = read.groupBy("part_id").agg(
-        (F.max("msg_offset") + 1).alias("_until"), F.max("batch_id").alias("_batch")
-    ).select(
-        F.lit(group).alias("group_id"),
-        F.lit(topic).alias("topic"),
-        "part_id",
-        F.col("_until").alias("until_offset"),
-        F.col("_batch").alias("batch_id"),
-    )
-    current = current_progress(progress).select(*PROGRESS_KEY, "until_offset", "batch_id")
-    merged = current.withColumn("_new", F.lit(0)).unionByName(saved.withColumn("_new", F.lit(1)))
-    latest = latest_per_key(merged, PROGRESS_KEY, [F.col("_new").desc(), F.col("until_offset").desc()])
-    return latest.select(*PROGRESS_KEY, "until_offset", "batch_id")
-
-
 def regressions(progress: DataFrame) -> DataFrame:
     """Saves whose offset is below an earlier save of the same group, topic and partition.
 
@@ -205,19 +197,8 @@ def lag_seconds(log: DataFrame, progress: DataFrame) -> DataFrame:
     whole seconds, never below 0. Producer times are not monotone in offset, so the first
     unread offset, not the earliest time, marks where the group stands.
     """
-    rows = committed_offsets(log, progress).select("group_id", "topic", "part_id", "committed")
-    msgs = distinct_messages(log, ["log_time"])
-    newest = msgs.groupBy("topic", "part_id").agg(F.max("log_time").alias("head_time"))
-    unread = (
-        msgs.join(rows, ["topic", "part_id"])
-        .where(F.col("msg_offset") >= F.col("committed"))
-        .groupBy("group_id", "topic", "part_id")
-        .agg(
-            F.min("msg_offset").alias("next_offset"),
-            F.min_by("log_time", "msg_offset").alias("next_time"),
-            F.count(F.lit(1)).alias("unread"),
-        )
-    )
+    newest = log.groupBy("topic", "part_id").agg(F.max("log_time").alias("head_time"))
+    unread = _next_and_unread(log, committed_offsets(log, progress))
     age = F.unix_micros("head_time") - F.unix_micros("next_time")
     return unread.join(newest, ["topic", "part_id"]).select(
         "group_id",

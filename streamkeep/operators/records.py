@@ -21,7 +21,6 @@ from streamkeep.functions.json import corrupt_or_not_object, parse_once, parse_r
 from streamkeep.functions.text import bad_int32_text, int32_text, is_blank_payload, trim_controls
 from streamkeep.operators.ordering import top_n_per_key
 from streamkeep.operators.reuse import spread
-from streamkeep.operators.text import distinct_lines
 from streamkeep.schemas import flat_schema
 
 # The user record: STRING or INT fields. All are read as text, so quoted and bare numbers both arrive as digits.
@@ -35,16 +34,13 @@ def _as_text(fields: Iterable[str]) -> StructType:
 USER_TEXT = _as_text(USER_TYPES)
 
 
-def classify_lines(
-    lines: DataFrame, distinct: bool = True, fields: Mapping[str, str] = USER_TYPES, key: str = "id"
-) -> DataFrame:
-    """Lines, each once, with ``reason`` (null when written) and the typed ``fields``, of which ``key`` is the key.
+def classify_lines(lines: DataFrame, fields: Mapping[str, str] = USER_TYPES, key: str = "id") -> DataFrame:
+    """Lines with ``reason`` (null when written) and the typed ``fields``, of which ``key`` is the key.
 
-    ``distinct=False`` keeps stored copies of a line, for upserts: a copy carries the same
-    order, so the latest-per-key step keeps one of them.
+    Stored copies of a line stay. Upserts keep one of them, as they carry the same order; elsewhere
+    they are removed once the columns were chosen, so whole lines are not shuffled for it.
     """
-    cols = ["line_id", "batch_id", "arrived_at", "value"]
-    rows = distinct_lines(lines, cols[1:]) if distinct else spread(lines.select(*cols))
+    rows = spread(lines.select("line_id", "batch_id", "arrived_at", "value"))
     trimmed = trim_controls(F.col("value"))
     parsed = rows.select("*", parse_once(trimmed, parse_record(trimmed, _as_text(fields)), "_trimmed", "_rec"))
     rec = F.col("_rec")
@@ -84,7 +80,7 @@ def rejects(classified: DataFrame) -> DataFrame:
 def quality_report(classified: DataFrame) -> DataFrame:
     """Per batch: lines, rejects by reason and lines written."""
     reason = F.col("reason")
-    return classified.groupBy("batch_id").agg(
+    return classified.select("line_id", "batch_id", "reason").distinct().groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(reason == "blank").alias("n_blank"),
         F.count_if(reason == "malformed").alias("n_malformed"),
@@ -96,10 +92,9 @@ def quality_report(classified: DataFrame) -> DataFrame:
 
 def field_drift(lines: DataFrame, known: Sequence[str] = tuple(USER_TYPES)) -> DataFrame:
     """Top-level field names outside ``known`` per batch, with the number of lines holding each."""
-    distinct = distinct_lines(lines, ["batch_id", "value"])
     trimmed = trim_controls(F.col("value"))
     objects = (
-        distinct.select(
+        lines.select(
             "line_id", "batch_id", parse_once(trimmed, parse_record(trimmed, USER_TEXT), "_trimmed", "_rec")
         )
         .where(~is_blank_payload(F.col("_trimmed")) & ~corrupt_or_not_object(F.col("_trimmed"), F.col("_rec")))
@@ -109,6 +104,7 @@ def field_drift(lines: DataFrame, known: Sequence[str] = tuple(USER_TYPES)) -> D
     )
     return (
         fields.where(~F.col("field").isin(list(known)))
+        .distinct()
         .groupBy("batch_id", "field")
         .agg(F.count(F.lit(1)).alias("n_lines"))
     )

@@ -16,32 +16,32 @@ CDC_TOPIC = "shop_binlog"
 USER_TABLE = "user"
 
 
-def _messages(spark: SparkSession, tables_dir: str, distinct: bool = True) -> DataFrame:
-    return cdc.parse_messages(read_feed(spark, tables_dir, "topic_log"), CDC_TOPIC, distinct)
+def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cdc.parse_messages(read_feed(spark, tables_dir, "topic_log"), CDC_TOPIC)
 
 
-def _envelopes(spark: SparkSession, tables_dir: str, distinct: bool = True) -> DataFrame:
-    return cdc.envelopes(_messages(spark, tables_dir, distinct))
+def _envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cdc.envelopes(_messages(spark, tables_dir))
 
 
-def _changes(spark: SparkSession, tables_dir: str, distinct: bool = True) -> DataFrame:
-    """Change rows of table user; ``distinct=False`` keeps copies for jobs that keep only the latest per key."""
-    return cdc.change_rows(_envelopes(spark, tables_dir, distinct), USER_TABLE)
+def _changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change rows of table user."""
+    return cdc.change_rows(_envelopes(spark, tables_dir), USER_TABLE)
 
 
 def cdc_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metadata of every change envelope."""
-    return _envelopes(spark, tables_dir).select(*cdc.ENVELOPE_COLUMNS)
+    return _envelopes(spark, tables_dir).select(*cdc.ENVELOPE_COLUMNS).distinct()
 
 
 def cdc_envelope_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages that are not envelopes, and row images of table user that cannot be keyed or typed."""
-    return cdc.envelope_rejects(_messages(spark, tables_dir), USER_TABLE)
+    return cdc.envelope_rejects(_messages(spark, tables_dir), USER_TABLE).distinct()
 
 
 def cdc_table_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Envelopes of table user, in any database."""
-    return cdc.for_table(_envelopes(spark, tables_dir), USER_TABLE).select(*cdc.ENVELOPE_COLUMNS)
+    return cdc.for_table(_envelopes(spark, tables_dir), USER_TABLE).select(*cdc.ENVELOPE_COLUMNS).distinct()
 
 
 CHANGE_COLUMNS = ["part_id", "msg_offset", "row_pos", "batch_id", "seq", "op", "db", "pk", "id", "name", "age", "address"]
@@ -50,17 +50,17 @@ LATEST_COLUMNS = ["batch_id", "pk", "seq", "op", "db", "id", "name", "age", "add
 
 def cdc_change_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyed, typed change rows of table user."""
-    return _changes(spark, tables_dir).select(*CHANGE_COLUMNS)
+    return _changes(spark, tables_dir).select(*CHANGE_COLUMNS).distinct()
 
 
 def cdc_latest_per_key_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest change per batch and key of table user, by numeric sequence, as one table job."""
-    return cdc.latest_changes(_changes(spark, tables_dir, distinct=False)).select(*LATEST_COLUMNS)
+    return cdc.latest_changes(_changes(spark, tables_dir)).select(*LATEST_COLUMNS)
 
 
 def cdc_latest_per_key_text_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest change per batch and key, comparing sequence numbers as text."""
-    latest = cdc.latest_changes(_changes(spark, tables_dir, distinct=False), order_by="seq_text")
+    latest = cdc.latest_changes(_changes(spark, tables_dir), order_by="seq_text")
     return latest.select("batch_id", "pk", "seq_text", "op", "db", "id", "name", "age", "address")
 
 
@@ -71,17 +71,17 @@ def cdc_counts_per_table_type(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def cdc_ddl_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Schema-change statements of the feed."""
-    return cdc.ddl_events(_envelopes(spark, tables_dir))
+    return cdc.ddl_events(_envelopes(spark, tables_dir)).distinct()
 
 
 def cdc_changed_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each changed column of every updated user row, before and after."""
-    return cdc.changed_columns(_envelopes(spark, tables_dir), USER_TABLE)
+    return cdc.changed_columns(_envelopes(spark, tables_dir), USER_TABLE).distinct()
 
 
 def cdc_table_schemas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest declared column types per source table."""
-    return cdc.table_schemas(_envelopes(spark, tables_dir, distinct=False))
+    return cdc.table_schemas(_envelopes(spark, tables_dir))
 
 
 def cdc_replication_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def cdc_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cdc_latest_all_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest change per batch, database, table and key, for every source table."""
-    return cdc.latest_all_tables(_envelopes(spark, tables_dir, distinct=False))
+    return cdc.latest_all_tables(_envelopes(spark, tables_dir))
 
 
 def cdc_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,7 +116,7 @@ def cdc_out_of_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cdc_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mirror of table user: the latest change per key over the whole feed, deletes removed."""
-    latest = cdc.latest_changes(_changes(spark, tables_dir, distinct=False), keys=("pk",))
+    latest = cdc.latest_changes(_changes(spark, tables_dir), keys=("pk",))
     return latest.where(F.col("op").isNull() | (F.col("op") != "DELETE")).select(
         "pk", "seq", "id", "name", "age", "address"
     )
@@ -134,7 +134,7 @@ def latest_change_per_id(changes: DataFrame) -> DataFrame:
 
 def cdc_apply_to_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keyed table user_rows after merging the change feed: upserts and deletes in one step."""
-    latest = latest_change_per_id(_changes(spark, tables_dir, distinct=False)).select(
+    latest = latest_change_per_id(_changes(spark, tables_dir)).select(
         F.col("id").cast("bigint").alias("id"), "name", "age", "address", "op"
     )
     base = read_feed(spark, tables_dir, "user_rows").select("id", "name", "age", "address")
@@ -144,7 +144,7 @@ def cdc_apply_to_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cdc_to_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The wide-column store after applying the change feed of table user."""
     current = current_cells(read_feed(spark, tables_dir, "user_cells"))
-    latest = reuse(latest_change_per_id(_changes(spark, tables_dir, distinct=False)).select("id", "op", "name", "age", "address"))
+    latest = reuse(latest_change_per_id(_changes(spark, tables_dir)).select("id", "op", "name", "age", "address"))
     return apply_changes_to_cells(current, latest)
 
 

@@ -78,8 +78,8 @@ def rate_capped_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_message_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate payload-size percentiles and exact maximum per topic."""
-    msgs = log_ops.distinct_messages(read_feed(spark, tables_dir, "topic_log"), ["value"])
-    sizes = msgs.where(F.col("value").isNotNull()).select("topic", F.octet_length("value").alias("size"))
+    log = read_feed(spark, tables_dir, "topic_log").where(F.col("value").isNotNull())
+    sizes = log_ops.distinct_messages(log.withColumn("size", F.octet_length("value")), ["size"])
     return sketches.size_quantiles(sizes, ["topic"], "size")
 
 

@@ -15,12 +15,12 @@ def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def json_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed user records of every line that decodes, null ids included."""
-    return records.decoded_records(_classified(spark, tables_dir))
+    return records.decoded_records(_classified(spark, tables_dir)).distinct()
 
 
 def json_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines the sinks do not write, with their reason."""
-    return records.rejects(_classified(spark, tables_dir))
+    return records.rejects(_classified(spark, tables_dir)).distinct()
 
 
 def json_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,17 +35,17 @@ def json_field_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def record_latest_per_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest record per batch and id, with the id's number of records in the batch."""
-    return records.latest_per_id(records.keyed_records(_classified(spark, tables_dir)))
+    return records.latest_per_id(records.keyed_records(_classified(spark, tables_dir)).distinct())
 
 
 def batch_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first three decoded records of each batch by line_id."""
-    return records.preview_per_batch(records.decoded_records(_classified(spark, tables_dir)), 3)
+    return records.preview_per_batch(records.decoded_records(_classified(spark, tables_dir)).distinct(), 3)
 
 
 def record_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Binary wide-column cells of every decoded record with an id."""
-    return records.to_cells(records.keyed_records(_classified(spark, tables_dir)))
+    return records.to_cells(records.keyed_records(_classified(spark, tables_dir)).distinct())
 
 
 # DuckDB queries stating the same results, over the tables registered as views under their names.

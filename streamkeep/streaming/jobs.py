@@ -335,7 +335,7 @@ class LatestChanges:
 
         def handle(df: DataFrame, epoch_id: int) -> None:
             df = with_batch_columns(df, epoch_id)
-            msgs = cdc.parse_messages(df, self.topic, distinct=False)
+            msgs = cdc.parse_messages(df, self.topic)
             if self.on_error == "fail":
                 msgs = fail_on_rejects(msgs)
             msgs = msgs.persist()
@@ -437,7 +437,7 @@ class RecordUpsert:
 
         def handle(df: DataFrame, epoch_id: int) -> None:
             df = with_batch_columns(df, epoch_id)
-            classified = records.classify_lines(df, distinct=False, fields=self.fields, key=self.key)
+            classified = records.classify_lines(df, fields=self.fields, key=self.key)
             if self.on_error == "fail":
                 classified = fail_on_rejects(classified)
             classified = classified.persist()
@@ -530,7 +530,7 @@ class ChangeMirror:
 
         def handle(df: DataFrame, epoch_id: int) -> None:
             df = with_batch_columns(df, epoch_id)
-            changes = cdc.change_rows(cdc.envelopes(cdc.parse_messages(df, self.topic, distinct=False)), self.table)
+            changes = cdc.change_rows(cdc.envelopes(cdc.parse_messages(df, self.topic)), self.table)
             step = cdc.latest_changes(changes.where(F.col("id").isNotNull()), keys=("id",))
             step = step.withColumn("id", F.col("id").cast("bigint"))
             write_epoch(step.select(*MIRROR_SCHEMA.fieldNames()), self.steps_dir, epoch_id)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from streamkeep.functions.json import parse_record
 from streamkeep.functions.text import int32_text
+from streamkeep.operators.cdc import parse_messages
 from streamkeep.operators.records import USER_TEXT, classify_lines
 
 # Made-up lines: text, and whether it is one JSON object.
@@ -34,3 +35,11 @@ def test_a_second_object_is_rejected_with_its_line(spark):
     line = (1, 0, dt.datetime(2026, 3, 2), '{"id":"1"} {"id":"2"}')
     table = spark.createDataFrame([line], "line_id long, batch_id long, arrived_at timestamp, value string")
     assert [r.reason for r in classify_lines(table).collect()] == ["malformed"]
+
+
+def test_an_envelope_whose_rows_are_no_array_is_an_envelope_without_rows(spark):
+    # Made-up envelopes.
+    texts = ['{"id":1,"data":{"id":"1"},"old":[{"a":1}]}', '{"id":2,"data":"x"}', '{"id":3,"data":[{"id":"1"}],"old":7}', '{"id":4} {"id":5}']
+    log = spark.createDataFrame([("shop_binlog", 0, i, t.encode(), 0) for i, t in enumerate(texts)], "topic string, part_id int, msg_offset bigint, value binary, batch_id bigint")
+    found = [(r.reason, r.env and r.env.data, r.env and r.env.old) for r in parse_messages(log).orderBy("msg_offset").collect()]
+    assert found == [(None, None, ['{"a":1}']), (None, None, None), (None, ['{"id":"1"}'], None), ("malformed", None, None)]

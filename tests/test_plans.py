@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from streamkeep.operators import cdc, progress, records, text
+from streamkeep.operators import log as log_ops
 from streamkeep.plans import cdc_jobs, progress_jobs, record_jobs, text_jobs
 from streamkeep.sources.tables import read_feed
 
@@ -46,4 +47,19 @@ def test_counts_aggregate_partially_before_the_shuffle(spark, sf001):
 
 def test_record_decoding_parses_each_line_once(spark, sf001):
     df = records.classify_lines(read_feed(spark, sf001, "record_lines"))
-    assert _plan(df).count("from_json") <= 1 or _plan(df).count("jsontostructs") <= 1
+    assert _plan(df.where("id > 3 AND age > 3")).count("from_json(") == 1
+
+
+def test_payloads_are_not_shuffled_to_remove_copies(spark, sf001):
+    log = read_feed(spark, sf001, "topic_log").coalesce(1000)  # a scan with fewer tasks than cores is spread first
+    messages = cdc.parse_messages(log)
+    envs = cdc.envelopes(messages)
+    for df in [
+        cdc.quality_report(messages),
+        cdc.counts_per_table_type(envs),
+        cdc.replication_lag(envs),
+        cdc.ddl_events(envs).distinct(),
+        log_ops.batch_partition_volume(log),
+    ]:
+        keys = [line for line in _plan(df).splitlines() if "Exchange hashpartitioning(" in line]
+        assert keys and not any("value#" in line for line in keys)
