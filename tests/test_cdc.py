@@ -102,7 +102,7 @@ def test_quality_report_adds_up(spark):
     r0 = rows[0]
     assert r0["n_messages"] == r0["n_tombstone"] + r0["n_blank"] + r0["n_malformed"] + r0["n_envelopes"]
     assert (r0["n_missing_key"], r0["n_bad_type"]) == (1, 1)
-    changes = cdc.change_rows(cdc.envelopes(msgs)).where(F.col("batch_id") == 0).count()
+    changes = cdc.change_rows(cdc.envelopes(msgs)).where(F.col("batch_id") == 0).distinct().count()
     assert r0["n_changes"] == changes
 
 
