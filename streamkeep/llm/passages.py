@@ -10,7 +10,6 @@ threshold, with the earliest document of each, are merged across shards.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
