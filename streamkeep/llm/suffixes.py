@@ -5,6 +5,8 @@ from __future__ import annotations
 import numpy as np
 
 _STRIPS = 2048
+#: The smallest numbers of 1 to 8 bytes.
+_BYTE_LIMITS = np.uint64(1) << np.arange(0, 64, 8, dtype=np.uint64)
 
 
 def _first_eight(data: np.ndarray) -> np.ndarray:
@@ -82,8 +84,7 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, most: int) -> np.ndarra
         while len(going):
             a, b = at[going] + length[going], before[going] + length[going]
             differ = eight[np.minimum(a, n)] ^ eight[np.minimum(b, n)]
-            same = (64 - np.ceil(np.log2(differ.astype(np.float64) + 1)).astype(np.int64)) // 8
-            same = np.minimum(np.where(differ == 0, 8, np.minimum(same, 7)), n - np.maximum(a, b))
+            same = np.minimum(8 - np.searchsorted(_BYTE_LIMITS, differ, side="right"), n - np.maximum(a, b))
             length[going] += np.maximum(same, 0)
             going = going[(same == 8) & (length[going] < most)]
         length[place[at] == 0] = 0

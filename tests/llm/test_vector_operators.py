@@ -69,6 +69,14 @@ def test_suffix_arrays(n):
     assert common_prefixes(data, order, 40).tolist()[1:] == expected
 
 
+def test_common_prefixes_end_at_bytes_that_differ_in_one_bit():
+    before, after = np.random.default_rng(4).integers(97, 123, (2, 60)).astype(np.uint8)
+    data = np.concatenate([before, [100], after, [0], before, [101], after]).astype(np.uint8)
+    order = byte_suffix_array(data)
+    place, lengths = np.argsort(order), common_prefixes(data, order, 200)
+    assert [lengths[max(place[k], place[k + 122])] for k in range(60)] == list(range(60, 0, -1))
+
+
 def test_matching_lengths():
     draw = np.random.default_rng(2)
     indexed, streamed = draw.integers(0, 4, 500), draw.integers(0, 5, 80)
