@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamkeep.llm.suffixes import byte_suffix_array, common_prefixes
-from streamkeep.llm.text import Texts, as_texts, block_of, blocks_for, mix, powers, prefix_hashes, slices, span_hashes
+from streamkeep.llm.text import Texts, as_texts, block_of, blocks_for, mix, powers, prefix_hashes, slices, span_hashes, string_hashes
 from streamkeep.operators.reuse import reuse
 
 LENGTH = 400
@@ -49,16 +49,17 @@ class Anchors:
     """
 
     def __init__(self, texts: Texts, length: int, size: int):
+        #: for each byte the hash of the anchor of the string that starts there, 0 for none
+        self.least = np.zeros(len(texts.data), dtype=np.uint64)
         parts, at = [], 0
         while at < len(texts.offsets) - 1:  # in parts that fit into a processor's cache
             end = max(at + 1, int(np.searchsorted(texts.offsets, texts.offsets[at] + _PART_BYTES, side="right")) - 1)
-            begin = texts.offsets[at]
-            parts.append(_anchors(texts.data[begin : texts.offsets[end]], texts.offsets[at : end + 1] - begin, length, size, begin))
+            begin, stop = texts.offsets[at], texts.offsets[end]
+            self.least[begin:stop], *found = _anchors(texts.data[begin:stop], texts.offsets[at : end + 1] - begin, length, size, begin)
+            parts.append(found)
             at = end
-        #: for each byte the hash of the anchor of the string that starts there, 0 for none
-        self.least = np.concatenate([*(p[0] for p in parts), np.zeros(0, np.uint64)])
-        self.at, self.first, self.last = (np.concatenate([*(p[k] for p in parts), np.zeros(0, np.int64)]) for k in (1, 2, 3))
-        self.hashes, self.around = (np.concatenate([*(p[k] for p in parts), np.zeros(0, np.uint64)]) for k in (4, 5))
+        self.at, self.first, self.last = (np.concatenate([*(p[k] for p in parts), np.zeros(0, np.int64)]) for k in (0, 1, 2))
+        self.hashes, self.around = (np.concatenate([*(p[k] for p in parts), np.zeros(0, np.uint64)]) for k in (3, 4))
 
     def starts(self, chosen: np.ndarray) -> np.ndarray:
         """Marks the string starts that lie around the chosen anchors."""
@@ -149,7 +150,7 @@ def _borders(texts: Texts, chosen: np.ndarray, length: int) -> tuple[np.ndarray,
     change = np.zeros(len(texts.data) + 1, dtype=np.int32)
     change[chosen] += 1
     np.subtract.at(change, chosen + length, 1)
-    kept = np.flatnonzero(np.cumsum(change[:-1]) > 0)
+    kept = np.flatnonzero(np.cumsum(change[:-1], dtype=np.int32) > 0)
     # strings never cross from one kept stretch to the next, as each lies inside its own
     data = texts.data[kept]
     order = byte_suffix_array(data)
@@ -176,12 +177,13 @@ def _shards(dealt: DataFrame, codes: DataFrame, length: int, buckets: int) -> Da
         keys = anchors.hashes ^ anchors.around
         place = np.maximum(np.searchsorted(known[:-1], keys, side="right") - 1, 0)
         mine = np.where(known[place] == keys, code[place], 0)
-        sure = np.flatnonzero(anchors.starts((mine == RESOLVED) | (mine == SENDS)))
+        # where runs of repeated strings' starts begin and end, in turn
+        sure = np.flatnonzero(np.diff(anchors.starts((mine == RESOLVED) | (mine == SENDS)).view(np.int8), prepend=0, append=0))
         # a string is sent under its own anchor only
         near = np.flatnonzero(anchors.starts(mine >= OPEN))
         chosen, number = _borders(texts, near[np.isin(anchors.least[near], anchors.hashes[mine >= OPEN])], length)
         _, first, index, count = np.unique(number, return_index=True, return_inverse=True, return_counts=True)
-        prints = span_hashes(prefix_hashes(texts.data), chosen[first], chosen[first] + length)
+        prints = string_hashes(texts.data, chosen[first], length)
         order = np.argsort(prints)
         place = np.empty(len(order), dtype=np.int64)
         place[order] = np.arange(len(order))
@@ -220,13 +222,14 @@ def _covered(texts: Texts, answers: pa.Table, length: int) -> np.ndarray:
     own = _unpacked(answers["more"][0].as_py(), sizes[0], np.int64)
     sure, chosen, _ = own[:3]
     again = np.concatenate([*(_unpacked(m.as_py(), n, np.bool_) for m, n in zip(answers["more"][1:], sizes[1:], strict=True)), np.zeros(0, bool)])
-    starts = np.cumsum(own[3 : 3 + sure])
+    runs = np.cumsum(own[3 : 3 + sure])
     open_starts = np.cumsum(own[3 + sure : 3 + sure + chosen])
-    starts = np.concatenate([starts, open_starts[again[own[3 + sure + chosen :]]]]).astype(np.int64)
+    found = open_starts[again[own[3 + sure + chosen :]]]
     change = np.zeros(len(texts.data) + 1, dtype=np.int32)
-    np.add.at(change, starts, 1)
-    np.subtract.at(change, starts + length, 1)
-    return np.cumsum(change[:-1]) > 0
+    for first, last in ((runs[::2], runs[1::2] - 1), (found, found)):
+        np.add.at(change, first, 1)
+        np.subtract.at(change, last + length, 1)
+    return np.cumsum(change[:-1], dtype=np.int32) > 0
 
 
 def _without_repeats(docs: DataFrame, finish: Callable[[pa.Table, Texts, np.ndarray], pa.Table], schema: str, length: int, key: str, text: str) -> DataFrame:

@@ -65,6 +65,19 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
+def string_hashes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """``span_hashes`` of the strings of one length at ``starts``, in parts whose arrays stay small."""
+    order = np.argsort(starts, kind="stable")
+    ascending, out, at = starts[order], np.empty(len(starts), dtype=np.uint64), 0
+    while at < len(starts):
+        begin = ascending[at]
+        end = int(np.searchsorted(ascending, begin + SLICE_BYTES))
+        part = ascending[at:end] - begin
+        out[order[at:end]] = span_hashes(prefix_hashes(data[begin : ascending[end - 1] + length]), part, part + length)
+        at = end
+    return out
+
+
 class Texts(NamedTuple):
     """Some texts in one byte array; text i is data[offsets[i]:offsets[i + 1]]."""
 
