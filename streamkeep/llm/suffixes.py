@@ -14,7 +14,8 @@ def _first_eight(data: np.ndarray) -> np.ndarray:
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     out = np.zeros(len(data), dtype=np.uint64)
     for k in range(8):
-        out = out << np.uint64(8) | padded[k : k + len(data)]
+        out <<= np.uint64(8)
+        out |= padded[k : k + len(data)]
     return out
 
 
@@ -22,29 +23,31 @@ def _starts(keys: np.ndarray) -> np.ndarray:
     """For sorted keys, where the run of each key's equals begins."""
     new = np.ones(len(keys), dtype=bool)
     new[1:] = keys[1:] != keys[:-1]
-    return np.maximum.accumulate(np.where(new, np.arange(len(keys)), 0))
+    runs = np.flatnonzero(new).astype(np.int32)
+    return np.repeat(runs, np.diff(runs, append=np.int32(len(keys))))
 
 
 def suffix_array(symbols: np.ndarray, first: int = 1) -> np.ndarray:
-    """The starts of all suffixes in sorted order.
+    """The starts of all suffixes in sorted order, for fewer than 2^31 symbols.
 
     ``symbols`` are numbers that order suffixes by their first ``first`` symbols. Each pass doubles
     the sorted length and touches only the groups that are still undecided.
     """
     n = len(symbols)
-    order = np.argsort(symbols, kind="stable")
+    order = np.argsort(symbols, kind="stable").astype(np.int32)
     group = _starts(symbols[order])
-    rank = np.empty(n, dtype=np.int64)
+    rank = np.empty(n, dtype=np.int32)
     rank[order] = group
     length = first
     while length < n:
-        size = np.bincount(group, minlength=n)
-        open_at = np.flatnonzero(size[group] > 1)
+        # a suffix is undecided if its group has another before or after it
+        same = group[1:] == group[:-1]
+        open_at = np.flatnonzero(np.append(False, same) | np.append(same, False))
         if not len(open_at):
             break
         suffix = order[open_at]
-        following = np.where(suffix + length < n, rank[np.minimum(suffix + length, n - 1)] + 1, 0)
-        keys = group[open_at] * (n + 1) + following
+        following = np.where(suffix < n - length, rank[np.minimum(suffix, n - 1 - length) + length] + 1, 0)
+        keys = group[open_at].astype(np.int64) * (n + 1) + following
         by_key = np.argsort(keys, kind="stable")
         order[open_at] = suffix[by_key]
         group[open_at] = open_at[_starts(keys[by_key])]
@@ -65,11 +68,11 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, most: int) -> np.ndarra
     into strips that advance together, each comparing eight bytes at once.
     """
     n = len(data)
-    lengths = np.zeros(n, dtype=np.int64)
+    lengths = np.zeros(n, dtype=np.int32)
     if n < 2:
         return lengths
-    place = np.empty(n, dtype=np.int64)
-    place[order] = np.arange(n)
+    place = np.empty(n, dtype=np.int32)
+    place[order] = np.arange(n, dtype=np.int32)
     eight = np.append(_first_eight(data), np.uint64(0))
     step = -(-n // _STRIPS)
     starts = np.arange(0, n, step)
