@@ -12,13 +12,14 @@ and each block builds the part of the automaton that its texts can reach.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamkeep.llm.text import as_texts, block_of, blocks_for, find_words, gram_hashes, slices, word_hashes
-from streamkeep.operators.reuse import reuse
 
 BLOCK_BYTES = 8 << 20
 #: Weight of the word's own frequency against a context's counts.
@@ -65,40 +66,58 @@ def _expand(data: bytes, count: int) -> np.ndarray:
     return np.frombuffer(pa.decompress(data, decompressed_size=4 * count, codec="zstd", asbytes=True), dtype=np.uint32)
 
 
+def _by_bucket(keys: np.ndarray, counts: np.ndarray, buckets: int) -> dict[str, pa.Array]:
+    """Sorted keys and their counts, a row for each bucket that has any."""
+    cuts = _cuts(keys, buckets)
+    parts = [(b, x, y) for b, (x, y) in enumerate(zip(cuts, cuts[1:], strict=False)) if x < y]
+    return {
+        "bucket": pa.array([b for b, _, _ in parts], pa.int32()), "keys": pa.array([keys[x:y].tobytes() for _, x, y in parts], pa.binary()),
+        "counts": pa.array([_squeeze(counts[x:y].astype(np.uint32)) for _, x, y in parts], pa.binary()),
+    }
+
+
+def _summed(bucket: pa.Table) -> tuple[list[int], np.ndarray, np.ndarray]:
+    """The number of keys in each row of a bucket, the place of each key's sum, and the sums."""
+    keys = [np.frombuffer(k.as_py(), dtype=np.uint64) for k in bucket["keys"]]
+    counts = [_expand(c.as_py(), len(k)) for c, k in zip(bucket["counts"], keys, strict=True)]
+    place = np.unique(np.concatenate(keys), return_inverse=True)[1]
+    return [len(k) for k in keys], place, np.bincount(place, weights=np.concatenate(counts)).astype(np.int64)
+
+
+def _word_totals(texts: DataFrame, buckets: int) -> tuple[int, int, int]:
+    """How many tokens the texts have, how many distinct ones, and how many that occur once."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict(_by_bucket(*np.unique(_tokens(batch.column(0))[0], return_counts=True), buckets))
+
+    def total(bucket: pa.Table) -> pa.Table:
+        sums = _summed(bucket)[2]
+        return pa.table({"tokens": [int(sums.sum())], "types": [len(sums)], "once": [int((sums == 1).sum())]})
+
+    found = texts.mapInArrow(count, "bucket int, keys binary, counts binary").groupBy("bucket").applyInArrow(total, "tokens long, types long, once long")
+    return tuple(x or 0 for x in found.agg(F.sum("tokens"), F.sum("types"), F.sum("once")).first())
+
+
 def _counts(dealt: DataFrame, buckets: int) -> DataFrame:
-    """(block, bucket, counts): corpus counts of each block's sorted keys, and rows of block -1 with totals."""
+    """(block, bucket, counts): corpus counts of each block's sorted keys."""
 
     def ask(block: pa.Table) -> pa.Table:
         tokens, bounds = _tokens(block["text"])
         at, pairs = _pairs(tokens, bounds)
         trains = np.repeat(block["train"].to_numpy(), np.diff(bounds))
         keys, place = np.unique(np.concatenate([tokens, pairs]), return_inverse=True)
-        counts = np.bincount(place, weights=np.concatenate([trains, trains[at]]), minlength=len(keys)).astype(np.uint32)
-        cuts = _cuts(keys, buckets)
-        parts = [(b, x, y) for b, (x, y) in enumerate(zip(cuts, cuts[1:], strict=False)) if x < y]
-        return pa.table({
-            "block": pa.array([block["block"][0].as_py()] * len(parts), pa.int32()), "bucket": pa.array([b for b, _, _ in parts], pa.int32()),
-            "keys": pa.array([keys[x:y].tobytes() for _, x, y in parts], pa.binary()), "counts": pa.array([_squeeze(counts[x:y]) for _, x, y in parts], pa.binary()),
-        })
+        asked = _by_bucket(keys, np.bincount(place, weights=np.concatenate([trains, trains[at]]), minlength=len(keys)), buckets)
+        return pa.table({"block": pa.array([block["block"][0].as_py()] * len(asked["bucket"]), pa.int32()), **asked})
 
     def answer(bucket: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(k.as_py(), dtype=np.uint64) for k in bucket["keys"]]
-        counts = [_expand(c.as_py(), len(k)) for c, k in zip(bucket["counts"], keys, strict=True)]
-        all_keys, place = np.unique(np.concatenate(keys), return_inverse=True)
-        sums = np.bincount(place, weights=np.concatenate(counts)).astype(np.int64)
-        words = sums[(all_keys & np.uint64(1)) == 1]
-        ends = np.cumsum([len(k) for k in keys])
+        sizes, place, sums = _summed(bucket)
         capped = np.minimum(sums, np.iinfo(np.uint32).max).astype(np.uint32)
-        back = [_squeeze(capped[place[e - len(k) : e]]) for k, e in zip(keys, ends, strict=True)]
-        n = len(keys)
-        return pa.table({
-            "block": pa.array([*bucket["block"].to_pylist(), -1], pa.int32()), "bucket": pa.array([bucket["bucket"][0].as_py()] * (n + 1), pa.int32()),
-            "counts": pa.array([*back, None], pa.binary()),
-            "tokens": pa.array([0] * n + [int(words.sum())], pa.int64()), "types": pa.array([0] * n + [int((words > 0).sum())], pa.int64()), "once": pa.array([0] * n + [int((words == 1).sum())], pa.int64()),
-        })
+        back = [_squeeze(capped[p]) for p in np.split(place, np.cumsum(sizes)[:-1])]
+        return pa.table({"block": bucket["block"], "bucket": bucket["bucket"], "counts": pa.array(back, pa.binary())})
 
     asked = dealt.groupBy("block").applyInArrow(ask, "block int, bucket int, keys binary, counts binary")
-    return asked.groupBy("bucket").applyInArrow(answer, "block int, bucket int, counts binary, tokens long, types long, once long")
+    return asked.groupBy("bucket").applyInArrow(answer, "block int, bucket int, counts binary")
 
 
 class BackoffAutomaton:
@@ -134,8 +153,7 @@ def log_probabilities(docs: DataFrame, trains: Column, key: str = "doc_id", text
     blocks = blocks_for(docs, BLOCK_BYTES, text)
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"), F.coalesce(trains, F.lit(False)).cast("double").alias("train"))
     dealt = rows.withColumn("block", block_of("id", blocks))
-    counts = reuse(_counts(dealt, blocks))
-    n, types, once = (x or 0 for x in counts.where("block = -1").agg(F.sum("tokens"), F.sum("types"), F.sum("once")).first())
+    n, types, once = _word_totals(rows.where("train = 1").select("text"), blocks)
     unknown = (once + 1) / (n + 2) if n else 1.0
 
     def run(block: pa.Table, answers: pa.Table) -> pa.Table:
@@ -162,7 +180,8 @@ def log_probabilities(docs: DataFrame, trains: Column, key: str = "doc_id", text
         })
 
     kind = docs.schema[key].dataType.simpleString()
-    answers = counts.where("block >= 0").select(F.col("block").alias("of"), "bucket", "counts")
+    # asking and scoring are one plan, so that the texts are dealt once for both
+    answers = _counts(dealt, blocks).withColumnRenamed("block", "of")
     return dealt.groupBy("block").cogroup(answers.groupBy("of")).applyInArrow(
         run, f"`{key}` {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
