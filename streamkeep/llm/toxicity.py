@@ -6,9 +6,11 @@ Landmark words (Nyström) stand for the kernel's feature space, in which a linea
 As both steps are linear in the shared subsequences, the machine folds into one weight per
 subsequence, and scoring a word is a sum of weights. A text is as toxic as its two worst words.
 
-Labels are known for whole texts. Word beginnings that occur in toxic texts far more often than
-chance allows tell which words of a toxic training text are its insults; the words of clean texts are
-the other class, and those that the machine confuses are added to it in further passes.
+Labels are known for whole texts. Words, and word beginnings of several lengths, that occur in toxic
+texts far more often than chance allows tell which words of a toxic training text are its insults: an
+ordinary word that shares a short beginning leaves the longer ones telling. The other words of clean
+texts are the other class, and those that the machine confuses are added to it in further passes.
+What only toxic texts hold and nothing tells apart belongs to neither.
 """
 
 from __future__ import annotations
@@ -29,7 +31,8 @@ TRAINING_TEXTS, TRAINING_WORDS = 10_000, 20_000
 LANDMARKS = 192
 DECAY, MOST_SPAN = 0.5, 6
 TABLE_BITS = 20
-STEM_LETTERS = 4
+#: Lengths of the word beginnings that are judged beside whole words; shorter words are not learned from.
+STEM_LETTERS = range(4, 9)
 PASSES = 3
 
 _PATTERNS = [(a, b, c) for c in range(3, MOST_SPAN) for b in range(2, c) for a in range(1, b)]
@@ -211,6 +214,11 @@ def _scores(docs: DataFrame, table: np.ndarray, key: str, text: str) -> DataFram
     return docs.select(key, text).mapInArrow(run, f"`{key}` {docs.schema[key].dataType.simpleString()}, first double, second double")
 
 
+def _stems(word: Column) -> Column:
+    """A word's beginnings, and the whole word with a space after it, which no beginning holds."""
+    return F.array(F.concat(word, F.lit(" ")), *(F.substring(word, 1, k) for k in STEM_LETTERS))
+
+
 def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicityModel:
     """A model from the texts whose key has a label 0 or 1, at most ``TRAINING_TEXTS`` of them.
 
@@ -223,19 +231,19 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     n, bad = texts.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic_label"), F.lit(0))).first()
     prior = (bad + 0.5) / (n + 1)
     plain = F.split(F.regexp_replace(F.lower("t"), r"[^\p{L}0-9@$!\s]", ""), r"\s+")
-    long = F.filter(F.array_distinct(plain), lambda w: F.length(w) >= STEM_LETTERS)
+    long = F.filter(F.array_distinct(plain), lambda w: F.length(w) >= STEM_LETTERS[0])
     held = reuse(texts.select("toxic_label", long.alias("words")))
-    stem = F.array_distinct(F.transform("words", lambda w: F.substring(w, 1, STEM_LETTERS)))
+    stem = F.array_distinct(F.flatten(F.transform("words", _stems)))
     stems = held.select("toxic_label", F.explode(stem).alias("stem")).groupBy("stem").agg(F.count(F.lit(1)).alias("texts"), F.sum("toxic_label").alias("bad"))
-    words = held.select("toxic_label", F.explode("words").alias("word")).withColumn("stem", F.substring("word", 1, STEM_LETTERS))
     # log-odds of so many toxic texts by chance, against one chance find among all stems
     expected = F.col("texts") * F.lit(float(prior))
     surprise = F.col("bad") * F.log((F.col("bad") + 1e-9) / expected) - (F.col("bad") - expected)
     telling = stems.where((surprise > 14) & (F.col("bad") > 0.9 * F.col("texts"))).orderBy(F.desc("bad"), "stem").limit(TRAINING_WORDS).select("stem")
-    by_class = words.join(F.broadcast(telling.withColumn("telling", F.lit(True))), "stem", "left").groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.max("toxic_label").alias("bad"), F.max("telling").alias("telling"))
-    order = (F.desc("n"), F.xxhash64("word"))
-    toxic = by_class.where("telling").orderBy(*order).limit(TRAINING_WORDS // 8).select("word", "n").collect()
-    clean = [r[0] for r in by_class.where("telling is null").orderBy(F.xxhash64("word")).limit(TRAINING_WORDS).select("word").collect()]
+    words = held.select("toxic_label", F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.sum("toxic_label").alias("bad"))
+    insults = words.where("bad > 0").select("word", F.explode(_stems(F.col("word"))).alias("stem")).join(F.broadcast(telling), "stem", "left_semi").select("word").distinct()
+    by_class = reuse(words.join(insults.withColumn("telling", F.lit(True)), "word", "left"))
+    toxic = by_class.where("telling").orderBy(F.desc("n"), F.xxhash64("word")).limit(TRAINING_WORDS // 8).select("word", "n").collect()
+    clean = [r[0] for r in by_class.where("telling is null and n > bad").orderBy(F.xxhash64("word")).limit(TRAINING_WORDS).select("word").collect()]
     table = _train_words([r[0] for r in toxic], [r[1] for r in toxic], clean)
     rows = _scores(texts.select(F.col("k").alias(key), F.col("t").alias(text)), table, key, text).join(F.broadcast(chosen), key).select("first", "second", "toxic_label").toPandas()
     texts.unpersist()

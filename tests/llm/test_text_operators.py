@@ -191,3 +191,18 @@ def test_toxicity_on_held_out_texts(spark, sf001, empty):
     assert toxicity.score(empty, model).count() == 0 and toxicity.without_toxic(told, model).count() == 3
     untrained = toxicity.train(empty, labels.limit(0))
     assert {r.score < 0.5 for r in toxicity.score(told, untrained).collect()} == {True}
+
+
+def test_insults_that_share_their_beginning_with_ordinary_words(spark):
+    # all words are made up for the test; "zorbaxed" and the like are its insults
+    draw = random.Random(2)
+    plain = ["".join(draw.choices("aeilnrst", k=6)) for _ in range(200)]
+
+    def told(word):
+        return " ".join([*draw.choices(plain, k=12), word])
+
+    texts = [(k, told(draw.choice(["zorbaxed", "zorbaxin", "zorbaxo"]) if k % 4 == 0 else draw.choice(["zorbil", "zorbiny", "zorbeta"])), int(k % 4 == 0)) for k in range(400)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, toxic int").repartition(3)
+    model = toxicity.train(docs.select("doc_id", "text"), docs.where("doc_id < 300").select("doc_id", "toxic"))
+    found = {r[0]: r[1] >= 0.5 for r in toxicity.score(docs.where("doc_id >= 300"), model).collect()}
+    assert found == {k: bool(toxic) for k, _, toxic in texts if k >= 300}
