@@ -19,9 +19,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near copies the document with the smallest id."""
-    groups = simhash.near_duplicates(docs, shingle=3, most=3)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """Of each group of near copies one row, that of the smallest id; documents without an id take part."""
+    return simhash.without_near_copies(docs, shingle=3, most=3)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -80,14 +80,15 @@ def _sized(docs: DataFrame) -> DataFrame:
 def mix(docs: DataFrame, weights=WEIGHTS, share: float = SHARE, most: float = MOST_REPEATS) -> DataFrame:
     """The documents of the mix, each as often as it is taken, with the columns of ``docs``.
 
-    Rows with equal keys share one draw; a null key is drawn like a value; a null or blank text has
+    Rows with equal keys share one draw; rows with a null key are drawn by their text; a null or blank text has
     size 0 and follows its source's rate; no documents give no rows. Only the plan, one row per
     source, meets the texts: they are not shuffled while it is small enough to broadcast.
     """
-    plan = broadcast_if_small(mixing_plan(_sized(docs), weights, share, most))
+    drawn_by = F.coalesce("doc_id", F.xxhash64("text"))
+    plan = broadcast_if_small(mixing_plan(_sized(docs.withColumn("doc_id", drawn_by)), weights, share, most))
     packed = plan.select(F.struct("*").alias("plan"))
     rows = docs.select(F.struct("*").alias("doc")).join(packed, F.expr("doc.source <=> plan.source"))
-    chosen = rows.select("doc", "plan.*", F.col("doc.doc_id").alias("doc_id")).select("doc", _copies("doc_id").alias("copies"))
+    chosen = rows.select("doc", "plan.*", F.coalesce("doc.doc_id", F.xxhash64("doc.text")).alias("doc_id")).select("doc", _copies("doc_id").alias("copies"))
     return chosen.where("copies > 0").select("doc", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("doc.*")
 
 

@@ -236,7 +236,7 @@ def _without_repeats(docs: DataFrame, finish: Callable[[pa.Table, Texts, np.ndar
     """``finish`` applied to every block of rows, with its texts and the marks of repeated bytes."""
     blocks = blocks_for(docs, BLOCK_BYTES, text)
     dealt = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != text)).alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
-    dealt = dealt.withColumn("block", block_of("key", blocks))
+    dealt = dealt.withColumn("block", block_of("key", blocks, "text"))
     shards = reuse(_shards(dealt, _anchor_codes(dealt, length, blocks), length, blocks))
     answers = shards.where("bucket < 0").select("block", "bucket", "more", "size").unionByName(_merged(shards)).withColumnRenamed("block", "of")
 

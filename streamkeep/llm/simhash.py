@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamkeep.llm.components import connected_components
@@ -213,6 +213,21 @@ def near_duplicates(docs: DataFrame, shingle: int, most: int, key: str = "doc_id
     )
 
 
+def without_near_copies(docs: DataFrame, shingle: int, most: int, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row of each group of near copies, with the columns of ``docs``.
+
+    It is the one with the smallest key, then the smallest digest of its text; rows with a null key
+    come last. Rows that share key and text are one document, of which one row stays.
+    """
+    document = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.md5(F.col(text).cast("binary")).alias("digest"))
+    groups = near_duplicates(docs.select(document.alias("document"), text), shingle, most, "document", text)
+    chosen = groups.where("document = component_id").select("document").distinct()
+    others = [F.col(f"row.`{c}`") for c in docs.columns if c not in (key, text)]
+    copies = Window.partitionBy("document").orderBy("document", *others)
+    rows = docs.select(document.alias("document"), F.struct("*").alias("row")).withColumn("place", F.row_number().over(copies))
+    return rows.where("place = 1").join(chosen, "document", "left_semi").select("row.*")
+
+
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its fingerprint over three-word shingles and its group at three bits."""
     return near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"), shingle=3, most=3)

@@ -154,6 +154,10 @@ def blocks_for(docs: DataFrame, block_bytes: int, text: str = "text") -> int:
     return max(1, -(-total // block_bytes))
 
 
-def block_of(key: str, blocks: int) -> Column:
-    """The block a row belongs to: decided by its key alone, so a rerun deals alike."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(blocks)).cast("int")
+def block_of(key: str, blocks: int, text: str | None = None) -> Column:
+    """The block a row belongs to: decided by its key alone, so a rerun deals alike.
+
+    With ``text``, that column decides for rows with a null key, which would else share one block.
+    """
+    name = [F.col(key)] if text is None else [F.col(key), F.when(F.col(key).isNull(), F.col(text))]
+    return F.pmod(F.xxhash64(*name), F.lit(blocks)).cast("int")
