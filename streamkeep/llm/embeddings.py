@@ -1,10 +1,9 @@
 """Near-duplicate vectors: spherical k-means cells, blocked cosines within cells, one kept row per group.
 
 Vectors are compared within a label. Centroids are learned on a bounded sample, and every vector is
-assigned to its nearest one. A pair may lie on two sides of a border, so a vector also visits the
-cells whose border is near: the components of a random difference across a border have a standard
-deviation of the pair's largest distance over the root of the dimension, and ``REACH`` of these are
-covered.
+assigned to its nearest one. A pair may lie on two sides of a border, so a vector also visits every
+cell whose border is no farther away than the largest distance of a linked pair, sqrt(2 - 2 cosine).
+The partner lies beyond that border, so no linked pair is missed.
 """
 
 from __future__ import annotations
@@ -24,7 +23,6 @@ COSINE = 0.93
 #: Rows k-means learns from, rows aimed at per cell, and most cells.
 SAMPLE_ROWS, CELL_ROWS, MOST_CELLS = 20_000, 4096, 1024
 ROUNDS = 8
-REACH = 4.0
 BLOCK_ROWS = 1024
 
 
@@ -48,7 +46,8 @@ def _unit(values: np.ndarray) -> np.ndarray:
 
 def _cells(rows: DataFrame, centroids: np.ndarray, cosine: float) -> DataFrame:
     """Rows with the cell they belong to (own) and the cells they visit."""
-    margin = REACH * np.sqrt(1 - cosine**2) / np.sqrt(max(1, centroids.shape[1] - 1))
+    # a little more than the largest distance of a linked pair, for rounding
+    margin = np.sqrt(max(0.0, 2 - 2 * cosine)) + 1e-6
     apart = np.linalg.norm(centroids[:, None] - centroids, axis=2)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,11 +56,14 @@ def _cells(rows: DataFrame, centroids: np.ndarray, cosine: float) -> DataFrame:
                 continue
             near = _unit(matrix(batch.column(2))) @ centroids.T
             own = np.argmax(near, axis=1)
-            visits = near.max(axis=1, keepdims=True) - near <= margin * apart[own]
+            visits = near.max(axis=1, keepdims=True) - near <= margin * apart[own] + 1e-12
             visits[np.arange(len(own)), own] = True
             row, cell = np.nonzero(visits)
-            taken = batch.take(pa.array(row))
-            yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(cell, pa.int32()), pa.array(cell == own[row])], names=["id", "label", "v", "cell", "own"])
+            # a vector may visit many cells, so its copies leave in parts of the batch's size
+            for at in range(0, len(row), batch.num_rows):
+                r, c = row[at : at + batch.num_rows], cell[at : at + batch.num_rows]
+                taken = batch.take(pa.array(r))
+                yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(c, pa.int32()), pa.array(c == own[r])], names=["id", "label", "v", "cell", "own"])
 
     return rows.mapInArrow(run, "id long, label string, v array<double>, cell int, own boolean")
 

@@ -42,6 +42,23 @@ def test_vector_groups(table, vectors):
     assert embeddings.near_duplicates(table.limit(0)).count() == 0
 
 
+def test_vector_groups_across_many_cells(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "CELL_ROWS", 20)
+    draw = np.random.default_rng(6)
+    # near copies differ along the directions in which the vectors spread most
+    spread = 1 / np.arange(1, 65)
+    x = draw.normal(size=(400, 64)) * spread
+    x = np.vstack([x, x + draw.normal(size=x.shape) * spread * 0.3])
+    table = spark.createDataFrame([(k, row.tolist(), 1) for k, row in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    near = x @ x.T >= 0.97
+    group = np.arange(len(x))
+    for _ in x:
+        group = np.array([group[row].min() for row in near])
+    found = {r.vec_id: (r.n_links, r.component_id) for r in embeddings.near_duplicates(table, 0.97).collect()}
+    assert found == {k: (int(near[k].sum()) - 1, int(group[k])) for k in range(len(x))}
+
+
 def test_top_products(table, vectors, monkeypatch):
     monkeypatch.setattr(topk, "CANDIDATE_BLOCK", 25)
     monkeypatch.setattr(topk, "QUERY_BLOCK", 4)
