@@ -1,15 +1,17 @@
-"""Token counts under a unigram vocabulary, without building the tokens.
+"""Token counts under a byte-pair vocabulary, without building the tokens.
 
 An Aho-Corasick automaton lists every vocabulary piece that ends at a character. Going through the
-ends from left to right, the best score of a prefix and its number of pieces are all that is kept.
-Where scores tie, the longest last piece wins, as in unigram tokenizers.
+ends from left to right, a prefix's last piece and its number of pieces are all that is kept. A piece
+can be the last one only if merging it and the piece before it, from single characters on, gives these
+two again; exactly one piece per prefix does.
 """
 
 from __future__ import annotations
 
-import math
+import heapq
 import os
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import ahocorasick
@@ -17,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 SPACE = "▁"
-#: An unknown character scores this much less than the worst piece.
-UNKNOWN_PENALTY = 10.0
+#: The score of two pieces that do not merge.
+NEVER = float("-inf")
 #: Longest part of a text, in characters, and number of parts whose counts a task remembers.
 REMEMBERED_LENGTH, REMEMBERED_PARTS = 40, 1_000_000
 
@@ -33,48 +35,98 @@ def read_vocabulary(path: str | None = None) -> list[tuple[str, float]]:
 
 
 class PieceCounter:
-    """Number of pieces in the best segmentation of a text.
+    """Number of pieces that merging a text's characters gives, the pair with the best score first.
 
     A space is written as part of the word after it, and the text begins with one. A character that
     no piece covers counts as its UTF-8 bytes.
     """
 
     def __init__(self, vocabulary: list[tuple[str, float]]):
+        self.scores = dict(vocabulary)
+        equal = Counter(self.scores.values())
         self.automaton = ahocorasick.Automaton()
         for piece, score in vocabulary:
-            self.automaton.add_word(piece, (len(piece), score))
+            self.automaton.add_word(piece, (piece, len(piece) > 1 and equal[score] > 1))
         self.automaton.make_automaton()
-        self.single = {piece for piece, _ in vocabulary if len(piece) == 1}
-        self.unknown = min((score for _, score in vocabulary), default=0.0) - UNKNOWN_PENALTY
         # without pieces that go on after a later space, words are independent
         self.by_word = not any(SPACE in piece.lstrip(SPACE) for piece, _ in vocabulary)
         self.parts = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
         self.known: dict[str, int] = {}
-
-    def viterbi(self, part: str) -> int:
-        best, count = [0.0] + [-math.inf] * len(part), [0] * (len(part) + 1)
-        # places of characters that only the unknown token covers
-        unknown = [] if self.single.issuperset(part) else [k for k, c in enumerate(part) if c not in self.single]
-        for last, (length, score) in self.automaton.iter(part):
-            if unknown:
-                while unknown and unknown[0] < last:
-                    self.cover(part, unknown.pop(0), best, count)
-            end = last + 1
-            start = end - length
-            score += best[start]
-            if score > best[end]:
-                best[end] = score
-                count[end] = count[start] + 1
-        for k in unknown:
-            self.cover(part, k, best, count)
+        self.fitting: dict[tuple[str, str], bool] = {}
+
+    def merged(self, part: str) -> list[str]:
+        """The pieces of a text by merging neighbours; of equal scores the leftmost pair comes first."""
+        pieces, scores = list(part), self.scores
+        after, before = list(range(1, len(part) + 1)), list(range(-1, len(part) - 1))
+        pairs = [(-scores[p], k, p) for k in range(len(part) - 1) if (p := part[k : k + 2]) in scores]
+        heapq.heapify(pairs)
+        while pairs:
+            _, k, piece = heapq.heappop(pairs)
+            other = after[k]
+            if not pieces[k] or other >= len(part) or len(pieces[k]) + len(pieces[other]) != len(piece):
+                continue  # one of the two was merged since
+            pieces[k], pieces[other] = piece, ""
+            after[k] = after[other]
+            if after[k] < len(part):
+                before[after[k]] = k
+            for left in (before[k], k):
+                if left >= 0 and after[left] < len(part) and (p := pieces[left] + pieces[after[left]]) in scores:
+                    heapq.heappush(pairs, (-scores[p], left, p))
+        return [p for p in pieces if p]
+
+    def merged_short(self, part: str) -> list[str]:
+        """``merged`` without a heap, which costs more than it saves on two pieces."""
+        pieces, scores = list(part), self.scores
+        found = [scores.get(a + b, NEVER) for a, b in zip(pieces, pieces[1:], strict=False)]
+        while found and (best := max(found)) > NEVER:
+            k = found.index(best)
+            pieces[k : k + 2] = [pieces[k] + pieces[k + 1]]
+            del found[k]
+            if k:
+                found[k - 1] = scores.get(pieces[k - 1] + pieces[k], NEVER)
+            if k < len(found):
+                found[k] = scores.get(pieces[k] + pieces[k + 1], NEVER)
+        return pieces
+
+    def fits(self, before: str, piece: str) -> bool:
+        """Whether ``piece`` can follow the piece ``before``, or begin a text if that is empty."""
+        pair = before, piece
+        if pair not in self.fitting:
+            if len(self.fitting) >= REMEMBERED_PARTS:
+                self.fitting.clear()
+            self.fitting[pair] = self.merged_short(before + piece) == [p for p in pair if p]
+        return self.fitting[pair]
+
+    def size(self, piece: str) -> int:
+        return 1 if piece in self.scores else len(piece.encode("utf-8", "replace"))
+
+    def pieces(self, part: str) -> int:
+        last, count = ["", *[None] * len(part)], [0] * (len(part) + 1)
+        # places of characters that are no piece themselves
+        unknown = [k for k, c in enumerate(part) if c not in self.scores][::-1]
+
+        def cover(k: int) -> None:
+            if last[k + 1] is None and last[k] is not None and self.fits(last[k], part[k]):
+                last[k + 1], count[k + 1] = part[k], count[k] + self.size(part[k])
+
+        fitting = self.fitting
+        for at, (piece, tied) in self.automaton.iter(part):
+            if tied:  # the order of merges then depends on more than two pieces
+                return sum(map(self.size, self.merged(part)))
+            while unknown and unknown[-1] < at:
+                cover(unknown.pop())
+            end = at + 1
+            start = end - len(piece)
+            if last[end] is None and (before := last[start]) is not None:
+                fits = fitting.get((before, piece))
+                if self.fits(before, piece) if fits is None else fits:
+                    last[end], count[end] = piece, count[start] + 1
+        for k in reversed(unknown):
+            cover(k)
         return count[-1]
 
-    def cover(self, part: str, k: int, best: list[float], count: list[int]) -> None:
-        if best[k] + self.unknown > best[k + 1]:
-            best[k + 1], count[k + 1] = best[k] + self.unknown, count[k] + len(part[k].encode("utf-8", "replace"))
-
     def part(self, part: str) -> int:
-        found = self.viterbi(part)
+        found = self.pieces(part)
         if len(part) <= REMEMBERED_LENGTH:
             if len(self.known) >= REMEMBERED_PARTS:
                 self.known.clear()
@@ -86,7 +138,7 @@ class PieceCounter:
             return 0
         text = SPACE + text.replace(" ", SPACE)
         if not self.by_word:
-            return self.viterbi(text)
+            return self.pieces(text)
         known = self.known
         return sum([known[p] if p in known else self.part(p) for p in self.parts.findall(text)])
 

@@ -169,13 +169,17 @@ def test_two_documents_replace_the_smallest():
     assert len(set(sequence)) == 4 and sorted(offset[sequence == sequence[6]]) == [0, 9]
 
 
-def test_token_counts(docs, rows):
-    tokenizers = pytest.importorskip("tokenizers")
+def test_token_counts(spark, docs, rows, sf001):
+    from sentencepiece import SentencePieceProcessor
+
+    model = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     vocabulary = token_counts.read_vocabulary()
-    pieces = [("<unk>", 0.0), *((f"<0x{b:02X}>", 0.0) for b in range(256)), *vocabulary]
-    model = tokenizers.Tokenizer(tokenizers.models.Unigram(pieces, 0, True))
-    expected = {r[0]: len(model.encode("▁" + r[1].replace(" ", "▁")).ids) if r[1] else 0 for r in rows}
+    expected = {r[0]: len(model.encode(r[1] or "")) for r in rows}
     assert {r[0]: r[1] for r in token_counts.count_tokens(docs, vocabulary).collect()} == expected
+    count = token_counts.PieceCounter(vocabulary)
+    prose = [r.text or "" for r in spark.read.parquet(f"{sf001}/documents.parquet").orderBy("doc_id").limit(100).collect()]
+    for text in [*prose, "a  b", "   x     y ", " " * 37, "\n\t x\r\n", "ｆ e\u0301 日本", "▁a b"]:
+        assert count(text) == len(model.encode(text))
 
 
 def test_toxicity_on_held_out_texts(spark, sf001, empty):
