@@ -24,8 +24,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents without the strings of 400 bytes that occur more than once."""
-    return repeats.remove_repeats(docs)
+    """The documents without the strings of 300 bytes, about 50 words, that occur more than once."""
+    return repeats.remove_repeats(docs, length=300)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
