@@ -62,8 +62,8 @@ def _squeeze(values: np.ndarray) -> bytes:
     return pa.compress(values.tobytes(), codec="zstd", asbytes=True)
 
 
-def _expand(data: bytes, count: int) -> np.ndarray:
-    return np.frombuffer(pa.decompress(data, decompressed_size=4 * count, codec="zstd", asbytes=True), dtype=np.uint32)
+def _expand(data: bytes, count: int, kind: type = np.uint32) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data, decompressed_size=np.dtype(kind).itemsize * count, codec="zstd", asbytes=True), dtype=kind)
 
 
 def _by_bucket(keys: np.ndarray, counts: np.ndarray, buckets: int) -> dict[str, pa.Array]:
@@ -84,6 +84,13 @@ def _summed(bucket: pa.Table) -> tuple[list[int], np.ndarray, np.ndarray]:
     return [len(k) for k in keys], place, np.bincount(place, weights=np.concatenate(counts)).astype(np.int64)
 
 
+def _answer(bucket: pa.Table) -> pa.Table:
+    """The corpus counts of a bucket's keys, for each block that asked for some of them."""
+    sizes, place, sums = _summed(bucket)
+    back = [_squeeze(sums[p].astype(np.uint64)) for p in np.split(place, np.cumsum(sizes)[:-1])]
+    return pa.table({"block": bucket["block"], "bucket": bucket["bucket"], "counts": pa.array(back, pa.binary())})
+
+
 def _word_totals(texts: DataFrame, buckets: int) -> tuple[int, int, int]:
     """How many tokens the texts have, how many distinct ones, and how many that occur once."""
 
@@ -110,14 +117,8 @@ def _counts(dealt: DataFrame, buckets: int) -> DataFrame:
         asked = _by_bucket(keys, np.bincount(place, weights=np.concatenate([trains, trains[at]]), minlength=len(keys)), buckets)
         return pa.table({"block": pa.array([block["block"][0].as_py()] * len(asked["bucket"]), pa.int32()), **asked})
 
-    def answer(bucket: pa.Table) -> pa.Table:
-        sizes, place, sums = _summed(bucket)
-        capped = np.minimum(sums, np.iinfo(np.uint32).max).astype(np.uint32)
-        back = [_squeeze(capped[p]) for p in np.split(place, np.cumsum(sizes)[:-1])]
-        return pa.table({"block": bucket["block"], "bucket": bucket["bucket"], "counts": pa.array(back, pa.binary())})
-
     asked = dealt.groupBy("block").applyInArrow(ask, "block int, bucket int, keys binary, counts binary")
-    return asked.groupBy("bucket").applyInArrow(answer, "block int, bucket int, counts binary")
+    return asked.groupBy("bucket").applyInArrow(_answer, "block int, bucket int, counts binary")
 
 
 class BackoffAutomaton:
@@ -163,7 +164,7 @@ def log_probabilities(docs: DataFrame, trains: Column, key: str = "doc_id", text
         cuts = _cuts(keys, blocks)
         totals = np.zeros(len(keys))
         for bucket, found in zip(answers["bucket"].to_pylist(), answers["counts"].to_pylist(), strict=True):
-            totals[cuts[bucket] : cuts[bucket + 1]] = _expand(found, cuts[bucket + 1] - cuts[bucket])
+            totals[cuts[bucket] : cuts[bucket + 1]] = _expand(found, cuts[bucket + 1] - cuts[bucket], np.uint64)
         is_word = (keys & np.uint64(1)) == 1
         number = np.cumsum(is_word) - 1
         words, known = number[place[: len(tokens)]], totals[is_word]

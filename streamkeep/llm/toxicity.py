@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from streamkeep.llm.text import as_texts, find_words, slices
 from streamkeep.operators.reuse import reuse
 
-#: Most labelled texts that the machine learns from, and most words of either class taken from them.
-TRAINING_TEXTS, TRAINING_WORDS = 10_000, 20_000
+#: Most labelled texts that the machine learns from, and most clean words and insults taken from them.
+TRAINING_TEXTS, TRAINING_WORDS, TRAINING_INSULTS = 10_000, 20_000, 2_500
 LANDMARKS = 192
 DECAY, MOST_SPAN = 0.5, 6
 TABLE_BITS = 20
@@ -242,7 +242,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     words = held.select("toxic_label", F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.sum("toxic_label").alias("bad"))
     insults = words.where("bad > 0").select("word", F.explode(_stems(F.col("word"))).alias("stem")).join(F.broadcast(telling), "stem", "left_semi").select("word").distinct()
     by_class = reuse(words.join(insults.withColumn("telling", F.lit(True)), "word", "left"))
-    toxic = by_class.where("telling").orderBy(F.desc("n"), F.xxhash64("word")).limit(TRAINING_WORDS // 8).select("word", "n").collect()
+    toxic = by_class.where("telling").orderBy(F.desc("n"), F.xxhash64("word")).limit(TRAINING_INSULTS).select("word", "n").collect()
     clean = [r[0] for r in by_class.where("telling is null and n > bad").orderBy(F.xxhash64("word")).limit(TRAINING_WORDS).select("word").collect()]
     table = _train_words([r[0] for r in toxic], [r[1] for r in toxic], clean)
     rows = _scores(texts.select(F.col("k").alias(key), F.col("t").alias(text)), table, key, text).join(F.broadcast(chosen), key).select("first", "second", "toxic_label").toPandas()

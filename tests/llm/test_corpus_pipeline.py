@@ -35,3 +35,13 @@ def test_documents_without_an_id_are_drawn_one_by_one(spark):
     docs = spark.createDataFrame([(None, f"text {k}", "s") for k in range(200)], "doc_id long, text string, source string")
     taken = collections.Counter(r.text for r in corpus_pipeline.mix_sources(spark, docs, "").collect())
     assert set(taken.values()) == {1, 2} and 280 <= taken.total() <= 320
+
+
+def test_passages_of_51_words_that_documents_share_are_cut(spark):
+    draw = random.Random(4)
+    words = ["".join(draw.choices("abcdefghij", k=draw.randint(3, 8))) for _ in range(3000)]
+    shared = " ".join(draw.choices(words, k=51))
+    own = [" ".join(draw.choices(words, k=100)) for _ in range(8)]
+    docs = spark.createDataFrame([(k, f"{a} {shared} {b}", "s") for k, (a, b) in enumerate(zip(own[::2], own[1::2], strict=True))], "doc_id long, text string, source string")
+    for r in corpus_pipeline.cut_repeats(spark, docs, "").collect():
+        assert shared not in r.text and own[2 * r.doc_id] in r.text and own[2 * r.doc_id + 1] in r.text

@@ -10,6 +10,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -94,6 +95,19 @@ def test_repeated_strings(docs, rows, monkeypatch, block_bytes):
     assert all(hashlib.sha256((left[k].text or "").encode()).hexdigest() == v[3] for k, v in expected.items() if v[1] == 0)
 
 
+def test_shared_strings_are_cut_from_their_full_length_on(spark):
+    draw = random.Random(3)
+
+    def own():
+        return "".join(draw.choices("abcdefgh ", k=700))
+
+    short, full = own()[:399], own()[:400]
+    texts = [f"{own()}\n{part}\t{own()}" for part in (short, full) for _ in range(2)]
+    texts[1::2] = [text.replace("\n", "\r").replace("\t", "\f") for text in texts[1::2]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: (r.n_removed, r.n_spans) for r in repeats.repeated_spans(docs).collect()} == {0: (0, 0), 1: (0, 0), 2: (400, 1), 3: (400, 1)}
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 23, 5000])
 def test_repeated_passages(docs, rows, monkeypatch, block_bytes):
     monkeypatch.setattr(passages, "BLOCK_BYTES", block_bytes)
@@ -113,6 +127,14 @@ def test_empty_tables(empty):
         assert result.collect() == []
 
 
+def test_corpus_counts_beyond_32_bits():
+    keys, counts = np.array([7, 9], np.uint64), np.array([3_000_000_000, 1], np.uint32)
+    row = [keys.tobytes()], [language_model._squeeze(counts)]
+    bucket = pa.table({"block": [0, 1], "bucket": [0, 0], "keys": row[0] * 2, "counts": row[1] * 2})
+    for found in language_model._answer(bucket)["counts"].to_pylist():
+        assert language_model._expand(found, 2, np.uint64).tolist() == [6_000_000_000, 2]
+
+
 def test_log_probabilities(docs, rows):
     trains = {r[0]: r[0] % 2 == 0 for r in rows}
     tokens = {r[0]: [*(w.lower() if w.isascii() else w for w in WORD.findall(r[1] or "")), None] for r in rows}
