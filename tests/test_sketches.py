@@ -69,7 +69,8 @@ def test_message_size_quantiles(spark, sf001):
 def test_replication_lag_quantiles(spark, sf001):
     envs = cdc_jobs._envelopes(spark, sf001).where("es IS NOT NULL AND ts IS NOT NULL")
     lags = {}
-    for r in envs.select("batch_id", (F.col("ts") - F.col("es")).alias("lag")).collect():
+    once = envs.select("part_id", "msg_offset", "batch_id", (F.col("ts") - F.col("es")).alias("lag")).distinct()
+    for r in once.collect():
         lags.setdefault(r["batch_id"], []).append(r["lag"])
     for r in cdc_jobs.cdc_replication_lag(spark, sf001).collect():
         values = lags[r["batch_id"]]
