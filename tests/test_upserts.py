@@ -9,7 +9,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from streamkeep.operators.records import to_cells, with_cells
+from streamkeep.schemas import flat_schema
 from streamkeep.streaming.jobs import ChangeMirror, RecordUpsert
+from streamkeep.streaming.kept_table import KeptTable
 from streamkeep.streaming.sinks import send_chunks
 
 T0 = dt.datetime(2026, 3, 2)
@@ -66,6 +68,33 @@ def test_a_deleted_row_stays_deleted_when_an_older_change_follows(spark, tmp_pat
     assert _rows(job.rows_after(base)) == [(1, "INSERT", None, None), (2, "stored", 2, "b")]
 
 
+def test_storing_a_small_batch_leaves_other_buckets_as_they_are(spark, tmp_path):
+    written, root = f"{tmp_path}/written", str(tmp_path)
+    schema = flat_schema("id BIGINT, name STRING, at BIGINT")
+    table = KeptTable(spark, root, written, schema, ["id"], ["at"], bucket_keys=100)
+    base = spark.range(1000).selectExpr("id", "'old' AS name")
+    expected = {k: "old" for k in range(1000)}
+
+    def write(epoch, rows):
+        spark.createDataFrame([(k, name, epoch) for k, name in rows], schema).write.parquet(f"{written}/epoch={epoch}")
+        expected.update(rows)
+
+    def files():
+        return {str(f) for f in (tmp_path / "buckets").rglob("*.parquet")}
+
+    write(0, [(k, "first") for k in range(0, 1000, 7)])
+    table.compact(base)
+    first = files()
+    write(1, [(205, "second"), (1234, "new")])
+    assert dict(map(tuple, table.merged(base).select("id", "name").collect())) == expected
+    table.compact(base)
+    assert first < files() and {f.split("bucket=")[1].split("/")[0] for f in files() - first} == {"2", "12"}
+    assert dict(map(tuple, table.merged(base).select("id", "name").collect())) == expected
+    changed = spark.createDataFrame([(205,), (7,), (8,), (1234,)], "id BIGINT")
+    assert _rows(table.before(1, base, changed).select("id", "name")) == [(7, "first"), (8, "old"), (205, "old")]
+    assert _rows(table.before(2, base, changed).select("id", "name")) == [(7, "first"), (8, "old"), (205, "second"), (1234, "new")]
+
+
 def test_chunked_files_hold_at_most_their_number_of_records(spark, tmp_path):
     for n, files in [(10_000, 1), (10_001, 2)]:
         feed = str(tmp_path / f"feed{n}")
