@@ -11,7 +11,8 @@ parsed in Python. Rejected messages and row images are rows with a reason, never
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -400,6 +401,59 @@ def latest_all_tables(envs: DataFrame) -> DataFrame:
     return latest.select("batch_id", "db", "tbl", "pk", "seq", "op", "row_json")
 
 
+def is_delete(op: Column | str = "op") -> Column:
+    """Whether a change removes its row; a change without a type does not."""
+    return F.coalesce((F.col(op) if isinstance(op, str) else op) == "DELETE", F.lit(False))
+
+
+def state_at(changes: DataFrame, seq: int) -> DataFrame:
+    """The rows as they stood at a sequence number: each key's latest change up to it, unless that is a DELETE.
+
+    Changes without a sequence number can't be placed and are left out; when a change arrived doesn't matter.
+    """
+    latest = latest_changes(changes.where(F.col("seq") <= seq), keys=("pk",))
+    return latest.where(~is_delete()).select("pk", "seq", "id", "name", "age", "address")
+
+
+@dataclass(frozen=True)
+class SourceTable:
+    """A table that a change feed reports: its name, its columns, each STRING or INT, and its key column."""
+
+    name: str
+    columns: Mapping[str, str]
+    key: str = "id"
+
+
+def mirror_tables(envs: DataFrame, tables: Sequence[SourceTable]) -> dict[str, DataFrame]:
+    """The current rows of several source tables, by name: the latest change per key, deleted rows left out.
+
+    The feed is read and its row images are parsed once for all tables, and one shuffle finds the latest
+    changes. Rows without a key, or with an INT column that holds other text, are left out.
+    """
+    names = list(dict.fromkeys(name for table in tables for name in table.columns))
+    as_text = flat_schema(", ".join(f"{name} STRING" for name in names))
+    images = envs.where(F.col("tbl").isin([table.name for table in tables])).select(
+        "tbl", "op", "seq", "part_id", "msg_offset", F.posexplode(F.transform("data", lambda e: F.from_json(e, as_text))).alias("row_pos", "row")
+    )
+
+    def typed(name: str, kind: str) -> Column:
+        return int32_text(F.col("row")[name]) if kind == "INT" else F.col("row")[name]
+
+    key, bad = F.lit(None).cast("string"), F.lit(False)
+    for table in tables:
+        mine = F.col("tbl") == table.name
+        key = F.when(mine, typed(table.key, table.columns[table.key]).cast("string")).otherwise(key)
+        for name, kind in table.columns.items():
+            if kind == "INT":
+                bad = bad | (mine & F.coalesce(bad_int32_text(F.col("row")[name]), F.lit(False)))
+    keyed = images.withColumn("_key", key).where(F.col("_key").isNotNull() & ~bad)
+    latest = reuse(latest_per_key(keyed, ["tbl", "_key"], change_order()).where(~is_delete()).select("tbl", "row"))
+    return {
+        table.name: latest.where(F.col("tbl") == table.name).select(*[typed(name, kind).alias(name) for name, kind in table.columns.items()])
+        for table in tables
+    }
+
+
 def row_history(changes: DataFrame, width: int = 1 << 12) -> DataFrame:
     """Validity of every change of a key: from its sequence number to the next change's.
 

@@ -83,6 +83,30 @@ def rows_cells_diff(rows: DataFrame, cell_rows: DataFrame) -> DataFrame:
     ).where(F.col("status").isNotNull())
 
 
+def repair_actions(rows: DataFrame, cells: DataFrame, family: str = "info") -> DataFrame:
+    """What makes ``family`` of a cell store agree with a keyed table: ``row_key, qualifier, action, value``.
+
+    ``rows`` stand for one cell per non-null field. A cell that is missing or has other bytes is put, one that
+    no row stands for is deleted, whatever its qualifier. Only current values are compared.
+    """
+    wanted = change_cells(rows, family).select("row_key", "qualifier", F.col("value").alias("_wanted"))
+    held = current_cells(cells.where(F.col("family") == family)).select("row_key", "qualifier", F.col("value").alias("_held"))
+    both = wanted.join(held, ["row_key", "qualifier"], "full_outer").where(~F.col("_wanted").eqNullSafe(F.col("_held")))
+    action = F.when(F.col("_wanted").isNull(), "delete").otherwise("put")
+    return both.select("row_key", "qualifier", action.alias("action"), F.col("_wanted").alias("value"))
+
+
+def apply_actions(cells: DataFrame, actions: DataFrame, version: int, family: str = "info") -> DataFrame:
+    """The store with all its versions after ``actions``: a put adds a version, a delete removes every one.
+
+    ``version`` has to be greater than those of the store, so that puts are current.
+    """
+    here = actions.withColumn("family", F.lit(family))
+    kept = cells.join(here.where(F.col("action") == "delete").select(*CELL_KEY), CELL_KEY, "left_anti")
+    puts = here.where(F.col("action") == "put").select(*CELL_KEY, "value", F.lit(version).cast("bigint").alias("version"))
+    return kept.select(*puts.columns).unionByName(puts)
+
+
 def change_cells(latest: DataFrame, family: str = "info") -> DataFrame:
     """Cells written by the latest non-delete change per id: one per non-null field."""
     fields = F.array(

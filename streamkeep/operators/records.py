@@ -34,8 +34,13 @@ def _as_text(fields: Iterable[str]) -> StructType:
 USER_TEXT = _as_text(USER_TYPES)
 
 
-def classify_lines(lines: DataFrame, fields: Mapping[str, str] = USER_TYPES, key: str = "id") -> DataFrame:
-    """Lines with ``reason`` (null when written) and the typed ``fields``, of which ``key`` is the key.
+def key_columns(key: str | Sequence[str]) -> list[str]:
+    """The columns of a key that is given as one name or several."""
+    return [key] if isinstance(key, str) else list(key)
+
+
+def classify_lines(lines: DataFrame, fields: Mapping[str, str] = USER_TYPES, key: str | Sequence[str] = "id") -> DataFrame:
+    """Lines with ``reason`` (null when written) and the typed ``fields``, of which ``key`` names the key's.
 
     Stored copies of a line stay. Upserts keep one of them, as they carry the same order; elsewhere
     they are removed once the columns were chosen, so whole lines are not shuffled for it.
@@ -50,7 +55,7 @@ def classify_lines(lines: DataFrame, fields: Mapping[str, str] = USER_TYPES, key
         F.when(F.col("value").isNull() | is_blank_payload(F.col("_trimmed")), "blank")
         .when(corrupt_or_not_object(F.col("_trimmed"), rec), "malformed")
         .when(bad, "bad_type")
-        .when(typed[key].isNull(), "missing_key")
+        .when(reduce(or_, [typed[name].isNull() for name in key_columns(key)]), "missing_key")
     )
     return parsed.select(
         "line_id",
@@ -67,9 +72,9 @@ def decoded_records(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNull() | (F.col("reason") == "missing_key")).drop("value", "reason")
 
 
-def keyed_records(classified: DataFrame, key: str = "id") -> DataFrame:
-    """Decoded records with a key: the rows the sinks write."""
-    return decoded_records(classified).where(F.col(key).isNotNull())
+def keyed_records(classified: DataFrame, key: str | Sequence[str] = "id") -> DataFrame:
+    """Decoded records with a whole key: the rows the sinks write."""
+    return decoded_records(classified).dropna(subset=key_columns(key))
 
 
 def rejects(classified: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from streamkeep.functions.text import split_spaces, trim_controls
 from streamkeep.operators.log import distinct_messages
 from streamkeep.operators.ordering import latest_per_key, prior_max, running_sum, top_n_per_key
+from streamkeep.operators.reuse import reuse
 
 
 def distinct_lines(lines: DataFrame, columns: Sequence[str] = ("batch_id", "value")) -> DataFrame:
@@ -91,6 +92,24 @@ def running_totals(counts: DataFrame, width: int = 1 << 10) -> DataFrame:
     return totals.select("batch_id", "word", F.col("count").alias("in_batch"), "total")
 
 
+def trending_words(counts: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` words of each period whose share of all its words rose most against the period before.
+
+    ``counts`` holds ``period, word, count``. Only rises count; equal ones go to the smaller word. A period
+    whose previous one has no words has nothing to compare with and gives no rows.
+    """
+    counts = reuse(counts)
+    totals = counts.groupBy("period").agg(F.sum("count").alias("_all"))
+    shares = counts.join(totals, "period").select("period", "word", "count", (F.col("count") / F.col("_all")).alias("share"))
+    before = shares.select((F.col("period") + 1).alias("period"), "word", F.col("share").alias("_before"))
+    followed = totals.select((F.col("period") + 1).alias("period"))
+    rises = shares.join(followed, "period", "left_semi").join(before, ["period", "word"], "left")
+    rises = rises.withColumn("rise", F.col("share") - F.coalesce("_before", F.lit(0.0))).where("rise > 0")
+    return top_n_per_key(rises, ["period"], [F.col("rise").desc(), F.col("word").asc()], n).select(
+        "period", F.col("rank").cast("int").alias("rank"), "word", "count", "share", "rise"
+    )
+
+
 def first_seen(counts: DataFrame) -> DataFrame:
     """The first batch of every word and its count there."""
     first = latest_per_key(counts, ["word"], [F.col("batch_id").asc()])

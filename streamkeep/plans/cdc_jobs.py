@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamkeep.functions.text import int32_text
 from streamkeep.operators import cdc
 from streamkeep.operators.cells import apply_changes_to_cells, current_cells
 from streamkeep.operators.keyed import upsert
@@ -122,6 +123,28 @@ def cdc_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def cdc_state_at_seq(spark: SparkSession, tables_dir: str, seq: int = 1_000_000) -> DataFrame:
+    """Table user as it stood at one sequence number of the feed."""
+    return cdc.state_at(_changes(spark, tables_dir), seq)
+
+
+USERS = cdc.SourceTable(USER_TABLE, {"id": "INT", "name": "STRING", "age": "INT", "address": "STRING"})
+ADDRESSES = cdc.SourceTable("address_book", {"id": "STRING", "user_id": "STRING"})
+LOGINS = cdc.SourceTable("user_login", {"id": "STRING", "user_id": "STRING", "ok": "STRING"})
+
+
+def cdc_user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each current user with the number of addresses, logins and failed logins, from one read of the feed."""
+    tables = cdc.mirror_tables(_envelopes(spark, tables_dir), [USERS, ADDRESSES, LOGINS])
+    user = int32_text(F.col("user_id")).alias("id")
+    addresses = tables[ADDRESSES.name].groupBy(user).agg(F.count(F.lit(1)).alias("n_addresses"))
+    failed = F.count_if(int32_text(F.col("ok")) == 0)
+    logins = tables[LOGINS.name].groupBy(user).agg(F.count(F.lit(1)).alias("n_logins"), failed.alias("n_failed"))
+    found = tables[USERS.name].join(addresses, "id", "left").join(logins, "id", "left")
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_addresses", "n_logins", "n_failed")]
+    return found.select("id", "name", "age", "address", *counts)
+
+
 def cdc_row_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of every key of table user with the sequence range it was valid for."""
     return cdc.row_history(_changes(spark, tables_dir))
@@ -207,6 +230,32 @@ l AS (SELECT * FROM changes QUALIFY row_number() OVER (PARTITION BY pk ORDER BY
 SELECT pk, seq, id, name, age, address FROM l WHERE op IS DISTINCT FROM 'DELETE'
 """
 
+CDC_STATE_AT_SEQ_SQL = f"""
+WITH {CDC_CTE},
+l AS (SELECT * FROM changes WHERE seq <= 1000000 QUALIFY row_number() OVER (PARTITION BY pk ORDER BY {_LATEST_ORDER}) = 1)
+SELECT pk, seq, id, name, age, address FROM l WHERE op IS DISTINCT FROM 'DELETE'
+"""
+
+CDC_USER_PROFILES_SQL = f"""
+WITH {CDC_CTE},
+u AS (
+  SELECT * FROM (SELECT * FROM changes WHERE id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY id ORDER BY {_LATEST_ORDER}) = 1)
+  WHERE op IS DISTINCT FROM 'DELETE'
+),
+o AS (
+  SELECT tbl, op, {int32_sql("json_extract_string(elem, '$.user_id')")} AS user_id, {int32_sql("json_extract_string(elem, '$.ok')")} AS ok
+  FROM elems WHERE tbl IN ('address_book', 'user_login') AND json_extract_string(elem, '$.id') IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY tbl, json_extract_string(elem, '$.id') ORDER BY {_LATEST_ORDER}) = 1
+),
+n AS (
+  SELECT user_id, count(*) FILTER (WHERE tbl = 'address_book') AS n_addresses, count(*) FILTER (WHERE tbl = 'user_login') AS n_logins,
+         count(*) FILTER (WHERE tbl = 'user_login' AND ok = 0) AS n_failed
+  FROM o WHERE op IS DISTINCT FROM 'DELETE' GROUP BY user_id
+)
+SELECT u.id, u.name, u.age, u.address, coalesce(n_addresses, 0), coalesce(n_logins, 0), coalesce(n_failed, 0)
+FROM u LEFT JOIN n ON u.id = n.user_id
+"""
+
 CDC_QUALITY_REPORT_SQL = f"""
 WITH {CDC_CTE},
 m AS (

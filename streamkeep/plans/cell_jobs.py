@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamkeep.operators import cells
-from streamkeep.plans.sql_fragments import CURRENT_CELLS_CTE, from_be32_sql
+from streamkeep.operators.reuse import reuse
+from streamkeep.plans.sql_fragments import CURRENT_CELLS_CTE, be32_sql, from_be32_sql
+from streamkeep.session import new_run_dir
 from streamkeep.sources.tables import read_feed
 
 
@@ -30,6 +33,16 @@ def rows_cells_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cells.rows_cells_diff(read_feed(spark, tables_dir, "user_rows"), as_rows)
 
 
+def cells_sync_from_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Puts and deletes that repair the wide-column store after the keyed table; the repaired store is written beside them."""
+    stored = read_feed(spark, tables_dir, "user_cells")
+    actions = reuse(cells.repair_actions(read_feed(spark, tables_dir, "user_rows"), stored))
+    newest = stored.agg(F.max("version")).first()[0] or 0
+    repaired = cells.apply_actions(stored, actions, newest + 1)
+    repaired.write.parquet(f"{new_run_dir(spark, 'cells_sync_from_rows')}/user_cells")
+    return actions
+
+
 # DuckDB queries stating the same results, over the tables registered as views under their names.
 
 CELLS_CURRENT_SQL = f"WITH {CURRENT_CELLS_CTE} SELECT * FROM cells_now"
@@ -64,3 +77,17 @@ SELECT id,
        CASE WHEN in_rows AND in_cells THEN d ELSE []::VARCHAR[] END AS diff_cols
 FROM j WHERE NOT in_rows OR NOT in_cells OR len(d) > 0
 """
+
+CELLS_SYNC_FROM_ROWS_SQL = f"""
+WITH {CURRENT_CELLS_CTE},
+w AS (
+  SELECT {be32_sql('id')} AS row_key, q.qualifier, q.value
+  FROM user_rows r, (SELECT 'name' AS qualifier, encode(r.name) AS value
+                     UNION ALL SELECT 'age', {be32_sql('r.age')}
+                     UNION ALL SELECT 'address', encode(r.address)) q
+  WHERE q.value IS NOT NULL
+),
+h AS (SELECT * FROM cells_now WHERE family = 'info')
+SELECT coalesce(w.row_key, h.row_key), coalesce(w.qualifier, h.qualifier), CASE WHEN w.value IS NULL THEN 'delete' ELSE 'put' END, w.value
+FROM w FULL OUTER JOIN h ON w.row_key = h.row_key AND w.qualifier = h.qualifier WHERE w.value IS DISTINCT FROM h.value
+"""

@@ -10,8 +10,11 @@ exactly as it would against a live source. Jobs whose outputs are idempotent ups
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from streamkeep.operators.cells import current_cells
+from streamkeep.operators.records import USER_TYPES
 from streamkeep.plans import cdc_jobs, text_jobs
 from streamkeep.plans.cdc_jobs import CDC_TOPIC, LATEST_COLUMNS, USER_TABLE
 from streamkeep.plans.sql_fragments import (
@@ -23,10 +26,13 @@ from streamkeep.plans.sql_fragments import (
     tokens_sql,
     trim_sql,
 )
+from streamkeep.schemas import flat_schema
 from streamkeep.session import new_run_dir
 from streamkeep.sources.tables import FEED_SCHEMAS, read_feed, stream_path
-from streamkeep.streaming.batches import InjectedFailure
+from streamkeep.streaming.batches import InjectedFailure, init_epochs, write_epoch
 from streamkeep.streaming.jobs import (
+    ORDER_SCHEMA,
+    RECORD_ORDER,
     ChangeMirror,
     LatestChanges,
     LineCopy,
@@ -35,6 +41,8 @@ from streamkeep.streaming.jobs import (
     ResumableWordCount,
     TopicCopy,
 )
+from streamkeep.streaming.kept_table import KeptTable
+from streamkeep.streaming.live import LiveCounts, WordTotals, replay_in_order
 from streamkeep.streaming.sinks import write_distinct_lines, write_distinct_log
 
 WORD_COUNT_GROUP = "wc-main"
@@ -233,6 +241,57 @@ def upsert_stream_equals_table(spark: SparkSession, tables_dir: str) -> DataFram
     return job.rows_after(job.table)
 
 
+KIOSK_FIELDS = {"source": "STRING", **USER_TYPES}
+KIOSK_KEY = ["source", "id"]
+
+
+def kiosk_records_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest record that each kiosk sent for each user, in a store that the job's caller writes.
+
+    The store keeps every micro-batch under its number, so writing one again replaces what it wrote before.
+    """
+    run_dir = new_run_dir(spark, "kiosk_records_upsert")
+    columns = ", ".join(f"{name} {kind}" for name, kind in KIOSK_FIELDS.items())
+    schema = StructType(flat_schema(columns).fields + ORDER_SCHEMA.fields)
+    store = KeptTable(spark, f"{run_dir}/store", f"{run_dir}/store/written", schema, KIOSK_KEY, RECORD_ORDER)
+    init_epochs(spark, store.written_dir, schema)
+    job = RecordUpsert(
+        spark,
+        stream_path(tables_dir, "record_lines"),
+        run_dir,
+        max_files_per_trigger=REPLAY_FILES,
+        fields=KIOSK_FIELDS,
+        key=KIOSK_KEY,
+        writer=lambda batch, epoch_id: write_epoch(batch, store.written_dir, epoch_id),
+    )
+    job.run()
+    return store.merged(spark.createDataFrame([], flat_schema(columns))).drop(*RECORD_ORDER)
+
+
+def _replayed(spark: SparkSession, tables_dir: str, topic: str, job: type) -> LiveCounts | WordTotals:
+    """A job that keeps state, run on the archived log as it arrived, in deliveries that keep all cores busy."""
+    run_dir = new_run_dir(spark, job.__name__)
+    log = read_feed(spark, tables_dir, "topic_log").where(F.col("topic") == topic)
+    live = job(spark, f"{run_dir}/feed", run_dir)
+    replay_in_order(log, live.log_path, live.run, ROWS_PER_FILE * spark.sparkContext.defaultParallelism)
+    return live
+
+
+def cdc_live_age_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The number of current users of an age after each batch that changed it."""
+    return _replayed(spark, tables_dir, CDC_TOPIC, LiveCounts).counts()
+
+
+def word_count_running_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each chat_words word's running total after every batch it occurs in, from state kept between runs."""
+    return _replayed(spark, tables_dir, CHAT_TOPIC, WordTotals).totals()
+
+
+def word_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first batch of every chat_words word and its count there, from state kept between runs."""
+    return _replayed(spark, tables_dir, CHAT_TOPIC, WordTotals).first_seen()
+
+
 def json_cells_upsert_buffered(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cell store after chunked per-partition writes of the decoded record stream."""
     job = _upsert(spark, tables_dir, "json_cells_upsert_buffered", "cells_chunked")
@@ -320,3 +379,14 @@ WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.row_key = c.row_key AND f.family
 JSON_CELLS_UPSERT_DATASET_SQL = JSON_CELLS_UPSERT_BUFFERED_SQL
 
 CDC_MIRROR_ROWS_SQL = cdc_jobs.CDC_APPLY_TO_ROWS_SQL
+
+KIOSK_RECORDS_UPSERT_SQL = f"""
+WITH {RECORDS_CTE},
+k AS (SELECT json_extract_string(t, '$.source') AS source, * FROM rec_class WHERE reason IS NULL)
+SELECT source, id, name, age, address FROM k WHERE source IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY source, id ORDER BY batch_id DESC, arrived_at DESC, line_id DESC) = 1
+"""
+
+WORD_COUNT_RUNNING_TOTAL_SQL = text_jobs.WORD_COUNT_RUNNING_TOTAL_SQL
+
+WORD_FIRST_SEEN_SQL = text_jobs.WORD_FIRST_SEEN_SQL

@@ -69,6 +69,16 @@ def word_count_running_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text.running_totals(text.word_counts(_message_tokens(spark, tables_dir)))
 
 
+BATCHES_PER_HOUR = 720
+
+
+def trending_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten chat_words words of each hour of arrival whose share of all words rose most."""
+    hour = F.floor(F.col("batch_id") / BATCHES_PER_HOUR).alias("period")
+    toks = _message_tokens(spark, tables_dir).select(hour, "token")
+    return text.trending_words(text.word_counts(toks, ["period"])).withColumnRenamed("period", "hour")
+
+
 def word_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first batch of every chat_words word and its count there."""
     return text.first_seen(text.word_counts(_message_tokens(spark, tables_dir)))
@@ -148,6 +158,18 @@ SELECT batch_id, word, in_batch,
 FROM c
 """
 
+TRENDING_WORDS_SQL = f"""
+WITH {CHAT_TOKENS_CTE},
+c AS (SELECT batch_id // 720 AS hour, token AS word, count(*) AS count FROM chat_tokens GROUP BY ALL),
+s AS (SELECT *, count / sum(count) OVER (PARTITION BY hour) AS share FROM c),
+r AS (
+  SELECT s.hour, s.word, s.count, s.share, s.share - coalesce(b.share, 0) AS rise
+  FROM s LEFT JOIN s b ON b.hour = s.hour - 1 AND b.word = s.word WHERE s.hour - 1 IN (SELECT hour FROM c)
+)
+SELECT hour, CAST(row_number() OVER (PARTITION BY hour ORDER BY rise DESC, word) AS INTEGER) AS rank, word, count, share, rise
+FROM r WHERE rise > 0 QUALIFY rank <= 10
+"""
+
 WORD_FIRST_SEEN_SQL = f"""
 WITH {CHAT_TOKENS_CTE},
 c AS (SELECT batch_id, token AS word, count(*) AS n FROM chat_tokens GROUP BY batch_id, token)

@@ -10,7 +10,7 @@ window in which an at-least-once job repeats work.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -370,8 +370,9 @@ class RecordUpsert:
 
     ``target`` is ``"rows"`` (whole rows replaced by key), ``"cells"`` (one dataset write of
     cells per micro-batch) or ``"cells_chunked"`` (every record with its cells, in files of at
-    most ``chunk_records`` records). Rejected lines go to a side table, or end the job with
-    ``on_error="fail"``. ``fields`` and ``key`` describe the records.
+    most ``chunk_records`` records). Rejected lines go to a side table; with ``on_error="fail"`` a
+    malformed or mistyped one ends the job. ``fields`` and ``key``, one column or several, describe the records; cells need a
+    single key column.
 
     ``writer(batch, epoch_id)`` replaces the job's own files by a store of the caller's: it gets
     each micro-batch's rows, cells or records, and again the same ones after a failure. A client
@@ -391,7 +392,7 @@ class RecordUpsert:
     emit: Emit | None = None
     source: DataFrame | None = None
     fields: Mapping[str, str] = field(default_factory=lambda: records.USER_TYPES)
-    key: str = "id"
+    key: str | Sequence[str] = "id"
     on_error: str = "reject"
     writer: Callable[[DataFrame, int], None] | None = None
     table: DataFrame | None = None
@@ -410,7 +411,7 @@ class RecordUpsert:
         if self.target == "rows":
             columns = ", ".join(f"{name} {kind}" for name, kind in self.fields.items())
             schema = StructType(flat_schema(columns).fields + ORDER_SCHEMA.fields)
-            return KeptTable(*where, schema, [self.key], RECORD_ORDER)
+            return KeptTable(*where, schema, records.key_columns(self.key), RECORD_ORDER)
         if self.target == "cells":
             return KeptTable(*where, StructType(CELL_SCHEMA.fields + ORDER_SCHEMA.fields), CELL_KEY, RECORD_ORDER)
         packed = StructType([StructField("cells", ArrayType(CELL_SCHEMA)), *ORDER_SCHEMA.fields])
@@ -420,7 +421,7 @@ class RecordUpsert:
         """What one micro-batch writes for its decoded records."""
         order = [F.col(c).desc() for c in RECORD_ORDER]
         if self.target == "rows":
-            return latest_per_key(keyed, [self.key], order)
+            return latest_per_key(keyed, records.key_columns(self.key), order)
         packed = records.with_cells(keyed, RECORD_ORDER, self.fields, self.key)
         if self.target == "cells":
             return latest_per_key(packed.select(*RECORD_ORDER, F.inline("cells")), CELL_KEY, order)
@@ -439,7 +440,7 @@ class RecordUpsert:
             df = with_batch_columns(df, epoch_id)
             classified = records.classify_lines(df, fields=self.fields, key=self.key)
             if self.on_error == "fail":
-                classified = fail_on_rejects(classified)
+                classified = fail_on_rejects(classified, ("malformed", "bad_type"))
             classified = classified.persist()
             try:
                 write_epoch(records.rejects(classified), self.rejects_dir, epoch_id)
