@@ -9,25 +9,43 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamkeep.functions.text import trim_controls, utf8_text
 from streamkeep.operators.ordering import prior_max, previous_value, running_row_number, top_n_per_key
-from streamkeep.operators.reuse import reuse
+from streamkeep.operators.reuse import broadcast_if_small, reuse
 
 MESSAGE_KEY = ["topic", "part_id", "msg_offset"]
 LOG_COLUMNS = ["topic", "part_id", "msg_offset", "msg_key", "value", "log_time", "batch_id"]
 
 
+def _without_copies(log: DataFrame, columns: Sequence[str]) -> DataFrame | None:
+    """``columns`` of each stored message once, found without moving them; None if rows have no place in a file.
+
+    Keys that occur more than once, and the file and row of their first copy, come from a scan of the keys alone.
+    The messages themselves are filtered where they are read, as long as those keys are few enough to send around.
+    """
+    try:
+        placed = log.select(*columns, F.struct("_metadata.file_path", "_metadata.row_index").alias("_place"))
+    except AnalysisException:
+        return None
+    repeated = broadcast_if_small(log.groupBy(*MESSAGE_KEY).count().where("count > 1").select(*MESSAGE_KEY))
+    first = placed.select(*MESSAGE_KEY, "_place").join(repeated, MESSAGE_KEY).groupBy(*MESSAGE_KEY).agg(F.min("_place").alias("_first"))
+    found = placed.join(broadcast_if_small(first), MESSAGE_KEY, "left")
+    return found.where(F.col("_first").isNull() | (F.col("_place") == F.col("_first"))).select(*columns)
+
+
 def distinct_messages(log: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Each message once, with ``columns`` (all log columns by default) besides its key.
 
-    Copies are equal in every column, so a hash distinct over the projected columns is
-    exact; projecting first keeps payloads out of the shuffle when they are not needed.
+    Copies are equal in every column, so a hash distinct over the projected columns is exact. Payloads are
+    not shuffled for it: with them, surplus rows are found by their keys and dropped by their place in the files.
     """
     wanted = list(dict.fromkeys(MESSAGE_KEY + list(columns if columns is not None else LOG_COLUMNS)))
-    return log.select(*wanted).distinct()
+    found = _without_copies(log, wanted) if "value" in wanted else None
+    return log.select(*wanted).distinct() if found is None else found
 
 
 def payloads(log: DataFrame) -> DataFrame:
@@ -137,13 +155,25 @@ def batch_volume_anomalies(log: DataFrame, z_limit: float = 3.0) -> DataFrame:
     )
 
 
-def capped_batches(log: DataFrame, topic: str, per_partition_cap: int) -> DataFrame:
+def capped_batches(log: DataFrame, topic: str, per_partition_cap: int, first_total: int | None = None) -> DataFrame:
     """Split a topic's backlog into triggers of at most ``per_partition_cap`` messages per partition,
-    in offset order from each partition's first offset."""
+    in offset order from each partition's first offset.
+
+    With ``first_total`` the first trigger takes about that many messages over all partitions, each its
+    share of the backlog, one at least.
+    """
     offsets = reuse(distinct_messages(log.where(F.col("topic") == topic), []))
     ranked = running_row_number(offsets, ["topic", "part_id"], "msg_offset", "_position")
+    if first_total is None:
+        ranked = ranked.withColumn("_first", F.lit(per_partition_cap))
+    else:
+        sizes = reuse(offsets.groupBy("part_id").agg(F.count(F.lit(1)).alias("_size")))
+        share = F.floor(F.lit(first_total).cast("decimal(20,0)") * F.col("_size") / F.lit(offsets.count()).cast("decimal(20,0)"))
+        first = F.least(F.greatest(share.cast("bigint"), F.lit(1)), F.lit(per_partition_cap), "_size")
+        ranked = ranked.join(sizes.select("part_id", first.alias("_first")), "part_id")
+    later = F.floor((F.col("_position") - F.col("_first") - 1) / per_partition_cap) + 1
     return (
-        ranked.withColumn("trigger_no", F.floor((F.col("_position") - 1) / per_partition_cap).cast("bigint"))
+        ranked.withColumn("trigger_no", F.greatest(later, F.lit(0)).cast("bigint"))
         .groupBy("trigger_no", "part_id")
         .agg(
             F.count(F.lit(1)).alias("n_messages"),

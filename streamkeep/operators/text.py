@@ -29,14 +29,16 @@ def tokens(df: DataFrame, text: Column | str, keep: Sequence[str]) -> DataFrame:
     return df.select(*keep, F.posexplode(split_spaces(text_col)).alias("pos", "token"))
 
 
-def line_tokens(lines: DataFrame) -> DataFrame:
-    """Tokens of every distinct received line, untrimmed."""
-    return tokens(distinct_lines(lines), "value", ["line_id", "batch_id"])
+def line_tokens(lines: DataFrame, clean: bool = False) -> DataFrame:
+    """Tokens of every distinct received line, untrimmed. ``clean`` lines have no copies to remove."""
+    return tokens(lines if clean else distinct_lines(lines), "value", ["line_id", "batch_id"])
 
 
-def message_tokens(log: DataFrame, topic: str, extra: Sequence[str] = ()) -> DataFrame:
-    """Tokens of the trimmed payloads of one topic; null values give no tokens."""
-    msgs = distinct_messages(log.where(F.col("topic") == topic), ["batch_id", "value", *extra])
+def message_tokens(log: DataFrame, topic: str, extra: Sequence[str] = (), clean: bool = False) -> DataFrame:
+    """Tokens of the trimmed payloads of one topic; null values give no tokens. A ``clean`` log has no copies to remove."""
+    msgs = log.where(F.col("topic") == topic)
+    if not clean:
+        msgs = distinct_messages(msgs, ["batch_id", "value", *extra])
     payload = trim_controls(F.col("value").cast("string"))
     return tokens(msgs, payload, ["part_id", "msg_offset", "batch_id", *extra])
 

@@ -18,6 +18,8 @@ from streamkeep.streaming.sinks import write_distinct_log
 RECORDS_PER_SECOND_PER_PARTITION = 2_000
 BATCH_SECONDS = 5
 CAP_PER_BATCH = RECORDS_PER_SECOND_PER_PARTITION * BATCH_SECONDS
+# Messages of the first batch over all partitions: 5,000 a second for 5 seconds.
+FIRST_BATCH = 25_000
 
 
 def message_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,8 +72,8 @@ def batch_volume_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rate_capped_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The chat_words backlog split into triggers of at most 10,000 messages per partition."""
-    return log_ops.capped_batches(read_feed(spark, tables_dir, "topic_log"), "chat_words", CAP_PER_BATCH).select(
+    """The chat_words backlog split into triggers of at most 10,000 messages per partition, the first of 25,000 over all."""
+    return log_ops.capped_batches(read_feed(spark, tables_dir, "topic_log"), "chat_words", CAP_PER_BATCH, FIRST_BATCH).select(
         "trigger_no", "part_id", "n_messages", "first_offset", "last_offset"
     )
 
@@ -170,7 +172,9 @@ FROM c JOIN s ON c.topic = s.topic WHERE sd > 0 AND (n - mean) / sd > 3
 
 RATE_CAPPED_BATCHES_SQL = """
 WITH o AS (SELECT DISTINCT part_id, msg_offset FROM topic_log WHERE topic = 'chat_words'),
-r AS (SELECT *, (row_number() OVER (PARTITION BY part_id ORDER BY msg_offset) - 1) // 10000 AS trigger_no FROM o)
+n AS (SELECT part_id, count(*) AS n, least(greatest(25000 * count(*) // (SELECT count(*) FROM o), 1), 10000, count(*)) AS f FROM o GROUP BY part_id),
+p AS (SELECT *, row_number() OVER (PARTITION BY part_id ORDER BY msg_offset) AS pos FROM o JOIN n USING (part_id)),
+r AS (SELECT *, CASE WHEN pos <= f THEN 0 ELSE (pos - f - 1) // 10000 + 1 END AS trigger_no FROM p)
 SELECT CAST(trigger_no AS BIGINT) AS trigger_no, part_id, count(*) AS n_messages,
        min(msg_offset) AS first_offset, max(msg_offset) AS last_offset
 FROM r GROUP BY trigger_no, part_id

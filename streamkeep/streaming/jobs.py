@@ -66,7 +66,10 @@ def _preview_written(spark: SparkSession, folder: str, epoch_id: int, n: int, la
 
 @dataclass
 class LineWordCount:
-    """Word count per arrival batch of a line feed (the socket word-count job)."""
+    """Word count per arrival batch of a line feed (the socket word-count job).
+
+    The feed has each line once, as ``write_distinct_lines`` writes it or a live source delivers it.
+    """
 
     spark: SparkSession
     lines_path: str
@@ -88,7 +91,7 @@ class LineWordCount:
 
         def handle(df: DataFrame, epoch_id: int) -> None:
             df = with_batch_columns(df, epoch_id)
-            counts = text.word_counts(text.line_tokens(df))
+            counts = text.word_counts(text.line_tokens(df, clean=True))
             write_epoch(counts, self.counts_dir, epoch_id)
             label = f"word counts, micro-batch {epoch_id}"
             _preview_written(self.spark, self.counts_dir, epoch_id, self.preview_rows, label, self.emit)
@@ -139,29 +142,33 @@ class TopicCopy:
     starting: str = "earliest"
     max_files_per_trigger: int | None = 1
 
-    def run(self, trigger: dict | None = None) -> None:
+    def run(self, trigger: dict | None = None, fail_at: int | None = None) -> None:
         out = f"{self.root}/messages"
         checkpoint = f"{self.root}/checkpoint"
-        first_start = not _has_epochs(self.spark, out, LOG_OUT_SCHEMA)
         init_epochs(self.spark, out, LOG_OUT_SCHEMA)
         stream = log_stream(self.spark, self.log_path, self.topic, max_files_per_trigger=self.max_files_per_trigger)
-        if self.starting == "latest" and first_start:
-            # A file source has no "latest" position: the first start reads the backlog into
-            # the checkpoint without delivering it, so only files that arrive later are read.
-            _run(stream, lambda df, e: None, checkpoint, {"availableNow": True})
+        if self.starting == "latest":
+            stream = stream.withColumn("_file", F.col("_metadata.file_path")).join(broadcast_if_small(self._backlog()), "_file", "left_anti")
         cols = LOG_OUT_SCHEMA.fieldNames()
-        _run(stream, lambda df, e: write_epoch(df.select(*cols).distinct(), out, e), checkpoint, trigger)
 
-    def messages(self) -> DataFrame:
-        return read_epochs(self.spark, f"{self.root}/messages", LOG_OUT_SCHEMA).distinct()
+        def handle(df: DataFrame, epoch_id: int) -> None:
+            _maybe_fail(fail_at, epoch_id)
+            write_epoch(df.select(*cols).distinct(), out, epoch_id)
+
+        _run(stream, handle, checkpoint, trigger)
 
+    def _backlog(self) -> DataFrame:
+        """The files that were there when the subscription first started; listed once, so that every start skips the same."""
+        listing = f"{self.root}/backlog"
+        try:
+            return self.spark.read.schema("_file STRING").parquet(listing)
+        except AnalysisException:
+            present = self.spark.read.schema(LOG_OUT_SCHEMA).parquet(self.log_path).select(F.col("_metadata.file_path").alias("_file"))
+            present.distinct().write.mode("errorifexists").parquet(listing)
+            return self.spark.read.schema("_file STRING").parquet(listing)
 
-def _has_epochs(spark: SparkSession, folder: str, schema: StructType) -> bool:
-    try:
-        spark.read.schema(schema).parquet(f"{folder}/epoch=-1").limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
+    def messages(self) -> DataFrame:
+        return read_epochs(self.spark, f"{self.root}/messages", LOG_OUT_SCHEMA).distinct()
 
 
 @dataclass
@@ -232,9 +239,9 @@ class ResumableWordCount:
 
         def handle(df: DataFrame, epoch_id: int) -> None:
             df = with_batch_columns(df, epoch_id)
-            msgs = df.select("topic", "part_id", "msg_offset", "batch_id", "value").distinct().persist()
+            msgs = df.select("topic", "part_id", "msg_offset", "batch_id", "value").persist()
             try:
-                counts = text.word_counts(text.message_tokens(msgs, self.topic))
+                counts = text.word_counts(text.message_tokens(msgs, self.topic, clean=True))
                 write_epoch(counts, self.counts_dir, epoch_id)
                 if self.track_outputs:
                     per_batch = msgs.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_messages"))

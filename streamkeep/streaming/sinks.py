@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 
-from streamkeep.operators.log import LOG_COLUMNS
+from streamkeep.operators.log import distinct_messages
 
 CHUNK_RECORDS = 10_000
 
@@ -14,15 +14,14 @@ CHUNK_RECORDS = 10_000
 def write_distinct_log(log: DataFrame, path: str, n_files: int | None = None) -> str:
     """Write the log with each message exactly once, partitioned by topic.
 
-    Copies are dropped first by a hash aggregate whose map-side step collapses them before
-    the shuffle, so even a message stored a huge number of times costs one row per map
-    task. The distinct rows are then range-partitioned on ``(batch_id, part_id,
+    Copies are dropped first, where they are read (``distinct_messages``), so even a message stored a huge
+    number of times is one row of the shuffle. The distinct rows are then range-partitioned on ``(batch_id, part_id,
     msg_offset)`` into ``n_files`` files: each covers a slice of batches, so a replay reads
     batches roughly in order, and a burst batch or a hot partition is split over several
     files by its offsets.
     """
     n = n_files or int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    msgs = log.select(*LOG_COLUMNS).distinct().repartitionByRange(n, "batch_id", "part_id", "msg_offset")
+    msgs = distinct_messages(log).repartitionByRange(n, "batch_id", "part_id", "msg_offset")
     msgs.write.mode("overwrite").partitionBy("topic").parquet(path)
     return path
 

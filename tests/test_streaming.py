@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from streamkeep.operators import text
@@ -93,6 +95,8 @@ def test_topic_subscription_from_latest_sees_only_new_files(spark, sf001, tmp_pa
     archive = str(tmp_path / "log")
     log.where("batch_id < 100").write.mode("append").parquet(archive)
     job = TopicCopy(spark, archive, "chat_words", str(tmp_path / "job"), starting="latest", max_files_per_trigger=None)
+    with pytest.raises(StreamingQueryException, match="injected"):
+        job.run(fail_at=0)
     job.run()
     assert job.messages().count() == 0
     log.where("batch_id >= 100").write.mode("append").parquet(archive)
