@@ -47,16 +47,19 @@ from streamkeep.streaming.sinks import write_distinct_lines, write_distinct_log
 
 WORD_COUNT_GROUP = "wc-main"
 CHAT_TOPIC = "chat_words"
-# The archive is rewritten in files of about this many rows, and a replay takes a constant number of
-# files per micro-batch, so micro-batches keep their size and their number grows with the data.
+# The archive is rewritten in files of about this many rows, and a replay takes a file per core and
+# micro-batch, so micro-batches fill the cluster and their number grows with the data.
 # The restart jobs take one file each time and have a few files at least, so that the stop and the
 # failure fall between batches of one run.
 ROWS_PER_FILE = 1_000_000
-REPLAY_FILES = 4
 RESTART_FILES = 1
 LEAST_FILES = 4
 
 
+def _files_per_batch(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def _replay_files(rows: int, rows_per_file: int | None = None) -> int:
     return max(LEAST_FILES, -(-rows // (rows_per_file or ROWS_PER_FILE)))
 
@@ -90,7 +93,7 @@ def socket_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word count per 15-second batch of the line feed, read as a stream with a preview per batch."""
     run_dir = new_run_dir(spark, "socket_word_count")
     lines = _clean_lines(spark, tables_dir, "text_lines", run_dir)
-    job = LineWordCount(spark, lines, run_dir, max_files_per_trigger=REPLAY_FILES)
+    job = LineWordCount(spark, lines, run_dir, max_files_per_trigger=_files_per_batch(spark))
     job.run()
     return job.counts()
 
@@ -115,7 +118,7 @@ def _resumable(
     name: str,
     group: str = WORD_COUNT_GROUP,
     history: DataFrame | None = None,
-    files: int = REPLAY_FILES,
+    files: int | None = None,
     track_outputs: bool = False,
 ) -> ResumableWordCount:
     run_dir = new_run_dir(spark, name)
@@ -129,7 +132,7 @@ def _resumable(
         group,
         CHAT_TOPIC,
         run_dir,
-        max_files_per_trigger=files,
+        max_files_per_trigger=files or _files_per_batch(spark),
         track_outputs=track_outputs,
     )
 
@@ -163,7 +166,7 @@ def stream_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.fan_out_counts()
 
 
-def _latest(spark: SparkSession, tables_dir: str, name: str, files: int = REPLAY_FILES) -> LatestChanges:
+def _latest(spark: SparkSession, tables_dir: str, name: str, files: int | None = None) -> LatestChanges:
     run_dir = new_run_dir(spark, name)
     log_path = _clean_log(spark, tables_dir, run_dir)
     return LatestChanges(
@@ -172,7 +175,7 @@ def _latest(spark: SparkSession, tables_dir: str, name: str, files: int = REPLAY
         run_dir,
         USER_TABLE,
         CDC_TOPIC,
-        max_files_per_trigger=files,
+        max_files_per_trigger=files or _files_per_batch(spark),
     )
 
 
@@ -185,7 +188,7 @@ def cdc_latest_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
         new_run_dir(spark, "cdc_latest_per_key"),
         USER_TABLE,
         CDC_TOPIC,
-        max_files_per_trigger=REPLAY_FILES,
+        max_files_per_trigger=_files_per_batch(spark),
         by_topic=False,
     )
     job.run()
@@ -210,7 +213,7 @@ def cdc_mirror_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
         new_run_dir(spark, "cdc_mirror_rows"),
         USER_TABLE,
         CDC_TOPIC,
-        max_files_per_trigger=REPLAY_FILES,
+        max_files_per_trigger=_files_per_batch(spark),
         base=base,
     )
     job.run()
@@ -224,7 +227,7 @@ def _upsert(spark: SparkSession, tables_dir: str, name: str, target: str, staged
         table = read_feed(spark, tables_dir, "user_rows")
     else:
         table = current_cells(read_feed(spark, tables_dir, "user_cells"))
-    return RecordUpsert(spark, path, run_dir, target=target, max_files_per_trigger=REPLAY_FILES, table=table)
+    return RecordUpsert(spark, path, run_dir, target=target, max_files_per_trigger=_files_per_batch(spark), table=table)
 
 
 def json_rows_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -259,7 +262,7 @@ def kiosk_records_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark,
         stream_path(tables_dir, "record_lines"),
         run_dir,
-        max_files_per_trigger=REPLAY_FILES,
+        max_files_per_trigger=_files_per_batch(spark),
         fields=KIOSK_FIELDS,
         key=KIOSK_KEY,
         writer=lambda batch, epoch_id: write_epoch(batch, store.written_dir, epoch_id),

@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-_LOCAL_ROOTS: dict[int, str] = {}
+_LOCAL_ROOTS: dict[str, str] = {}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -30,7 +30,7 @@ def shared_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; a cluster job needs a shared folder for its "
             "checkpoints and written tables"
         )
-    key = id(sc)
+    key = sc.applicationId
     if key not in _LOCAL_ROOTS:
         _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="streamkeep-")
         sc.setCheckpointDir(_LOCAL_ROOTS[key])

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from streamkeep.operators.progress import positions, starting_offsets
 from streamkeep.sources.streams import kafka_as_log, kafka_stream_options, socket_stream
 from streamkeep.streaming.jobs import LatestChanges, LineWordCount, RecordUpsert, ResumableWordCount
+from streamkeep.streaming.live import WordTotals
+from streamkeep.streaming.stateful import EventWindowWordCount
 
 # Ingest settings of the resumable word count: 2,000 records per second per partition over
 # 5-second batches; the change feed and the record upserts also use 5-second batches, the
@@ -97,26 +99,17 @@ def record_upsert(
     return job
 
 
-def _topic_messages(spark: SparkSession, bootstrap_servers: str, topic: str) -> DataFrame:
-    options = kafka_stream_options(bootstrap_servers, [topic], starting="earliest")
-    log = kafka_as_log(spark.readStream.format("kafka").options(**options).load())
-    return log.withColumn("batch_id", F.floor(F.unix_seconds("log_time") / WORD_COUNT_BATCH_SECONDS).cast("bigint"))
-
-
 def word_statistics(spark: SparkSession, bootstrap_servers: str, topic: str, root: str) -> None:
     """Keep running totals, first-seen words and event-time window counts of a topic.
 
-    Each statistic is its own query with its own checkpoint and state; batches are the
-    5-second slices of the producer time, which a live topic delivers in order.
+    Totals and first-seen words share a query and its state; the windows have their own.
     """
-    from streamkeep.streaming.stateful import EventWindowWordCount, FirstSeenWords, RunningWordTotals
-
     trigger = _every(WORD_COUNT_BATCH_SECONDS)
-    jobs = (
-        RunningWordTotals(spark, _topic_messages(spark, bootstrap_servers, topic), f"{root}/totals"),
-        FirstSeenWords(spark, _topic_messages(spark, bootstrap_servers, topic), f"{root}/first_seen"),
-        EventWindowWordCount(spark, _topic_messages(spark, bootstrap_servers, topic), f"{root}/windows"),
-    )
-    for job in jobs:
-        job.start(trigger=trigger)
+    options = kafka_stream_options(bootstrap_servers, [topic], starting="earliest")
+
+    def messages() -> DataFrame:
+        return kafka_as_log(spark.readStream.format("kafka").options(**options).load())
+
+    WordTotals(spark, "", f"{root}/totals", topic=topic, source=messages()).start(trigger)
+    EventWindowWordCount(spark, messages(), f"{root}/windows").start(trigger)
     spark.streams.awaitAnyTermination()

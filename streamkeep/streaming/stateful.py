@@ -1,29 +1,17 @@
-"""Word statistics that carry state from one micro-batch to the next.
+"""Word counts per event-time window, kept in Spark's state store.
 
-These jobs keep their state in Spark's state store, inside the query checkpoint, so a
-restart continues from the last committed micro-batch:
-
-* ``EventWindowWordCount`` - counts per one-minute event-time window with a watermark
-  (``withWatermark`` + a windowed aggregate); input later than the watermark is dropped.
-* ``RunningWordTotals`` - each word's running total after every batch it occurs in.
-* ``FirstSeenWords`` - the first batch of every word and its count there.
-
-The last two use ``applyInPandasWithState`` keyed by word; the state per word is two
-numbers, so it grows with the vocabulary, not with the data. They expect batches to
-arrive in order, one or more whole batches per micro-batch, as a live topic delivers
-them; the table jobs in ``streamkeep.operators.text`` give the same results for an
-archive whose files arrive in any order.
+``EventWindowWordCount`` uses ``withWatermark`` and a windowed aggregate: a window's counts are given up once
+the watermark passes its end, and input later than that is dropped. The state lies in the query's checkpoint,
+so a restart continues from the last committed micro-batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from streamkeep.functions.text import split_spaces, trim_controls
 from streamkeep.operators.ordering import latest_per_key
@@ -31,8 +19,6 @@ from streamkeep.schemas import flat_schema
 from streamkeep.streaming.batches import init_epochs, read_epochs, start_batches, write_epoch
 
 WINDOW_COUNT_SCHEMA = flat_schema("window_start TIMESTAMP, word STRING, count BIGINT, epoch_id BIGINT")
-TOTALS_SCHEMA = flat_schema("batch_id BIGINT, word STRING, in_batch BIGINT, total BIGINT")
-FIRST_SEEN_SCHEMA = flat_schema("word STRING, first_batch BIGINT, first_count BIGINT, epoch_id BIGINT")
 
 
 def _words(messages: DataFrame, keep: tuple[str, ...]) -> DataFrame:
@@ -79,122 +65,3 @@ class EventWindowWordCount:
         written = read_epochs(self.spark, f"{self.root}/windows", WINDOW_COUNT_SCHEMA)
         latest = latest_per_key(written, ["window_start", "word"], [F.col("epoch_id").desc()])
         return latest.select("window_start", "word", "count")
-
-
-def _running_totals_fn():
-    """The per-word state function for running totals.
-
-    Built as a closure over nothing but pandas, so executors receive it by value and need
-    no copy of this package.
-    """
-
-    def running_totals(key: tuple, batches: Iterator, state) -> Iterator:
-        import pandas as pd
-
-        total = state.get[0] if state.exists else 0
-        frames = [pdf for pdf in batches if len(pdf)]
-        if not frames:
-            return
-        counts = pd.concat(frames).groupby("batch_id").size().sort_index()
-        totals = total + counts.cumsum()
-        state.update((int(totals.iloc[-1]),))
-        yield pd.DataFrame(
-            {
-                "batch_id": counts.index.astype("int64"),
-                "word": key[0],
-                "in_batch": counts.to_numpy(dtype="int64"),
-                "total": totals.to_numpy(dtype="int64"),
-            }
-        )
-
-    return running_totals
-
-
-def _first_seen_fn():
-    """The per-word state function for first-seen words, a closure like ``_running_totals_fn``."""
-
-    def first_seen(key: tuple, batches: Iterator, state) -> Iterator:
-        import pandas as pd
-
-        frames = [pdf for pdf in batches if len(pdf)]
-        if not frames:
-            return
-        counts = pd.concat(frames).groupby("batch_id").size()
-        first = int(counts.index.min())
-        count = int(counts.loc[first])
-        if state.exists:
-            seen_batch, seen_count = state.get
-            if first > seen_batch:
-                return
-            if first == seen_batch:
-                count += seen_count
-        state.update((first, count))
-        yield pd.DataFrame({"word": [key[0]], "first_batch": [first], "first_count": [count]})
-
-    return first_seen
-
-
-@dataclass
-class RunningWordTotals:
-    """Each word's occurrences in every batch and its total over all batches so far."""
-
-    spark: SparkSession
-    messages: DataFrame
-    root: str
-
-    def run(self, trigger: dict | None = None) -> None:
-        """Run until the source is drained (or, with a processing-time trigger, until stopped)."""
-        self.start(trigger).awaitTermination()
-
-    def start(self, trigger: dict | None = None) -> StreamingQuery:
-        out = f"{self.root}/totals"
-        init_epochs(self.spark, out, TOTALS_SCHEMA)
-        words = _words(self.messages, ("batch_id",))
-        totals = words.groupBy("word").applyInPandasWithState(
-            _running_totals_fn(),
-            outputStructType=TOTALS_SCHEMA,
-            stateStructType=flat_schema("total BIGINT"),
-            outputMode="update",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-        return start_batches(
-            totals, lambda df, e: write_epoch(df, out, e), f"{self.root}/checkpoint", trigger=trigger, output_mode="update"
-        )
-
-    def totals(self) -> DataFrame:
-        return read_epochs(self.spark, f"{self.root}/totals", TOTALS_SCHEMA)
-
-
-@dataclass
-class FirstSeenWords:
-    """The first batch of every word and its count there, reported when the word first appears."""
-
-    spark: SparkSession
-    messages: DataFrame
-    root: str
-
-    def run(self, trigger: dict | None = None) -> None:
-        """Run until the source is drained (or, with a processing-time trigger, until stopped)."""
-        self.start(trigger).awaitTermination()
-
-    def start(self, trigger: dict | None = None) -> StreamingQuery:
-        out = f"{self.root}/first_seen"
-        init_epochs(self.spark, out, FIRST_SEEN_SCHEMA)
-        words = _words(self.messages, ("batch_id",))
-        first = words.groupBy("word").applyInPandasWithState(
-            _first_seen_fn(),
-            outputStructType=flat_schema("word STRING, first_batch BIGINT, first_count BIGINT"),
-            stateStructType=flat_schema("first_batch BIGINT, first_count BIGINT"),
-            outputMode="update",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-
-        def handle(df: DataFrame, epoch_id: int) -> None:
-            write_epoch(df.withColumn("epoch_id", F.lit(epoch_id).cast("bigint")), out, epoch_id)
-
-        return start_batches(first, handle, f"{self.root}/checkpoint", trigger=trigger, output_mode="update")
-
-    def first_seen(self) -> DataFrame:
-        written = read_epochs(self.spark, f"{self.root}/first_seen", FIRST_SEEN_SCHEMA)
-        latest = latest_per_key(written, ["word"], [F.col("epoch_id").desc()])
-        return latest.select("word", "first_batch", "first_count")

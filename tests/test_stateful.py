@@ -11,7 +11,7 @@ from streamkeep.operators import text
 from streamkeep.operators.log import distinct_messages
 from streamkeep.sources.streams import log_stream
 from streamkeep.sources.tables import read_feed
-from streamkeep.streaming.stateful import EventWindowWordCount, FirstSeenWords, RunningWordTotals
+from streamkeep.streaming.stateful import EventWindowWordCount
 from tests.conftest import assert_same_rows, spark_rows
 
 N_BATCHES = 40
@@ -40,19 +40,3 @@ def test_event_windows_stream_equals_table(spark, ordered_replay, tmp_path):
     payloads = msgs.select("batch_id", "log_time", F.btrim(F.col("value").cast("string"), F.lit("".join(map(chr, range(33))))).alias("payload"))
     expected, _late = text.event_window_counts(payloads, 60, 600)
     assert_same_rows(spark_rows(job.counts()), spark_rows(expected), "event windows")
-
-
-def test_running_totals_stream_equals_table(spark, ordered_replay, tmp_path):
-    folder, msgs = ordered_replay
-    job = RunningWordTotals(spark, _stream(spark, folder), str(tmp_path / "job"))
-    job.run()
-    expected = text.running_totals(text.word_counts(text.message_tokens(msgs, "chat_words")))
-    assert_same_rows(spark_rows(job.totals()), spark_rows(expected), "running totals")
-
-
-def test_first_seen_stream_equals_table(spark, ordered_replay, tmp_path):
-    folder, msgs = ordered_replay
-    job = FirstSeenWords(spark, _stream(spark, folder), str(tmp_path / "job"))
-    job.run()
-    expected = text.first_seen(text.word_counts(text.message_tokens(msgs, "chat_words")))
-    assert_same_rows(spark_rows(job.first_seen()), spark_rows(expected), "first seen")
