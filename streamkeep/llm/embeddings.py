@@ -1,9 +1,9 @@
 """Near-duplicate vectors: spherical k-means cells, blocked cosines within cells, one kept row per group.
 
 Vectors are compared within a label. Centroids are learned on a bounded sample, and every vector is
-assigned to its nearest one. A pair may lie on two sides of a border, so a vector also visits every
-cell whose border is no farther away than the largest distance of a linked pair, sqrt(2 - 2 cosine).
-The partner lies beyond that border, so no linked pair is missed.
+assigned to its nearest one. A linked pair is at most sqrt(2 - 2 cosine) apart. If a border runs between
+the two, one of them is no farther from it than half of that, so a vector also visits every cell whose
+border is that near: no linked pair is missed. A pair that meets in both cells counts in one.
 """
 
 from __future__ import annotations
@@ -45,9 +45,9 @@ def _unit(values: np.ndarray) -> np.ndarray:
 
 
 def _cells(rows: DataFrame, centroids: np.ndarray, cosine: float) -> DataFrame:
-    """Rows with the cell they belong to (own) and the cells they visit."""
-    # a little more than the largest distance of a linked pair, for rounding
-    margin = np.sqrt(max(0.0, 2 - 2 * cosine)) + 1e-6
+    """A row for each cell that a vector belongs to (home) or visits; ``visited`` lists all of these cells."""
+    # half of the largest distance of a linked pair, and a little more for rounding
+    margin = np.sqrt(max(0.0, 2 - 2 * cosine)) / 2 + 1e-6
     apart = np.linalg.norm(centroids[:, None] - centroids, axis=2)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,26 +56,40 @@ def _cells(rows: DataFrame, centroids: np.ndarray, cosine: float) -> DataFrame:
                 continue
             near = _unit(matrix(batch.column(2))) @ centroids.T
             own = np.argmax(near, axis=1)
+            # the difference of two inner products is the distance from the border times that of the centroids
             visits = near.max(axis=1, keepdims=True) - near <= margin * apart[own] + 1e-12
             visits[np.arange(len(own)), own] = True
             row, cell = np.nonzero(visits)
+            visited = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(visits.sum(axis=1))]).astype(np.int32), pa.array(cell, pa.int32()))
             # a vector may visit many cells, so its copies leave in parts of the batch's size
             for at in range(0, len(row), batch.num_rows):
                 r, c = row[at : at + batch.num_rows], cell[at : at + batch.num_rows]
-                taken = batch.take(pa.array(r))
-                yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(c, pa.int32()), pa.array(c == own[r])], names=["id", "label", "v", "cell", "own"])
+                taken, listed = batch.take(pa.array(r)), visited.take(pa.array(r))
+                yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(c, pa.int32()), pa.array(own[r], pa.int32()), listed], names=["id", "label", "v", "cell", "home", "visited"])
 
-    return rows.mapInArrow(run, "id long, label string, v array<double>, cell int, own boolean")
+    return rows.mapInArrow(run, "id long, label string, v array<double>, cell int, home int, visited array<int>")
 
 
 def _close(left: pa.Table, right: pa.Table, cosine: float) -> pa.Table:
-    """Of each vector at home on the left, the number of close ones on the right and links to join them.
+    """How many close partners each vector has found here, and links to join them.
 
-    A row is linked only where that joins two groups, so the links are fewer than the rows.
+    Those on the left are at home in this cell. Those on the right are too, and meet each other the other way
+    round as well, or visit it, and count their partners here. A row is linked only where that joins two
+    groups, so the links are fewer than the rows.
     """
     ids, other_ids = left["id"].to_numpy(), right["id"].to_numpy()
     x, y = _unit(matrix(left["v"])), _unit(matrix(right["v"]))
     counts, joined = np.zeros(len(ids), dtype=np.int64), [np.zeros((0, 2), np.int64)]
+    found = np.zeros(len(other_ids), dtype=np.int64)
+    cell, home = (left["cell"][0].as_py() if len(left) else 0), right["home"].to_numpy()
+    visitor = home != cell
+    cells = max(home.max(initial=0), cell) + 1
+    # the cells with smaller numbers that those on the left visit, where they meet their residents instead
+    lists = left["visited"].combine_chunks() if len(left) else pa.array([], pa.list_(pa.int32()))
+    places = np.repeat(np.arange(len(ids)), lists.value_lengths().to_numpy())
+    listed = lists.flatten().to_numpy()
+    earlier = listed < cell
+    elsewhere = np.unique(places[earlier] * cells + listed[earlier])
     group = np.arange(len(ids) + len(other_ids))
 
     def root(i: int) -> int:
@@ -86,7 +100,11 @@ def _close(left: pa.Table, right: pa.Table, cosine: float) -> pa.Table:
 
     for at in range(0, len(ids), 256):
         near = (x[at : at + 256] @ y.T >= cosine) & (ids[at : at + 256, None] != other_ids)
+        i, j = np.nonzero(near & visitor)
+        twice = np.isin((i + at) * cells + home[j], elsewhere)
+        near[i[twice], j[twice]] = False
         counts[at : at + 256] = near.sum(axis=1)
+        found += np.where(visitor, near.sum(axis=0), 0)
         for row in np.flatnonzero(near.any(axis=1)):
             # one link to each group that the row's close ones belong to
             groups = {root(len(ids) + j): j for j in np.flatnonzero(near[row]).tolist()}
@@ -97,6 +115,7 @@ def _close(left: pa.Table, right: pa.Table, cosine: float) -> pa.Table:
                 fresh = list(groups.values())
                 joined.append(np.stack([np.full(len(fresh), ids[at + row]), other_ids[fresh]], axis=1))
     links = np.concatenate(joined)
+    ids, counts = np.concatenate([ids, other_ids]), np.concatenate([counts, found])
     own = counts > 0
     return pa.table({
         "a": np.concatenate([ids[own], links[:, 0]]),
@@ -126,8 +145,8 @@ def near_duplicates(vectors: DataFrame, cosine: float = COSINE, key: str = "vec_
     sized = placed.join(sizes, ["label", "cell"])
     mine, every = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     pair = ["label", "cell", "r", "c"]
-    left = sized.where("own").select("id", "v", "label", "cell", mine.alias("r"), every.alias("c")).toDF("id", "v", *pair)
-    right = sized.select("id", "v", "label", "cell", every.alias("r"), mine.alias("c")).toDF("id", "v", *pair)
+    left = sized.where("cell = home").select("id", "v", "visited", "label", "cell", mine.alias("r"), every.alias("c")).toDF("id", "v", "visited", *pair)
+    right = sized.select("id", "v", "home", "label", "cell", every.alias("r"), mine.alias("c")).toDF("id", "v", "home", *pair)
 
     def compare(a: pa.Table, b: pa.Table) -> pa.Table:
         return _close(a, b, cosine)
