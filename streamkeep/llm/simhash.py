@@ -222,7 +222,8 @@ def without_near_copies(docs: DataFrame, shingle: int, most: int, key: str = "do
     document = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.md5(F.col(text).cast("binary")).alias("digest"))
     groups = near_duplicates(docs.select(document.alias("document"), text), shingle, most, "document", text)
     chosen = groups.where("document = component_id").select("document").distinct()
-    others = [F.col(f"row.`{c}`") for c in docs.columns if c not in (key, text)]
+    # maps have no order, so their entries are compared as text
+    others = [F.to_json(F.struct(F.col(f"row.`{f.name}`").alias("v"))) if "map<" in f.dataType.simpleString() else F.col(f"row.`{f.name}`") for f in docs.schema if f.name not in (key, text)]
     copies = Window.partitionBy("document").orderBy("document", *others)
     rows = docs.select(document.alias("document"), F.struct("*").alias("row")).withColumn("place", F.row_number().over(copies))
     return rows.where("place = 1").join(chosen, "document", "left_semi").select("row.*")

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from streamkeep.llm.vectors import matrix, usable
 
-QUERY_BLOCK, CANDIDATE_BLOCK = 512, 4096
+#: Rows of a task. A candidate is sent once for each block of queries, so those are large; they are scored in parts.
+QUERY_BLOCK, CANDIDATE_BLOCK, PART = 8192, 4096, 128
 _SCALE = 256
 
 
@@ -74,8 +75,8 @@ def top_products(vectors: DataFrame, is_query: F.Column, k: int, key: str = "vec
         found: list[list[np.ndarray]] = [[], [], []]
         if len(ids) and len(query_ids):
             values, asked = (matrix(t["v"]).astype(np.int64) for t in (left, right))
-            for at in range(0, len(query_ids), QUERY_BLOCK // 4):
-                part = slice(at, at + QUERY_BLOCK // 4)
+            for at in range(0, len(query_ids), PART):
+                part = slice(at, at + PART)
                 scores = _scores(asked[part], values)
                 row, column = _best(scores, query_ids[part], ids, k)
                 for out, more in zip(found, (query_ids[part][row], ids[column], scores[row, column]), strict=True):

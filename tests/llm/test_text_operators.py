@@ -64,6 +64,12 @@ def test_simhash_groups(docs, rows, empty):
     assert simhash.near_duplicates(empty, 3, 3).count() == 0
 
 
+def test_near_copies_with_columns_that_have_no_order(spark):
+    rows = [(1, "one two three four", {"a": 1}), (1, "one two three four", {"a": 2}), (2, "one two three four", None), (3, "something else here now", {})]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, tags map<string, int>")
+    assert sorted(r.doc_id for r in simhash.without_near_copies(docs, 3, 3).collect()) == [1, 3]
+
+
 def test_large_buckets_join_the_same_groups():
     draw = np.random.default_rng(1)
     values = np.unique(draw.integers(0, 1 << 12, 400).astype(np.uint64))

@@ -62,6 +62,7 @@ def test_vector_groups_across_many_cells(spark, monkeypatch):
 def test_top_products(table, vectors, monkeypatch):
     monkeypatch.setattr(topk, "CANDIDATE_BLOCK", 25)
     monkeypatch.setattr(topk, "QUERY_BLOCK", 4)
+    monkeypatch.setattr(topk, "PART", 3)
     x = np.vstack([np.floor(vectors.astype(float) * 256), np.zeros((1, 8))]).astype(int)
     ids = np.append(np.arange(len(vectors)), 950)
     expected = set()
