@@ -14,9 +14,9 @@ import argparse
 import inspect
 import sys
 
-from streamkeep.plans import cdc_jobs, cell_jobs, log_jobs, progress_jobs, record_jobs, stream_jobs, text_jobs
+from streamkeep.plans import cdc_jobs, cell_jobs, history_jobs, log_jobs, progress_jobs, record_jobs, stream_jobs, text_jobs
 
-MODULES = (cdc_jobs, cell_jobs, log_jobs, progress_jobs, record_jobs, stream_jobs, text_jobs)
+MODULES = (cdc_jobs, cell_jobs, history_jobs, log_jobs, progress_jobs, record_jobs, stream_jobs, text_jobs)
 
 
 def jobs() -> dict:

@@ -34,7 +34,8 @@ TEXT_MAP = "MAP<STRING, STRING>"
 _BIGINT_TEXT = r"\A[+-]?[0-9]+\z"
 
 
-def _bigint_text(c: Column) -> Column:
+def bigint_text(c: Column) -> Column:
+    """Text of an optionally signed whole number within 64 bits as BIGINT, else null."""
     return F.when(c.rlike(_BIGINT_TEXT), c.try_cast("bigint"))
 
 
@@ -97,14 +98,14 @@ def envelopes(messages: DataFrame) -> DataFrame:
         "part_id",
         "msg_offset",
         "batch_id",
-        _bigint_text(env["id"]).alias("seq"),
+        bigint_text(env["id"]).alias("seq"),
         env["id"].alias("seq_text"),
         env["database"].alias("db"),
         env["table"].alias("tbl"),
         env["type"].alias("op"),
         env["isDdl"].try_cast("boolean").alias("is_ddl"),
-        _bigint_text(env["es"]).alias("es"),
-        _bigint_text(env["ts"]).alias("ts"),
+        bigint_text(env["es"]).alias("es"),
+        bigint_text(env["ts"]).alias("ts"),
         F.when(env["data"].isNotNull(), F.size(env["data"])).cast("int").alias("n_rows"),
         env["sql"].alias("sql"),
         env["data"].alias("data"),
@@ -144,6 +145,7 @@ def row_images(envs: DataFrame) -> DataFrame:
         "batch_id",
         "seq",
         "seq_text",
+        "es",
         "op",
         "db",
         "tbl",
@@ -166,6 +168,7 @@ def change_rows(envs: DataFrame, table: str = "user") -> DataFrame:
         "batch_id",
         "seq",
         "seq_text",
+        "es",
         "op",
         "db",
         row["id"].alias("pk"),
