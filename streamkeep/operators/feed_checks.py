@@ -43,7 +43,7 @@ def lost_changes(envs: DataFrame, table: str = "user") -> DataFrame:
     )
     truncated = mine.where("op = 'TRUNCATE'").select("db", *place).distinct()
     cut = latest_at(changes.where("id is not null").distinct(), truncated, ["db"], place, "cut")
-    follow = next_in_order(reuse(cut), ["db", "id"], [*place, "row_pos", "before", "cut"], "next").where("next is not null")
+    follow = next_in_order(reuse(cut), ["db", "id"], [*place, "row_pos", "before", "cut"], "next", 1 << 12).where("next is not null")
 
     emptied = F.struct(*[F.col(f"next.cut.{c}") for c in place]) > F.struct(*place)
     pairs = follow.select("db", "id", "next.*", F.when(~emptied, F.col("after")).alias("left"))
