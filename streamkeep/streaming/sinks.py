@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame
 from streamkeep.operators.log import distinct_messages
 
 CHUNK_RECORDS = 10_000
+#: Tasks share a file by its row groups. With Spark's usual 128 MB a file of a million messages is a single one,
+#: and whoever streams that file reads and parses it in one task.
+ROW_GROUP_BYTES = 2 << 20
 
 
 def write_distinct_log(log: DataFrame, path: str, n_files: int | None = None) -> str:
@@ -22,7 +25,7 @@ def write_distinct_log(log: DataFrame, path: str, n_files: int | None = None) ->
     """
     n = n_files or int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     msgs = distinct_messages(log).repartitionByRange(n, "batch_id", "part_id", "msg_offset")
-    msgs.write.mode("overwrite").partitionBy("topic").parquet(path)
+    msgs.write.mode("overwrite").option("parquet.block.size", ROW_GROUP_BYTES).partitionBy("topic").parquet(path)
     return path
 
 
@@ -36,7 +39,7 @@ def write_distinct_lines(lines: DataFrame, path: str, n_files: int | None = None
     distinct = (
         lines.select("line_id", "batch_id", "arrived_at", "value").distinct().repartitionByRange(n, "batch_id", "line_id")
     )
-    distinct.write.mode("overwrite").parquet(path)
+    distinct.write.mode("overwrite").option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return path
 
 
