@@ -1,6 +1,9 @@
 """Near-duplicate vectors: spherical k-means cells, blocked cosines within cells, one kept row per group.
 
-Vectors are compared within a label. Centroids are learned on a bounded sample, and every vector is
+Vectors are compared within a label. Tasks get blocks of a label's vectors, as large as memory allows, so
+that a vector is sent to few of them: once if its label fits into one block, else once for each block.
+
+Inside a task, cells save comparisons. Centroids are learned on a bounded sample, and every vector is
 assigned to its nearest one. A linked pair is at most sqrt(2 - 2 cosine) apart. If a border runs between
 the two, one of them is no farther from it than half of that, so a vector also visits every cell whose
 border is that near: no linked pair is missed. A pair that meets in both cells counts in one.
@@ -8,8 +11,6 @@ border is that near: no linked pair is missed. A pair that meets in both cells c
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +18,16 @@ from pyspark.sql import functions as F
 
 from streamkeep.llm.components import connected_components
 from streamkeep.llm.vectors import matrix, usable
-from streamkeep.operators.reuse import reuse
+from streamkeep.operators.reuse import broadcast_if_small, reuse
 
 COSINE = 0.93
 #: Rows k-means learns from, rows aimed at per cell, and most cells.
 SAMPLE_ROWS, CELL_ROWS, MOST_CELLS = 20_000, 4096, 1024
 ROUNDS = 8
-BLOCK_ROWS = 1024
+#: Size of a block's vectors. A task holds two blocks, and a few times that while it works.
+BLOCK_BYTES = 64 << 20
+#: Vectors whose cosines are computed at once, on either side.
+TILE = (512, 4096)
 
 
 def spherical_kmeans(sample: np.ndarray, k: int, rounds: int = ROUNDS) -> np.ndarray:
@@ -44,83 +48,91 @@ def _unit(values: np.ndarray) -> np.ndarray:
     return values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
-def _cells(rows: DataFrame, centroids: np.ndarray, cosine: float) -> DataFrame:
-    """A row for each cell that a vector belongs to (home) or visits; ``visited`` lists all of these cells."""
+def _visits(unit: np.ndarray, centroids: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """The cell that each vector belongs to, and marks of all cells that it visits, its own included."""
     # half of the largest distance of a linked pair, and a little more for rounding
     margin = np.sqrt(max(0.0, 2 - 2 * cosine)) / 2 + 1e-6
     apart = np.linalg.norm(centroids[:, None] - centroids, axis=2)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            near = _unit(matrix(batch.column(2))) @ centroids.T
-            own = np.argmax(near, axis=1)
-            # the difference of two inner products is the distance from the border times that of the centroids
-            visits = near.max(axis=1, keepdims=True) - near <= margin * apart[own] + 1e-12
-            visits[np.arange(len(own)), own] = True
-            row, cell = np.nonzero(visits)
-            visited = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(visits.sum(axis=1))]).astype(np.int32), pa.array(cell, pa.int32()))
-            # a vector may visit many cells, so its copies leave in parts of the batch's size
-            for at in range(0, len(row), batch.num_rows):
-                r, c = row[at : at + batch.num_rows], cell[at : at + batch.num_rows]
-                taken, listed = batch.take(pa.array(r)), visited.take(pa.array(r))
-                yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(c, pa.int32()), pa.array(own[r], pa.int32()), listed], names=["id", "label", "v", "cell", "home", "visited"])
-
-    return rows.mapInArrow(run, "id long, label string, v array<double>, cell int, home int, visited array<int>")
-
-
-def _close(left: pa.Table, right: pa.Table, cosine: float) -> pa.Table:
+    near = unit @ centroids.T
+    own = np.argmax(near, axis=1)
+    # the difference of two inner products is the distance from the border times that of the centroids
+    visits = near.max(axis=1, keepdims=True) - near <= margin * apart[own] + 1e-12
+    visits[np.arange(len(own)), own] = True
+    return own, visits
+
+
+class _Groups:
+    """Groups of vectors joined so far, and one link for every join: fewer links than vectors."""
+
+    def __init__(self, n: int):
+        self.of, self.links = np.arange(n), [np.zeros((0, 2), np.int64)]
+
+    def _roots(self, rows: np.ndarray) -> np.ndarray:
+        found = self.of[rows]
+        while (self.of[found] != found).any():
+            found = self.of[found]
+        self.of[rows] = found
+        return found
+
+    def join(self, i: np.ndarray, j: np.ndarray) -> None:
+        while True:
+            a, b = self._roots(i), self._roots(j)
+            apart = a != b
+            if not apart.any():
+                return
+            i, j, a, b = i[apart], j[apart], a[apart], b[apart]
+            # each group joins the smallest one that it is linked with, if that is smaller
+            high, low = np.maximum(a, b), np.minimum(a, b)
+            order = np.lexsort((low, high))
+            first = order[np.append(True, np.diff(high[order]) != 0)]
+            self.links.append(np.stack([i[first], j[first]], axis=1))
+            self.of[high[first]] = low[first]
+
+
+def _close(rows: pa.Table, centroids: np.ndarray, cosine: float) -> pa.Table:
     """How many close partners each vector has found here, and links to join them.
 
-    Those on the left are at home in this cell. Those on the right are too, and meet each other the other way
-    round as well, or visit it, and count their partners here. A row is linked only where that joins two
-    groups, so the links are fewer than the rows.
+    The rows are one block of a label, or two blocks that are compared with each other only.
     """
-    ids, other_ids = left["id"].to_numpy(), right["id"].to_numpy()
-    x, y = _unit(matrix(left["v"])), _unit(matrix(right["v"]))
-    counts, joined = np.zeros(len(ids), dtype=np.int64), [np.zeros((0, 2), np.int64)]
-    found = np.zeros(len(other_ids), dtype=np.int64)
-    cell, home = (left["cell"][0].as_py() if len(left) else 0), right["home"].to_numpy()
-    visitor = home != cell
-    cells = max(home.max(initial=0), cell) + 1
-    # the cells with smaller numbers that those on the left visit, where they meet their residents instead
-    lists = left["visited"].combine_chunks() if len(left) else pa.array([], pa.list_(pa.int32()))
-    places = np.repeat(np.arange(len(ids)), lists.value_lengths().to_numpy())
-    listed = lists.flatten().to_numpy()
-    earlier = listed < cell
-    elsewhere = np.unique(places[earlier] * cells + listed[earlier])
-    group = np.arange(len(ids) + len(other_ids))
-
-    def root(i: int) -> int:
-        while group[i] != i:
-            group[i] = group[group[i]]
-            i = group[i]
-        return i
-
-    for at in range(0, len(ids), 256):
-        near = (x[at : at + 256] @ y.T >= cosine) & (ids[at : at + 256, None] != other_ids)
-        i, j = np.nonzero(near & visitor)
-        twice = np.isin((i + at) * cells + home[j], elsewhere)
-        near[i[twice], j[twice]] = False
-        counts[at : at + 256] = near.sum(axis=1)
-        found += np.where(visitor, near.sum(axis=0), 0)
-        for row in np.flatnonzero(near.any(axis=1)):
-            # one link to each group that the row's close ones belong to
-            groups = {root(len(ids) + j): j for j in np.flatnonzero(near[row]).tolist()}
-            groups.pop(root(at + row), None)
-            for j in groups.values():
-                group[root(len(ids) + j)] = root(at + row)
-            if groups:
-                fresh = list(groups.values())
-                joined.append(np.stack([np.full(len(fresh), ids[at + row]), other_ids[fresh]], axis=1))
-    links = np.concatenate(joined)
-    ids, counts = np.concatenate([ids, other_ids]), np.concatenate([counts, found])
-    own = counts > 0
+    ids, block = rows["id"].to_numpy(), rows["block"].to_numpy()
+    vectors = rows["v"].combine_chunks()
+    own, visits, single = np.zeros(len(ids), np.int32), np.zeros((len(ids), len(centroids)), bool), []
+    for at in range(0, len(ids), TILE[1]):
+        unit = _unit(matrix(vectors[at : at + TILE[1]]))
+        own[at : at + TILE[1]], visits[at : at + TILE[1]] = _visits(unit, centroids, cosine)
+        single.append(unit.astype(np.float32))
+    single = np.concatenate(single)
+    # single precision decides all but the cosines this near to the limit
+    doubt = (single.shape[1] + 8) * float(np.finfo(np.float32).eps)
+    counts, groups = np.zeros(len(ids), np.int64), _Groups(len(ids))
+    one, other = rows["r"][0].as_py(), rows["c"][0].as_py()
+    for cell in np.unique(own):
+        for mine, theirs in {(one, other), (other, one)}:
+            residents, members = np.flatnonzero((own == cell) & (block == mine)), np.flatnonzero(visits[:, cell] & (block == theirs))
+            for a in range(0, len(residents), TILE[0]):
+                left = residents[a : a + TILE[0]]
+                for b in range(0, len(members), TILE[1]):
+                    right = members[b : b + TILE[1]]
+                    near = single[left] @ single[right].T
+                    i, j = np.divmod(np.flatnonzero(near >= cosine - doubt), len(right))
+                    if not len(i):
+                        continue
+                    good = ids[left[i]] != ids[right[j]]
+                    unsure = np.flatnonzero(near[i, j] < cosine + doubt)
+                    for at in range(0, len(unsure), TILE[1]):
+                        k = unsure[at : at + TILE[1]]
+                        x, y = (_unit(matrix(vectors.take(pa.array(side)))) for side in (left[i[k]], right[j[k]]))
+                        good[k] &= (x * y).sum(axis=1) >= cosine
+                    i, j = i[good], j[good]
+                    counts[left] += np.bincount(i, minlength=len(left))
+                    # the other one finds this pair in its own cell, if both meet there too
+                    counts[right] += np.bincount(j[~visits[left[i], own[right[j]]]], minlength=len(right))
+                    groups.join(left[i], right[j])
+    links, found = ids[np.concatenate(groups.links)], counts > 0
     return pa.table({
-        "a": np.concatenate([ids[own], links[:, 0]]),
-        "b": pa.array(np.concatenate([np.zeros(own.sum(), np.int64), links[:, 1]]), mask=np.arange(own.sum() + len(links)) < own.sum()),
-        "n": np.concatenate([counts[own], np.zeros(len(links), np.int64)]),
+        "a": np.concatenate([ids[found], links[:, 0]]),
+        "b": pa.array(np.concatenate([np.zeros(found.sum(), np.int64), links[:, 1]]), mask=np.arange(found.sum() + len(links)) < found.sum()),
+        "n": np.concatenate([counts[found], np.zeros(len(links), np.int64)]),
     })
 
 
@@ -131,27 +143,29 @@ def near_duplicates(vectors: DataFrame, cosine: float = COSINE, key: str = "vec_
     is at least ``cosine``. component_id is the smallest key reachable by links and kept marks that
     row. Vectors that are null, zero or hold null or non-finite components link with nothing, and so
     do rows with a null label; each is a group of its own. Rows with a null key have no
-    group; vectors have equal lengths. Rows of one cell meet in blocks, so no task holds a hot cell.
+    group; vectors have equal lengths. Rows of one label meet in blocks, so no task holds a large label.
     """
-    everyone = vectors.select(F.col(key).cast("long").alias("id"), F.col(label).cast("string").alias("label"), F.col(vector).cast("array<double>").alias("v"))
+    kind = "array<float>" if vectors.select(vector).schema[0].dataType.simpleString() == "array<float>" else "array<double>"
+    everyone = vectors.select(F.col(key).cast("long").alias("id"), F.col(label).cast("string").alias("label"), F.col(vector).cast(kind).alias("v"))
     rows = everyone.where(usable("v") & F.exists("v", lambda x: x != 0) & F.col("label").isNotNull() & F.col("id").isNotNull())
-    n = rows.groupBy("label").count().agg(F.max("count")).first()[0] or 0
-    sample = rows.orderBy(F.xxhash64("id")).limit(SAMPLE_ROWS).select("v").toArrow() if n else None
-    k = min(MOST_CELLS, max(1, n // CELL_ROWS))
-    centroids = spherical_kmeans(_unit(matrix(sample["v"])), min(k, len(sample))) if n else np.zeros((1, 1))
-    placed = reuse(_cells(rows, centroids, cosine))
-
-    sizes = placed.groupBy("label", "cell").count().select("label", "cell", F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("blocks"))
-    sized = placed.join(sizes, ["label", "cell"])
-    mine, every = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    pair = ["label", "cell", "r", "c"]
-    left = sized.where("cell = home").select("id", "v", "visited", "label", "cell", mine.alias("r"), every.alias("c")).toDF("id", "v", "visited", *pair)
-    right = sized.select("id", "v", "home", "label", "cell", every.alias("r"), mine.alias("c")).toDF("id", "v", "home", *pair)
-
-    def compare(a: pa.Table, b: pa.Table) -> pa.Table:
-        return _close(a, b, cosine)
-
-    found = reuse(left.groupBy(*pair).cogroup(right.groupBy(*pair)).applyInArrow(compare, "a long, b long, n long"))
+    sizes = reuse(rows.groupBy("label").agg(F.count("*").alias("n"), F.max(F.size("v")).alias("width")))
+    n, total, width = (x or 1 for x in sizes.agg(F.max("n"), F.sum("n"), F.max("width")).first())
+    block_rows = max(1, BLOCK_BYTES // (width * (4 if kind == "array<float>" else 8)))
+    drawn = rows.where(F.pmod(F.xxhash64("id"), F.lit(total)) < SAMPLE_ROWS)
+    sample = drawn.orderBy(F.xxhash64("id")).limit(SAMPLE_ROWS).select("v").toArrow()
+    k = min(MOST_CELLS, max(1, min(n, 2 * block_rows) // CELL_ROWS), len(sample))
+    centroids = spherical_kmeans(_unit(matrix(sample["v"])), k) if k else np.ones((1, width))
+
+    blocks = broadcast_if_small(sizes.select("label", F.ceil(F.col("n") / block_rows).cast("int").alias("blocks")))
+    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    dealt = rows.join(blocks, "label").select("id", "v", "label", block.alias("block"), every.alias("with"))
+    pair = [F.least("block", "with").alias("r"), F.greatest("block", "with").alias("c")]
+
+    def compare(block: pa.Table) -> pa.Table:
+        return _close(block, centroids, cosine)
+
+    found = reuse(dealt.select("id", "v", "label", "block", *pair).groupBy("label", "r", "c").applyInArrow(compare, "a long, b long, n long"))
     counts = found.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n_links"))
     groups = connected_components(found.where("b is not null"), "a", "b").withColumnRenamed("node", "id")
     out = everyone.select("id").join(counts, "id", "left").join(groups, "id", "left")

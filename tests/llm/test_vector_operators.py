@@ -59,6 +59,31 @@ def test_vector_groups_across_many_cells(spark, monkeypatch):
     assert found == {k: (int(near[k].sum()) - 1, int(group[k])) for k in range(len(x))}
 
 
+@pytest.mark.parametrize("blocks", [1, 5])
+def test_vectors_are_sent_once_for_each_block_of_their_label(spark, monkeypatch, blocks):
+    monkeypatch.setattr(embeddings, "CELL_ROWS", 50)
+    monkeypatch.setattr(embeddings, "BLOCK_BYTES", -(-2000 // blocks) * 16 * 4)
+    sent, compare = spark.sparkContext.accumulator(0), embeddings._close
+
+    def counted(rows, *args):
+        sent.add(len(rows))
+        return compare(rows, *args)
+
+    monkeypatch.setattr(embeddings, "_close", counted)
+    x = np.random.default_rng(8).normal(size=(2000, 16)).astype(np.float32)
+    x[1000:1500] = x[:500] + x[500:1000] * np.float32(0.3)
+    x[1500:1700] = x[7]
+    table = spark.createDataFrame([(k, row.tolist(), 1) for k, row in enumerate(x)], "vec_id long, embedding array<float>, label int")
+    x = x.astype(float) / np.linalg.norm(x.astype(float), axis=1)[:, None]
+    near = x @ x.T >= 0.93
+    group = np.arange(len(x))
+    for _ in range(20):
+        group = np.where(near, group, len(x)).min(axis=1)
+    found = {r.vec_id: (r.n_links, r.component_id) for r in embeddings.near_duplicates(table).collect()}
+    assert found == {k: (int(near[k].sum()) - 1, int(group[k])) for k in range(len(x))}
+    assert sent.value == blocks * len(x)
+
+
 def test_top_products(table, vectors, monkeypatch):
     monkeypatch.setattr(topk, "CANDIDATE_BLOCK", 25)
     monkeypatch.setattr(topk, "QUERY_BLOCK", 4)
