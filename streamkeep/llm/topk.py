op10_nearest_vectors: add each component to all scores at once unless nearly all are zero

Symptom: the search for nearest vectors spent nearly all its time in Python: 1451 of 1611 task seconds a GB on 51,282 vectors.
Evidence: a single zero in a component made the scoring loop pick scores out of the array one by one, which takes about 25 times as long as adding a whole row; it also read the vectors across memory and in 64-bit numbers.
Fix: vectors lie in memory component by component, scores are 32 bits wide where every possible score fits, and zeros are passed over only where few other values are left. Scores and order stay the same.
Effect: at 0.6 GB of input CPU 203 -> 133 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 11 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 7724 -> 752 s, shuffle 0.73 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 640 -> 50 s, peak JVM execution memory of a task 348 -> 348 MB; with hot keys, at 0.6 GB of input CPU 256 -> 128 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 14 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -15,20 +15,30 @@ from pyspark.sql import functions as F
 
 from streamkeep.llm.vectors import matrix, usable
 
-#: Rows of a task. A candidate is sent once for each block of queries, so those are large; they are scored in parts.
-QUERY_BLOCK, CANDIDATE_BLOCK, PART = 8192, 4096, 128
+#: Rows of a task. A candidate is sent once for each block of queries, so those are large; they are scored in parts
+#: whose scores stay in a core's cache while one component after the other is added.
+QUERY_BLOCK, CANDIDATE_BLOCK, PART = 8192, 4096, 32
 _SCALE = 256
+#: Picking out single scores costs about as much as adding this many in a row, so zeros are passed over only where few others are left.
+_SPARSE = 32
+
+
+def _by_component(queries: np.ndarray, candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both matrices with a row per component, in 32-bit integers where every possible score fits, else in 64."""
+    highest = queries.shape[1] * np.abs(queries).max() * np.abs(candidates).max()
+    kind = np.int32 if highest < 1 << 30 else np.int64
+    return np.ascontiguousarray(queries.T, dtype=kind), np.ascontiguousarray(candidates.T, dtype=kind)
 
 
 def _scores(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-    """Inner products of integer rows, one component's postings after the other."""
-    scores = np.zeros((len(queries), len(candidates)), dtype=np.int64)
-    for weights, terms in zip(queries.T, candidates.T, strict=True):
+    """Inner products of integer vectors, one component's postings after the other; a row of each matrix is a component."""
+    scores = np.zeros((queries.shape[1], candidates.shape[1]), dtype=candidates.dtype)
+    for weights, terms in zip(queries, candidates, strict=True):
         asking, postings = np.flatnonzero(weights), np.flatnonzero(terms)
-        if len(asking) == len(queries) and len(postings) == len(candidates):
-            scores += weights[:, None] * terms
-        elif len(asking) and len(postings):
+        if len(asking) * len(postings) * _SPARSE < scores.size:
             scores[np.ix_(asking, postings)] += weights[asking, None] * terms[postings]
+        else:
+            scores += weights[:, None] * terms
     return scores
 
 
@@ -37,7 +47,7 @@ def _best(scores: np.ndarray, query_ids: np.ndarray, ids: np.ndarray, k: int) ->
     others = query_ids[:, None] != ids
     k = min(k, len(ids))
     # the k-th highest score, by partition; all above it and the first of those equal to it
-    ranked = np.where(others, scores, -(1 << 62))
+    ranked = np.where(others, scores, np.iinfo(scores.dtype).min // 2)
     least = -np.partition(-ranked, k - 1, axis=1)[:, k - 1 : k]
     above, equal = ranked > least, ranked == least
     equal &= np.cumsum(equal, axis=1) <= k - above.sum(axis=1, keepdims=True)
@@ -74,10 +84,10 @@ def top_products(vectors: DataFrame, is_query: F.Column, k: int, key: str = "vec
         ids, query_ids = left["id"].to_numpy(), right["id"].to_numpy()
         found: list[list[np.ndarray]] = [[], [], []]
         if len(ids) and len(query_ids):
-            values, asked = (matrix(t["v"]).astype(np.int64) for t in (left, right))
+            asked, values = _by_component(matrix(right["v"]), matrix(left["v"]))
             for at in range(0, len(query_ids), PART):
                 part = slice(at, at + PART)
-                scores = _scores(asked[part], values)
+                scores = _scores(asked[:, part], values)
                 row, column = _best(scores, query_ids[part], ids, k)
                 for out, more in zip(found, (query_ids[part][row], ids[column], scores[row, column]), strict=True):
                     out.append(more)

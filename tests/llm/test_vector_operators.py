@@ -101,6 +101,34 @@ def test_top_products(table, vectors, monkeypatch):
     assert topk.top_products(table.where("vec_id in (0, 1)"), asked, 5).count() == 1
 
 
+def test_components_with_few_zeros_are_added_whole(monkeypatch):
+    x = np.random.default_rng(5).integers(-300, 300, (90, 8)).astype(float)
+    x[np.arange(8), np.arange(8)] = 0
+
+    def picked(*_):
+        raise AssertionError("scores were picked out one by one")
+
+    monkeypatch.setattr(np, "ix_", picked)
+    scores = topk._scores(*topk._by_component(x[:20], x))
+    assert scores.dtype == np.int32 and (scores == x[:20] @ x.T).all()
+
+
+@pytest.mark.parametrize("largest", [300, 1 << 26])
+def test_scores_of_sparse_and_large_components(largest):
+    draw = np.random.default_rng(7)
+    x = draw.integers(-largest, largest, (200, 8)) * (draw.random((200, 8)) < [0, 0.01, 0.05, 0.1, 0.2, 0.5, 0.9, 1])
+    assert (topk._scores(*topk._by_component(x[:70].astype(float), x.astype(float))) == x[:70] @ x.T).all()
+
+
+def test_top_products_with_repeated_and_missing_keys(spark):
+    # two components of 2^16 give scores beyond 32 bits
+    rows = [(0, [65536.0, 1.0]), (0, [65536.0, 65536.0]), (1, [65536.0, 0.0]), (1, [65536.0, 0.0]), (2, [-1.0, 0.001]), (None, [9e9, 9e9]), (3, [])]
+    found = topk.top_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0, 3)
+    one = 256 * 65536 * 256 * 65536
+    assert sorted(tuple(r) for r in found.collect()) == [(0, 1, 1, one), (0, 2, 1, one), (0, 3, 1, one)]
+    assert topk.top_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.lit(None).cast("boolean"), 3).count() == 0
+
+
 @pytest.mark.parametrize("n", [0, 1, 2, 50, 3000])
 def test_suffix_arrays(n):
     data = np.random.default_rng(n).integers(97, 99, n).astype(np.uint8)
