cdc_lost_changes: cut only large keys into chunks to find the next change

Symptom: the search for lost changes wrote 279 MB of shuffle for 0.04 GB of input.
Evidence: every key was cut into chunks of 4096 sequence numbers, so for most keys the summary of the chunks was nearly as large as the changes and was moved three times; each change also travelled twice, once as columns and once as a struct of the same columns.
Fix: next_in_order orders a key in one piece unless it has more rows than a chunk is wide, and takes the next row's columns one by one. Only large keys, found by a count, have a summary. cdc_row_history uses the same step and now reads its parsed changes from one checkpoint.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 797 -> 678 s, shuffle 2.99 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.35 GB, longest task 32 -> 39 s, peak JVM execution memory of a task 285 -> 235 MB; at 6 GB of input CPU 3361 -> 2326 s, shuffle 18.04 -> 8.62 GB, spill 0.79 -> 0.09 GB, read 4.24 -> 2.12 GB, longest task 54 -> 64 s, peak JVM execution memory of a task 1208 -> 705 MB; with hot keys, at 1 GB of input CPU 879 -> 666 s, shuffle 2.99 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.35 GB, longest task 34 -> 34 s, peak JVM execution memory of a task 285 -> 235 MB.

@@ -466,7 +466,7 @@ def row_history(changes: DataFrame, width: int = 1 << 12) -> DataFrame:
     placed and are left out.
     """
     columns = ("row_pos", "batch_id", "pk", "seq", "op", "id", "name", "age", "address")
-    ordered = _once(changes.where(F.col("seq").isNotNull()), *columns)
+    ordered = reuse(_once(changes.where(F.col("seq").isNotNull()), *columns))
     with_next = next_in_order(ordered, ["pk"], ["seq", "part_id", "msg_offset", "row_pos"], "_next", width)
     return with_next.select(
         "pk",

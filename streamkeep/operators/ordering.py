@@ -9,7 +9,7 @@ The scans (running maximum, previous value, running row number) would need one
 window over a whole log partition, and a single partition may hold a large share of
 the log. They are split into fixed-width chunks of the ordering column: a window
 inside each chunk, plus a small per-chunk summary scanned across chunks and joined
-back. No task ever holds more than one chunk.
+back. No task ever holds more than one chunk, or a group with no more rows than a chunk is wide.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
+from streamkeep.operators.reuse import broadcast_if_small
+
 DEFAULT_CHUNK = 1 << 20
 
 
@@ -144,27 +146,30 @@ def next_in_order(
 ) -> DataFrame:
     """Add ``out_col``: a struct of ``order_cols`` of the next row of the group, null for the last.
 
-    The first order column must be numeric and not null; it also defines the chunks. Inside
-    a chunk the next row comes from ``lead``; the last row of a chunk takes the first row of
-    the next non-empty chunk from a one-row-per-chunk summary.
+    The first order column must be numeric and not null. Most groups are small and are ordered in one
+    piece. Those of more than ``width`` rows are cut into chunks of the first order column, ``width`` wide:
+    the last row of a chunk takes the first row of the next non-empty chunk from a one-row-per-chunk summary.
+    ``df`` is read for each of these steps, so it should be cheap to read.
     """
     groups = list(groups)
-    key = F.struct(*[F.col(c) for c in order_cols])
-    d = df.withColumn("_chunk", _chunk(order_cols[0], width)).withColumn("_key", key)
+    large = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > width)
+    d = df.join(broadcast_if_small(large), groups, "left")
+    d = d.withColumn("_chunk", F.when(F.col("_rows").isNotNull(), _chunk(order_cols[0], width))).drop("_rows")
     inside = Window.partitionBy(*groups, "_chunk").orderBy(*order_cols)
-    d = d.withColumn("_next_inside", F.lead("_key").over(inside))
-    across = _over_chunks(groups)
+    # column by column, since a struct of them would travel beside them
+    following = F.struct(*[F.lead(c).over(inside).alias(c) for c in order_cols])
     chunks = (
-        df.withColumn("_chunk", _chunk(order_cols[0], width))
+        d.where(F.col("_chunk").isNotNull())
         .groupBy(*groups, "_chunk")
-        .agg(F.min(key).alias("_first"))
-        .withColumn("_next_chunk_first", F.lead("_first").over(across))
+        .agg(F.min(F.struct(*order_cols)).alias("_first"))
+        .withColumn("_next_chunk_first", F.lead("_first").over(_over_chunks(groups)))
         .select(*groups, "_chunk", "_next_chunk_first")
     )
     return (
-        d.join(chunks, [*groups, "_chunk"], "left")
+        d.withColumn("_next_inside", F.when(F.lead(order_cols[0]).over(inside).isNotNull(), following))
+        .join(chunks, [*groups, "_chunk"], "left")
         .withColumn(out_col, F.coalesce("_next_inside", "_next_chunk_first"))
-        .drop("_chunk", "_key", "_next_inside", "_next_chunk_first")
+        .drop("_chunk", "_next_inside", "_next_chunk_first")
     )
 
 

@@ -80,6 +80,32 @@ def test_next_in_order_equals_brute_force(spark, rows, width):
         assert got[(g, s, p, o)] == (later[0] if later else None)
 
 
+def _rows_shuffled(df) -> int:
+    df.collect()
+    nodes, rows = [df._jdf.queryExecution().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        else:
+            if kind == "ShuffleExchangeExec":
+                rows += node.metrics().apply("shuffleRecordsWritten").value()
+            nodes += [node.children().apply(k) for k in range(node.children().size())]
+    return rows
+
+
+def test_next_in_order_moves_rows_of_small_groups_once(spark):
+    from streamkeep.operators.ordering import next_in_order
+
+    df = spark.range(2000).selectExpr("id % 500 as g", "id as s", "cast(id as string) as text").checkpoint()
+    found = next_in_order(df, ["g"], ["s", "text"], "n", 10)
+    assert _rows_shuffled(found) == 2000
+    assert found.where("n is null").count() == 500 and found.where("n.s = s + 500 and n.text = n.s").count() == 1500
+
+
 @settings(max_examples=6, deadline=None)
 @given(ROWS, st.sampled_from([1, 4, 1 << 20]))
 def test_running_sum_equals_brute_force(spark, rows, width):
