cdc_lost_changes: compare changes before looking up truncations

Symptom: after large keys alone are cut into chunks, the query still wrote 179 MB of shuffle for 0.04 GB of input.
Evidence: to find the last truncation before each change, whole changes with the texts of both their rows were moved and written to disk, and then moved again to be compared; the log was also parsed a second time for the truncations.
Fix: changes and truncations come from one parse. Consecutive changes are compared first, and only their places and the outcome go on to the lookup of truncations.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 797 -> 678 s, shuffle 2.99 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.35 GB, longest task 32 -> 39 s, peak JVM execution memory of a task 285 -> 235 MB; at 6 GB of input CPU 3361 -> 2326 s, shuffle 18.04 -> 8.62 GB, spill 0.79 -> 0.09 GB, read 4.24 -> 2.12 GB, longest task 54 -> 64 s, peak JVM execution memory of a task 1208 -> 705 MB; with hot keys, at 1 GB of input CPU 879 -> 666 s, shuffle 2.99 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.35 GB, longest task 34 -> 34 s, peak JVM execution memory of a task 285 -> 235 MB.

@@ -25,15 +25,15 @@ def lost_changes(envs: DataFrame, table: str = "user") -> DataFrame:
     """
     mine = cdc.for_table(envs, table).where("db is not null").withColumn("_seq", F.coalesce("seq", F.lit(_BEFORE_ALL)))
     place = ["_seq", "part_id", "msg_offset"]
-    parsed = F.transform("data", lambda e: F.from_json(e, cdc.ROW_TEXT))
-    images = mine.where(F.col("op").isin("INSERT", "UPDATE", "DELETE")).select(
-        "db", "op", *place, "old", F.posexplode(parsed).alias("row_pos", "row")
+    parsed = F.when(F.col("op") != "TRUNCATE", F.transform("data", lambda e: F.from_json(e, cdc.ROW_TEXT)))
+    images = mine.where(F.col("op").isin("INSERT", "UPDATE", "DELETE", "TRUNCATE")).select(
+        "db", "op", *place, "old", F.posexplode_outer(parsed).alias("row_pos", "row")
     )
     was = F.col("_old")
     row = F.struct(*[F.col("row")[c].alias(c) for c in _COMPARED])
     put_back = F.struct(*[F.when(F.map_contains_key(was, c), was[c]).otherwise(F.col("row")[c]).alias(c) for c in _COMPARED])
     old = F.coalesce(F.from_json(F.try_element_at("old", F.col("row_pos") + 1), cdc.TEXT_MAP), F.create_map().cast(cdc.TEXT_MAP))
-    changes = images.withColumn("_old", old).select(
+    found = images.withColumn("_old", old).select(
         "db",
         int32_text(F.col("row.id")).alias("id"),
         *place,
@@ -41,22 +41,34 @@ def lost_changes(envs: DataFrame, table: str = "user") -> DataFrame:
         F.when(F.col("op") == "UPDATE", put_back).when(F.col("op") == "DELETE", row).alias("before"),
         F.when(F.col("op") != "DELETE", row).alias("after"),
     )
-    truncated = mine.where("op = 'TRUNCATE'").select("db", *place).distinct()
-    cut = latest_at(changes.where("id is not null").distinct(), truncated, ["db"], place, "cut")
-    follow = next_in_order(reuse(cut), ["db", "id"], [*place, "row_pos", "before", "cut"], "next", 1 << 12).where("next is not null")
+    # of the rows without an id only truncations stay
+    found = reuse(found.where("id is not null or op = 'TRUNCATE'").distinct())
+    truncated, changes = found.where("id is null").select("db", *place), found.where("id is not null")
+    follow = next_in_order(changes, ["db", "id"], [*place, "row_pos", "before"], "next", 1 << 12).where("next is not null")
 
-    emptied = F.struct(*[F.col(f"next.cut.{c}") for c in place]) > F.struct(*place)
-    pairs = follow.select("db", "id", "next.*", F.when(~emptied, F.col("after")).alias("left"))
-    differing = F.array(*[F.when(~F.col(f"before.{c}").eqNullSafe(F.col(f"left.{c}")), F.lit(c)) for c in _COMPARED])
-    both = F.col("before").isNotNull() & F.col("left").isNotNull()
-    compared = pairs.withColumn("diff_cols", F.when(both, F.array_compact(differing)).otherwise(F.array().cast("array<string>")))
+    # rows are compared before truncations are looked up, so that their texts are not moved again for those
+    shown, left = F.col("next.before").isNotNull(), F.col("after").isNotNull()
+    differing = F.array(*[F.when(~F.col(f"next.before.{c}").eqNullSafe(F.col(f"after.{c}")), F.lit(c)) for c in _COMPARED])
+    none = F.array().cast("array<string>")
+    pairs = follow.select(
+        "db",
+        "id",
+        *[F.col(f"next.{c}") for c in [*place, "row_pos"]],
+        F.struct(*place).alias("previous"),
+        shown.alias("shown"),
+        left.alias("left"),
+        F.when(shown & left, F.array_compact(differing)).otherwise(none).alias("diff_cols"),
+    ).where("shown or left")
+    cut = latest_at(pairs, truncated, ["db"], place, "cut")
+    still_left = F.col("left") & ~(F.struct(*[F.col(f"cut.{c}") for c in place]) > F.col("previous"))
     reason = (
-        F.when(F.col("before").isNull() & F.col("left").isNotNull(), "delete")
-        .when(F.col("before").isNotNull() & F.col("left").isNull(), "insert")
+        F.when(~F.col("shown") & still_left, "delete")
+        .when(F.col("shown") & ~still_left, "insert")
         .when(F.size("diff_cols") > 0, "update")
     )
-    found = compared.withColumn("reason", reason).where("reason is not null")
-    return found.select("part_id", "msg_offset", F.col("row_pos").cast("int").alias("row_pos"), "db", "id", "reason", "diff_cols")
+    lost = cut.withColumn("reason", reason).where("reason is not null")
+    diff_cols = F.when(F.col("reason") == "update", F.col("diff_cols")).otherwise(none).alias("diff_cols")
+    return lost.select("part_id", "msg_offset", F.col("row_pos").cast("int").alias("row_pos"), "db", "id", "reason", diff_cols)
 
 
 def deliveries(records: DataFrame, changes: DataFrame, limit_ms: int = DELIVERY_LIMIT_MS) -> DataFrame:

@@ -113,6 +113,44 @@ def test_lost_changes_of_each_kind(spark):
     assert lost == {2: ("update", ["name", "age"]), 3: ("delete", []), 5: ("insert", [])}
 
 
+def test_lost_changes_around_truncations_and_odd_rows(spark):
+    a, b = {"id": "1", "name": "a", "age": "1"}, {"id": "1", "name": "b", "age": "1"}
+    feed = [
+        _message(0, None, "INSERT", [a, None, {"name": "no key"}, {"id": "x"}]),
+        _message(1, None, "TRUNCATE", [a]),  # the rows that a truncation names are not changes
+        _message(2, 2, "INSERT", [b]),
+        _message(3, 3, "TRUNCATE", None),
+        _message(4, 3, "UPDATE", [a], old=[{"name": "c"}]),  # differs too, but no row was left to update
+        _message(5, 4, "TRUNCATE", None, "other"),
+        _message(6, 5, "DELETE", [b]),
+        _message(7, 6, "TRUNCATE", None),
+        _message(8, 7, "INSERT", []),
+        _message(9, 8, None, [a]),
+        _message(10, 9, "DELETE", [a, a]),
+    ]
+    found = feed_checks.lost_changes(cdc.envelopes(cdc.parse_messages(spark.createDataFrame([*feed, *feed], LOG))))
+    lost = {(r.msg_offset, r.row_pos): (r.id, r.reason, r.diff_cols) for r in found.collect()}
+    assert lost == {(4, 0): (1, "insert", []), (6, 0): (1, "update", ["name"]), (10, 0): (1, "insert", []), (10, 1): (1, "insert", [])}
+
+
+def test_lost_changes_reads_each_message_once_and_moves_no_texts_for_truncations(spark, monkeypatch):
+    read, asked = spark.sparkContext.accumulator(0), []
+
+    def look(value):
+        read.add(1)
+        return value
+
+    def latest(rows, *args):
+        asked.append(rows.schema.simpleString())
+        return latest_at(rows, *args)
+
+    monkeypatch.setattr(feed_checks, "latest_at", latest)
+    feed = [_message(n, n, "INSERT", [{"id": "1", "name": "a"}]) for n in range(30)]
+    log = spark.createDataFrame(feed, LOG).withColumn("value", F.udf(look, "binary")("value"))
+    assert feed_checks.lost_changes(cdc.envelopes(cdc.parse_messages(log))).count() == 29
+    assert read.value == 30 and "address" not in asked[0]
+
+
 def test_a_late_change_corrects_a_records_delivery(spark, tmp_path):
     lines = spark.createDataFrame([(1, 0, 1000, '{"id": 7}'), (1, 0, 1000, '{"id": 7}'), (2, 0, 1000, '{"id": 8}'), (3, 0, 1000, "{}")], "line_id bigint, batch_id bigint, s bigint, value string")
     lines.select("line_id", "batch_id", F.timestamp_seconds("s").alias("arrived_at"), "value").write.parquet(str(tmp_path / "lines"))
